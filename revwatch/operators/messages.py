@@ -35,9 +35,9 @@ def decode(messages: DataFrame, fields: Sequence[str], *, flag_corrupt: bool = F
 
 
 def decode_typed(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Like `decode`, but without the payload, and with `event_time` as a time or null."""
-    decoded = decode(messages, fields).drop("payload")
-    return decoded.withColumn("event_time", F.explode(F.array(parse_wire_time(F.col("event_time")))))
+    """Like `decode`, but with `event_time`, again parsed only once, as a time or null."""
+    parsed = F.explode(F.array(parse_wire_time(F.col("event_time"))))
+    return decode(messages, fields).withColumn("event_time", parsed)
 
 
 def encode(rows: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -1 +1,6 @@
-"""Models learned from the readings. Each is stored, so that new readings can be scored."""
+"""Models learned from the readings. Each is a small table, stored so that new data can be scored."""
+
+from datetime import datetime
+
+# By default, rows from this time on are scored but not learned from, so that they test the model.
+HELD_OUT_FROM = datetime(2024, 2, 28)

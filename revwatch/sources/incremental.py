@@ -45,13 +45,11 @@ class BatchLog:
         newest_first = reversed(self._begun())
         return next((batch for batch in newest_first if batch < before and self.has(batch)), -1)
 
-    def append(self, rows: DataFrame, batch: int) -> bool:
-        """Write a batch unless it is there already, and say whether it was written."""
-        if self.has(batch):
-            return False
-        columns = StructType.fromDDL(self.schema).fieldNames()
-        rows.select(*columns).write.mode("overwrite").parquet(self._folder(batch))
-        return True
+    def append(self, rows: DataFrame, batch: int) -> None:
+        """Write a batch unless it is there already."""
+        if not self.has(batch):
+            columns = StructType.fromDDL(self.schema).fieldNames()
+            rows.select(*columns).write.mode("overwrite").parquet(self._folder(batch))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         batches = self.batches() if batches is None else batches
@@ -85,18 +83,20 @@ class KeyedTable:
     def snapshots(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.path}/snapshots", f"{self.schema}, changed_in long")
 
+    def has(self, batch: int) -> bool:
+        return self.changes.has(batch)
+
     def latest(self) -> int:
         return self.changes.latest()
 
-    def upsert(self, rows: DataFrame, batch: int) -> bool:
+    def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace `rows`, at most one per key, unless this batch was applied already."""
-        if batch < self.latest() and not self.changes.has(batch):
+        if batch < self.latest() and not self.has(batch):
             raise ValueError(f"batch {batch} comes too late: {self.path} has later ones")
-        written = self.changes.append(rows, batch)
+        self.changes.append(rows, batch)
         pending = self.changes.batches(after=self.snapshots.latest())
         if len(pending) >= self.snapshot_every:
             self.snapshots.append(self.read().withColumnRenamed(BATCH, "changed_in"), pending[-1])
-        return written
 
     def read(self, before: float = float("inf")) -> DataFrame:
         """The rows as they stood before a batch, each with the `batch` that last changed it."""

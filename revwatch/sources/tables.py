@@ -20,8 +20,9 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read a table that may be empty or split into folders, with its columns in schema order."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 

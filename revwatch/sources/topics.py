@@ -33,8 +33,11 @@ class Source(ABC):
 
 class Topic(Source):
     @abstractmethod
-    def publish(self, messages: DataFrame, batch: int | None = None) -> None:
-        """Send a batch from the executors. A folder takes each numbered batch only once."""
+    def publish(self, messages: DataFrame, once: str | None = None) -> bool:
+        """Send a batch from the executors, and say whether it was sent.
+
+        A transport that can tell skips a batch whose name, `once`, it has seen before.
+        """
 
     @abstractmethod
     def writer(self, messages: DataFrame) -> DataStreamWriter:
@@ -78,8 +81,9 @@ class KafkaTopic(Topic):
     def stream(self, spark: SparkSession) -> DataFrame:
         return self.as_messages(spark.readStream.load(format="kafka", **self.read_options()))
 
-    def publish(self, messages: DataFrame, batch: int | None = None) -> None:
+    def publish(self, messages: DataFrame, once: str | None = None) -> bool:
         self.as_records(messages).write.save(format="kafka", mode="append", **self.write_options())
+        return True
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return self.as_records(messages).writeStream.format("kafka").options(**self.write_options())
@@ -110,14 +114,17 @@ class MessageFolder(Topic):
     def stream(self, spark: SparkSession) -> DataFrame:
         return self._load(spark.readStream)
 
-    def publish(self, messages: DataFrame, batch: int | None = None) -> None:
+    def publish(self, messages: DataFrame, once: str | None = None) -> bool:
         spark, writer = messages.sparkSession, messages.select("payload").write
         if files.exists(spark, f"{self.path}/_spark_metadata"):
             raise ValueError(f"a stream writes to {self.path}; readers would miss other files there")
-        if batch is None:
+        if once is None:
             writer.mode("append").text(self.path)
-        elif not is_stored(spark, f"{self.path}/batch-{batch}"):
-            writer.mode("overwrite").text(f"{self.path}/batch-{batch}")
+        elif is_stored(spark, f"{self.path}/{once}"):
+            return False
+        else:
+            writer.mode("overwrite").text(f"{self.path}/{once}")
+        return True
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages.select("payload").writeStream.format("text").option("path", self.path)

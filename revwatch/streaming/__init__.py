@@ -1 +1,5 @@
-"""Structured Streaming jobs."""
+"""Structured Streaming jobs.
+
+A `start_*` function starts a job on any source and returns its queries. A `run_stream_*` function
+replays the recordings of a data folder through the same job and returns what it wrote.
+"""
