@@ -84,7 +84,7 @@ def _draw_pivots(placed: DataFrame, crowded: DataFrame, cell_size: int, level: i
     wanted = F.least(F.greatest(4 * F.col("count") / cell_size, fewest), most)
     lot = F.xxhash64("id", F.lit(level))
     drawn = lookup_join(placed, crowded, ["cell"], "inner").where(F.pmod(lot, "count") < wanted)
-    return drawn.select("cell", lot.alias("id"), "vector")
+    return drawn.groupBy("cell", "vector").agg(F.min(lot).alias("id"))
 
 
 def _per_cell(
@@ -159,6 +159,8 @@ def _fan_out(rows: pa.Table, pivots: pa.Table, slack: float) -> pa.Table:
 
 def _search(rows: pa.Table, residents: pa.Table, k: int) -> pa.Table:
     """Each row's nearest residents, other than itself, as far as they lie within its radius."""
+    if not len(residents):
+        return pa.table({})
     own, theirs = _vectors(rows), _vectors(residents)
     wanted = min(k + 1, len(theirs))
     nearest = np.argpartition(_squared_distances(own, theirs), wanted - 1, axis=1)[:, :wanted]

@@ -52,7 +52,9 @@ def learn_styles(features: DataFrame, styles: int = STYLES) -> DataFrame:
     # The seeded start draws by partition and position. Fixing both makes it the same on any cluster.
     laid_out = features.repartition(math.ceil(size / _CARS_PER_PARTITION), "car_id")
     training = laid_out.sortWithinPartitions("car_id").select(array_to_vector(F.array(*point)).alias("features"))
-    fitted = KMeans(k=styles, seed=1, initSteps=styles, maxIter=100, tol=0.01).fit(training)
+    # Only the row solver copes with fewer distinct cars than styles.
+    k_means = KMeans(k=styles, seed=1, initSteps=styles, maxIter=100, tol=0.01, solver="row")
+    fitted = k_means.fit(training)
     centres = [centre.tolist() for centre in fitted.clusterCenters()]
     groups = features.groupBy(_nearest(point, centres).alias("number")).avg("mean_speed").collect()
     by_speed = [centres[number - 1] for number, _ in sorted(groups, key=lambda group: group[::-1])]

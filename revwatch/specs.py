@@ -28,3 +28,7 @@ def load_sql(name: str) -> str:
     """The statement in `NAME.sql`, made self-contained: it reads only the stored tables."""
     parts = [f"{part} AS (\n{_statements()[part]}\n)" for part in (*_dependencies(name), name)]
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
+
+
+def has_sql(name: str) -> bool:
+    return name in _statements()

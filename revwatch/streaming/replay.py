@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from revwatch.functions.clock import epoch_micros
 from revwatch.sources import files
-from revwatch.sources.tables import replace_table
 from revwatch.sources.topics import Recording, recording
 from revwatch.sources.workspace import scratch_path
 
 MESSAGES_PER_CORE = 500_000
 
+_FEW_DELIVERIES = 8
+
 
 def deliveries(
     spark: SparkSession, data_dir: str, topic: str, size: int | None = None
@@ -55,7 +56,11 @@ def deliveries_cut_at(
     number = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="arrival", outputCol="delivery")
     numbered = number.transform(_with_arrival(source.read(spark)))
     numbered = numbered.withColumn("delivery", F.col("delivery").cast("int")).drop("arrival")
-    replace_table(numbered, f"{folder}/waiting", folder_per="delivery")
+    if len(cuts) > _FEW_DELIVERIES:
+        # One file per delivery and core, where each task would otherwise write one per delivery.
+        share = F.pmod(F.xxhash64("message_id"), F.lit(spark.sparkContext.defaultParallelism))
+        numbered = numbered.repartition("delivery", share)
+    numbered.write.partitionBy("delivery").parquet(f"{folder}/waiting")
     files.make_folder(spark, f"{folder}/delivered")
     for delivery in range(len(cuts) + 1):
         waiting = f"{folder}/waiting/delivery={delivery}"

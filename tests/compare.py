@@ -1,11 +1,16 @@
 """Compare a job's result with its plain SQL statement."""
 
+import contextlib
+import io
 import math
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from revwatch.schemas import TABLES
 from revwatch.specs import load_sql
@@ -50,3 +55,30 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     with duck(data_dir) as connection:
         assert_same_table(result.toArrow(), connection.sql(load_sql(name)).to_arrow_table())
+
+
+def query(data_dir: str, sql: str, *using: str) -> list[tuple]:
+    """Rows of an ad-hoc statement, which may select from the named statements of the library."""
+    with duck(data_dir) as connection:
+        for name in using:
+            connection.execute(f"CREATE VIEW {name} AS {load_sql(name)}")
+        return connection.sql(sql).fetchall()
+
+
+def frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A DataFrame from tuples, sent through Arrow so that no Python worker is needed to read it."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.fieldNames(), row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def rows_of(result: DataFrame) -> list[tuple]:
+    """The rows as tuples in ascending order, nulls first."""
+    rows = map(tuple, result.collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
+def plan_of(result: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from revwatch.session import build_session, setting
+from tests.awkward import write_awkward_tables, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -10,6 +11,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.sql.shuffle.partitions": "3",
         # A zone far from UTC, with daylight saving, exposes any reliance on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
@@ -30,6 +33,16 @@ def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Take the paths that a register too large to broadcast would take."""
