@@ -46,8 +46,9 @@ def _conversion(kind) -> dict:
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind, default) -> None:
+    flag = "--" + name.replace("_", "-")
     note = None if default is None else "default: %(default)s"
-    parser.add_argument(f"--{name.replace('_', '-')}", default=default, help=note, **_conversion(kind))
+    parser.add_argument(flag, default=default, help=note, **_conversion(kind))
 
 
 def _add_job(jobs, name: str, function: Callable, returns_rows: bool) -> None:
@@ -70,14 +71,17 @@ def _add_job(jobs, name: str, function: Callable, returns_rows: bool) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="revwatch", description="Vehicle telemetry on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="Spark setting")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     for command, about, functions in (
         ("run", "run a job over the tables of a data folder", catalog.jobs()),
         ("start", "start a streaming job and keep it running", catalog.services()),
         ("create", "store generated tables", catalog.creators()),
     ):
-        jobs = commands.add_parser(command, help=about).add_subparsers(required=True, metavar="NAME")
+        group = commands.add_parser(command, help=about)
+        jobs = group.add_subparsers(required=True, metavar="NAME")
         for name, function in functions.items():
             _add_job(jobs, name, function, returns_rows=command != "start")
     return parser

@@ -26,23 +26,23 @@ def time_literal(moment: datetime) -> Column:
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def seconds_interval(seconds: int) -> Column:
+    return F.expr(f"INTERVAL {seconds:d} SECONDS")
+
+
 def micros_of(moment: datetime) -> int:
     """`epoch_micros` for a Python value."""
     return (moment - EPOCH) // timedelta(microseconds=1)
 
 
-def micros_between(start: Column, end: Column) -> Column:
-    """`end` minus `start` in microseconds, exactly."""
-    span = end - start
+def epoch_micros(time: Column) -> Column:
+    """Microseconds since 1970, exactly."""
+    span = time - time_literal(EPOCH)
     seconds = span.cast("long")
     fraction = span - seconds.cast("interval second")
     return seconds * SECOND + (fraction * SECOND).cast("long")
 
 
-def epoch_micros(time: Column) -> Column:
-    return micros_between(time_literal(EPOCH), time)
-
-
 def from_epoch_micros(micros: Column) -> Column:
     return time_literal(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
 
@@ -52,11 +52,6 @@ def floor_to(value: Column, step: int) -> Column:
     return value - F.pmod(value, F.lit(step))
 
 
-def floor_time(time: Column, step: int) -> Column:
-    """The start of the clock period that holds `time`; `step` is its length in microseconds."""
-    return from_epoch_micros(floor_to(epoch_micros(time), step))
-
-
 def as_instant(time: Column) -> Column:
     """The zoned timestamp of a UTC clock time. Watermarks accept no other type."""
     return F.timestamp_micros(epoch_micros(time))

@@ -8,6 +8,6 @@ SKETCH_PRECISION = 14
 
 
 def distinct_sketch(column: str) -> Column:
-    """An aggregate over the non-null values. They are hashed first, or empty text would be skipped."""
+    """An aggregate over the non-null values, hashed first so that empty text counts too."""
     hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
     return F.hll_sketch_agg(hashed, SKETCH_PRECISION)

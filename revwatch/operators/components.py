@@ -22,7 +22,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, merges = materialize(_simple(edges)), []
     for step in count():
         merges.append(materialize(_merge_targets(edges, step)))
-        edges = materialize(_simple(_renamed(_renamed(edges, "source", merges[-1]), "target", merges[-1])))
+        for end in ("source", "target"):
+            edges = _renamed(edges, end, merges[-1])
+        edges = materialize(_simple(edges))
         if edges.isEmpty():
             break
     components = merges.pop()
@@ -32,9 +34,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _simple(edges: DataFrame) -> DataFrame:
-    ends = F.col("source"), F.col("target")
-    proper = edges.where(F.col("source") != F.col("target"))
-    return proper.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
+    source, target = F.col("source"), F.col("target")
+    return (
+        edges.where(source != target)
+        .select(F.least(source, target).alias("source"), F.greatest(source, target).alias("target"))
+        .distinct()
+    )
 
 
 def _merge_targets(edges: DataFrame, step: int) -> DataFrame:

@@ -8,8 +8,8 @@ WITH every_message AS (
                    THEN payload::JSON END AS body
     FROM every_message
 ), members AS (
-    SELECT *, json_extract(body, ['car_id', 'speed', 'rpm', 'gear', 'expected_gear'])::VARCHAR[] AS raw,
-           [CASE WHEN regexp_full_match(x, '-?\d+') THEN try_cast(x AS INT) END FOR x IN raw] AS ints,
+    SELECT *, (body -> ['car_id', 'speed', 'rpm', 'gear', 'expected_gear'])::VARCHAR[] AS raw,
+           [if(regexp_full_match(x, '-?\d+'), try_cast(x AS INT), NULL) FOR x IN raw] AS ints,
            [coalesce(raw[i] <> 'null' AND ints[i] IS NULL, false) FOR i IN [1, 2, 3, 4, 5]] AS bad
     FROM objects
 )

@@ -4,15 +4,17 @@ All lookups are left joins: a miss gives nulls and never drops a reading. A car
 lists twice doubles its readings.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import expected_gear
 from revwatch.operators.joins import lookup_join
 from revwatch.schemas import TABLES
-from revwatch.sources.tables import read_table, replace_table, table_path
+from revwatch.sources.tables import read_table, reads_from, replace_table, table_path
+from revwatch.sources.workspace import materialize
 
 CAR_DETAILS = ("driver_id", "brand_name", "model_name", "color_name")
 
@@ -43,9 +45,11 @@ class Dimensions:
         return cls(*(read_table(spark, data_dir, name) for name in cls.__dataclass_fields__))
 
     def store(self, data_dir: str) -> "Dimensions":
-        """Replace the three tables in `data_dir` and return the stored ones."""
+        """Replace the three tables in `data_dir`, even if read from there; return the new ones."""
         for name, table in vars(self).items():
-            replace_table(table.to(TABLES[name]), table_path(data_dir, name))
+            path = table_path(data_dir, name)
+            rows = materialize(table) if reads_from(table, path) else table
+            replace_table(rows.to(TABLES[name]), path)
         return Dimensions.read(self.cars.sparkSession, data_dir)
 
     def named_cars(self) -> DataFrame:
@@ -77,6 +81,22 @@ def with_model_id(readings: DataFrame, cars: DataFrame) -> DataFrame:
     return with_car(readings, model_of_car(cars))
 
 
+def sums_by_model(
+    rows: DataFrame, cars: DataFrame, keys: Mapping[str, Column], counts: Mapping[str, Column]
+) -> DataFrame:
+    """Aggregates that add up, `counts`, per `model_id` and `keys`.
+
+    They are taken per car first. Only these few rows, and no hot key, reach the join with the cars.
+    """
+    return (
+        rows.groupBy("car_id", *(key.alias(name) for name, key in keys.items()))
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .join(model_of_car(cars), "car_id", "left")
+        .groupBy("model_id", *keys)
+        .agg(*(F.sum(name).alias(name) for name in counts))
+    )
+
+
 def drivers_of_car(cars: DataFrame) -> DataFrame:
     """The distinct pairs of a car and a driver."""
     return cars.where(F.col("driver_id").isNotNull()).select("car_id", "driver_id").distinct()

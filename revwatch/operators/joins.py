@@ -7,19 +7,26 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
+from revwatch.session import shuffle_partitions
+
+BROADCAST_LIMIT_SETTING = "spark.revwatch.broadcastLimit"
+DEFAULT_BROADCAST_LIMIT = "64m"
+
 # Keys with at least this share of a sample are salted, so there are at most 200 of them.
 HOT_KEY_SHARE = 0.005
 HOT_KEY_SAMPLE = 0.05
 
 _WORD = 8
-_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
+_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The session's limit for broadcasts in bytes; negative where they are switched off."""
-    text = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", text).groups()
-    return int(number) * _UNITS[unit]
+    """The limit in bytes, from a setting such as `64m`; negative where it is switched off."""
+    text = spark.conf.get(BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT)
+    size = re.fullmatch(r"(-?\d+)([kmg]?)b?", text.lower())
+    if not size:
+        raise ValueError(f"{BROADCAST_LIMIT_SETTING} must be a size such as 64m, not {text}")
+    return int(size[1]) * _UNITS[size[2]]
 
 
 def _bytes(value: Column, data_type: DataType) -> Column:
@@ -36,7 +43,7 @@ def _bytes(value: Column, data_type: DataType) -> Column:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure the rows' uncompressed size and compare it with the session's limit."""
+    """Measure the rows' uncompressed size and compare it with the limit."""
     limit = broadcast_limit(rows.sparkSession)
     if limit < 0:
         return False
@@ -44,10 +51,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -83,7 +86,7 @@ def salted_join(
     that of the plain join whichever keys it finds. The salt is the number of a row's input
     partition, which a retried task reproduces, and which also separates identical rows.
     """
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(facts.sparkSession)
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     sample = facts.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).select(key_hash.alias("key"))
     is_hot = key_hash.isin(sample.freqItems(["key"], HOT_KEY_SHARE).first()[0])

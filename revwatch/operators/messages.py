@@ -15,6 +15,16 @@ ENRICHED_FIELDS = tuple(ENRICHED_PAYLOAD.fieldNames())
 _UNREADABLE = "_unreadable_payload"
 
 
+def payload_fields(schema: StructType | str) -> Column:
+    """For a `select`: one column per field of the JSON object in `payload`.
+
+    As a generator, this parses each payload once. From a plain projection, the optimizer would copy
+    the parse into every later filter condition.
+    """
+    record = F.from_json("payload", schema, {"columnNameOfCorruptRecord": _UNREADABLE})
+    return F.inline(F.array(record))
+
+
 def decode(messages: DataFrame, fields: Sequence[str], *, flag_corrupt: bool = False) -> DataFrame:
     """Add the named payload fields as columns. No message is dropped, and none fails the job.
 
@@ -25,10 +35,7 @@ def decode(messages: DataFrame, fields: Sequence[str], *, flag_corrupt: bool = F
     schema = StructType([ENRICHED_PAYLOAD[name] for name in fields])
     if flag_corrupt:
         schema.add(StructField(_UNREADABLE, StringType()))
-    record = F.from_json("payload", schema, {"columnNameOfCorruptRecord": _UNREADABLE})
-    # Unpacking through a generator parses each payload once. Through a plain projection, the
-    # optimizer would copy the parse into every later filter condition.
-    decoded = messages.select("*", F.inline(F.array(record)))
+    decoded = messages.select("*", payload_fields(schema))
     if not flag_corrupt:
         return decoded
     return decoded.withColumn("corrupt", F.col(_UNREADABLE).isNotNull()).drop(_UNREADABLE)

@@ -13,10 +13,11 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from revwatch.operators.joins import lookup_join
+from revwatch.session import shuffle_partitions
 from revwatch.sources.workspace import materialize
 
 SLACK = 1.1
@@ -66,20 +67,25 @@ def _candidates(points: DataFrame, k: int, slack: float, cell_size: int) -> Data
         {"cell": F.lit(0).cast("long"), "radius": F.lit(float("inf"))}
     )
     levels = []
-    while not (crowded := placed.groupBy("cell").count().where(F.col("count") > cell_size)).isEmpty():
+    while not (crowded := _crowded_cells(placed, cell_size)).isEmpty():
         levels.append(materialize(_draw_pivots(placed, crowded, cell_size, len(levels))))
         placed = materialize(_per_cell(placed, levels[-1], partial(_settle, k=k), _PLACED))
 
     visitors = placed
     if levels:
-        visitors = materialize(_per_cell(placed, placed, partial(_tighten, k=k), _PLACED))
+        at_home = _grouped(placed, "cell").applyInArrow(lambda rows: _tighten(rows, k), _PLACED)
+        visitors = materialize(at_home)
     for pivots in levels:
         visitors = materialize(_per_cell(visitors, pivots, partial(_fan_out, slack=slack), _PLACED))
     return _per_cell(visitors, placed, partial(_search, k=k), _PAIRS)
 
 
+def _crowded_cells(placed: DataFrame, cell_size: int) -> DataFrame:
+    return placed.groupBy("cell").count().where(F.col("count") > cell_size)
+
+
 def _draw_pivots(placed: DataFrame, crowded: DataFrame, cell_size: int, level: int) -> DataFrame:
-    """Points of the crowded cells, enough to fill each new cell to a quarter; `id` names that cell."""
+    """Points of the crowded cells, enough to fill each new cell, named by `id`, to a quarter."""
     fewest, most = map(F.lit, _PIVOTS)
     wanted = F.least(F.greatest(4 * F.col("count") / cell_size, fewest), most)
     lot = F.xxhash64("id", F.lit(level))
@@ -95,18 +101,24 @@ def _per_cell(
 ) -> DataFrame:
     """Call `work` on a bounded share of each cell's `rows` with all its bounded `residents`."""
     shares = rows.groupBy("cell").agg(F.ceil(F.count("*") / _ROWS_PER_CALL).alias("shares"))
-    shared = lookup_join(rows, shares, ["cell"]).withColumn("share", F.pmod(F.xxhash64("id"), "shares"))
+    share = F.pmod(F.xxhash64("id"), "shares")
+    shared = lookup_join(rows, shares, ["cell"]).withColumn("share", share)
     copies = residents.join(shares, "cell").select(
         F.col("cell").alias("of_cell"),
         F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("of_share"),
         F.col("id").alias("id"),
         F.col("vector").alias("vector"),
     )
-    groups = shared.groupBy("cell", "share").cogroup(copies.groupBy("of_cell", "of_share"))
+    groups = _grouped(shared, "cell", "share").cogroup(_grouped(copies, "of_cell", "of_share"))
     columns = rows.columns
     return groups.applyInArrow(lambda own, others: work(own.select(columns), others), schema)
 
 
+def _grouped(rows: DataFrame, *keys: str) -> GroupedData:
+    # Spark would merge partitions by their bytes, which say little about the work in a group.
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys).groupBy(*keys)
+
+
 def _vectors(rows: pa.Table) -> np.ndarray:
     return rows["vector"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
 
@@ -139,9 +151,9 @@ def _settle(rows: pa.Table, pivots: pa.Table, k: int) -> pa.Table:
     return _replace(rows, cell=cells, radius=_radius(rows, squares, k))
 
 
-def _tighten(rows: pa.Table, residents: pa.Table, k: int) -> pa.Table:
+def _tighten(rows: pa.Table, k: int) -> pa.Table:
     """Bound each row's radius by its own cell, and send it back to the outermost one."""
-    squares = _squared_distances(_vectors(rows), _vectors(residents))
+    squares = _squared_distances(_vectors(rows), _vectors(rows))
     return _replace(rows, cell=np.zeros(len(rows), np.int64), radius=_radius(rows, squares, k))
 
 
@@ -166,7 +178,8 @@ def _search(rows: pa.Table, residents: pa.Table, k: int) -> pa.Table:
     nearest = np.argpartition(_squared_distances(own, theirs), wanted - 1, axis=1)[:, :wanted]
     distances = np.linalg.norm(own[:, None, :] - theirs[nearest], axis=2)
     ids, neighbours = rows["id"].to_numpy(), residents["id"].to_numpy()[nearest]
-    kept = (neighbours != ids[:, None]) & (distances <= rows["radius"].to_numpy()[:, None] + _ROUNDING)
+    in_radius = distances <= rows["radius"].to_numpy()[:, None] + _ROUNDING
+    kept = in_radius & (neighbours != ids[:, None])
     return pa.table(
         {"id": ids[kept.nonzero()[0]], "neighbour": neighbours[kept], "distance": distances[kept]}
     )

@@ -17,10 +17,11 @@ def with_running_total(
     """
     earlier = (Window.unboundedPreceding, -1)
     marked = rows.withColumns({"_block": block, "_order": order, "_value": measure.value})
+    earlier_blocks = Window.orderBy("_block").rowsBetween(*earlier)
     carried = (
         marked.groupBy("_block")
         .agg(measure.combine("_value").alias("_value"))
-        .withColumn("_value", measure.combine("_value").over(Window.orderBy("_block").rowsBetween(*earlier)))
+        .withColumn("_value", measure.combine("_value").over(earlier_blocks))
         .withColumn("_carried", F.lit(True))
     )
     in_block = Window.partitionBy("_block").orderBy(F.desc_nulls_last("_carried"), "_order")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from revwatch.functions.clock import floor_to, from_epoch_micros
@@ -47,16 +47,16 @@ def _pieces(
     width: int,
 ) -> DataFrame:
     order = Window.partitionBy("car_id", "_slice").orderBy("time_us")
-    reading, before = F.struct(*fields), F.col("_before")
+    time, reading, before = F.col("time_us"), F.struct(*fields), F.col("_before")
     rows = (
-        track.withColumn("_slice", floor_to(F.col("time_us"), width))
-        .withColumns({"_before": F.lag(reading).over(order), "_after": F.lead("time_us").over(order)})
+        track.withColumn("_slice", floor_to(time, width))
+        .withColumns({"_before": F.lag(reading).over(order), "_after": F.lead(time).over(order)})
         .withColumn("_joined", is_true(continues(before, reading)))
         .withColumn("_piece", _run_number(order))
     )
     return rows.groupBy("car_id", "_slice", "_piece").agg(
-        F.struct(*(F.min_by(name, "time_us").alias(name) for name in fields)).alias("_first"),
-        F.struct(*(F.max_by(name, "time_us").alias(name) for name in fields)).alias("_last"),
+        F.struct(*(F.min_by(name, time).alias(name) for name in fields)).alias("_first"),
+        F.struct(*(F.max_by(name, time).alias(name) for name in fields)).alias("_last"),
         F.bool_or(before.isNull()).alias("_opens_slice"),
         F.bool_or(before.isNull() | F.col("_after").isNull()).alias("_at_edge"),
         *(combine(value).alias(name) for name, (combine, value) in measures.items()),
@@ -91,7 +91,7 @@ def _stitch(
     )
 
 
-def _run_number(order) -> Column:
+def _run_number(order: WindowSpec) -> Column:
     return F.count_if(~F.col("_joined")).over(order.rowsBetween(Window.unboundedPreceding, 0))
 
 

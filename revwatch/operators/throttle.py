@@ -7,7 +7,7 @@ one with nothing in the `wait` before it. Pointer doubling finds them in a numbe
 logarithmic in the longest chain, and in none if all events lie within one waiting period.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from revwatch.functions.clock import floor_to
@@ -17,7 +17,7 @@ from revwatch.sources.workspace import materialize
 
 
 def throttle(events: DataFrame, wait: int) -> DataFrame:
-    """Add `passed_us`: an event's own `time_us` if it passes, else that of the one that holds it up.
+    """Add `passed_us`: an event's own `time_us` if it passes, else that of the last to pass.
 
     `events` has at most one row per `car_id` and `time_us`, and is read twice.
     """
@@ -43,14 +43,19 @@ def _links(events: DataFrame, wait: int) -> DataFrame:
     """Per event: whether it `passes` for sure, and its successor unless that passes for sure."""
     time, before, after = F.col("time_us"), F.col("before"), F.col("after")
     # Each event also sends a probe to the end of its wait, which sees the events on either side.
-    points = events.select("car_id", time.alias("origin"), F.explode(F.array(time, time + wait)).alias("time_us"))
     is_event = time == F.col("origin")
+    points = (
+        events.select("car_id", "time_us", time.alias("origin"))
+        .withColumn("time_us", F.explode(F.array(time, time + wait)))
+        .withColumn("event_us", F.when(is_event, time))
+    )
 
     def events_around(nearby: WindowSpec) -> dict[str, Column]:
-        earlier = nearby.orderBy(time, is_event).rowsBetween(Window.unboundedPreceding, -1)
-        later = nearby.orderBy(time.desc(), is_event.desc()).rowsBetween(Window.unboundedPreceding, -1)
-        event_time = F.when(is_event, time)
-        return {"before": F.max(event_time).over(earlier), "after": F.min(event_time).over(later)}
+        order = nearby.orderBy(time, is_event)
+        return {
+            "before": F.expr("lag(event_us) IGNORE NULLS").over(order),
+            "after": F.expr("lead(event_us) IGNORE NULLS").over(order),
+        }
 
     return _merged(
         with_nearby(points, events_around, before=wait, after=wait, width=4 * wait).select(

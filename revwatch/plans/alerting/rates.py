@@ -8,7 +8,7 @@ from revwatch.functions.readings import SENSORS
 from revwatch.operators.enrichment import drivers_of_car, with_color, with_model
 from revwatch.operators.joins import lookup_join
 from revwatch.operators.prefix import with_running_total
-from revwatch.operators.tracks import Measure
+from revwatch.operators.tracks import Measure, placed_readings
 from revwatch.sources.tables import read_table, read_tables
 from revwatch.sources.workspace import materialize
 
@@ -21,7 +21,9 @@ def _alert_rate() -> Column:
     return F.col("num_alerts") / F.col("num_readings")
 
 
-def _per_register_row(readings: DataFrame, listed: DataFrame, rule: AlertRule, *keys: str) -> DataFrame:
+def _per_register_row(
+    readings: DataFrame, listed: DataFrame, rule: AlertRule, *keys: str
+) -> DataFrame:
     """Readings and alerts per car, `keys` and row of `listed`, as enrichment would multiply them.
 
     Both sides are reduced to counts before they meet, so a flood from one car is a single row.
@@ -42,7 +44,7 @@ def _sums(*names: str) -> list[Column]:
 def alert_rate_rollup(
     readings: DataFrame, cars: DataFrame, car_models: DataFrame, rule: AlertRule = STANDARD_RULE
 ) -> DataFrame:
-    """Rates at three grains: `model`, `brand` and `fleet`. Unknown names form groups of their own."""
+    """Rates at three grains: `model`, `brand` and `fleet`. Null names are groups too."""
     names = ("brand_name", "model_name")
     listed = with_model(cars, car_models).select("car_id", *names)
     grain = (
@@ -123,11 +125,12 @@ def top_alert_cars_daily(
     """
     severity = F.struct("speed", "rpm", F.bitwise_not("reading_id"))
     evidence = ("reading_id", *SENSORS)
+    worst = F.max_by(F.struct(*evidence), severity)
     ranking = Window.partitionBy("event_date").orderBy(F.desc("num_alerts"), "car_id")
     return (
-        readings.where(rule.matches() & F.col("car_id").isNotNull() & F.col("event_time").isNotNull())
+        placed_readings(readings.where(rule.matches()))
         .groupBy(F.col("event_time").cast("date").alias("event_date"), "car_id")
-        .agg(F.count("*").alias("num_alerts"), F.max_by(F.struct(*evidence), severity).alias("worst"))
+        .agg(F.count("*").alias("num_alerts"), worst.alias("worst"))
         .select(
             "event_date",
             F.row_number().over(ranking).alias("place"),
@@ -150,7 +153,8 @@ def run_alert_rate_by_color(
     spark: SparkSession, data_dir: str, *, rule: AlertRule = STANDARD_RULE
 ) -> DataFrame:
     """Alerts per day for every colour, set against how much each colour was driven."""
-    return alert_rate_by_color(*read_tables(spark, data_dir, "readings", "cars", "car_colors"), rule)
+    tables = read_tables(spark, data_dir, "readings", "cars", "car_colors")
+    return alert_rate_by_color(*tables, rule)
 
 
 def run_driver_scorecard(

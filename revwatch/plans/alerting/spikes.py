@@ -33,7 +33,8 @@ def alert_spikes(
     return (
         with_nearby(minutes, previous_hour, before=HOUR, width=DAY, keys=())
         .where((alerts >= min_alerts) & (alerts * (HOUR // MINUTE) > before * factor))
-        .select(from_epoch_micros(F.col("time_us")).alias("window_start"), alerts, before, "num_cars")
+        .withColumn("window_start", from_epoch_micros(F.col("time_us")))
+        .select("window_start", alerts, before, "num_cars")
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import STANDARD_RULE, AlertRule, expected_gear, wrong_gear
 from revwatch.functions.readings import sound
-from revwatch.operators.enrichment import with_model_id
+from revwatch.operators.enrichment import sums_by_model, with_model_id
 from revwatch.operators.joins import lookup_join
 from revwatch.operators.percentiles import small_range_percentile
 from revwatch.sources.tables import read_table, read_tables
@@ -22,7 +22,9 @@ OUTLIER_PERCENTILE = 99
 def alert_condition_overlap(readings: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
     """Readings and cars for each of the at most 27 combinations of true, false and unknown."""
     combinations = readings.groupBy(
-        rule.fast().alias("fast"), rule.high_rpm().alias("high_rpm"), wrong_gear().alias("wrong_gear")
+        rule.fast().alias("fast"),
+        rule.high_rpm().alias("high_rpm"),
+        wrong_gear().alias("wrong_gear"),
     ).agg(F.count("*").alias("num_readings"), F.count_distinct("car_id").alias("num_cars"))
     total = readings.agg(F.count("*")).scalar()
     return combinations.withColumn("share", F.col("num_readings") / total)
@@ -39,11 +41,9 @@ def alert_threshold_sweep(
     """
     pairs = product(speed_limits, rpm_limits)
     rules = {f"rule_{number}": AlertRule(*pair) for number, pair in enumerate(pairs)}
-    per_car = (
-        readings.where(AlertRule(min(speed_limits), min(rpm_limits)).matches())
-        .groupBy("car_id")
-        .agg(*(F.count_if(rule.fast() & rule.high_rpm()).alias(name) for name, rule in rules.items()))
-    )
+    loosest = AlertRule(min(speed_limits), min(rpm_limits))
+    counts = [F.count_if(rule.fast() & rule.high_rpm()).alias(name) for name, rule in rules.items()]
+    per_car = readings.where(loosest.matches()).groupBy("car_id").agg(*counts)
     outcomes = [
         F.struct(
             F.lit(rule.min_speed).alias("min_speed"),
@@ -59,27 +59,40 @@ def alert_threshold_sweep(
 def gear_mismatch_matrix(readings: DataFrame, cars: DataFrame) -> DataFrame:
     """Per model and expected gear, how the readings are shared among the gears really engaged."""
     expected_alike = F.sum("num_readings").over(Window.partitionBy("model_id", "expected_gear"))
-    return (
-        with_model_id(readings.dropna(subset=["speed", "gear"]), cars)
-        .groupBy("model_id", expected_gear().alias("expected_gear"), "gear")
-        .agg(F.count("*").alias("num_readings"), F.avg("rpm").alias("mean_rpm"))
-        .withColumn("share", F.col("num_readings") / expected_alike)
-        .select("model_id", "expected_gear", "gear", "num_readings", "share", "mean_rpm")
+    return sums_by_model(
+        readings.dropna(subset=["speed", "gear"]),
+        cars,
+        keys={"expected_gear": expected_gear(), "gear": F.col("gear")},
+        counts={"num_readings": F.count("*"), "rpm_sum": F.sum("rpm"), "rpm_count": F.count("rpm")},
+    ).select(
+        "model_id",
+        "expected_gear",
+        "gear",
+        "num_readings",
+        (F.col("num_readings") / expected_alike).alias("share"),
+        F.try_divide("rpm_sum", "rpm_count").alias("mean_rpm"),
     )
 
 
+def model_rpm_limits(readings: DataFrame, cars: DataFrame, pct: int) -> DataFrame:
+    """Each model's `rpm_limit`, an exact percentile of its sound rpm. Null is a model too."""
+    used = with_model_id(readings.where(sound("rpm")), cars)
+    return small_range_percentile(used, ["model_id"], "rpm", pct, "rpm_limit")
+
+
 def model_rpm_outliers(
     readings: DataFrame, cars: DataFrame, pct: int = OUTLIER_PERCENTILE
 ) -> DataFrame:
-    """The readings whose sound rpm lies above their model's exact percentile, `rpm_limit`."""
-    used = with_model_id(readings.where(sound("rpm")), cars)
-    used = used.select("reading_id", "car_id", "model_id", "rpm")
-    limits = materialize(small_range_percentile(used, ["model_id"], "rpm", pct, "rpm_limit"))
+    """The readings whose sound rpm lies above their model's `rpm_limit`."""
+    limits = materialize(model_rpm_limits(readings, cars, pct))
     # The lowest limit of all reaches the scan and spares the joins most of the readings.
     lowest = limits.agg(F.min("rpm_limit")).first()[0]
-    candidates = used.where(F.col("rpm") > F.lit(lowest))
-    judged = lookup_join(candidates, limits, ["model_id"], "inner", match_nulls=True)
-    return judged.where(F.col("rpm") > F.col("rpm_limit"))
+    candidates = with_model_id(readings.where(sound("rpm") & (F.col("rpm") > F.lit(lowest))), cars)
+    return (
+        lookup_join(candidates, limits, ["model_id"], "inner", match_nulls=True)
+        .where(F.col("rpm") > F.col("rpm_limit"))
+        .select("reading_id", "car_id", "model_id", "rpm", "rpm_limit")
+    )
 
 
 def run_alert_condition_overlap(

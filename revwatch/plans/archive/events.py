@@ -24,14 +24,15 @@ def merge_readings(archive: KeyedTable, readings: DataFrame, batch: int) -> None
 
     Readings without an id are left out. Of the archive, only ids and arrival times are read.
     """
-    row = F.struct("received_at", "reading_id", "event_time", F.col("car_id").cast("long").alias("car_id"), *SENSORS)
+    row = F.struct("received_at", "reading_id", "event_time", "car_id", *SENSORS)
     latest = readings.where(has_event_id()).groupBy("event_id").agg(F.max(row).alias("row"))
     stored = archive.read(before=batch).select("event_id", F.col("received_at").alias("stored_at"))
     is_new = F.col("stored_at").isNull()
     changes = (
         latest.join(stored, "event_id", "left")
         .where(is_new | (F.col("row.received_at") > F.col("stored_at")))
-        .select("event_id", "row.*", F.when(is_new, "inserted").otherwise("updated").alias("outcome"))
+        .withColumn("outcome", F.when(is_new, "inserted").otherwise("updated"))
+        .select("event_id", "row.*", "outcome")
     )
     archive.upsert(changes, batch)
 

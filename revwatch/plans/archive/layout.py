@@ -64,20 +64,28 @@ def downsample_readings(track: DataFrame, rule: AlertRule = STANDARD_RULE) -> Da
     )
 
 
-def run_dedup_readings(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def run_dedup_readings(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Store the readings without redeliveries, marking events whose copies disagree."""
     kept = dedup_readings(read_table(spark, data_dir, "readings"))
     return replace_table(kept, output or scratch_path(spark, "unique-readings"))
 
 
-def run_archive_by_day(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def run_archive_by_day(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Lay the readings out by day, and return control totals of what was stored."""
-    readings = read_table(spark, data_dir, "readings")
-    return control_totals(archive_by_day(readings, output or scratch_path(spark, "readings-by-day")))
+    output = output or scratch_path(spark, "readings-by-day")
+    return control_totals(archive_by_day(read_table(spark, data_dir, "readings"), output))
 
 
 def run_downsample_readings(
-    spark: SparkSession, data_dir: str, *, rule: AlertRule = STANDARD_RULE, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    rule: AlertRule = STANDARD_RULE,
+    output: str | None = None,
 ) -> DataFrame:
     """Store one row per car and minute, in one folder per day, for long-term keeping."""
     minutes = downsample_readings(tracks(read_table(spark, data_dir, "readings")), rule)

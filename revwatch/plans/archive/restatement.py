@@ -1,6 +1,6 @@
 """A stored alert table in which single days can be recomputed under other limits."""
 
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +34,8 @@ def restate_day(readings: DataFrame, path: str, day: date, rule: AlertRule) -> D
     The folder is addressed directly. A dynamic partition overwrite would leave the old alerts
     standing on a day that has no new ones.
     """
-    midnight, taken = datetime.combine(day, time()), F.col("event_time")
-    on_day = (taken >= time_literal(midnight)) & (taken < time_literal(midnight + timedelta(days=1)))
-    alerts = _dated_alerts(readings.where(on_day), rule)
+    first, last = (time_literal(datetime.combine(day, end)) for end in (time.min, time.max))
+    alerts = _dated_alerts(readings.where(F.col("event_time").between(first, last)), rule)
     replace_table(alerts.drop("event_date").hint("rebalance"), f"{path}/event_date={day:%Y-%m-%d}")
     return read_stored(readings.sparkSession, path, alerts.schema)
 
@@ -49,7 +48,7 @@ def run_restate_alert_day(
     rule: AlertRule = AlertRule(min_speed=110, min_rpm=6500),
     table: str | None = None,
 ) -> DataFrame:
-    """Recompute one day of the alert table under other limits, storing the table first if needed."""
+    """Recompute one day of the alert table under other limits, storing it first if needed."""
     readings = read_table(spark, data_dir, "readings")
     table = table or scratch_path(spark, "alerts-by-day")
     if not is_stored(spark, table):

@@ -36,7 +36,9 @@ def add_increment(
         "first_batch": Measure(F.min, F.lit(batch).cast("long")),
     }
     added = readings.where(F.col("car_id").isNotNull()).select(
-        "car_id", F.lit(batch).alias(BATCH), *(value.alias(name) for name, (_, value) in measures.items())
+        "car_id",
+        F.lit(batch).alias(BATCH),
+        *(measure.value.alias(name) for name, measure in measures.items()),
     )
     changes = (
         added.unionByName(totals.read(before=batch))

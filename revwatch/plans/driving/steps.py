@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from revwatch.functions.clock import SECOND, floor_to
 from revwatch.functions.readings import SENSORS, is_sound, sound
-from revwatch.operators.enrichment import model_of_car
+from revwatch.operators.enrichment import sums_by_model
 from revwatch.operators.tracks import tracks, with_next, with_previous
 from revwatch.sources.tables import read_table, read_tables
 
@@ -41,41 +41,34 @@ def _sound_before(sensor: str) -> Column:
 
 def gear_shift_matrix(track: DataFrame, cars: DataFrame) -> DataFrame:
     """Per model and pair of gears: the shifts, their cars, and the speed and rpm just before."""
-    averaged = ("speed", "rpm")
-    per_car = (
-        with_previous(track, SENSORS, LONGEST_STEP)
-        .where(sound("gear") & (_sound_before("gear") != F.col("gear")))
-        .groupBy("car_id", F.col("previous.gear").alias("from_gear"), F.col("gear").alias("to_gear"))
-        .agg(
-            F.count("*").alias("num_shifts"),
-            *(F.sum(_sound_before(name)).alias(f"{name}_sum") for name in averaged),
-            *(F.count(_sound_before(name)).alias(f"{name}_count") for name in averaged),
-        )
+    shifts = with_previous(track, SENSORS, LONGEST_STEP).where(
+        sound("gear") & (_sound_before("gear") != F.col("gear"))
     )
-    means = [
-        F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_count")).alias(f"mean_{name}")
-        for name in averaged
-    ]
-    return (
-        per_car.join(model_of_car(cars), "car_id", "left")
-        .groupBy("model_id", "from_gear", "to_gear")
-        .agg(F.sum("num_shifts").alias("num_shifts"), F.count("*").alias("num_cars"), *means)
+    gears = {"from_gear": F.col("previous.gear"), "to_gear": F.col("gear")}
+    counts = {"num_shifts": F.count("*"), "num_cars": F.lit(1)}
+    for sensor in ("speed", "rpm"):
+        counts[f"{sensor}_sum"] = F.sum(_sound_before(sensor))
+        counts[f"{sensor}_count"] = F.count(_sound_before(sensor))
+    return sums_by_model(shifts, cars, gears, counts).select(
+        "model_id",
+        *gears,
+        "num_shifts",
+        "num_cars",
+        F.try_divide("speed_sum", "speed_count").alias("mean_speed"),
+        F.try_divide("rpm_sum", "rpm_count").alias("mean_rpm"),
     )
 
 
 def engine_load_map(track: DataFrame, cars: DataFrame) -> DataFrame:
     """The time that each model spends in each gear and rpm band. A reading lasts until the next."""
     time_of_model = F.sum("duration_us").over(Window.partitionBy("model_id"))
-    return (
-        with_next(track, [], LONGEST_STEP)
-        .where(F.col("next").isNotNull() & sound("rpm", "gear"))
-        .groupBy("car_id", "gear", floor_to(F.col("rpm"), RPM_BAND_WIDTH).alias("rpm_band"))
-        .agg(F.sum(F.col("next.time_us") - F.col("time_us")).alias("duration_us"))
-        .join(model_of_car(cars), "car_id", "left")
-        .groupBy("model_id", "gear", "rpm_band")
-        .agg(F.sum("duration_us").alias("duration_us"))
-        .withColumn("time_share", F.col("duration_us") / time_of_model)
-    )
+    lasting = with_next(track, [], LONGEST_STEP).where(F.col("next").isNotNull())
+    return sums_by_model(
+        lasting.where(sound("rpm", "gear")),
+        cars,
+        keys={"gear": F.col("gear"), "rpm_band": floor_to(F.col("rpm"), RPM_BAND_WIDTH)},
+        counts={"duration_us": F.sum(F.col("next.time_us") - F.col("time_us"))},
+    ).withColumn("time_share", F.col("duration_us") / time_of_model)
 
 
 def run_harsh_speed_changes(

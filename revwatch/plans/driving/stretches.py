@@ -1,4 +1,4 @@
-"""Stretches of a car's track: drives, episodes of alerts, and frozen devices."""
+"""Stretches of a car's track: drives, episodes of alerts, idling, and frozen devices."""
 
 from collections.abc import Mapping, Sequence
 
@@ -10,11 +10,13 @@ from revwatch.functions.clock import HOUR, SECOND
 from revwatch.functions.readings import SENSORS, is_sound, is_true, sound
 from revwatch.operators.runs import PairExpression, runs
 from revwatch.operators.tracks import Measure, count_of, tracks
+from revwatch.plans.driving.steps import LONGEST_STEP
 from revwatch.sources.tables import read_table
 
 DRIVE_GAP_SECONDS = 300
 EPISODE_GAP_SECONDS = 10
 STUCK_READINGS = 5
+IDLE_SECONDS = 10
 
 
 def _gap(earlier: Column, later: Column) -> Column:
@@ -77,7 +79,7 @@ def alert_episodes(
 
 
 def stuck_sensors(track: DataFrame, min_readings: int = STUCK_READINGS) -> DataFrame:
-    """Runs in which a moving car repeats the same speed, rpm and gear, however far apart in time."""
+    """Runs in which a moving car repeats its speed, rpm and gear, over any length of time."""
 
     def continues(earlier: Column, later: Column) -> Column:
         speed, rpm, gear = (earlier[sensor] == later[sensor] for sensor in SENSORS)
@@ -93,6 +95,22 @@ def stuck_sensors(track: DataFrame, min_readings: int = STUCK_READINGS) -> DataF
     )
 
 
+def idle_periods(track: DataFrame, min_seconds: int = IDLE_SECONDS) -> DataFrame:
+    """Runs of at least `min_seconds` in which a car stands still with its engine running."""
+
+    def continues(earlier: Column, later: Column) -> Column:
+        return earlier["idle"] & later["idle"] & (_gap(earlier, later) <= LONGEST_STEP)
+
+    return runs(
+        track.withColumn("idle", (F.col("speed") == 0) & (F.col("rpm") > 0) & sound("rpm")),
+        fields=["idle"],
+        continues=continues,
+        measures={"num_readings": count_of(), "maximum_rpm": Measure(F.max, F.col("rpm"))},
+        steps={"duration_us": _gap},
+        keep=F.col("duration_us") >= max(min_seconds * SECOND, 1),
+    ).withColumnsRenamed({"run_start": "idle_start", "run_end": "idle_end"})
+
+
 def run_drive_summary(
     spark: SparkSession,
     data_dir: str,
@@ -120,3 +138,10 @@ def run_stuck_sensors(
 ) -> DataFrame:
     """Find devices that froze while their car was moving."""
     return stuck_sensors(tracks(read_table(spark, data_dir, "readings")), min_readings)
+
+
+def run_idle_periods(
+    spark: SparkSession, data_dir: str, *, min_seconds: int = IDLE_SECONDS
+) -> DataFrame:
+    """Find the periods in which cars stood still with their engines running."""
+    return idle_periods(tracks(read_table(spark, data_dir, "readings")), min_seconds)

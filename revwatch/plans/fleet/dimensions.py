@@ -35,7 +35,8 @@ def create_dimensions(
 ) -> DataFrame:
     """Store a generated fleet with its models and colours, for a site without a register."""
     fleet = generate_fleet(spark, size, seed)
-    return Dimensions(fleet, starter_models(spark), starter_colors(spark)).store(output).named_cars()
+    dimensions = Dimensions(fleet, starter_models(spark), starter_colors(spark))
+    return dimensions.store(output).named_cars()
 
 
 def run_build_dimensions(

@@ -1,14 +1,16 @@
 """Random fleets and load traffic of any size. The same seed gives the same rows on any cluster."""
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.clock import SECOND, from_epoch_micros, micros_of
 from revwatch.functions.draws import draw_integer, draw_uuid
 from revwatch.functions.readings import SENSOR_RANGES
-from revwatch.operators.messages import READING_FIELDS, decode, encode
+from revwatch.operators.messages import READING_FIELDS, encode, payload_fields
+from revwatch.session import shuffle_partitions
 from revwatch.sources.tables import read_table, replace_table
 from revwatch.sources.topics import MessageFolder, Topic
 from revwatch.sources.workspace import scratch_path
@@ -24,6 +26,7 @@ CAR_ATTRIBUTES = {"driver_id": (100_000_000, 999_999_999), "model_id": (1, 7), "
 # Shares no factor with the number of car ids, so stepping by it visits each id once.
 _CAR_ID_STRIDE = 5_562_307
 _EXPANSION_CHUNK = 1_000
+_GENERATED_PAYLOAD = "event_id string, event_time string, car_id long, speed int, rpm int, gear int"
 
 
 def generate_fleet(spark: SparkSession, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -31,10 +34,11 @@ def generate_fleet(spark: SparkSession, size: int, seed: int = DEFAULT_SEED) ->
     number, (lowest, highest) = F.col("car_no"), CAR_IDS
     ids = highest - lowest + 1
     offset = draw_integer(seed, "car_id", [], 0, ids - 1)
-    return spark.range(size).toDF("car_no").select(
-        "car_no",
-        ((number % ids * _CAR_ID_STRIDE + offset) % ids + lowest).alias("car_id"),
-        *(draw_integer(seed, name, [number], *ends).alias(name) for name, ends in CAR_ATTRIBUTES.items()),
+    return (
+        spark.range(size)
+        .toDF("car_no")
+        .withColumn("car_id", (number % ids * _CAR_ID_STRIDE + offset) % ids + lowest)
+        .withColumns(_draw_all(seed, [number], CAR_ATTRIBUTES, "long"))
     )
 
 
@@ -55,22 +59,28 @@ def generate_readings(
     spans = senders.withColumns({"first": F.lit(ticks.start), "last": F.lit(ticks.stop - 1)})
     key = [F.col("car_id"), F.col("copy"), F.col("tick")]
     time_us = F.col("tick") * round(period_seconds * SECOND) + micros_of(start)
-    return _expand(spans, "tick").select(
-        draw_uuid(seed, [*key, time_us]).alias("event_id"),
-        from_epoch_micros(time_us).alias("event_time"),
-        "car_id",
-        *(draw_integer(seed, name, key, *ends).cast("int").alias(name) for name, ends in SENSOR_RANGES.items()),
+    return (
+        _expand(spans, "tick")
+        .withColumn("event_id", draw_uuid(seed, [*key, time_us]))
+        .withColumn("event_time", from_epoch_micros(time_us))
+        .withColumns(_draw_all(seed, key, SENSOR_RANGES, "int"))
+        .select(*READING_FIELDS)
     )
 
 
+def _draw_all(
+    seed: int, key: Sequence[Column], ranges: Mapping[str, tuple[int, int]], data_type: str
+) -> dict[str, Column]:
+    return {name: draw_integer(seed, name, key, *ranges[name]).cast(data_type) for name in ranges}
+
+
 def _expand(spans: DataFrame, name: str) -> DataFrame:
-    """One row per number from `first` to `last`. Long spans are shared out among tasks in chunks."""
+    """One row per number from `first` to `last`. Long spans are shared out among tasks."""
     first, last = F.col("first").cast("long"), F.col("last").cast("long")
-    partitions = int(spans.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = (
         spans.where(first <= last)
         .withColumn("first", F.explode(F.sequence(first, last, F.lit(_EXPANSION_CHUNK))))
-        .repartition(partitions, *spans.columns)
+        .repartition(shuffle_partitions(spans.sparkSession), *spans.columns)
     )
     numbers = F.sequence(first, F.least(first + _EXPANSION_CHUNK - 1, last))
     return chunks.withColumn(name, F.explode(numbers)).drop("first", "last")
@@ -106,5 +116,4 @@ def run_generate_readings(
     senders = devices(read_table(spark, data_dir, "cars"))
     readings = generate_readings(senders, range(ticks), start, period_seconds, seed)
     sink.publish(encode(readings, READING_FIELDS))
-    sent = decode(sink.read(spark), READING_FIELDS).select(*READING_FIELDS)
-    return sent.withColumn("car_id", F.col("car_id").cast("long"))
+    return sink.read(spark).select(payload_fields(_GENERATED_PAYLOAD))

@@ -89,25 +89,33 @@ def fleet_history(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def with_load_in_force(readings: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Add `loaded_at`, the latest load at or before `event_time`.
+def with_load_in_force(rows: DataFrame, snapshots: DataFrame, time: str) -> DataFrame:
+    """Add `loaded_at`, the latest load at or before the column `time`.
 
     The range lookup becomes an equi-join on the date, against the few loads in force on each day.
     """
     calendar = load_calendar(snapshots)
     last_day = F.lit(calendar.agg(F.max("loaded_at").cast("date")).first()[0]).cast("date")
-    days = F.sequence(F.col("loaded_at").cast("date"), F.coalesce(F.col("next_load").cast("date"), last_day))
+    own_day, next_day = (F.col(load).cast("date") for load in ("loaded_at", "next_load"))
+    days = F.sequence(own_day, F.coalesce(next_day, own_day))
     loads_by_day = (
         calendar.select("loaded_at", F.explode(days).alias("day"))
         .groupBy("day")
         .agg(F.collect_list("loaded_at").alias("loads"))
     )
-    dated = readings.withColumn("day", F.least(F.col("event_time").cast("date"), last_day))
-    in_force = F.array_max(F.filter("loads", lambda load: load <= F.col("event_time")))
+    dated = rows.withColumn("day", F.least(F.col(time).cast("date"), last_day))
+    in_force = F.array_max(F.filter("loads", lambda load: load <= F.col(time)))
     joined = lookup_join(dated, loads_by_day, ["day"])
     return joined.withColumn("loaded_at", in_force).drop("day", "loads")
 
 
+def with_registered_driver(rows: DataFrame, snapshots: DataFrame, time: str) -> DataFrame:
+    """Add the `driver_id` that the load in force at `time` lists for `car_id`."""
+    keys = ["car_id", "loaded_at"]
+    drivers = snapshots.groupBy(*keys).agg(F.max("driver_id").alias("driver_id"))
+    return lookup_join(with_load_in_force(rows, snapshots, time), drivers, keys).drop("loaded_at")
+
+
 def enrich_as_of(
     readings: DataFrame, snapshots: DataFrame, car_models: DataFrame, car_colors: DataFrame
 ) -> DataFrame:
@@ -118,7 +126,8 @@ def enrich_as_of(
         .withColumn("driver_id", F.col("driver_id").cast("string"))
         .select("car_id", "loaded_at", *CAR_DETAILS)
     )
-    return lookup_join(with_load_in_force(readings, snapshots), details, ["car_id", "loaded_at"])
+    dated = with_load_in_force(readings, snapshots, "event_time")
+    return lookup_join(dated, details, ["car_id", "loaded_at"])
 
 
 def run_fleet_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,7 +135,9 @@ def run_fleet_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet_load_changes(read_table(spark, data_dir, "car_snapshots"))
 
 
-def run_fleet_history(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def run_fleet_history(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Store who drove each car, as which model and colour, from when to when."""
     history = fleet_history(read_table(spark, data_dir, "car_snapshots"))
     return replace_table(history, output or scratch_path(spark, "fleet-history"))

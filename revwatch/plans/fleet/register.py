@@ -25,7 +25,9 @@ def merge_load(register: KeyedTable, load: DataFrame, batch: int) -> None:
     Cars missing from the load are retired with their old values; one that returns is updated.
     """
     stored = register.read(before=batch).select(
-        "car_id", F.struct(*ATTRIBUTES).alias("old"), (F.col("outcome") == "retired").alias("retired")
+        "car_id",
+        F.struct(*ATTRIBUTES).alias("old"),
+        (F.col("outcome") == "retired").alias("retired"),
     )
     loaded = one_row_per(load, "car_id").select("car_id", F.struct(*ATTRIBUTES).alias("new"))
     old, new, retired = F.col("old"), F.col("new"), F.col("retired")

@@ -1,4 +1,4 @@
-"""Models learned from the readings. Each is a small table, stored so that new data can be scored."""
+"""Models learned from the readings. Each is stored as a table, so that new data can be scored."""
 
 from datetime import datetime
 

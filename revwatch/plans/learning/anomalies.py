@@ -35,8 +35,11 @@ def with_anomaly_score(
     speed, rpm = F.col("speed") - F.col("mean_speed"), F.col("rpm") - F.col("mean_rpm")
     a, b, c = F.col("speed_variance"), F.col("covariance"), F.col("rpm_variance")
     score = (c * speed * speed - 2 * b * speed * rpm + a * rpm * rpm) / (a * c - b * b)
-    joined = lookup_join(readings, pairings, _GROUP, match_nulls=True)
-    return joined.select(*readings.columns, score.alias("score"), (score > limit).alias("anomalous"))
+    return (
+        lookup_join(readings, pairings, _GROUP, match_nulls=True)
+        .select(*readings.columns, score.alias("score"))
+        .withColumn("anomalous", F.col("score") > limit)
+    )
 
 
 def run_reading_anomalies(

@@ -18,7 +18,7 @@ from revwatch.operators.joins import lookup_join
 from revwatch.operators.tracks import Measure, count_of, tracks
 from revwatch.plans.driving.steps import HARSH_CHANGE_PER_SECOND, LONGEST_STEP
 from revwatch.plans.driving.stretches import drives
-from revwatch.plans.fleet.loads import one_row_per, with_load_in_force
+from revwatch.plans.fleet.loads import with_registered_driver
 from revwatch.sources.tables import read_tables, replace_table
 from revwatch.sources.workspace import materialize, scratch_path
 
@@ -36,7 +36,8 @@ def _speed_change(earlier: Column, later: Column) -> Column:
     gap = later["time_us"] - earlier["time_us"]
     measured = is_sound("speed", earlier["speed"]) & is_sound("speed", later["speed"])
     change = F.abs(later["speed"] - earlier["speed"]) / (gap / SECOND)
-    return F.when(measured & gap.between(SECOND, LONGEST_STEP), F.least(change, F.lit(HARSH_CHANGE_PER_SECOND)))
+    plausible = F.least(change, F.lit(HARSH_CHANGE_PER_SECOND))
+    return F.when(measured & gap.between(SECOND, LONGEST_STEP), plausible)
 
 
 def drive_habits(track: DataFrame, snapshots: DataFrame) -> DataFrame:
@@ -63,9 +64,7 @@ def drive_habits(track: DataFrame, snapshots: DataFrame) -> DataFrame:
     }
     long_enough = (F.col("cruising") >= MIN_CRUISING_READINGS) & (F.col("changes") > 0)
     found = materialize(drives(track, measures, steps, ["speed"]))
-    dated = with_load_in_force(found.withColumn("event_time", F.col("drive_start")), snapshots)
-    registered = one_row_per(snapshots, "car_id", "loaded_at").select(*_TENURE, "loaded_at")
-    return lookup_join(dated, registered, ["car_id", "loaded_at"]).select(
+    return with_registered_driver(found, snapshots, "drive_start").select(
         *_TENURE,
         "drive_start",
         "drive_end",
@@ -92,7 +91,7 @@ def _variation(name: str) -> Column:
     size, mean = F.col("drives"), F.col(f"{name}_mean")
     within = F.try_divide(F.sum(size * F.col(f"{name}_variance")), F.sum(size - 1))
     between = F.var_pop(mean) - within * F.avg(1 / size)
-    return F.struct(F.avg(mean).alias("mean"), within.alias("within"), between.alias("between")).alias(name)
+    return F.struct(F.avg(mean).alias("mean"), within.alias("within"), between.alias("between"))
 
 
 def _log_odds(name: str, fleet: Row) -> Column:
@@ -115,13 +114,13 @@ def _log_odds(name: str, fleet: Row) -> Column:
 def judge_drives(habits: DataFrame, usual: DataFrame, odds: float = SUSPICIOUS_ODDS) -> DataFrame:
     """Add `other_drives`, `score` and `other_driver` to the drives that `usual` was learned from.
 
-    A drive never vouches for itself: it is taken out of its own baseline. A drive that is too short,
+    A drive never vouches for itself: it is taken out of its own baseline. One that is too short,
     or has no registered driver or no other drive to compare with, gets no score and no flag.
     """
     fleet = usual.agg(*map(_variation, HABITS)).first()
     is_measured = F.col(HABITS[0]).isNotNull()
     others = F.coalesce(F.col("drives") - is_measured.cast("int"), F.lit(0))
-    evidence = sum(_log_odds(name, fleet[name]) for name in HABITS)
+    evidence = sum(map(_log_odds, HABITS, fleet))
     return (
         lookup_join(habits, usual, _TENURE)
         .withColumn("other_drives", others)

@@ -1,7 +1,7 @@
 """A model of each gearbox, which predicts rpm from the gear and the gear from rpm.
 
 In a given gear, rpm is a line in speed. The model holds that line for each car model and gear, and
-for the fleet as a whole. The fleet's line stands in where a model is unknown or has too little data.
+for the whole fleet. The fleet's line stands in where a model is unknown or has too little data.
 """
 
 from datetime import datetime
@@ -17,45 +17,51 @@ from revwatch.operators.joins import lookup_join
 from revwatch.plans.learning import HELD_OUT_FROM
 from revwatch.plans.learning.calibration import fit_lines, operating_points
 from revwatch.sources.tables import read_tables, replace_table
-from revwatch.sources.workspace import scratch_path
+from revwatch.sources.workspace import materialize, scratch_path
 
 MIN_LINE_READINGS = 10
 
 # Least spreads, so that a line through very regular readings doesn't rule out all others.
 _LEAST_SPREADS = {"rpm_spread": 25.0, "speed_spread": 10.0}
-# Residuals are taken to follow Student's t: its heavy tails allow for a slipping clutch.
-_DEGREES_OF_FREEDOM = 4
-_LINE_FIELDS = ("slope", "intercept", "rpm_spread", "mean_speed", "speed_spread", "share")
+_LINE_FIELDS = ("gear", "slope", "intercept", "rpm_spread", "mean_speed", "speed_spread", "rarity")
 
 
 def learn_gearboxes(readings: DataFrame, cars: DataFrame) -> DataFrame:
-    """One line per `model_id` and `gear`, with the gear's `share`. A null model is the whole fleet."""
-    points = operating_points(readings, cars)
-    fleet = points.groupBy(*SENSORS).agg(F.sum("count").alias("count"))
-    is_model = F.col("model_id").isNotNull()
-    both = points.where(is_model).unionByName(fleet, allowMissingColumns=True)
-    share = F.col("num_readings") / F.sum("num_readings").over(Window.partitionBy("model_id"))
-    return (
-        fit_lines(both, ["model_id", "gear"])
-        .where(~is_model | (F.col("num_kept") >= MIN_LINE_READINGS))
-        .withColumns({name: F.greatest(name, F.lit(least)) for name, least in _LEAST_SPREADS.items()})
-        .withColumn("share", share)
-        .select("model_id", "gear", *_LINE_FIELDS)
+    """One row per `model_id` with the `lines` of its seven gears. The null model is the fleet.
+
+    For a gear that the fleet never used, the line of the nearest gear stands in.
+    """
+    model, gear, line = F.col("model_id"), F.col("gear"), F.struct(*_LINE_FIELDS)
+    points = (
+        operating_points(readings, cars)
+        .withColumn("model_id", F.explode(F.array_distinct(F.array(model, F.lit(None)))))
+        .groupBy("model_id", *SENSORS)
+        .agg(F.sum("count").alias("count"))
     )
+    share = F.col("num_readings") / F.sum("num_readings").over(Window.partitionBy(model))
+    slots = [
+        F.min_by(line, F.when(model.isNull() | (gear == slot), F.struct(F.abs(gear - slot), gear)))
+        for slot in GEARS
+    ]
+    gearboxes = materialize(
+        fit_lines(points, ["model_id", "gear"])
+        .where(model.isNull() | (F.col("num_kept") >= MIN_LINE_READINGS))
+        .withColumns({name: F.greatest(name, F.lit(low)) for name, low in _LEAST_SPREADS.items()})
+        .withColumn("rarity", F.sqrt(F.col("rpm_spread") * F.col("speed_spread") / share))
+        .groupBy(model)
+        .agg(F.array(*slots).alias("lines"))
+    )
+    completed = F.zip_with("lines", "fleet", lambda own, fleet: F.coalesce(own, fleet))
+    return gearboxes.withColumn("fleet", _fleet(gearboxes)).select(model, completed.alias("lines"))
+
 
+def _fleet(gearboxes: DataFrame) -> Column:
+    return gearboxes.where(F.col("model_id").isNull()).select("lines").scalar()
 
-def _with_lines(readings: DataFrame, gearboxes: DataFrame) -> tuple[DataFrame, dict[int, Column]]:
-    """Join readings to their model's lines, and give each gear's line, null if it was never seen."""
-    line = F.struct(*_LINE_FIELDS)
-    per_gear = [F.max(F.when(F.col("gear") == gear, line)) for gear in GEARS]
-    wide = gearboxes.groupBy("model_id").agg(F.array(*per_gear).alias("lines"))
-    fleet = wide.where(F.col("model_id").isNull()).select("lines").scalar()
-    joined = lookup_join(readings, wide, ["model_id"]).withColumn("fleet_lines", fleet)
-    lines = {
-        gear: F.coalesce(F.element_at("lines", gear), F.element_at("fleet_lines", gear))
-        for gear in GEARS
-    }
-    return joined, lines
+
+def _with_lines(readings: DataFrame, gearboxes: DataFrame) -> DataFrame:
+    joined = lookup_join(readings, gearboxes, ["model_id"])
+    return joined.withColumn("lines", F.coalesce("lines", _fleet(gearboxes)))
 
 
 def _rpm_on(line: Column) -> Column:
@@ -63,52 +69,46 @@ def _rpm_on(line: Column) -> Column:
 
 
 def _clamp(value: Column, sensor: str) -> Column:
+    """The nearest sound value; the lowest one for null."""
     lowest, highest = map(F.lit, SENSOR_RANGES[sensor])
     return F.least(F.greatest(value, lowest), highest)
 
 
-def with_predicted_rpm(readings: DataFrame, gearboxes: DataFrame) -> DataFrame:
-    """Add the normal rpm for `speed`, `gear` and `model_id`; a gear never seen takes the nearest."""
-    joined, lines = _with_lines(readings, gearboxes)
-    by_gear = [
-        F.when(
-            F.col("gear") == gear,
-            F.coalesce(*(lines[other] for other in sorted(GEARS, key=lambda other: abs(other - gear)))),
-        )
-        for gear in GEARS
-    ]
-    chosen = joined.withColumn("line", F.coalesce(*by_gear))
-    return chosen.select(*readings.columns, _clamp(_rpm_on(F.col("line")), "rpm").alias("predicted_rpm"))
+def _misfit(line: Column) -> Column:
+    """How badly a reading fits a gear: the inverse square root of its likelihood.
 
-
-def _log_likelihood(line: Column) -> Column:
+    Errors are taken to follow Student's t with three degrees of freedom. Its heavy tails allow for
+    a slipping clutch, and it needs no logarithm.
+    """
     rpm_error = (F.col("rpm") - _rpm_on(line)) / line["rpm_spread"]
     speed_error = (F.col("speed") - line["mean_speed"]) / line["speed_spread"]
-    return (
-        F.log(line["share"] / line["rpm_spread"] / line["speed_spread"])
-        - (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(rpm_error**2 / _DEGREES_OF_FREEDOM)
-        - speed_error**2 / 2
-    )
+    return line["rarity"] * (3 + rpm_error**2) * (3 + speed_error**2)
+
+
+def with_predicted_rpm(readings: DataFrame, gearboxes: DataFrame) -> DataFrame:
+    """Add the normal rpm for `speed`, `model_id` and a sound `gear`."""
+    predicted = _clamp(_rpm_on(F.element_at("lines", F.col("gear"))), "rpm")
+    return _with_lines(readings, gearboxes).withColumn("predicted_rpm", predicted).drop("lines")
 
 
 def with_predicted_gear(readings: DataFrame, gearboxes: DataFrame) -> DataFrame:
-    """Add the likeliest gear for `speed`, `rpm` and `model_id`; without any line, the expected one."""
-    joined, lines = _with_lines(readings, gearboxes)
-    named = joined.withColumns({f"line_{gear}": line for gear, line in lines.items()})
-    scored = named.withColumn("fits", F.array(*(_log_likelihood(F.col(f"line_{gear}")) for gear in GEARS)))
-    best = F.array_position("fits", F.array_max("fits")).cast("int")
-    predicted = F.coalesce(best, _clamp(expected_gear(), "gear"))
-    return scored.select(*readings.columns, predicted.alias("predicted_gear"))
+    """Add the likeliest gear for `speed`, `rpm` and `model_id`; without lines, the expected one."""
+    lines = [F.element_at("lines", gear) for gear in GEARS]
+    misfits = [_misfit(line) for line in lines]
+    least = F.least(*misfits)
+    winners = [F.when(misfit == least, line["gear"]) for line, misfit in zip(lines, misfits)]
+    predicted = F.coalesce(F.least(*winners), _clamp(expected_gear(), "gear"))
+    return _with_lines(readings, gearboxes).withColumn("predicted_gear", predicted).drop("lines")
 
 
 def _learn_and_label(
-    spark: SparkSession, data_dir: str, held_out_from: datetime, output: str | None
+    spark: SparkSession, data_dir: str, used: Column, held_out_from: datetime, output: str | None
 ) -> tuple[DataFrame, DataFrame]:
     readings, cars = read_tables(spark, data_dir, "readings", "cars")
     readings = readings.withColumn("held_out", F.col("received_at") >= time_literal(held_out_from))
     learned = learn_gearboxes(readings.where(~F.col("held_out")), cars)
     stored = replace_table(learned, output or scratch_path(spark, "gearboxes"))
-    return with_model_id(readings, cars), stored
+    return with_model_id(readings.where(used), cars), stored
 
 
 def run_gear_classifier(
@@ -119,8 +119,8 @@ def run_gear_classifier(
     output: str | None = None,
 ) -> DataFrame:
     """Learn and store the gearboxes, and predict each reading's gear from speed, rpm and model."""
-    readings, gearboxes = _learn_and_label(spark, data_dir, held_out_from, output)
-    predicted = with_predicted_gear(readings.where(sound("speed", "rpm")), gearboxes)
+    used = sound("speed", "rpm")
+    predicted = with_predicted_gear(*_learn_and_label(spark, data_dir, used, held_out_from, output))
     return predicted.select("reading_id", "held_out", "gear", "predicted_gear")
 
 
@@ -132,7 +132,7 @@ def run_rpm_regression(
     output: str | None = None,
 ) -> DataFrame:
     """Learn and store the gearboxes, and give each reading's excess over the normal rpm."""
-    readings, gearboxes = _learn_and_label(spark, data_dir, held_out_from, output)
-    predicted = with_predicted_rpm(readings.where(sound(*SENSORS)), gearboxes)
+    used = sound(*SENSORS)
+    predicted = with_predicted_rpm(*_learn_and_label(spark, data_dir, used, held_out_from, output))
     excess = (F.col("rpm") - F.col("predicted_rpm")).alias("excess_rpm")
     return predicted.select("reading_id", "car_id", "held_out", "rpm", "predicted_rpm", excess)

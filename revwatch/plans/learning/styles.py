@@ -49,9 +49,12 @@ def learn_styles(features: DataFrame, styles: int = STYLES) -> DataFrame:
         return spark.createDataFrame([], STYLE_MODEL)
     scales = [1 / deviation if deviation else 0.0 for deviation in deviations]
     point = _standardised(means, scales)
-    # The seeded start draws by partition and position. Fixing both makes it the same on any cluster.
-    laid_out = features.repartition(math.ceil(size / _CARS_PER_PARTITION), "car_id")
-    training = laid_out.sortWithinPartitions("car_id").select(array_to_vector(F.array(*point)).alias("features"))
+    # The seeded start draws by partition and position. With both fixed, any cluster draws alike.
+    training = (
+        features.repartition(math.ceil(size / _CARS_PER_PARTITION), "car_id")
+        .sortWithinPartitions("car_id")
+        .select(array_to_vector(F.array(*point)).alias("features"))
+    )
     # Only the row solver copes with fewer distinct cars than styles.
     k_means = KMeans(k=styles, seed=1, initSteps=styles, maxIter=100, tol=0.01, solver="row")
     fitted = k_means.fit(training)

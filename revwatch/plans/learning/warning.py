@@ -42,14 +42,15 @@ def situations(track: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
     time, is_alert = F.col("time_us"), is_true(rule.matches())
 
     def surroundings(nearby: WindowSpec) -> dict[str, Column]:
-        forwards, backwards = nearby.orderBy(time), nearby.orderBy(time.desc())
+        order = nearby.orderBy(time)
         return {
-            "previous": F.lag(F.when(sound("speed"), F.struct(time, "speed"))).over(forwards),
-            "last_alert": F.max(F.when(is_alert, time)).over(forwards),
-            "next_alert": F.min(F.when(is_alert, time)).over(backwards),
+            "previous": F.lag(F.when(sound("speed"), F.struct(time, "speed"))).over(order),
+            "last_alert": F.expr("lag(alert_time) IGNORE NULLS").over(order),
+            "next_alert": F.expr("lead(alert_time) IGNORE NULLS").over(order),
         }
 
-    change = F.when(time - F.col("previous.time_us") <= HORIZON, F.col("speed") - F.col("previous.speed"))
+    previous = F.col("previous")
+    change = F.when(time - previous["time_us"] <= HORIZON, F.col("speed") - previous["speed"])
     traits = {
         "speed_band": F.col("speed") / 10,
         "rpm_band": F.col("rpm") / 500,
@@ -57,8 +58,9 @@ def situations(track: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
         "gear_error": F.signum(F.col("gear") - expected_gear()),
         "alerted_lately": is_true(time - F.col("last_alert") <= HORIZON),
     }
+    marked = track.withColumn("alert_time", F.when(is_alert, time))
     return (
-        with_nearby(track, surroundings, before=HORIZON, after=HORIZON)
+        with_nearby(marked, surroundings, before=HORIZON, after=HORIZON)
         .where(sound(*SENSORS) & ~is_alert)
         .select(
             "reading_id",
@@ -74,7 +76,7 @@ def learn_risks(examples: DataFrame) -> DataFrame:
     possible = examples.sparkSession.range(1).drop("id")
     for name, ends in TRAITS.items():
         possible = possible.withColumn(name, F.explode(F.sequence(*map(F.lit, ends))))
-    counts = (
+    counts = materialize(
         examples.unionByName(possible, allowMissingColumns=True)
         .groupBy(*TRAITS)
         .agg(F.count("alert_follows").alias("seen"), F.count_if("alert_follows").alias("followed"))

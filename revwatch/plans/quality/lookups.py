@@ -41,7 +41,7 @@ def dimension_integrity(dimensions: Dimensions) -> DataFrame:
 def lookup_coverage(readings: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Per day of arrival, the misses of each lookup and the rows that enrichment would give.
 
-    The register is reduced to counts per car first, so the enriched rows are never built.
+    Both sides are reduced to counts per car first, so the enriched rows are never built.
     """
     gaps = {"no_driver": "driver_id", "no_brand": "brand_name", "no_color": "color_name"}
     per_car = dimensions.car_details().groupBy("car_id").agg(
@@ -49,15 +49,18 @@ def lookup_coverage(readings: DataFrame, dimensions: Dimensions) -> DataFrame:
         *(F.count_if(F.col(field).isNull()).alias(gap) for gap, field in gaps.items()),
     )
     has_id, is_registered = F.col("car_id").isNotNull(), F.col("enriched_rows").isNotNull()
+    per_reading = {
+        "num_readings": F.lit(1),
+        "no_car_id": (~has_id).cast("int"),
+        "unknown_car": (has_id & ~is_registered).cast("int"),
+        **{name: F.coalesce(name, F.lit(1)) for name in ("enriched_rows", *gaps)},
+    }
     return (
-        with_car(readings, per_car)
-        .groupBy(F.col("received_at").cast("date").alias("received_date"))
-        .agg(
-            F.count("*").alias("num_readings"),
-            F.count_if(~has_id).alias("no_car_id"),
-            F.count_if(has_id & ~is_registered).alias("unknown_car"),
-            *(F.sum(F.coalesce(name, F.lit(1))).alias(name) for name in ("enriched_rows", *gaps)),
-        )
+        readings.groupBy("car_id", F.col("received_at").cast("date").alias("received_date"))
+        .count()
+        .join(per_car, "car_id", "left")
+        .groupBy("received_date")
+        .agg(*(F.sum(F.col("count") * each).alias(name) for name, each in per_reading.items()))
     )
 
 
@@ -98,7 +101,8 @@ def stale_enrichment_audit(enriched_messages: DataFrame, dimensions: Dimensions)
             F.when(
                 ~F.col(name).eqNullSafe(value),
                 F.struct(
-                    F.lit(name).alias("field_name"), F.col(name).cast("string").alias("carried_value")
+                    F.lit(name).alias("field_name"),
+                    F.col(name).cast("string").alias("carried_value"),
                 ),
             )
             for name, value in expected.items()

@@ -23,11 +23,11 @@ _JSON_TYPES = {
 
 def _json_type(payload: Column, name: Column, value: Column) -> Column:
     known = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
-    # Integers beyond 64 bits parse to the same types as fractions; only their text tells them apart.
+    # Integers beyond 64 bits get the types of fractions; only their text tells them apart.
     text = F.from_json(payload, "map<string,string>")[name]
     other_number = F.when(text.rlike(r"\A-?\d+\z"), "integer").otherwise("fraction")
     spark_type = F.substring(F.schema_of_variant(value), 1, 4)
-    return F.when(name.isNull(), "unreadable").otherwise(F.coalesce(known[spark_type], other_number))
+    return F.coalesce(F.when(name.isNull(), "unreadable"), known[spark_type], other_number)
 
 
 def payload_field_profile(topics: Mapping[str, DataFrame]) -> DataFrame:

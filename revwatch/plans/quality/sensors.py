@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revwatch.functions.readings import SENSOR_RANGES, SENSORS, SPEED_BANDS, in_speed_band, sound
-from revwatch.operators.enrichment import with_model_id
+from revwatch.operators.enrichment import sums_by_model
 from revwatch.sources.tables import read_table, read_tables
 
 
@@ -35,14 +35,12 @@ def sensor_health_profile(readings: DataFrame) -> DataFrame:
 
 def speed_drift(readings: DataFrame, cars: DataFrame) -> DataFrame:
     """Per model and day, the total variation distance between its speed bands and earlier days'."""
-    bands = {f"band_{start}": in_speed_band(start) for start in SPEED_BANDS}
-    daily = (
-        with_model_id(readings.where(sound("speed")), cars)
-        .groupBy("model_id", F.col("received_at").cast("date").alias("received_date"))
-        .agg(
-            F.count("*").alias("num_readings"),
-            *(F.count_if(inside).alias(band) for band, inside in bands.items()),
-        )
+    bands = {f"band_{start}": F.count_if(in_speed_band(start)) for start in SPEED_BANDS}
+    daily = sums_by_model(
+        readings.where(sound("speed")),
+        cars,
+        keys={"received_date": F.col("received_at").cast("date")},
+        counts={"num_readings": F.count("*"), **bands},
     )
     days = Window.partitionBy("model_id").orderBy("received_date")
     earlier = days.rowsBetween(Window.unboundedPreceding, -1)
@@ -61,7 +59,7 @@ def speed_drift(readings: DataFrame, cars: DataFrame) -> DataFrame:
 
 
 def run_sensor_health_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and sensor: missing values, impossible values, and the level and spread of the rest."""
+    """Per day and sensor: missing and impossible values, and the level and spread of the rest."""
     return sensor_health_profile(read_table(spark, data_dir, "readings"))
 
 

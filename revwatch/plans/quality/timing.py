@@ -40,7 +40,7 @@ def ingest_lag_profile(readings: DataFrame, pcts: Sequence[int] = LAG_PERCENTILE
         .agg(
             F.sum("size").alias("num_readings"),
             F.sum(F.when(F.col("high") < 0, F.col("size")).otherwise(0)).alias("num_ahead"),
-            *(F.max(F.when(F.col("pct") == pct, F.col("lag"))).alias(f"lag_p{pct}") for pct in pcts),
+            *(F.max(F.when(F.col("pct") == p, F.col("lag"))).alias(f"lag_p{p}") for p in pcts),
             F.max("high").alias("lag_max"),
         )
     )

@@ -1,8 +1,8 @@
 """Screen event ids against a compact summary of the archive.
 
-The summary is a blocked Bloom filter (Putze, Sanders and Singler, 2007) kept as a table with one row
-per 256-bit block. Each id sets eight bits in a single block. At 16 bits per id, about 0.13% of new
-ids pass for archived ones, and no archived id is ever missed. Being a table, the filter can grow
+The summary is a blocked Bloom filter (Putze, Sanders and Singler, 2007) kept as a table with one
+row per 256-bit block. Each id sets eight bits in a single block. At 16 bits per id, about 0.13% of
+new ids pass for archived ones, and no archived id is missed. Being a table, the filter can grow
 with the archive: no machine has to hold it, and screening is an ordinary join.
 """
 

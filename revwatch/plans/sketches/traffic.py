@@ -31,17 +31,15 @@ def active_cars(sketches: DataFrame) -> DataFrame:
     """Distinct cars and events on each day of the `daily_sketches` and in the week up to it."""
     day = F.col("received_date")
     is_own_day = day == F.col("week_end")
+    estimates = [
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(within, F.col(name)))).alias(f"{name}_{span}")
+        for span, within in (("day", is_own_day), ("week", F.lit(True)))
+        for name in _COUNTED
+    ]
     return (
         sketches.withColumn("week_end", F.explode(F.sequence(day, F.date_add(day, WEEK_DAYS - 1))))
         .groupBy("week_end")
-        .agg(
-            F.sum(F.when(is_own_day, F.col("num_readings"))).alias("num_readings"),
-            *(
-                F.hll_sketch_estimate(F.hll_union_agg(F.when(counts, F.col(name)))).alias(f"{name}_{span}")
-                for span, counts in (("day", is_own_day), ("week", F.lit(True)))
-                for name in _COUNTED
-            ),
-        )
+        .agg(F.sum(F.when(is_own_day, F.col("num_readings"))).alias("num_readings"), *estimates)
         .where(F.col("num_readings").isNotNull())
         .withColumnRenamed("week_end", "received_date")
     )
@@ -73,7 +71,7 @@ def approx_signal_quantiles(
 def approx_heavy_cars(readings: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The cars with at least `share` of all readings that have a car id.
 
-    A first pass keeps 2 / `share` counters per task and cannot miss such a car. A second pass counts
+    A first pass keeps 2 / `share` counters per task and cannot miss such a car. A second counts
     these few candidates, so the figures come out exact, and nothing is ever kept per car.
     """
     car_id = F.col("car_id")
@@ -84,7 +82,8 @@ def approx_heavy_cars(readings: DataFrame, share: float = HEAVY_SHARE) -> DataFr
     return (
         counts.agg(F.collect_list(tally).alias("tallies"), F.sum("count").alias("total_readings"))
         .select(F.inline("tallies"), "total_readings")
-        .where(car_id.isNotNull() & (F.col("estimated_readings") / F.col("total_readings") >= share))
+        .where(car_id.isNotNull())
+        .where(F.col("estimated_readings") / F.col("total_readings") >= share)
     )
 
 

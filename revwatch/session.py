@@ -5,18 +5,20 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python stack for every column expression dominates the planning of small batches.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 _CLUSTER_DEFAULTS = {
@@ -35,11 +37,12 @@ def build_session(
     name: str = "revwatch", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. `settings` and the cluster's own SQL settings win over the defaults."""
-    builder = SparkSession.builder.appName(name).config(map=_STARTUP_SETTINGS | dict(settings or {}))
+    startup = _STARTUP_SETTINGS | dict(settings or {})
+    builder = SparkSession.builder.appName(name).config(map=startup)
     spark = (builder.master(master) if master else builder).getOrCreate()
     if runs_locally(spark):
         cores = str(spark.sparkContext.defaultParallelism)
-        defaults = _DEFAULTS | _LOCAL_DEFAULTS | {"spark.sql.shuffle.partitions": cores}
+        defaults = _DEFAULTS | _LOCAL_DEFAULTS | {SHUFFLE_PARTITIONS: cores}
     else:
         defaults = _DEFAULTS | _CLUSTER_DEFAULTS
     given = spark.sparkContext.getConf()
@@ -53,6 +56,10 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change one session setting for the length of a `with` block."""

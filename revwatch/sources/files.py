@@ -8,6 +8,12 @@ def _locate(spark: SparkSession, uri: str):
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def qualified(spark: SparkSession, uri: str) -> str:
+    """The absolute path with its scheme, in the form in which Spark names input files."""
+    file_system, path = _locate(spark, uri)
+    return file_system.makeQualified(path).toUri().toString()
+
+
 def exists(spark: SparkSession, uri: str) -> bool:
     file_system, path = _locate(spark, uri)
     return file_system.exists(path)

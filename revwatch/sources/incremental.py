@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revwatch.sources import files
-from revwatch.sources.tables import is_stored
+from revwatch.sources.tables import is_stored, replacing
 
 BATCH = "batch"
 
@@ -48,8 +48,7 @@ class BatchLog:
     def append(self, rows: DataFrame, batch: int) -> None:
         """Write a batch unless it is there already."""
         if not self.has(batch):
-            columns = StructType.fromDDL(self.schema).fieldNames()
-            rows.select(*columns).write.mode("overwrite").parquet(self._folder(batch))
+            replacing(rows.to(StructType.fromDDL(self.schema))).parquet(self._folder(batch))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         batches = self.batches() if batches is None else batches
@@ -103,7 +102,8 @@ class KeyedTable:
         snapshot = self.snapshots.latest(before)
         pending = self.changes.batches(snapshot, before)
         if snapshot >= 0:
-            base = self.snapshots.read([snapshot]).drop(BATCH).withColumnRenamed("changed_in", BATCH)
+            stored = self.snapshots.read([snapshot])
+            base = stored.drop(BATCH).withColumnRenamed("changed_in", BATCH)
         else:
             base, pending = self.changes.read(pending[:1]), pending[1:]
         if not pending:

@@ -1,6 +1,6 @@
 """Parquet tables. A data folder holds one `NAME.parquet`, a file or a folder, for each table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from revwatch.schemas import TABLES
@@ -26,8 +26,19 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def reads_from(rows: DataFrame, path: str) -> bool:
+    folder = files.qualified(rows.sparkSession, path)
+    return any(f"{file}/".startswith(f"{folder}/") for file in rows.inputFiles())
+
+
+def replacing(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces its whole target and marks the commit, whatever the session says."""
+    marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+    return rows.write.mode("overwrite").options(partitionOverwriteMode="static", **marker)
+
+
 def is_stored(spark: SparkSession, path: str) -> bool:
-    """Whether Spark has committed a write to `path`."""
+    """Whether a `replacing` write to `path` was committed."""
     return files.exists(spark, f"{path}/_SUCCESS")
 
 
@@ -38,8 +49,7 @@ def replace_table(rows: DataFrame, path: str, folder_per: str | None = None) ->
     rows into few files and splits a large folder's rows over many tasks.
     """
     if folder_per is None:
-        writer = rows.write
+        replacing(rows).parquet(path)
     else:
-        writer = rows.hint("rebalance", folder_per).write.partitionBy(folder_per)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
+        replacing(rows.hint("rebalance", folder_per)).partitionBy(folder_per).parquet(path)
     return read_stored(rows.sparkSession, path, rows.schema)

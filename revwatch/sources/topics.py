@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from revwatch.functions.clock import as_clock_time
 from revwatch.schemas import MESSAGES
 from revwatch.sources import files
-from revwatch.sources.tables import is_stored, table_path
+from revwatch.sources.tables import is_stored, replacing, table_path
 
 _KAFKA_PARTITION_BITS = 16
 
@@ -115,15 +115,15 @@ class MessageFolder(Topic):
         return self._load(spark.readStream)
 
     def publish(self, messages: DataFrame, once: str | None = None) -> bool:
-        spark, writer = messages.sparkSession, messages.select("payload").write
+        spark, payloads = messages.sparkSession, messages.select("payload")
         if files.exists(spark, f"{self.path}/_spark_metadata"):
-            raise ValueError(f"a stream writes to {self.path}; readers would miss other files there")
+            raise ValueError(f"a stream writes to {self.path}, so other files would go unread")
         if once is None:
-            writer.mode("append").text(self.path)
+            payloads.write.mode("append").text(self.path)
         elif is_stored(spark, f"{self.path}/{once}"):
             return False
         else:
-            writer.mode("overwrite").text(f"{self.path}/{once}")
+            replacing(payloads).text(f"{self.path}/{once}")
         return True
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:

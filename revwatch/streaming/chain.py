@@ -65,5 +65,7 @@ def run_stream_alert_chain(
     """Take the recorded sensor messages through all three jobs, to the summary by event time."""
     work = scratch_path(spark, "chain")
     for source in deliveries(spark, data_dir, "sensor_messages", delivery_size):
-        start_chain(spark, source, data_dir, work, clock=Clock.EVENT, console=False, cadence=BACKLOG)
+        start_chain(
+            spark, source, data_dir, work, clock=Clock.EVENT, console=False, cadence=BACKLOG
+        )
     return summary_table(spark, f"{work}/summary").current()

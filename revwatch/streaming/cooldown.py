@@ -30,7 +30,10 @@ def _periods(alerts: DataFrame, open_periods: DataFrame, cooldown: int) -> DataF
     carried = open_periods.join(alerts.select("car_id").distinct(), "car_id", "left_semi")
     starts = carried.select("car_id", F.col("time_us").alias("open_since"))
     arrivals = lookup_join(alerts, starts, ["car_id"]).select(
-        "car_id", F.greatest("time_us", "open_since").alias("time_us"), "message_id", F.lit(1).alias("alerts")
+        "car_id",
+        F.greatest("time_us", "open_since").alias("time_us"),
+        "message_id",
+        F.lit(1).alias("alerts"),
     )
     instants = (
         arrivals.unionByName(carried, allowMissingColumns=True)

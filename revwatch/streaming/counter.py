@@ -67,7 +67,8 @@ def stamp(messages: DataFrame, clock: Clock) -> DataFrame:
     if clock == Clock.WALL:
         return watermarked(decode(messages, _COUNTED_FIELDS), F.current_timestamp())
     if clock == Clock.RECEIVED:
-        return decode(messages, _COUNTED_FIELDS).withColumn("instant", as_instant(F.col("received_at")))
+        alerts = decode(messages, _COUNTED_FIELDS)
+        return alerts.withColumn("instant", as_instant(F.col("received_at")))
     alerts = decode_typed(messages, ["event_time", *_COUNTED_FIELDS])
     return alerts.withColumn("instant", as_instant(F.col("event_time")))
 
@@ -84,7 +85,7 @@ def start_counter(
     console: bool = True,
     cadence: str = COUNTER_CADENCE,
 ) -> Queries:
-    """Summarise alert messages per window; store, and print, the windows that each trigger changes."""
+    """Summarise alerts per window; store, and print, the windows that each trigger changes."""
     summary = summary_table(spark, table, colors)
     changes = summarize_alerts(stamp(source.stream(spark), clock), "instant", window, colors)
     if not console:
@@ -117,7 +118,9 @@ def start_event_time_summary(
     summary = summary_table(spark, table, colors)
     return [
         *launch_upserts(changes, summary, f"{checkpoint}/timely", cadence),
-        *launch_untimely(messages, untimely_table, f"{checkpoint}/untimely", cadence, tolerance_seconds),
+        *launch_untimely(
+            messages, untimely_table, f"{checkpoint}/untimely", cadence, tolerance_seconds
+        ),
     ]
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.readings import has_event_id
-from revwatch.operators.messages import ENRICHED_FIELDS
+from revwatch.operators.messages import ENRICHED_FIELDS, payload_fields
 from revwatch.sources.topics import MessageFolder, Source, Topic
 from revwatch.sources.workspace import scratch_path
 from revwatch.streaming.replay import deliveries
@@ -73,7 +73,9 @@ def start_alert_dedup(
 
     return [
         *launch_batches(passed, send, f"{checkpoint}/timely", cadence),
-        *launch_untimely(messages, untimely_table, f"{checkpoint}/untimely", cadence, tolerance_seconds),
+        *launch_untimely(
+            messages, untimely_table, f"{checkpoint}/untimely", cadence, tolerance_seconds
+        ),
     ]
 
 
@@ -85,5 +87,5 @@ def run_stream_dedup_alerts(
     sink, paths = MessageFolder(f"{work}/alerts"), (f"{work}/untimely", f"{work}/checkpoint")
     for source in deliveries(spark, data_dir, "alert_messages", delivery_size):
         wait_for(start_alert_dedup(spark, source, sink, *paths, cadence=BACKLOG))
-    passed = sink.read(spark).select(F.inline(F.array(F.from_json("payload", _PASSED_READING))))
+    passed = sink.read(spark).select(payload_fields(_PASSED_READING))
     return passed.withColumns({name: F.col(name).cast("timestamp_ntz") for name in _TIMES})

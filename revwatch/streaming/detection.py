@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import STANDARD_RULE, AlertRule, wrong_gear
-from revwatch.functions.readings import SENSORS, sound
-from revwatch.operators.enrichment import model_of_car, with_car, with_model_id
-from revwatch.operators.messages import ENRICHED_FIELDS, decode, encode
-from revwatch.operators.percentiles import small_range_percentile
+from revwatch.functions.readings import SENSORS
+from revwatch.operators.enrichment import model_of_car, with_car
+from revwatch.operators.messages import ENRICHED_FIELDS, decode, encode, payload_fields
+from revwatch.plans.alerting.tuning import model_rpm_limits
 from revwatch.sources.tables import read_stored, read_table, read_tables, replace_table
 from revwatch.sources.topics import MessageFolder, Source, Topic
 from revwatch.sources.workspace import materialize, scratch_path
 from revwatch.streaming.replay import deliveries
-from revwatch.streaming.runner import BACKLOG, CONTINUOUS, Queries, launch, wait_for
+from revwatch.streaming.runner import BACKLOG, CONTINUOUS, Queries, launch_to_topic, wait_for
 
 RPM_LIMIT_PERCENTILE = 90
 RPM_LIMITS = "model_id long, rpm_limit int"
@@ -32,7 +32,7 @@ def start_detection(
 ) -> Queries:
     """Pass on the enriched messages that combine high speed, high rpm and the wrong gear."""
     alerts = decode(source.stream(spark), ENRICHED_FIELDS).where(rule.matches_enriched())
-    return launch(sink.writer(encode(alerts, ENRICHED_FIELDS)), checkpoint, cadence)
+    return launch_to_topic(encode(alerts, ENRICHED_FIELDS), sink, checkpoint, cadence)
 
 
 def start_adaptive_detection(
@@ -60,17 +60,20 @@ def start_adaptive_detection(
         .where(F.col("rpm") >= F.col("rpm_limit"))
         .select(F.to_json(record).alias("payload"))
     )
-    return launch(sink.writer(alerts), checkpoint, cadence)
+    return launch_to_topic(alerts, sink, checkpoint, cadence)
 
 
 def run_model_rpm_limits(
-    spark: SparkSession, data_dir: str, *, pct: int = RPM_LIMIT_PERCENTILE, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    pct: int = RPM_LIMIT_PERCENTILE,
+    output: str | None = None,
 ) -> DataFrame:
     """Store each model's rpm limit for adaptive detection: a percentile of its sound history."""
-    readings, cars = read_tables(spark, data_dir, "readings", "cars")
-    known = with_model_id(readings.where(sound("rpm")), cars).where(F.col("model_id").isNotNull())
-    limits = small_range_percentile(known, ["model_id"], "rpm", pct, "rpm_limit")
-    return replace_table(limits, output or scratch_path(spark, "rpm-limits"))
+    limits = model_rpm_limits(*read_tables(spark, data_dir, "readings", "cars"), pct)
+    known = limits.where(F.col("model_id").isNotNull())
+    return replace_table(known, output or scratch_path(spark, "rpm-limits"))
 
 
 def run_stream_alert_detection(
@@ -101,4 +104,4 @@ def run_stream_adaptive_alerts(
                 spark, source, data_dir, limits, sink, f"{work}/checkpoint", cadence=BACKLOG
             )
         )
-    return sink.read(spark).select(F.inline(F.array(F.from_json("payload", ADAPTIVE_ALERT_PAYLOAD))))
+    return sink.read(spark).select(payload_fields(ADAPTIVE_ALERT_PAYLOAD))

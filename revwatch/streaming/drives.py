@@ -9,7 +9,7 @@ from revwatch.sources.tables import read_stored
 from revwatch.sources.topics import Source
 from revwatch.sources.workspace import scratch_path
 from revwatch.streaming.replay import deliveries
-from revwatch.streaming.runner import BACKLOG, Queries, has_state, launch, wait_for
+from revwatch.streaming.runner import BACKLOG, Queries, has_state, launch_to_table, wait_for
 from revwatch.streaming.timeliness import TOLERANCE_SECONDS, timely_records
 
 DRIVES = (
@@ -46,7 +46,7 @@ def start_drives(
         .drop("session_window")
     )
     with setting(spark, _MERGE_BEFORE_SHUFFLE, "true"):
-        return launch(finished.writeStream.format("parquet").option("path", table), checkpoint, cadence)
+        return launch_to_table(finished, table, checkpoint, cadence)
 
 
 def all_drives(spark: SparkSession, table: str, checkpoint: str) -> DataFrame:

@@ -11,7 +11,14 @@ from revwatch.sources.tables import read_stored, read_table, replace_table, tabl
 from revwatch.sources.topics import MessageFolder, Source, Topic, recording
 from revwatch.sources.workspace import materialize, scratch_path
 from revwatch.streaming.replay import deliveries, deliveries_cut_at
-from revwatch.streaming.runner import BACKLOG, CONTINUOUS, Queries, launch, wait_for
+from revwatch.streaming.runner import (
+    BACKLOG,
+    CONTINUOUS,
+    Queries,
+    launch_to_table,
+    launch_to_topic,
+    wait_for,
+)
 
 ATTRIBUTIONS = (
     "message_id long, fleet_version int, event_id string, car_id int, "
@@ -40,7 +47,7 @@ def start_enrichment(
     restart the job from its checkpoint to pick up new ones.
     """
     messages = encode(_enriched_stream(spark, source, lookups), ENRICHED_FIELDS)
-    return launch(sink.writer(messages), checkpoint, cadence)
+    return launch_to_topic(messages, sink, checkpoint, cadence)
 
 
 def start_attribution(
@@ -54,10 +61,11 @@ def start_attribution(
     cadence: str = CONTINUOUS,
 ) -> Queries:
     """Enrich into a table that also records which version of the fleet each message was given."""
+    version = F.lit(fleet_version).alias("fleet_version")
     attributed = _enriched_stream(spark, source, lookups).select(
-        "message_id", F.lit(fleet_version).alias("fleet_version"), "event_id", "car_id", *CAR_DETAILS
+        "message_id", version, "event_id", "car_id", *CAR_DETAILS
     )
-    return launch(attributed.writeStream.format("parquet").option("path", table), checkpoint, cadence)
+    return launch_to_table(attributed, table, checkpoint, cadence)
 
 
 def run_stream_enrichment(
@@ -65,9 +73,9 @@ def run_stream_enrichment(
 ) -> DataFrame:
     """Enrich the recorded sensor messages, and return the fields of the messages sent on."""
     work = scratch_path(spark, "enrichment")
-    sink = MessageFolder(f"{work}/enriched")
+    sink, checkpoint = MessageFolder(f"{work}/enriched"), f"{work}/checkpoint"
     for source in deliveries(spark, data_dir, "sensor_messages", delivery_size):
-        wait_for(start_enrichment(spark, source, data_dir, sink, f"{work}/checkpoint", cadence=BACKLOG))
+        wait_for(start_enrichment(spark, source, data_dir, sink, checkpoint, cadence=BACKLOG))
     return decode(sink.read(spark), ENRICHED_FIELDS).select(*ENRICHED_FIELDS)
 
 

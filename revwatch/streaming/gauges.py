@@ -65,7 +65,8 @@ def start_sliding_alert_rate(
         )
         .withColumn("alert_rate", F.col("num_alerts") / F.col("num_readings"))
     )
-    return launch_upserts(flatten_window(rates), alert_rate_table(spark, table), checkpoint, cadence)
+    stored = alert_rate_table(spark, table)
+    return launch_upserts(flatten_window(rates), stored, checkpoint, cadence)
 
 
 def start_alerting_cars(

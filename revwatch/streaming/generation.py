@@ -44,7 +44,8 @@ def start_generation(
     def send(tick: DataFrame, batch: int) -> None:
         number, first_start = tick.select("value", F.unix_micros("timestamp")).first()
         origin = start or EPOCH + timedelta(microseconds=first_start)
-        readings = generate_readings(senders, range(number, number + 1), origin, period_seconds, seed)
+        this_tick = range(number, number + 1)
+        readings = generate_readings(senders, this_tick, origin, period_seconds, seed)
         publish_batch(encode(readings, READING_FIELDS), batch, sink)
 
     real_time = f"{round(period_seconds * 1000)} milliseconds"

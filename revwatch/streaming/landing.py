@@ -11,11 +11,20 @@ from revwatch.sources.tables import read_stored
 from revwatch.sources.topics import Source
 from revwatch.sources.workspace import scratch_path
 from revwatch.streaming.replay import deliveries
-from revwatch.streaming.runner import BACKLOG, Queries, cached, launch, launch_batches, wait_for
+from revwatch.streaming.runner import (
+    BACKLOG,
+    Queries,
+    cached,
+    launch_batches,
+    launch_to_table,
+    wait_for,
+)
 
 LANDING_CADENCE = "1 minute"
 
-_TYPED_READING = "event_id string, event_time timestamp_ntz, car_id int, speed int, rpm int, gear int"
+_TYPED_READING = (
+    "event_id string, event_time timestamp_ntz, car_id int, speed int, rpm int, gear int"
+)
 LANDED_ALERTS = (
     f"message_id long, received_date date, {_TYPED_READING}, driver_id string, "
     "brand_name string, model_name string, color_name string, expected_gear int"
@@ -83,8 +92,7 @@ def start_alert_landing(
     alerts = decode_typed(source.stream(spark), ENRICHED_FIELDS).select(
         "message_id", F.col("received_at").cast("date").alias("received_date"), *ENRICHED_FIELDS
     )
-    writer = alerts.writeStream.format("parquet").partitionBy("received_date").option("path", table)
-    return launch(writer, checkpoint, cadence)
+    return launch_to_table(alerts, table, checkpoint, cadence, folder_per="received_date")
 
 
 def run_stream_quarantine(
@@ -95,8 +103,9 @@ def run_stream_quarantine(
     table, quarantine, checkpoint = f"{work}/readings", f"{work}/rejected", f"{work}/checkpoint"
     for source in deliveries(spark, data_dir, "sensor_messages", delivery_size):
         wait_for(start_quarantine(spark, source, table, quarantine, checkpoint, cadence=BACKLOG))
-    accepted = sound_readings_table(spark, table).read().select("message_id", F.lit("ok"))
-    return quarantine_table(spark, quarantine).read().select("message_id", "verdict").union(accepted)
+    accepted = sound_readings_table(spark, table).read().withColumn("verdict", F.lit("ok"))
+    rejected = quarantine_table(spark, quarantine).read()
+    return accepted.unionByName(rejected, allowMissingColumns=True).select("message_id", "verdict")
 
 
 def run_stream_land_alerts(

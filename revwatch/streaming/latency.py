@@ -4,14 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import RULE_FIELDS, STANDARD_RULE, AlertRule
-from revwatch.functions.clock import SECOND, as_instant, floor_to
+from revwatch.functions.clock import SECOND, as_instant, floor_to, seconds_interval
 from revwatch.functions.readings import has_event_id
 from revwatch.operators.messages import decode
 from revwatch.sources.tables import read_stored
 from revwatch.sources.topics import Source
 from revwatch.sources.workspace import scratch_path
 from revwatch.streaming.replay import joint_deliveries
-from revwatch.streaming.runner import BACKLOG, Queries, has_state, launch, wait_for
+from revwatch.streaming.runner import BACKLOG, Queries, has_state, launch_to_table, wait_for
 from revwatch.streaming.timeliness import watermarked
 
 DEADLINE_SECONDS = 120
@@ -39,10 +39,11 @@ def start_alert_latency(
     key includes a period of time, which splits the state of an id that is repeated without end.
     Due alerts without an id get keys of their own.
     """
-    arrival, deadline = as_instant(F.col("received_at")), F.expr(f"INTERVAL {deadline_seconds} SECONDS")
+    arrival, deadline = as_instant(F.col("received_at")), seconds_interval(deadline_seconds)
     due_at, sent_at = F.col("due_at"), F.col("sent_at")
+    readings = decode(enriched.stream(spark), ["event_id", *RULE_FIELDS])
     due = (
-        watermarked(decode(enriched.stream(spark), ["event_id", *RULE_FIELDS]), arrival, name="due_at")
+        watermarked(readings, arrival, name="due_at")
         .where(rule.matches_enriched())
         .select(
             F.col("message_id").alias("enriched_message_id"),
@@ -75,13 +76,13 @@ def start_alert_latency(
         "event_id",
         (F.unix_micros(sent_at) - F.unix_micros(due_at)).alias("latency_us"),
     )
-    return launch(latencies.writeStream.format("parquet").option("path", table), checkpoint, cadence)
+    return launch_to_table(latencies, table, checkpoint, cadence)
 
 
 def all_latencies(spark: SparkSession, table: str, checkpoint: str) -> DataFrame:
     """What a stopped job has recorded, plus a miss for each due alert that it is still waiting on.
 
-    The waiting ones are read from the job's state, which stays as it is, so the job can go on later.
+    The waiting ones are read from the job's state, which stays as it is for a later resume.
     """
     recorded = read_stored(spark, table, LATENCIES)
     if not has_state(spark, checkpoint):

@@ -53,7 +53,8 @@ def deliveries_cut_at(
         yield source
         return
     folder = scratch_path(spark, "replay")
-    number = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="arrival", outputCol="delivery")
+    splits = [-math.inf, *cuts, math.inf]
+    number = Bucketizer(splits=splits, inputCol="arrival", outputCol="delivery")
     numbered = number.transform(_with_arrival(source.read(spark)))
     numbered = numbered.withColumn("delivery", F.col("delivery").cast("int")).drop("arrival")
     if len(cuts) > _FEW_DELIVERIES:

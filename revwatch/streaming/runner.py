@@ -6,22 +6,42 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from revwatch.session import SHUFFLE_PARTITIONS, runs_locally, setting, shuffle_partitions
 from revwatch.sources import files
 from revwatch.sources.incremental import BatchLog, KeyedTable
 from revwatch.sources.topics import Topic
 
 # A cadence is the time between triggers, such as "1 minute", or one of these.
-CONTINUOUS = "0 seconds"
-BACKLOG = "backlog"
+CONTINUOUS = "0 seconds"  # each micro-batch follows the last at once
+BACKLOG = "backlog"  # process what is there, then stop
 
 Queries = list[StreamingQuery]
 BatchWriter = Callable[[DataFrame, int], object]
 
 
-def launch(writer: DataStreamWriter, checkpoint: str, cadence: str) -> Queries:
-    """Start a query. At the cadence `BACKLOG` it processes what is there and then stops."""
+def _launch(
+    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, cadence: str
+) -> Queries:
     trigger = {"availableNow": True} if cadence == BACKLOG else {"processingTime": cadence}
-    return [writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()]
+    partitions = shuffle_partitions(spark)
+    if runs_locally(spark):
+        # Each partition of state writes files in every micro-batch; one per core is enough here.
+        partitions = min(partitions, spark.sparkContext.defaultParallelism)
+    with setting(spark, SHUFFLE_PARTITIONS, str(partitions)):
+        return [writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()]
+
+
+def launch_to_topic(messages: DataFrame, sink: Topic, checkpoint: str, cadence: str) -> Queries:
+    return _launch(messages.sparkSession, sink.writer(messages), checkpoint, cadence)
+
+
+def launch_to_table(
+    rows: DataFrame, table: str, checkpoint: str, cadence: str, folder_per: str | None = None
+) -> Queries:
+    """Append a stream to a Parquet table exactly once."""
+    writer = rows.writeStream.format("parquet").option("path", table)
+    writer = writer.partitionBy(folder_per) if folder_per else writer
+    return _launch(rows.sparkSession, writer, checkpoint, cadence)
 
 
 def launch_batches(
@@ -48,7 +68,7 @@ def launch_batches(
             write(rows, batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
-    return launch(writer, checkpoint, cadence)
+    return _launch(stream.sparkSession, writer, checkpoint, cadence)
 
 
 def launch_upserts(changes: DataFrame, table: KeyedTable, checkpoint: str, cadence: str) -> Queries:

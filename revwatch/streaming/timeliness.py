@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revwatch.functions.clock import SECOND, as_instant, micros_between
+from revwatch.functions.clock import as_instant, seconds_interval
 from revwatch.functions.readings import is_true
 from revwatch.operators.messages import decode_typed
-from revwatch.streaming.runner import Queries, launch
+from revwatch.streaming.runner import Queries, launch_to_table
 
 TOLERANCE_SECONDS = 600
 
@@ -18,11 +18,13 @@ DISORDER_SECONDS = 30
 
 def is_timely(tolerance_seconds: int) -> Column:
     """Whether `event_time` is readable and within the tolerance of `received_at`, either way."""
-    lag = micros_between(F.col("event_time"), F.col("received_at"))
-    return is_true(F.abs(lag) <= tolerance_seconds * SECOND)
+    lag = F.col("received_at") - F.col("event_time")
+    return is_true(F.abs(lag) <= seconds_interval(tolerance_seconds))
 
 
-def watermarked(rows: DataFrame, instant: Column, delay_seconds: int = 0, name: str = "instant") -> DataFrame:
+def watermarked(
+    rows: DataFrame, instant: Column, delay_seconds: int = 0, name: str = "instant"
+) -> DataFrame:
     """Add the column that windows and joins are to use, with its watermark."""
     delay = f"{delay_seconds + DISORDER_SECONDS} seconds"
     return rows.withColumn(name, instant).withWatermark(name, delay)
@@ -43,5 +45,4 @@ def launch_untimely(
 ) -> Queries:
     """Append the messages that `timely_records` leaves out, untouched, to a Parquet table."""
     untimely = decode_typed(messages, ["event_time"]).where(~is_timely(tolerance_seconds))
-    writer = untimely.select(*messages.columns).writeStream.format("parquet").option("path", table)
-    return launch(writer, checkpoint, cadence)
+    return launch_to_table(untimely.select(*messages.columns), table, checkpoint, cadence)

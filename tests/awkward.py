@@ -21,6 +21,7 @@ TICK = timedelta(microseconds=1)
 # Seconds between readings: on, just under and just over each limit that a job applies.
 GAPS = (0, 0.000001, 0.999999, 1, 2, 2, 2, 2, 2, 2, 2, 5, 9.999999, 10, 10.000001, 30, 60)
 LONG_GAPS = (119.999999, 120, 300, 300.000001)
+LAGS = (0, 0, 0, 0, 0, 0.5, 2, 10, 600, 600.000001, -600, -600.000001, 7000)
 STARTS = (
     datetime(1969, 12, 31, 23, 58),
     datetime(2000, 1, 1),
@@ -38,6 +39,7 @@ LOADS = (
     datetime(2024, 2, 28, 0, 1),
     datetime(2024, 3, 1, 23, 10),
 )
+ODD_IDS = (None, "", " ", "hot", "HOT", "17")
 SPEEDS = (None, -45, -15, 0, 14, 15, 75, 110, 119, 120, 120, 135, 135, 165, 199, 200, 2**31 - 1)
 RPMS = (None, -1, 0, 3000, 5999, 6000, 6000, 6500, 7000, 7999, 8000, -(2**31))
 GEARS = (None, 0, 1, 2, 3, 3, 4, 5, 7, 15)
@@ -63,7 +65,8 @@ def write_tables(folder: Path, **tables: list[tuple]) -> str:
     """Store a data folder. Tables that aren't given are empty."""
     for name, schema in TABLES.items():
         rows = [dict(zip(schema.fieldNames(), row)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -77,9 +80,9 @@ def _events(rng: random.Random, starts, bursts: int):
             if values is None or rng.random() > frozen:
                 values = rng.choice(SPEEDS), rng.choice(RPMS), rng.choice(GEARS)
             own_id = f"e{rng.getrandbits(40):x}"
-            event_id = own_id if rng.random() < 0.85 else rng.choice((None, "", " ", "hot", "HOT", "17"))
+            event_id = own_id if rng.random() < 0.85 else rng.choice(ODD_IDS)
             for _ in range(rng.choice((1, 1, 1, 1, 1, 1, 2, 3))):
-                lag = rng.choice((0, 0, 0, 0, 0, 0.5, 2, 10, 600, 600.000001, -600, -600.000001, 7000))
+                lag = rng.choice(LAGS)
                 yield event_id, taken, car, *values, taken + timedelta(seconds=lag)
 
 
@@ -88,7 +91,8 @@ def _payload(rng: random.Random, fields: dict) -> str | None:
     if damage < 0.03:
         return rng.choice(UNREADABLE)
     if damage < 0.08:
-        fields[rng.choice(("car_id", "speed", "rpm", "gear", "expected_gear"))] = rng.choice(MISTYPED)
+        name = rng.choice(("car_id", "speed", "rpm", "gear", "expected_gear"))
+        fields[name] = rng.choice(MISTYPED)
     elif damage < 0.13:
         fields["event_time"] = rng.choice(BAD_TIMES)
     elif damage < 0.15:
@@ -129,21 +133,27 @@ def _register(rng: random.Random) -> list[tuple]:
         for _ in range(rng.choice((0, 1, 1, 1, 2, 3))):
             odd = car, rng.choice((None, 2, 11, 30 + car)), *rng.choices((None, 1, 2, 77), k=2)
             rows.append(usual if rng.random() < 0.7 else odd)
-    return [*rows, (13, None, None, None)]
+    return [*rows, (13, None, None, None), (14, 14, 14, 1)]
 
 
 def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     rng = random.Random(seed)
-    evening = [datetime(2024, 3, 1, 23) + timedelta(minutes=minutes) for minutes in (-1, 9, 40, 114)]
+    evening = [datetime(2024, 3, 1, 23) + timedelta(minutes=n) for n in (-1, 9, 40, 114)]
     live = list(_events(rng, evening, 40))
-    stored = [*_events(rng, STARTS, 70), *live[:60], *((*e[:-1], e[-1] - TICK) for e in live[60:120])]
+    stored = [*_events(rng, STARTS, 70), *live[:60]]
+    stored += [(*event[:-1], event[-1] - TICK) for event in live[60:120]]
     stored += [(event[0], None, *event[2:]) for event in stored[:30]]
     stored += [(*[None] * 6, STARTS[-1])] * 2
+    # A car of its own model that idles at rising revs, on a clock that was reset.
+    stored += [
+        (None, STARTS[1] + timedelta(seconds=2 * n), 14, 0, 700 + n, 1, STARTS[-1])
+        for n in range(201)
+    ]
     delays = (-0.000001, 0, 1, 1, 120, 120.000001)
     forwarded = [(*e[:-1], e[-1] + timedelta(seconds=rng.choice(delays))) for e in live[100:]]
     return write_tables(
         folder,
-        car_models=[(1, "Alder", "08"), (2, "alder", 'X "\\" 雲\n'), (3, None, ""), (4, "Alder", None)],
+        car_models=[(1, "Alder", "08"), (2, "alder", 'X "\\" 雲\n'), (3, None, ""), (4, "", None)],
         car_colors=[(1, "Black"), (2, "White"), (3, "Silver"), (4, "Black"), (5, None)],
         cars=_register(rng),
         car_snapshots=[(*car, load) for load in LOADS for car in _register(rng)],

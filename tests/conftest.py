@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from revwatch.operators.joins import BROADCAST_LIMIT_SETTING
 from revwatch.session import build_session, setting
 from tests.awkward import write_awkward_tables, write_tables
 
@@ -46,5 +47,8 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def no_broadcast(spark):
     """Take the paths that a register too large to broadcast would take."""
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        setting(spark, BROADCAST_LIMIT_SETTING, "-1"),
+    ):
         yield

@@ -46,7 +46,7 @@ def readings(spark):
 
 def test_expected_gear_takes_halves_away_from_zero(spark):
     speeds = [*range(-300, 301), 2**31 - 1, -(2**31)]
-    found = frame(spark, [(speed,) for speed in speeds], "speed int").select("speed", expected_gear())
+    found = frame(spark, zip(speeds), "speed int").select("speed", expected_gear())
     exact = [(speed, int((Decimal(speed) / 30).quantize(1, ROUND_HALF_UP))) for speed in speeds]
     assert rows_of(found) == sorted(exact)
 

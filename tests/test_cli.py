@@ -16,18 +16,19 @@ def parser():
 
 
 def test_the_counter_defaults_to_the_wall_clock_and_the_console_once_a_minute(parser):
-    arguments = parser.parse_args("start counter kafka://a:9092/alerts /summary /checkpoint".split())
+    arguments = parser.parse_args("start counter kafka://a:9092/alerts /table /state".split())
     assert arguments.source == KafkaTopic("a:9092", "alerts")
     assert (arguments.clock, arguments.console, arguments.cadence) == (Clock.WALL, True, "1 minute")
 
 
 def test_lists_and_times_are_converted(parser):
     command = "run stream_counter_updates /data --cuts 2024-03-01T10:00 2024-03-02"
-    assert parser.parse_args(command.split()).cuts == [datetime(2024, 3, 1, 10), datetime(2024, 3, 2)]
+    cuts = parser.parse_args(command.split()).cuts
+    assert cuts == [datetime(2024, 3, 1, 10), datetime(2024, 3, 2)]
 
 
 def test_a_result_is_saved_and_shown(spark, parser, small_dir, tmp_path, capsys):
-    options = ["--window", "1 day", "--colors", "Teal", "--min-speed", "150", "--save", str(tmp_path)]
+    options = ["--window=1 day", "--colors=Teal", "--min-speed=150", f"--save={tmp_path}"]
     execute(spark, parser.parse_args(["run", "alert_report", small_dir, *options]))
     assert "num_of_teal" in capsys.readouterr().out
     assert spark.read.parquet(str(tmp_path)).toPandas().maximum_speed.min() >= 150

@@ -69,9 +69,9 @@ def test_each_row_of_cars_sends_its_own_reading_at_each_tick(spark, tmp_path):
 
 def generate_in_two_sittings(spark, folder, **options) -> MessageFolder:
     cars = write_tables(folder, cars=[(1, 1, 1, 1), (1, 1, 1, 1), (2, 2, 2, 2)]) + "/cars.parquet"
-    sink = MessageFolder(f"{folder}/sensors")
+    sink, checkpoint = MessageFolder(f"{folder}/sensors"), f"{folder}/checkpoint"
     for _ in range(2):
-        (job,) = start_generation(spark, cars, sink, f"{folder}/checkpoint", cadence="1 hour", **options)
+        (job,) = start_generation(spark, cars, sink, checkpoint, cadence="1 hour", **options)
         while job.isActive and not job.lastProgress:
             time.sleep(0.1)
         job.stop()
@@ -81,7 +81,8 @@ def generate_in_two_sittings(spark, folder, **options) -> MessageFolder:
 
 def test_the_stream_resumes_at_the_next_tick_with_the_readings_of_the_batch(spark, tmp_path):
     start = datetime(2024, 3, 1)
-    sent = rows_of(generate_in_two_sittings(spark, tmp_path, start=start).read(spark).select("payload"))
+    sink = generate_in_two_sittings(spark, tmp_path, start=start)
+    sent = rows_of(sink.read(spark).select("payload"))
     senders = devices(spark.read.parquet(f"{tmp_path}/cars.parquet"))
     batch = generate_readings(senders, range(len(sent) // 3), start)
     assert len(sent) >= 6 and sent == rows_of(encode(batch, READING_FIELDS))

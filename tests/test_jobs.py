@@ -12,7 +12,11 @@ JOBS = catalog.jobs()
 STATED = [name for name in JOBS if has_sql(name)]
 
 # Jobs that report on a fixed grid, or a grand total, even when there is no data.
-ROWS_WITHOUT_DATA = {"alert_threshold_sweep": 35, "lateness_budget": 7, "stream_alert_counter_live": 1}
+ROWS_WITHOUT_DATA = {
+    "alert_threshold_sweep": 35,
+    "lateness_budget": 7,
+    "stream_alert_counter_live": 1,
+}
 
 
 @pytest.mark.parametrize("name", STATED)

@@ -76,7 +76,7 @@ def test_the_rpm_regression_beats_the_mean_by_far(spark, sample_dir):
 
 
 def test_stored_gearboxes_score_new_readings_and_ignore_held_out_ones(spark, tmp_path):
-    points = [(speed, 800 + ratio * speed, gear) for gear, ratio in ((1, 100), (2, 50)) for speed in range(60)]
+    points = [(speed, 800 + 100 // gear * speed, gear) for gear in (1, 2) for speed in range(60)]
     rows = [(*point, TRAINING_DAY) for point in points] + [(40, 7999, 1, HELD_OUT_DAY)] * 500
     readings = [(n, None, None, 1, *row) for n, row in enumerate(rows)]
     data_dir = write_tables(tmp_path, readings=readings, cars=[(1, 1, 1, 1)])
@@ -86,11 +86,13 @@ def test_stored_gearboxes_score_new_readings_and_ignore_held_out_ones(spark, tmp
     new = [(None, 40, 4800, 1), (1, 40, 2800, 2), (99, 40, 2800, 7)]
     new = frame(spark, new, "model_id long, speed int, rpm int, gear int")
     assert [row[-1] for row in rows_of(with_predicted_gear(new, model))] == [1, 2, 2]
-    assert [row[-1] for row in rows_of(with_predicted_rpm(new, model))] == pytest.approx([4800, 2800, 2800])
+    revs = [row[-1] for row in rows_of(with_predicted_rpm(new, model))]
+    assert revs == pytest.approx([4800, 2800, 2800])
 
 
 def test_without_training_rows_every_reading_still_gets_a_prediction(spark, tmp_path):
-    data_dir = write_tables(tmp_path, readings=[(1, None, HELD_OUT_DAY, 1, 90, 4000, 3, HELD_OUT_DAY)])
+    reading = 1, None, HELD_OUT_DAY, 1, 90, 4000, 3, HELD_OUT_DAY
+    data_dir = write_tables(tmp_path, readings=[reading])
     assert run_gear_classifier(spark, data_dir).first().predicted_gear == 3
     assert np.isfinite(run_rpm_regression(spark, data_dir).first().predicted_rpm)
     assert 0 <= run_alert_early_warning(spark, data_dir).first().risk <= 1
@@ -111,7 +113,7 @@ def test_early_warning_beats_a_constant_and_speed_alone(spark, sample_dir):
     scored = run_alert_early_warning(spark, sample_dir).join(speeds, "reading_id").toPandas()
     test, usual = scored[scored.held_out], scored[~scored.held_out].alert_follows.mean()
     assert scored.risk.between(0, 1).all()
-    assert ((test.risk - test.alert_follows) ** 2).mean() < ((usual - test.alert_follows) ** 2).mean()
+    assert sum((test.risk - test.alert_follows) ** 2) < sum((usual - test.alert_follows) ** 2)
     assert roc_area(test.risk, test.alert_follows) >= roc_area(test.speed, test.alert_follows)
 
 
@@ -119,8 +121,8 @@ def test_a_risk_does_not_change_with_later_readings(spark, small_dir, tmp_path):
     earlier = query(small_dir, "SELECT * FROM readings WHERE event_time < '2024-02-29 07:00:20'")
     known_so_far = run_alert_early_warning(spark, write_tables(tmp_path, readings=earlier))
     with_hindsight = run_alert_early_warning(spark, small_dir)
-    risks = [set(rows_of(result.select("reading_id", "risk"))) for result in (known_so_far, with_hindsight)]
-    assert risks[0] < risks[1]
+    risks = set(rows_of(known_so_far.select("reading_id", "risk")))
+    assert risks < set(rows_of(with_hindsight.select("reading_id", "risk")))
 
 
 def test_styles_are_tight_ordered_and_reproducible(spark, sample_dir, tmp_path):
@@ -138,12 +140,13 @@ def test_styles_are_tight_ordered_and_reproducible(spark, sample_dir, tmp_path):
     assigned = with_style(result.drop("cluster"), spark.read.parquet(str(tmp_path)))
     assert rows_of(assigned.select("car_id", "cluster")) == groups
     with setting(spark, "spark.sql.shuffle.partitions", "7"):
-        assert rows_of(run_driving_style_clusters(spark, sample_dir).select("car_id", "cluster")) == groups
+        again = run_driving_style_clusters(spark, sample_dir)
+    assert rows_of(again.select("car_id", "cluster")) == groups
 
 
 @pytest.mark.parametrize("speeds", [[50, 50], [90, 50, 50], [*[10] * 30, 11, 12, 199]])
 def test_few_distinct_cars_get_a_style_each(spark, tmp_path, speeds):
-    readings = [(car, None, None, car, speed, 3000, 1, TRAINING_DAY) for car, speed in enumerate(speeds)]
+    readings = [(n, None, None, n, speed, 3000, 1, TRAINING_DAY) for n, speed in enumerate(speeds)]
     styles = run_driving_style_clusters(spark, write_tables(tmp_path, readings=readings))
     expected = [(car, sorted(set(speeds)).index(speed) + 1) for car, speed in enumerate(speeds)]
     assert rows_of(styles.select("car_id", "cluster")) == expected

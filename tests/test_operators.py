@@ -48,8 +48,8 @@ def test_runs_do_not_depend_on_the_slice_width(spark, width):
         keep=F.col("size") >= 3,
         width=width,
     )
-    in_micros = found.withColumns({end: epoch_micros(F.col(end)) for end in ("run_start", "run_end")})
-    assert rows_of(in_micros) == expected
+    in_micros = {end: epoch_micros(F.col(end)) for end in ("run_start", "run_end")}
+    assert rows_of(found.withColumns(in_micros)) == expected
 
 
 def test_trailing_periods_include_their_start_and_not_the_reading_itself(spark):
@@ -59,7 +59,8 @@ def test_trailing_periods_include_their_start_and_not_the_reading_itself(spark):
         if speed == 1:
             expected.append((reading, car, time, len(before) or None, min(before, default=None)))
     measures = {"size": count_of(), "first": Measure(F.min, F.col("reading_id"))}
-    assert rows_of(trailing(frame(spark, rows, TRACK), F.col("speed") == 1, 7, measures)) == expected
+    found = trailing(frame(spark, rows, TRACK), F.col("speed") == 1, 7, measures)
+    assert rows_of(found) == expected
 
 
 @pytest.mark.parametrize("wait", [1, 12, 5_000])
@@ -119,7 +120,8 @@ def test_components_of_a_chain_a_star_and_a_cycle(spark):
 @pytest.mark.parametrize(("slack", "cell_size"), [(1.0, 12), (1.1, 200)])
 def test_neighbours_keep_their_guarantee_across_cells(spark, slack, cell_size):
     rng = np.random.default_rng(5)
-    vectors = np.vstack([rng.random((500, 6)), rng.random((200, 6)) / 100, np.ones((300, 6)), [[9] * 6]])
+    spread, dense, equal = rng.random((500, 6)), rng.random((200, 6)) / 100, np.ones((300, 6))
+    vectors = np.vstack([spread, dense, equal, [[9] * 6]])
     points = frame(spark, enumerate(vectors.tolist()), "id long, vector array<double>")
     found = nearest_neighbours(points, 5, slack, cell_size).toPandas().sort_values(["id", "place"])
 
@@ -132,4 +134,5 @@ def test_neighbours_keep_their_guarantee_across_cells(spark, slack, cell_size):
 
 def test_with_too_few_points_all_others_are_neighbours(spark):
     points = frame(spark, [(1, [0.0]), (2, [3.0]), (3, [3.0])], "id long, vector array<double>")
-    assert rows_of(nearest_neighbours(points, 5).where("id = 2")) == [(2, 1, 3, 0.0), (2, 2, 1, 3.0)]
+    found = nearest_neighbours(points, 5)
+    assert rows_of(found.where("id = 2")) == [(2, 1, 3, 0.0), (2, 2, 1, 3.0)]

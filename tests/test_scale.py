@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from revwatch.operators.joins import fits_broadcast, lookup_join
+from revwatch.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup_join
 from revwatch.operators.tracks import tracks, with_previous
 from revwatch.plans.alerting.rates import run_top_alert_cars_daily
 from revwatch.plans.backfill.alerts import run_alert_report, run_enrich_readings
@@ -49,11 +49,11 @@ def test_the_daily_ranking_is_cut_before_its_shuffle(spark, small_dir):
 
 def test_the_broadcast_check_measures_content_and_not_only_rows(spark):
     ten_rows, long_text = spark.range(10), F.repeat(F.lit("x"), 500)
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "2kb"):
+    with setting(spark, BROADCAST_LIMIT_SETTING, "2kb"):
         assert fits_broadcast(ten_rows)
         assert not fits_broadcast(spark.range(1000))
         assert not fits_broadcast(ten_rows.withColumn("name", long_text))
-        assert not fits_broadcast(ten_rows.withColumn("names", F.array(F.struct(long_text.alias("a")))))
+        assert not fits_broadcast(ten_rows.withColumn("names", F.array(F.struct(long_text))))
 
 
 @pytest.mark.usefixtures("no_broadcast", "twelve_partitions")

@@ -65,7 +65,8 @@ def test_signal_quantiles_are_within_one_percent_of_their_rank(spark, data_dir):
 
 
 def test_a_sensor_without_values_has_no_quantiles(spark, tmp_path):
-    data_dir = write_tables(tmp_path, readings=[(1, None, None, None, 80, None, 3, datetime(2024, 1, 1))])
+    reading = 1, None, None, None, 80, None, 3, datetime(2024, 1, 1)
+    data_dir = write_tables(tmp_path, readings=[reading])
     found = run_approx_signal_quantiles(spark, data_dir, pcts=[50])
     assert rows_of(found) == [(None, "speed", 50, 1, 80)]
 
@@ -99,7 +100,8 @@ def test_screening_misses_no_archived_id_and_passes_few_others(spark, data_dir,
 def test_peers_are_nearly_the_nearest(spark, data_dir):
     used = """
         SELECT car_id, list(speed // 20), list(gear - 1) FROM readings
-        WHERE car_id IS NOT NULL AND speed BETWEEN 0 AND 199 AND gear BETWEEN 1 AND 7 GROUP BY ALL"""
+        WHERE car_id IS NOT NULL AND speed BETWEEN 0 AND 199 AND gear BETWEEN 1 AND 7
+        GROUP BY ALL"""
     profiles = {
         car: np.r_[np.bincount(bands, minlength=10), np.bincount(gears, minlength=7)] / len(bands)
         for car, bands, gears in query(data_dir, used)
@@ -108,5 +110,6 @@ def test_peers_are_nearly_the_nearest(spark, data_dir):
     assert [row[:2] for row in found] == [(car, n) for car in sorted(profiles) for n in range(1, 6)]
     everyone = np.array(list(profiles.values()))
     for car, _, peer, distance in found:
-        assert peer != car and distance == pytest.approx(np.linalg.norm(profiles[car] - profiles[peer]))
+        assert peer != car
+        assert distance == pytest.approx(np.linalg.norm(profiles[car] - profiles[peer]))
         assert distance <= 1.1 * np.sort(np.linalg.norm(everyone - profiles[car], axis=1))[5] + 1e-6

@@ -78,6 +78,12 @@ def test_running_twice_equals_running_once(spark, small_dir, tmp_path, job):
     assert rows_of(job(spark, small_dir, output=str(tmp_path))) == once
 
 
+def test_lookup_tables_can_be_published_onto_themselves(spark, small_dir, tmp_path):
+    folder = f"{tmp_path}/lookup tables"
+    cars = rows_of(run_build_dimensions(spark, small_dir, output=folder))
+    assert rows_of(run_build_dimensions(spark, folder, output=folder)) == cars
+
+
 def test_merging_the_same_messages_again_changes_no_reading(spark, small_dir, tmp_path):
     first = rows_of(run_merge_topic_into_archive(spark, small_dir, output=str(tmp_path)))
     second = rows_of(run_merge_topic_into_archive(spark, small_dir, output=str(tmp_path)))
@@ -100,7 +106,8 @@ def test_a_car_is_retired_once_and_can_return(spark, tmp_path):
 
 def test_restating_touches_one_day_even_when_it_leaves_no_alerts(spark, tmp_path):
     times = [datetime(2024, 2, day) for day in (26, 27, 28)]
-    readings = frame(spark, [(n, None, t, 1, 130, 6100, 1, t) for n, t in enumerate(times)], READINGS)
+    rows = [(n, None, time, 1, 130, 6100, 1, time) for n, time in enumerate(times)]
+    readings = frame(spark, rows, READINGS)
     store_alerts(readings, str(tmp_path))
     others = {file: time for file, time in files_in(tmp_path).items() if "02-27" not in str(file)}
     for _ in range(2):

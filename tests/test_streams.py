@@ -30,7 +30,8 @@ def at(seconds: float) -> datetime:
 
 def alert(received: float, taken: float | None = None, **fields) -> tuple:
     """A message that meets the alert rule, with its times in seconds after noon."""
-    usual = {"event_id": f"e{received}", "event_time": str(at(received if taken is None else taken))}
+    taken = received if taken is None else taken
+    usual = {"event_id": f"e{received}", "event_time": str(at(taken))}
     usual |= {"car_id": 1, "speed": 150, "rpm": 7000, "gear": 2, "expected_gear": 5}
     return at(received), json.dumps(usual | fields)
 
@@ -50,7 +51,8 @@ class Feed:
         self.sent += len(messages)
 
     def process(self, start, *arguments, **options) -> list:
-        queries = start(self.spark, self.source, *arguments, self.checkpoint, cadence=BACKLOG, **options)
+        arguments = self.spark, self.source, *arguments, self.checkpoint
+        queries = start(*arguments, cadence=BACKLOG, **options)
         wait_for(queries)
         return queries
 
@@ -62,7 +64,8 @@ class Feed:
                 return []
             return [max((name for name in names if name.isdigit()), key=int)]
 
-        self.checkpoint = shutil.copytree(self.checkpoint, f"{self.checkpoint}+", ignore=last_commit)
+        recovered = f"{self.checkpoint}-recovered"
+        self.checkpoint = shutil.copytree(self.checkpoint, recovered, ignore=last_commit)
 
 
 @pytest.fixture
@@ -102,12 +105,13 @@ def test_a_table_refuses_a_job_with_a_new_checkpoint(feed):
 
 
 def test_old_windows_close_but_no_timely_message_is_lost(spark, feed):
-    for messages in ([alert(0, taken=600)], [alert(0, taken=-600), alert(1, taken=-600)], [alert(9000)]):
+    ahead, behind, untimely = alert(0, taken=600), alert(0, taken=-600), alert(1, taken=-600)
+    for messages in ([ahead], [behind, untimely], [alert(9000)]):
         feed.deliver(*messages)
         queries = feed.process(start_event_time_summary, feed.table, feed.side_table)
     windows = summary_table(spark, feed.table).current().select("window_start", "num_of_rows")
     assert rows_of(windows) == [(at(-600), 1), (at(600), 1), (at(9000), 1)]
-    assert rows_of(spark.read.parquet(feed.side_table)) == [(2, *alert(1, taken=-600))]
+    assert rows_of(spark.read.parquet(feed.side_table)) == [(2, *untimely)]
     assert state_rows(queries) == 1
 
 
@@ -176,14 +180,16 @@ def test_quarantine_keeps_the_payload_and_stores_each_message_once(spark, feed):
     feed.process(start_quarantine, feed.table, feed.side_table)
     feed.crash_before_last_commit()
     feed.process(start_quarantine, feed.table, feed.side_table)
-    accepted, rejected = sound_readings_table(spark, feed.table), quarantine_table(spark, feed.side_table)
+    accepted = sound_readings_table(spark, feed.table)
+    rejected = quarantine_table(spark, feed.side_table)
     assert rows_of(accepted.read()) == [(0, at(0), "e0", at(0), 1, 150, 7000, 2, 0)]
     assert rows_of(rejected.read()) == [(1, *broken, "not_object", 0)]
 
 
 def test_the_live_chain_carries_on_after_one_job_was_down(spark, feed, tmp_path):
     lookups = write_tables(tmp_path, cars=[(1, 10, 1, 1)], car_colors=[(1, "Black")])
-    work, options = f"{tmp_path}/work", {"clock": Clock.EVENT, "console": False, "cadence": CONTINUOUS}
+    work = f"{tmp_path}/work"
+    options = {"clock": Clock.EVENT, "console": False, "cadence": CONTINUOUS}
 
     def counted(queries) -> list[tuple]:
         for query in queries:
