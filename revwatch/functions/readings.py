@@ -36,3 +36,8 @@ def has_event_id() -> Column:
 def is_true(condition: Column) -> Column:
     """The condition with null read as false."""
     return F.coalesce(condition, F.lit(False))
+
+
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """The nearest value within the range; the lowest one for null."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

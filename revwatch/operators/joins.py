@@ -1,7 +1,7 @@
 """Joins of a large, skewed table with a lookup table of unknown size."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ DEFAULT_BROADCAST_LIMIT = "64m"
 HOT_KEY_SHARE = 0.005
 HOT_KEY_SAMPLE = 0.05
 
+Sampler = Callable[[], DataFrame]
+
 _WORD = 8
 _UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
 
@@ -58,44 +60,42 @@ def lookup_join(
     how: str = "left",
     *,
     match_nulls: bool = False,
+    sample: Sampler | None = None,
 ) -> DataFrame:
     """A left or inner equi-join that stays balanced when one key holds much of `facts`.
 
     A lookup that is measured to be small is broadcast, and `facts` isn't shuffled at all. Beyond
-    that, both sides are shuffled and the hot keys are salted. A stream's hot keys can't be known in
-    advance; there, adaptive execution splits the oversized partitions of each micro-batch.
+    that, both sides are shuffled, and the keys that are hot in a sample of `facts` are salted. The
+    sample steers the layout alone: the result is that of the plain join whichever keys it finds.
+
+    A stream can't be sampled, so it needs `sample` to supply typical rows. Keys that turn hot only
+    later are left to adaptive execution, which splits the oversized partitions of a micro-batch.
     """
     if fits_broadcast(lookup):
         return _equi_join(facts, F.broadcast(lookup), keys, how, match_nulls)
-    if facts.isStreaming:
-        return _equi_join(facts, lookup, keys, how, match_nulls)
-    return salted_join(facts, lookup, keys, how, match_nulls=match_nulls)
+    typical = sample() if sample else facts.select(*keys).sample(HOT_KEY_SAMPLE, seed=0)
+    salted, copied = _with_salt(facts, lookup, _is_hot(typical, keys))
+    return _equi_join(salted, copied, [*keys, "_salt"], how, match_nulls).drop("_salt")
 
 
-def salted_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    *,
-    match_nulls: bool = False,
-) -> DataFrame:
-    """Spread each hot key of `facts`, null included, over all shuffle partitions.
+def _is_hot(sample: DataFrame, keys: Sequence[str]) -> Column:
+    # Hashed as text, a key is the same in columns of different width, and null is a key too.
+    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    frequent = sample.select(key_hash.alias("key")).freqItems(["key"], HOT_KEY_SHARE)
+    return key_hash.isin(frequent.first()[0])
+
 
-    Only the hot keys' lookup rows are copied. The sample steers the layout alone: the result is
-    that of the plain join whichever keys it finds. The salt is the number of a row's input
-    partition, which a retried task reproduces, and which also separates identical rows.
+def _with_salt(facts: DataFrame, lookup: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+    """Spread each hot key over all shuffle partitions, and copy its lookup rows to each of them.
+
+    The salt is the number of a row's input partition. A retried task reproduces it, and unlike a
+    hash of the row it also separates identical rows.
     """
     salts = shuffle_partitions(facts.sparkSession)
-    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    sample = facts.select(*keys).sample(HOT_KEY_SAMPLE, seed=0).select(key_hash.alias("key"))
-    is_hot = key_hash.isin(sample.freqItems(["key"], HOT_KEY_SHARE).first()[0])
-
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    salted = facts.withColumn("_salt", own_salt)
     copied = lookup.withColumn("_salt", every_salt).hint("shuffle_merge")
-    return _equi_join(salted, copied, [*keys, "_salt"], how, match_nulls).drop("_salt")
+    return facts.withColumn("_salt", own_salt), copied
 
 
 def _equi_join(

@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
+from revwatch.functions.readings import clamp
 from revwatch.operators.joins import lookup_join
 from revwatch.session import shuffle_partitions
 from revwatch.sources.workspace import materialize
@@ -86,8 +87,7 @@ def _crowded_cells(placed: DataFrame, cell_size: int) -> DataFrame:
 
 def _draw_pivots(placed: DataFrame, crowded: DataFrame, cell_size: int, level: int) -> DataFrame:
     """Points of the crowded cells, enough to fill each new cell, named by `id`, to a quarter."""
-    fewest, most = map(F.lit, _PIVOTS)
-    wanted = F.least(F.greatest(4 * F.col("count") / cell_size, fewest), most)
+    wanted = clamp(4 * F.col("count") / cell_size, *_PIVOTS)
     lot = F.xxhash64("id", F.lit(level))
     drawn = lookup_join(placed, crowded, ["cell"], "inner").where(F.pmod(lot, "count") < wanted)
     return drawn.groupBy("cell", "vector").agg(F.min(lot).alias("id"))

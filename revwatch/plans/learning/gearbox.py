@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import expected_gear
 from revwatch.functions.clock import time_literal
-from revwatch.functions.readings import GEARS, SENSOR_RANGES, SENSORS, sound
+from revwatch.functions.readings import GEARS, SENSOR_RANGES, SENSORS, clamp, sound
 from revwatch.operators.enrichment import with_model_id
 from revwatch.operators.joins import lookup_join
 from revwatch.plans.learning import HELD_OUT_FROM
@@ -68,12 +68,6 @@ def _rpm_on(line: Column) -> Column:
     return line["intercept"] + line["slope"] * F.col("speed")
 
 
-def _clamp(value: Column, sensor: str) -> Column:
-    """The nearest sound value; the lowest one for null."""
-    lowest, highest = map(F.lit, SENSOR_RANGES[sensor])
-    return F.least(F.greatest(value, lowest), highest)
-
-
 def _misfit(line: Column) -> Column:
     """How badly a reading fits a gear: the inverse square root of its likelihood.
 
@@ -87,7 +81,7 @@ def _misfit(line: Column) -> Column:
 
 def with_predicted_rpm(readings: DataFrame, gearboxes: DataFrame) -> DataFrame:
     """Add the normal rpm for `speed`, `model_id` and a sound `gear`."""
-    predicted = _clamp(_rpm_on(F.element_at("lines", F.col("gear"))), "rpm")
+    predicted = clamp(_rpm_on(F.element_at("lines", F.col("gear"))), *SENSOR_RANGES["rpm"])
     return _with_lines(readings, gearboxes).withColumn("predicted_rpm", predicted).drop("lines")
 
 
@@ -97,7 +91,7 @@ def with_predicted_gear(readings: DataFrame, gearboxes: DataFrame) -> DataFrame:
     misfits = [_misfit(line) for line in lines]
     least = F.least(*misfits)
     winners = [F.when(misfit == least, line["gear"]) for line, misfit in zip(lines, misfits)]
-    predicted = F.coalesce(F.least(*winners), _clamp(expected_gear(), "gear"))
+    predicted = F.coalesce(F.least(*winners), clamp(expected_gear(), *SENSOR_RANGES["gear"]))
     return _with_lines(readings, gearboxes).withColumn("predicted_gear", predicted).drop("lines")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import STANDARD_RULE, AlertRule, expected_gear
 from revwatch.functions.clock import SECOND, micros_of
-from revwatch.functions.readings import SENSORS, is_true, sound
+from revwatch.functions.readings import SENSORS, clamp, is_true, sound
 from revwatch.operators.joins import lookup_join
 from revwatch.operators.tracks import tracks, with_nearby
 from revwatch.plans.learning import HELD_OUT_FROM
@@ -21,13 +21,15 @@ from revwatch.sources.workspace import materialize, scratch_path
 
 HORIZON = 10 * SECOND
 
-# The traits from the broadest to the finest, each with its least and greatest value.
+# The traits from the broadest to the finest, each with the range that it is clamped to.
 TRAITS = {
-    "speed_band": (0, 19),
-    "rpm_band": (0, 15),
+    "hundreds_of_speed": (0, 1),
+    "tens_of_speed": (6, 12),
+    "thousands_of_rpm": (3, 6),
     "trend": (-1, 1),
     "gear_error": (-1, 1),
     "alerted_lately": (0, 1),
+    "upper_half_of_thousand": (0, 1),
 }
 # The broader situation's risk weighs as much as this many readings of the finer one.
 _PRIOR_WEIGHT = 20
@@ -51,12 +53,17 @@ def situations(track: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
 
     previous = F.col("previous")
     change = F.when(time - previous["time_us"] <= HORIZON, F.col("speed") - previous["speed"])
+    # Shifted so that the traits lie around the limits of any rule as they do around the standard.
+    speed = F.col("speed") + (STANDARD_RULE.min_speed - rule.min_speed)
+    rpm = F.col("rpm") + (STANDARD_RULE.min_rpm - rule.min_rpm)
     traits = {
-        "speed_band": F.col("speed") / 10,
-        "rpm_band": F.col("rpm") / 500,
+        "hundreds_of_speed": speed / 100,
+        "tens_of_speed": speed / 10,
+        "thousands_of_rpm": rpm / 1000,
         "trend": F.when(F.abs(change) > _STEADY_SPEED_CHANGE, F.signum(change)).otherwise(0),
         "gear_error": F.signum(F.col("gear") - expected_gear()),
         "alerted_lately": is_true(time - F.col("last_alert") <= HORIZON),
+        "upper_half_of_thousand": rpm % 1000 >= 500,
     }
     marked = track.withColumn("alert_time", F.when(is_alert, time))
     return (
@@ -66,7 +73,7 @@ def situations(track: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
             "reading_id",
             "time_us",
             is_true(F.col("next_alert") - time <= HORIZON).alias("alert_follows"),
-            *(value.cast("int").alias(name) for name, value in traits.items()),
+            *(clamp(traits[name].cast("int"), *ends).alias(name) for name, ends in TRAITS.items()),
         )
     )
 

@@ -152,9 +152,9 @@ class Recording(Source):
         return self._load(spark.readStream, f"{folder}{slash}{{{name}}}")
 
 
-def recording(data_dir: str, name: str) -> Recording:
+def recording(data_dir: str, name: str, **options: str) -> Recording:
     """The recording of a topic in a data folder."""
-    return Recording(table_path(data_dir, name))
+    return Recording(table_path(data_dir, name), options)
 
 
 def open_topic(address: str) -> Topic:

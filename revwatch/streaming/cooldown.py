@@ -10,7 +10,7 @@ from revwatch.operators.throttle import throttle
 from revwatch.sources.incremental import BATCH, BatchLog, KeyedTable
 from revwatch.sources.topics import Source
 from revwatch.sources.workspace import materialize, scratch_path
-from revwatch.streaming.replay import deliveries
+from revwatch.streaming.replay import ordered_deliveries
 from revwatch.streaming.runner import BACKLOG, CONTINUOUS, Queries, cached, launch_batches, wait_for
 
 COOLDOWN_SECONDS = 60
@@ -98,6 +98,6 @@ def run_stream_alert_cooldown(
     """Turn the recorded alerts into at most one notification per car per minute."""
     work = scratch_path(spark, "cooldown")
     table, checkpoint = f"{work}/notifications", f"{work}/checkpoint"
-    for source in deliveries(spark, data_dir, "alert_messages", delivery_size):
+    for source in ordered_deliveries(spark, data_dir, "alert_messages", delivery_size):
         wait_for(start_alert_cooldown(spark, source, table, checkpoint, cadence=BACKLOG))
     return notification_table(spark, table).read().drop(BATCH)

@@ -21,7 +21,7 @@ from revwatch.operators.summary import (
 from revwatch.sources.incremental import BATCH, KeyedTable
 from revwatch.sources.topics import Source, recording
 from revwatch.sources.workspace import scratch_path
-from revwatch.streaming.replay import deliveries, deliveries_cut_at
+from revwatch.streaming.replay import deliveries, deliveries_cut_at, ordered_deliveries
 from revwatch.streaming.runner import (
     BACKLOG,
     Queries,
@@ -171,6 +171,6 @@ def run_stream_event_time_summary(
     """Summarise the recorded timely alerts per minute of the time at which they were taken."""
     work = scratch_path(spark, "event-time-summary")
     paths = f"{work}/summary", f"{work}/untimely", f"{work}/checkpoint"
-    for source in deliveries(spark, data_dir, "alert_messages", delivery_size):
+    for source in ordered_deliveries(spark, data_dir, "alert_messages", delivery_size):
         wait_for(start_event_time_summary(spark, source, *paths, cadence=BACKLOG))
     return summary_table(spark, f"{work}/summary").current()

@@ -7,7 +7,7 @@ from revwatch.functions.readings import has_event_id
 from revwatch.operators.messages import ENRICHED_FIELDS, payload_fields
 from revwatch.sources.topics import MessageFolder, Source, Topic
 from revwatch.sources.workspace import scratch_path
-from revwatch.streaming.replay import deliveries
+from revwatch.streaming.replay import ordered_deliveries
 from revwatch.streaming.runner import (
     BACKLOG,
     CONTINUOUS,
@@ -85,7 +85,7 @@ def run_stream_dedup_alerts(
     """Drop the redeliveries among the recorded alerts, and return the readings that passed."""
     work = scratch_path(spark, "alert-dedup")
     sink, paths = MessageFolder(f"{work}/alerts"), (f"{work}/untimely", f"{work}/checkpoint")
-    for source in deliveries(spark, data_dir, "alert_messages", delivery_size):
+    for source in ordered_deliveries(spark, data_dir, "alert_messages", delivery_size):
         wait_for(start_alert_dedup(spark, source, sink, *paths, cadence=BACKLOG))
     passed = sink.read(spark).select(payload_fields(_PASSED_READING))
     return passed.withColumns({name: F.col(name).cast("timestamp_ntz") for name in _TIMES})

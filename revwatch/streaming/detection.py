@@ -11,6 +11,7 @@ from revwatch.plans.alerting.tuning import model_rpm_limits
 from revwatch.sources.tables import read_stored, read_table, read_tables, replace_table
 from revwatch.sources.topics import MessageFolder, Source, Topic
 from revwatch.sources.workspace import materialize, scratch_path
+from revwatch.streaming.enrichment import first_car_ids
 from revwatch.streaming.replay import deliveries
 from revwatch.streaming.runner import BACKLOG, CONTINUOUS, Queries, launch_to_topic, wait_for
 
@@ -55,7 +56,7 @@ def start_adaptive_detection(
     suspects = decode(source.stream(spark), ["car_id", *SENSORS]).where(rule.fast() & wrong_gear())
     record = F.struct("message_id", "car_id", "model_id", *SENSORS, "rpm_limit")
     alerts = (
-        with_car(suspects, per_car)
+        with_car(suspects, per_car, first_car_ids(spark, source))
         .fillna({"rpm_limit": rule.min_rpm})
         .where(F.col("rpm") >= F.col("rpm_limit"))
         .select(F.to_json(record).alias("payload"))

@@ -8,7 +8,7 @@ from revwatch.session import setting
 from revwatch.sources.tables import read_stored
 from revwatch.sources.topics import Source
 from revwatch.sources.workspace import scratch_path
-from revwatch.streaming.replay import deliveries
+from revwatch.streaming.replay import ordered_deliveries
 from revwatch.streaming.runner import BACKLOG, Queries, has_state, launch_to_table, wait_for
 from revwatch.streaming.timeliness import TOLERANCE_SECONDS, timely_records
 
@@ -68,6 +68,6 @@ def run_stream_drives(
     """Group the recorded sensor messages into drives, those still open at the end included."""
     work = scratch_path(spark, "drives")
     table, checkpoint = f"{work}/drives", f"{work}/checkpoint"
-    for source in deliveries(spark, data_dir, "sensor_messages", delivery_size):
+    for source in ordered_deliveries(spark, data_dir, "sensor_messages", delivery_size):
         wait_for(start_drives(spark, source, table, checkpoint, cadence=BACKLOG))
     return all_drives(spark, table, checkpoint)

@@ -16,7 +16,7 @@ from revwatch.operators.summary import flatten_window
 from revwatch.sources.incremental import KeyedTable
 from revwatch.sources.topics import Source
 from revwatch.sources.workspace import scratch_path
-from revwatch.streaming.replay import deliveries
+from revwatch.streaming.replay import deliveries, ordered_deliveries
 from revwatch.streaming.runner import BACKLOG, Queries, launch_upserts, wait_for
 from revwatch.streaming.timeliness import TOLERANCE_SECONDS, is_timely, timely_records
 
@@ -122,7 +122,7 @@ def run_stream_sliding_alert_rate(
     """The alert rate per brand in the recorded enriched messages, over sliding five minutes."""
     work = scratch_path(spark, "alert-rate")
     table, checkpoint = f"{work}/rates", f"{work}/checkpoint"
-    for source in deliveries(spark, data_dir, "enriched_messages", delivery_size):
+    for source in ordered_deliveries(spark, data_dir, "enriched_messages", delivery_size):
         wait_for(start_sliding_alert_rate(spark, source, table, checkpoint, cadence=BACKLOG))
     return alert_rate_table(spark, table).current()
 

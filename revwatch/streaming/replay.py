@@ -1,9 +1,10 @@
-"""Feed recordings to a streaming job in their order of arrival.
+"""Feed recordings to a streaming job in deliveries.
 
-A recording's files are in no particular order, and a large one would make a single huge
-micro-batch whose state never gets released. So it is cut by `received_at` into deliveries, which
-appear in a folder one after the other. The caller runs its job once after each delivery, resuming
-from the same checkpoint.
+Each function here yields the source to run on once per delivery, each time with more messages in
+it. The caller runs its job after each, resuming from the same checkpoint.
+
+A recording's files are in no particular order. For jobs that depend on the order of arrival, a
+large one is first cut by `received_at` into deliveries, which then appear in a folder one by one.
 """
 
 import math
@@ -19,6 +20,8 @@ from revwatch.sources import files
 from revwatch.sources.topics import Recording, recording
 from revwatch.sources.workspace import scratch_path
 
+# The default size of a micro-batch.
+BYTES_PER_CORE = 128 << 20
 MESSAGES_PER_CORE = 500_000
 
 _FEW_DELIVERIES = 8
@@ -27,15 +30,24 @@ _FEW_DELIVERIES = 8
 def deliveries(
     spark: SparkSession, data_dir: str, topic: str, size: int | None = None
 ) -> Iterator[Recording]:
-    """Yield the source to run on, each time with about `size` more of the topic's messages."""
-    for (source,) in joint_deliveries(spark, data_dir, [topic], size):
-        yield source
+    """For jobs that take messages in any order: unless `size` is given, the recording in place."""
+    if size:
+        return ordered_deliveries(spark, data_dir, topic, size)
+    batch_bytes = BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return iter([recording(data_dir, topic, maxBytesPerTrigger=str(batch_bytes))])
+
+
+def ordered_deliveries(
+    spark: SparkSession, data_dir: str, topic: str, size: int | None = None
+) -> Iterator[Recording]:
+    """Deliveries of about `size` messages each, in their order of arrival."""
+    return (source for (source,) in joint_deliveries(spark, data_dir, [topic], size))
 
 
 def joint_deliveries(
     spark: SparkSession, data_dir: str, topics: Sequence[str], size: int | None = None
 ) -> Iterator[tuple[Recording, ...]]:
-    """Like `deliveries`, for several topics that advance to the same times together."""
+    """Like `ordered_deliveries`, for several topics that advance to the same times together."""
     size = size or MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
     recordings = [recording(data_dir, topic) for topic in topics]
     arrivals = reduce(DataFrame.union, (_with_arrival(each.read(spark)) for each in recordings))

@@ -8,7 +8,7 @@ from revwatch.operators.messages import decode
 from revwatch.sources.incremental import KeyedTable
 from revwatch.sources.topics import Source
 from revwatch.sources.workspace import scratch_path
-from revwatch.streaming.replay import deliveries
+from revwatch.streaming.replay import ordered_deliveries
 from revwatch.streaming.runner import BACKLOG, Queries, cached, launch_batches, wait_for
 
 SILENCE_SECONDS = 300
@@ -92,6 +92,6 @@ def run_stream_car_silence(
     """Find every silence of more than five minutes in the recorded sensor messages."""
     work = scratch_path(spark, "silence")
     table, checkpoint = f"{work}/silences", f"{work}/checkpoint"
-    for source in deliveries(spark, data_dir, "sensor_messages", delivery_size):
+    for source in ordered_deliveries(spark, data_dir, "sensor_messages", delivery_size):
         wait_for(start_silence_watch(spark, source, table, checkpoint, cadence=BACKLOG))
     return silence_table(spark, table).current()
