@@ -70,7 +70,8 @@ def _candidates(points: DataFrame, k: int, slack: float, cell_size: int) -> Data
     levels = []
     while not (crowded := _crowded_cells(placed, cell_size)).isEmpty():
         levels.append(materialize(_draw_pivots(placed, crowded, cell_size, len(levels))))
-        placed = materialize(_per_cell(placed, levels[-1], partial(_settle, k=k), _PLACED))
+        settle = partial(_settle, k=k, slack=slack)
+        placed = materialize(_per_cell(placed, levels[-1], settle, _PLACED))
 
     visitors = placed
     if levels:
@@ -124,6 +125,8 @@ def _vectors(rows: pa.Table) -> np.ndarray:
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    # Measured from a nearby point, even very close vectors keep their differences.
+    left, right = left - right[0], right - right[0]
     squares = left @ (-2 * right.T)
     squares += (left**2).sum(axis=1)[:, None]
     squares += (right**2).sum(axis=1)
@@ -134,21 +137,25 @@ def _replace(rows: pa.Table, **columns: np.ndarray) -> pa.Table:
     return pa.table({name: columns.get(name, rows[name]) for name in rows.column_names})
 
 
-def _radius(rows: pa.Table, squares: np.ndarray, k: int) -> np.ndarray:
+def _radius(rows: pa.Table, squares: np.ndarray, k: int, stretch: float = 1.0) -> np.ndarray:
     """A bound on the distance to the k-th neighbour: that to the k + 1 nearest of any points."""
     known = rows["radius"].to_numpy()
     if squares.shape[1] <= k:
         return known
-    return np.minimum(known, np.sqrt(np.partition(squares, k, axis=1)[:, k]))
+    return np.minimum(known, stretch * np.sqrt(np.partition(squares, k, axis=1)[:, k]))
 
 
-def _settle(rows: pa.Table, pivots: pa.Table, k: int) -> pa.Table:
-    """Move each row into the cell of its nearest pivot."""
+def _settle(rows: pa.Table, pivots: pa.Table, k: int, slack: float) -> pa.Table:
+    """Move each row into the cell of its nearest pivot.
+
+    The pivots also bound its radius, in case that cell turns out nearly empty. They lie in other
+    cells, so the bound is stretched by the slack to keep them in reach.
+    """
     if not len(pivots):
         return rows
     squares = _squared_distances(_vectors(rows), _vectors(pivots))
     cells = pivots["id"].to_numpy()[squares.argmin(axis=1)]
-    return _replace(rows, cell=cells, radius=_radius(rows, squares, k))
+    return _replace(rows, cell=cells, radius=_radius(rows, squares, k, slack))
 
 
 def _tighten(rows: pa.Table, k: int) -> pa.Table:

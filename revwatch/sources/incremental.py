@@ -48,7 +48,8 @@ class BatchLog:
     def append(self, rows: DataFrame, batch: int) -> None:
         """Write a batch unless it is there already."""
         if not self.has(batch):
-            replacing(rows.to(StructType.fromDDL(self.schema))).parquet(self._folder(batch))
+            schema = StructType.fromDDL(self.schema)
+            replacing(rows.select(*schema.fieldNames()).to(schema)).parquet(self._folder(batch))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         batches = self.batches() if batches is None else batches

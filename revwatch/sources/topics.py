@@ -7,6 +7,7 @@ runs unchanged on Kafka, on a folder of JSON lines or on a recording.
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import ClassVar
 from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +52,8 @@ class KafkaTopic(Topic):
     `options` go to Spark's connector, for example `maxOffsetsPerTrigger` or `kafka.*` security.
     """
 
+    connector: ClassVar[str] = "kafka"
+
     servers: str
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
@@ -76,17 +79,19 @@ class KafkaTopic(Topic):
         return messages.select(F.col("payload").alias("value"))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.as_messages(spark.read.load(format="kafka", **self.read_options()))
+        return self.as_messages(spark.read.load(format=self.connector, **self.read_options()))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return self.as_messages(spark.readStream.load(format="kafka", **self.read_options()))
+        return self.as_messages(spark.readStream.load(format=self.connector, **self.read_options()))
 
     def publish(self, messages: DataFrame, once: str | None = None) -> bool:
-        self.as_records(messages).write.save(format="kafka", mode="append", **self.write_options())
+        writer = self.as_records(messages).write.format(self.connector)
+        writer.options(**self.write_options()).mode("append").save()
         return True
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return self.as_records(messages).writeStream.format("kafka").options(**self.write_options())
+        writer = self.as_records(messages).writeStream.format(self.connector)
+        return writer.options(**self.write_options())
 
 
 @dataclass(frozen=True)

@@ -1,5 +1,6 @@
 """Enrichment, detection and counting as three jobs that are linked only by their topics."""
 
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,10 +53,13 @@ def start_chain(
         ),
     )
     queries = []
-    for start, own_cadence in zip(stages, (CONTINUOUS, CONTINUOUS, COUNTER_CADENCE)):
-        queries += start(cadence=cadence or own_cadence)
-        if cadence == BACKLOG:
-            wait_for(queries)
+    with ExitStack() as on_failure:
+        for start, own_cadence in zip(stages, (CONTINUOUS, CONTINUOUS, COUNTER_CADENCE)):
+            queries += start(cadence=cadence or own_cadence)
+            on_failure.callback(queries[-1].stop)
+            if cadence == BACKLOG:
+                wait_for(queries)
+        on_failure.pop_all()
     return queries
 
 

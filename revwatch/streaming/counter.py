@@ -94,7 +94,8 @@ def start_counter(
     def store_and_print(changed: DataFrame, batch: int) -> None:
         with cached(changed):
             summary.upsert(changed, batch)
-            changed.orderBy("window_start").show(_CONSOLE_ROWS, truncate=False)
+            if not changed.isEmpty():
+                changed.orderBy("window_start").show(_CONSOLE_ROWS, truncate=False)
 
     return launch_batches(changes, store_and_print, checkpoint, cadence, [summary])
 

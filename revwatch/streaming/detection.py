@@ -1,5 +1,7 @@
 """The detection job, with the fixed alert rule or with an rpm limit for each model."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +58,7 @@ def start_adaptive_detection(
     suspects = decode(source.stream(spark), ["car_id", *SENSORS]).where(rule.fast() & wrong_gear())
     record = F.struct("message_id", "car_id", "model_id", *SENSORS, "rpm_limit")
     alerts = (
-        with_car(suspects, per_car, first_car_ids(spark, source))
+        with_car(suspects, per_car, partial(first_car_ids, spark, source))
         .fillna({"rpm_limit": rule.min_rpm})
         .where(F.col("rpm") >= F.col("rpm_limit"))
         .select(F.to_json(record).alias("payload"))

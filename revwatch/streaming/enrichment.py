@@ -1,11 +1,12 @@
 """The enrichment job: sensor messages in, enriched messages out."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.clock import epoch_micros
 from revwatch.operators.enrichment import CAR_DETAILS, Dimensions, enrich
-from revwatch.operators.joins import Sampler
 from revwatch.operators.messages import ENRICHED_FIELDS, READING_FIELDS, decode, encode
 from revwatch.plans.fleet.register import newest_load
 from revwatch.sources.tables import read_stored, read_table, replace_table, table_path
@@ -29,21 +30,17 @@ ATTRIBUTIONS = (
 _SAMPLED_MESSAGES = 20_000
 
 
-def first_car_ids(spark: SparkSession, source: Source) -> Sampler:
+def first_car_ids(spark: SparkSession, source: Source) -> DataFrame:
     """What a join with a large register takes as typical of a stream: its first messages' cars."""
-
-    def sample() -> DataFrame:
-        car_ids = decode(source.read(spark), ["car_id"]).select("car_id")
-        return spark.createDataFrame(car_ids.take(_SAMPLED_MESSAGES), car_ids.schema)
-
-    return sample
+    car_ids = decode(source.read(spark), ["car_id"]).select("car_id")
+    return spark.createDataFrame(car_ids.take(_SAMPLED_MESSAGES), car_ids.schema)
 
 
 def _enriched_stream(spark: SparkSession, source: Source, lookups: str) -> DataFrame:
     # The job keeps its own copy of the lookups, so replacing them can't break a running job.
     car_details = materialize(Dimensions.read(spark, lookups).car_details())
     readings = decode(source.stream(spark), READING_FIELDS)
-    return enrich(readings, car_details, first_car_ids(spark, source))
+    return enrich(readings, car_details, partial(first_car_ids, spark, source))
 
 
 def start_enrichment(

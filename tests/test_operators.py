@@ -132,6 +132,13 @@ def test_neighbours_keep_their_guarantee_across_cells(spark, slack, cell_size):
     assert (found.distance <= slack * np.sort(apart)[found.id, 5] + 1e-9).all()
 
 
+def test_outliers_beside_a_tight_crowd_get_all_their_neighbours(spark):
+    offsets = [-1, *(n / 10_000 for n in range(60)), 1]
+    vectors = [[10.0 * crowd + offset] for crowd in range(8) for offset in offsets]
+    points = frame(spark, enumerate(vectors), "id long, vector array<double>")
+    assert nearest_neighbours(points, 5, cell_size=20).count() == 5 * len(vectors)
+
+
 def test_with_too_few_points_all_others_are_neighbours(spark):
     points = frame(spark, [(1, [0.0]), (2, [3.0]), (3, [3.0])], "id long, vector array<double>")
     found = nearest_neighbours(points, 5)

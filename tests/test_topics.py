@@ -1,4 +1,4 @@
-"""Transports. Kafka is covered as far as it goes without a broker: its options and its records."""
+"""Transports. Kafka is covered without a broker, through a stand-in for Spark's connector."""
 
 from datetime import UTC, datetime, timedelta
 
@@ -13,9 +13,15 @@ from revwatch.sources.topics import (
     open_topic,
     recording,
 )
+from revwatch.streaming.detection import start_detection
 from revwatch.streaming.replay import deliveries_cut_at
 from tests.awkward import write_tables
 from tests.compare import frame, rows_of
+from tests.folder_kafka import FolderKafka
+
+
+class StandInTopic(KafkaTopic):
+    connector = FolderKafka.name()
 
 
 def test_addresses_name_their_transport():
@@ -47,6 +53,19 @@ def test_kafka_records_become_messages_and_back(spark):
     assert KafkaTopic.as_records(messages).columns == ["value"]
 
 
+def test_detection_runs_from_one_kafka_topic_to_another(spark, tmp_path):
+    spark.dataSource.register(FolderKafka)
+    enriched, alerts = (StandInTopic(str(tmp_path), name) for name in ("enriched", "alerts"))
+    alert = '{"speed":150,"rpm":7000,"gear":2,"color_name":"Crème","expected_gear":5}'
+    enriched.publish(frame(spark, [(alert,), ("{}",), (None,)], "payload string").coalesce(1))
+    (job,) = start_detection(spark, enriched, alerts, f"{tmp_path}/checkpoint")
+    try:
+        job.processAllAvailable()
+    finally:
+        job.stop()
+    assert rows_of(alerts.read(spark).select("payload")) == [(alert,)]
+
+
 def test_a_folder_appends_but_takes_a_named_batch_once(spark, tmp_path):
     folder, message = MessageFolder(str(tmp_path)), frame(spark, [("{}",)], "payload string")
     sent = [folder.publish(message, once) for once in (None, None, "tick-1", "tick-1")]
