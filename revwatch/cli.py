@@ -69,6 +69,7 @@ def _add_job(jobs, name: str, function: Callable, returns_rows: bool) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each job in the catalog."""
     parser = argparse.ArgumentParser(prog="revwatch", description="Vehicle telemetry on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     parser.add_argument(
@@ -88,6 +89,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Carry out a parsed command. A streaming job blocks until it ends."""
     values = {
         parameter.name: AlertRule(arguments.min_speed, arguments.min_rpm)
         if parameter.annotation is AlertRule

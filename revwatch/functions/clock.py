@@ -23,6 +23,7 @@ _WIRE_TIME = r"\A(?!0000)\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 
 def time_literal(moment: datetime) -> Column:
+    """A constant zone-less time. `lit` would read it in the zone of this machine."""
     return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
@@ -44,14 +45,10 @@ def epoch_micros(time: Column) -> Column:
 
 
 def from_epoch_micros(micros: Column) -> Column:
+    """The inverse of `epoch_micros`."""
     return time_literal(EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
 
 
-def floor_to(value: Column, step: int) -> Column:
-    """The greatest multiple of `step` that is not above `value`, also for negative values."""
-    return value - F.pmod(value, F.lit(step))
-
-
 def as_instant(time: Column) -> Column:
     """The zoned timestamp of a UTC clock time. Watermarks accept no other type."""
     return F.timestamp_micros(epoch_micros(time))

@@ -16,6 +16,7 @@ SPEED_BANDS = range(0, SENSOR_RANGES["speed"][1], SPEED_BAND_WIDTH)
 
 
 def is_sound(sensor: str, value: Column) -> Column:
+    """Whether a working sensor can report the value."""
     return value.between(*SENSOR_RANGES[sensor])
 
 
@@ -25,19 +26,10 @@ def sound(*sensors: str) -> Column:
 
 
 def in_speed_band(start: int) -> Column:
+    """Whether `speed` lies in the one of the `SPEED_BANDS` that begins at `start`."""
     return F.col("speed").between(start, start + SPEED_BAND_WIDTH - 1)
 
 
 def has_event_id() -> Column:
     """Null and empty event ids identify nothing. The result is never null."""
     return F.col("event_id").isNotNull() & (F.col("event_id") != "")
-
-
-def is_true(condition: Column) -> Column:
-    """The condition with null read as false."""
-    return F.coalesce(condition, F.lit(False))
-
-
-def clamp(value: Column, lowest: float, highest: float) -> Column:
-    """The nearest value within the range; the lowest one for null."""
-    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

@@ -20,15 +20,18 @@ CAR_DETAILS = ("driver_id", "brand_name", "model_name", "color_name")
 
 
 def with_model(cars: DataFrame, car_models: DataFrame) -> DataFrame:
+    """Add `brand_name` and `model_name`. Spark broadcasts the models if they are small."""
     names = car_models.withColumnsRenamed({"car_brand": "brand_name", "car_model": "model_name"})
     return cars.join(names, "model_id", "left")
 
 
 def with_color(cars: DataFrame, car_colors: DataFrame) -> DataFrame:
+    """Add `color_name`. Spark broadcasts the colours if they are small."""
     return cars.join(car_colors, "color_id", "left")
 
 
 def with_car(readings: DataFrame, cars: DataFrame, sample: Sampler | None = None) -> DataFrame:
+    """Add the columns of a table of cars, of any size, to each reading."""
     return lookup_join(readings, cars, ["car_id"], sample=sample)
 
 
@@ -78,6 +81,7 @@ def model_of_car(cars: DataFrame) -> DataFrame:
 
 
 def with_model_id(readings: DataFrame, cars: DataFrame) -> DataFrame:
+    """Add the `model_of_car` to each reading; null for an unknown car."""
     return with_car(readings, model_of_car(cars))
 
 

@@ -1,5 +1,6 @@
 """Joins of a large, skewed table with a lookup table of unknown size."""
 
+import logging
 import re
 from collections.abc import Callable, Sequence
 
@@ -18,6 +19,8 @@ HOT_KEY_SAMPLE = 0.05
 
 Sampler = Callable[[], DataFrame]
 
+_log = logging.getLogger(__name__)
+
 _WORD = 8
 _UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
 
@@ -49,8 +52,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     limit = broadcast_limit(rows.sparkSession)
     if limit < 0:
         return False
-    size = rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).first()[0]
-    return (size or 0) <= limit
+    size = rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).first()[0] or 0
+    _log.info("lookup of %s has %d bytes; the broadcast limit is %d", rows.columns, size, limit)
+    return size <= limit
 
 
 def lookup_join(

@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from revwatch.functions.readings import clamp
+from revwatch.functions.basics import clamp
 from revwatch.operators.joins import lookup_join
 from revwatch.session import shuffle_partitions
 from revwatch.sources.workspace import materialize

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revwatch.operators.tracks import Measure
+from revwatch.functions.measures import Measure
 
 
 def with_running_total(

@@ -5,9 +5,10 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from revwatch.functions.clock import floor_to, from_epoch_micros
-from revwatch.functions.readings import is_true
-from revwatch.operators.tracks import SLICE, Measure
+from revwatch.functions.basics import floor_to, is_true
+from revwatch.functions.clock import from_epoch_micros
+from revwatch.functions.measures import Measure
+from revwatch.operators.tracks import SLICE
 
 # An expression over two consecutive readings, each a struct of `time_us` and the named fields.
 PairExpression = Callable[[Column, Column], Column]

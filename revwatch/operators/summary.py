@@ -23,6 +23,7 @@ def _color_columns(colors: Sequence[str]) -> dict[str, str]:
 
 
 def summary_schema(colors: Sequence[str] = COUNTED_COLORS) -> str:
+    """The columns that `summarize_alerts` gives for these colours."""
     counts = [f"{name} long" for name in ("num_of_rows", *_color_columns(colors))]
     maxima = [f"{name} int" for name in _MAXIMA]
     return ", ".join(["window_start timestamp_ntz", "window_end timestamp_ntz", *counts, *maxima])

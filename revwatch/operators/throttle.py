@@ -10,8 +10,7 @@ logarithmic in the longest chain, and in none if all events lie within one waiti
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from revwatch.functions.clock import floor_to
-from revwatch.functions.readings import is_true
+from revwatch.functions.basics import floor_to, is_true
 from revwatch.operators.tracks import with_nearby
 from revwatch.sources.workspace import materialize
 

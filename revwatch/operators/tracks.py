@@ -8,28 +8,18 @@ All functions expect `car_id` and `time_us`, the time in microseconds since 1970
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from revwatch.functions.clock import MINUTE, epoch_micros, floor_to, from_epoch_micros
-from revwatch.functions.readings import SENSORS, is_true
+from revwatch.functions.basics import floor_to
+from revwatch.functions.clock import MINUTE, epoch_micros, from_epoch_micros
+from revwatch.functions.measures import Measure
+from revwatch.functions.readings import SENSORS
 
 SLICE = 2 * MINUTE
 
 
-class Measure(NamedTuple):
-    """A value per row and the aggregate that combines values and partial results alike."""
-
-    combine: Callable[[Column | str], Column]
-    value: Column
-
-
-def count_of(condition: Column | None = None) -> Measure:
-    return Measure(F.sum, F.lit(1) if condition is None else is_true(condition).cast("int"))
-
-
 def placed_readings(readings: DataFrame) -> DataFrame:
     """The readings that have a car and a time, with `time_us`."""
     placed = readings.where(F.col("car_id").isNotNull() & F.col("event_time").isNotNull())

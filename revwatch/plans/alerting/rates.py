@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import STANDARD_RULE, AlertRule, wrong_gear
+from revwatch.functions.measures import Measure
 from revwatch.functions.readings import SENSORS
 from revwatch.operators.enrichment import drivers_of_car, with_color, with_model
 from revwatch.operators.joins import lookup_join
 from revwatch.operators.prefix import with_running_total
-from revwatch.operators.tracks import Measure, placed_readings
+from revwatch.operators.tracks import placed_readings
 from revwatch.sources.tables import read_table, read_tables
 from revwatch.sources.workspace import materialize
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, WindowSpec
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import STANDARD_RULE, AlertRule
-from revwatch.functions.clock import DAY, HOUR, MINUTE, epoch_micros, floor_to, from_epoch_micros
+from revwatch.functions.basics import floor_to
+from revwatch.functions.clock import DAY, HOUR, MINUTE, epoch_micros, from_epoch_micros
 from revwatch.operators.tracks import with_nearby
 from revwatch.sources.tables import read_table
 

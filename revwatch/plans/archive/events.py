@@ -38,6 +38,7 @@ def merge_readings(archive: KeyedTable, readings: DataFrame, batch: int) -> None
 
 
 def merge_messages(archive: KeyedTable, sensor_messages: DataFrame, batch: int) -> None:
+    """`merge_readings` for raw sensor messages."""
     decoded = decode_typed(sensor_messages, READING_FIELDS)
     merge_readings(archive, decoded.withColumnRenamed("message_id", "reading_id"), batch)
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import STANDARD_RULE, AlertRule
-from revwatch.functions.clock import MINUTE, floor_to, from_epoch_micros
+from revwatch.functions.basics import floor_to
+from revwatch.functions.clock import MINUTE, from_epoch_micros
 from revwatch.functions.readings import SENSORS, has_event_id
 from revwatch.operators.tracks import tracks
 from revwatch.schemas import READINGS
@@ -38,6 +39,7 @@ def archive_by_day(readings: DataFrame, path: str) -> DataFrame:
 
 
 def control_totals(archive: DataFrame) -> DataFrame:
+    """Counts, time spans and sums per day, for checking an archive against its source."""
     return archive.groupBy("event_date").agg(
         F.count("*").alias("num_readings"),
         F.count_distinct("car_id").alias("num_cars"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import STANDARD_RULE, AlertRule
 from revwatch.functions.clock import time_literal
-from revwatch.operators.tracks import Measure, count_of
+from revwatch.functions.measures import Measure, count_of
 from revwatch.sources.incremental import BATCH, KeyedTable
 from revwatch.sources.tables import read_table
 from revwatch.sources.workspace import scratch_path

@@ -12,6 +12,7 @@ from revwatch.sources.tables import read_table, read_tables
 
 
 def enrich_readings(readings: DataFrame, dimensions: Dimensions) -> DataFrame:
+    """Stored readings with the fields that the enrichment job adds."""
     return enrich(readings.drop("received_at"), dimensions.car_details())
 
 

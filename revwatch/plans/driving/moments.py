@@ -4,17 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import STANDARD_RULE, AlertRule
-from revwatch.functions.clock import MINUTE, SECOND, floor_to, from_epoch_micros
+from revwatch.functions.basics import floor_to
+from revwatch.functions.clock import MINUTE, SECOND, from_epoch_micros
+from revwatch.functions.measures import Measure, count_of
 from revwatch.functions.readings import SENSORS, sound
 from revwatch.operators.enrichment import drivers_of_car
-from revwatch.operators.tracks import (
-    Measure,
-    count_of,
-    placed_readings,
-    tracks,
-    trailing,
-    with_next,
-)
+from revwatch.operators.tracks import placed_readings, tracks, trailing, with_next
 from revwatch.sources.tables import read_table, read_tables
 
 GRID_SECONDS = 2

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revwatch.functions.clock import SECOND, floor_to
+from revwatch.functions.basics import floor_to
+from revwatch.functions.clock import SECOND
 from revwatch.functions.readings import SENSORS, is_sound, sound
 from revwatch.operators.enrichment import sums_by_model
 from revwatch.operators.tracks import tracks, with_next, with_previous

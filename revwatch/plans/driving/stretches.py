@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import STANDARD_RULE, AlertRule
+from revwatch.functions.basics import is_true
 from revwatch.functions.clock import HOUR, SECOND
-from revwatch.functions.readings import SENSORS, is_sound, is_true, sound
+from revwatch.functions.measures import Measure, count_of
+from revwatch.functions.readings import SENSORS, is_sound, sound
 from revwatch.operators.runs import PairExpression, runs
-from revwatch.operators.tracks import Measure, count_of, tracks
+from revwatch.operators.tracks import tracks
 from revwatch.plans.driving.steps import LONGEST_STEP
 from revwatch.sources.tables import read_table
 

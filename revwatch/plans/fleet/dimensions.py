@@ -22,11 +22,13 @@ STARTER_COLORS = ("Black", "Red", "Gray", "White", "Green", "Blue", "Pink")
 
 
 def starter_models(spark: SparkSession) -> DataFrame:
+    """The model table that goes with a generated fleet."""
     rows = [(number, *names) for number, names in enumerate(STARTER_MODELS, 1)]
     return spark.createDataFrame(rows, CAR_MODELS).coalesce(1)
 
 
 def starter_colors(spark: SparkSession) -> DataFrame:
+    """The colour table that goes with a generated fleet."""
     return spark.createDataFrame(list(enumerate(STARTER_COLORS, 1)), CAR_COLORS).coalesce(1)
 
 

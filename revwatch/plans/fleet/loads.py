@@ -7,7 +7,7 @@ or over one car's row in each load, so their size depends on the number of loads
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revwatch.functions.readings import is_true
+from revwatch.functions.basics import is_true
 from revwatch.operators.enrichment import CAR_DETAILS, with_color, with_model
 from revwatch.operators.joins import lookup_join
 from revwatch.sources.tables import read_table, replace_table

@@ -16,6 +16,7 @@ def register_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def newest_load(snapshots: DataFrame) -> DataFrame:
+    """The rows with the greatest `loaded_at`."""
     return snapshots.where(F.col("loaded_at") == snapshots.agg(F.max("loaded_at")).scalar())
 
 

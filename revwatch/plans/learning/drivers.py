@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import SPEED_PER_GEAR
+from revwatch.functions.basics import is_true
 from revwatch.functions.clock import SECOND
-from revwatch.functions.readings import is_sound, is_true, sound
+from revwatch.functions.measures import Measure, count_of
+from revwatch.functions.readings import is_sound, sound
 from revwatch.operators.joins import lookup_join
-from revwatch.operators.tracks import Measure, count_of, tracks
+from revwatch.operators.tracks import tracks
 from revwatch.plans.driving.steps import HARSH_CHANGE_PER_SECOND, LONGEST_STEP
 from revwatch.plans.driving.stretches import drives
 from revwatch.plans.fleet.loads import with_registered_driver

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import expected_gear
+from revwatch.functions.basics import clamp
 from revwatch.functions.clock import time_literal
-from revwatch.functions.readings import GEARS, SENSOR_RANGES, SENSORS, clamp, sound
+from revwatch.functions.readings import GEARS, SENSOR_RANGES, SENSORS, sound
 from revwatch.operators.enrichment import with_model_id
 from revwatch.operators.joins import lookup_join
 from revwatch.plans.learning import HELD_OUT_FROM
@@ -29,7 +30,9 @@ _LINE_FIELDS = ("gear", "slope", "intercept", "rpm_spread", "mean_speed", "speed
 def learn_gearboxes(readings: DataFrame, cars: DataFrame) -> DataFrame:
     """One row per `model_id` with the `lines` of its seven gears. The null model is the fleet.
 
-    For a gear that the fleet never used, the line of the nearest gear stands in.
+    For a gear that the fleet never used, the line of the nearest gear stands in. A line's `rarity`
+    is the part of `_misfit` that is the same for every reading: it grows with the line's spreads
+    and falls with its gear's share of the model's readings.
     """
     model, gear, line = F.col("model_id"), F.col("gear"), F.struct(*_LINE_FIELDS)
     points = (

@@ -21,6 +21,7 @@ _CARS_PER_PARTITION = 250_000
 
 
 def style_features(readings: DataFrame) -> DataFrame:
+    """The `FEATURES` of each car, over its sound readings."""
     used = readings.where(F.col("car_id").isNotNull() & sound(*SENSORS))
     return used.groupBy("car_id").agg(
         F.avg("speed").alias("mean_speed"),

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import STANDARD_RULE, AlertRule, expected_gear
+from revwatch.functions.basics import clamp, is_true
 from revwatch.functions.clock import SECOND, micros_of
-from revwatch.functions.readings import SENSORS, clamp, is_true, sound
+from revwatch.functions.readings import SENSORS, sound
 from revwatch.operators.joins import lookup_join
 from revwatch.operators.tracks import tracks, with_nearby
 from revwatch.plans.learning import HELD_OUT_FROM
@@ -97,6 +98,7 @@ def learn_risks(examples: DataFrame) -> DataFrame:
 
 
 def with_risk(examples: DataFrame, risks: DataFrame) -> DataFrame:
+    """Add the learned `risk` to each of the `situations`."""
     return lookup_join(examples, risks, list(TRAITS))
 
 

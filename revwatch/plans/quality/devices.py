@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revwatch.functions.clock import DAY, MINUTE, SECOND, epoch_micros, floor_to, from_epoch_micros
+from revwatch.functions.basics import floor_to
+from revwatch.functions.clock import DAY, MINUTE, SECOND, epoch_micros, from_epoch_micros
 from revwatch.operators.tracks import placed_readings, tracks
 from revwatch.sources.tables import read_table
 

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import STANDARD_RULE, AlertRule
-from revwatch.functions.clock import HOUR, SECOND, epoch_micros, floor_to, from_epoch_micros
+from revwatch.functions.basics import floor_to
+from revwatch.functions.clock import HOUR, SECOND, epoch_micros, from_epoch_micros
+from revwatch.functions.measures import Measure
 from revwatch.operators.joins import lookup_join
 from revwatch.operators.percentiles import exact_percentiles, log_histogram
 from revwatch.operators.prefix import with_running_total
-from revwatch.operators.tracks import Measure
 from revwatch.sources.tables import read_table
 from revwatch.sources.workspace import materialize
 

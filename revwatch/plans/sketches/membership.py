@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revwatch.functions.readings import has_event_id, is_true
+from revwatch.functions.basics import is_true
+from revwatch.functions.readings import has_event_id
 from revwatch.operators.messages import decode
 from revwatch.sources.tables import read_stored, read_table, replace_table
 from revwatch.sources.workspace import scratch_path

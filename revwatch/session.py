@@ -53,6 +53,7 @@ def build_session(
 
 
 def runs_locally(spark: SparkSession) -> bool:
+    """Whether everything runs on this one machine."""
     return spark.sparkContext.master.startswith("local")
 
 

@@ -1,11 +1,16 @@
 """Parquet tables. A data folder holds one `NAME.parquet`, a file or a folder, for each table."""
 
+import re
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from revwatch.schemas import TABLES
 from revwatch.sources import files
 
+# What a table's folder holds: markers, partition folders and Parquet files.
+_TABLE_ENTRY = re.compile(r"[_.].*|.+=.*|.+\.parquet")
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -27,6 +32,7 @@ def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> Dat
 
 
 def reads_from(rows: DataFrame, path: str) -> bool:
+    """Whether `rows` come from files at or below `path`."""
     folder = files.qualified(rows.sparkSession, path)
     return any(f"{file}/".startswith(f"{folder}/") for file in rows.inputFiles())
 
@@ -48,8 +54,18 @@ def replace_table(rows: DataFrame, path: str, folder_per: str | None = None) ->
     With `folder_per`, each value of that column gets a folder. The rebalance merges small folders'
     rows into few files and splits a large folder's rows over many tasks.
     """
+    _refuse_unless_table(rows.sparkSession, path)
     if folder_per is None:
         replacing(rows).parquet(path)
     else:
         replacing(rows.hint("rebalance", folder_per)).partitionBy(folder_per).parquet(path)
     return read_stored(rows.sparkSession, path, rows.schema)
+
+
+def _refuse_unless_table(spark: SparkSession, path: str) -> None:
+    """Keep a mistyped path, such as a whole data folder, from being overwritten."""
+    is_folder = not files.is_file(spark, path)
+    for name in files.list_names(spark, path):
+        is_other_table = is_folder and name.removesuffix(".parquet") in TABLES
+        if is_other_table or not _TABLE_ENTRY.fullmatch(name):
+            raise ValueError(f"{path} is not a table, so it won't be replaced: found {name}")

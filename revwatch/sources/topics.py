@@ -23,6 +23,8 @@ _KAFKA_PARTITION_BITS = 16
 
 
 class Source(ABC):
+    """Messages that a job can read."""
+
     @abstractmethod
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that are there now."""
@@ -33,6 +35,8 @@ class Source(ABC):
 
 
 class Topic(Source):
+    """Messages that a job can read and add to."""
+
     @abstractmethod
     def publish(self, messages: DataFrame, once: str | None = None) -> bool:
         """Send a batch from the executors, and say whether it was sent.

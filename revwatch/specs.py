@@ -31,4 +31,5 @@ def load_sql(name: str) -> str:
 
 
 def has_sql(name: str) -> bool:
+    """Whether a statement of this name exists."""
     return name in _statements()

@@ -17,6 +17,7 @@ COOLDOWN_SECONDS = 60
 
 
 def notification_table(spark: SparkSession, path: str) -> BatchLog:
+    """One row per notification, with the alerts held back since the one before."""
     schema = "message_id long, car_id int, notified_at timestamp_ntz, held_back long"
     return BatchLog(spark, path, schema)
 

@@ -55,6 +55,7 @@ class Clock(StrEnum):
 def summary_table(
     spark: SparkSession, path: str, colors: Sequence[str] = COUNTED_COLORS
 ) -> KeyedTable:
+    """The counter's table: one row per window."""
     return KeyedTable(spark, path, summary_schema(colors), ["window_start"])
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import RULE_FIELDS, STANDARD_RULE, AlertRule
+from revwatch.functions.basics import is_true
 from revwatch.functions.clock import as_instant
-from revwatch.functions.readings import SENSORS, is_true
+from revwatch.functions.readings import SENSORS
 from revwatch.functions.sketches import distinct_sketch
 from revwatch.operators.messages import decode, decode_typed
 from revwatch.operators.summary import flatten_window
@@ -26,16 +27,19 @@ _WINDOW = "window_start timestamp_ntz, window_end timestamp_ntz"
 
 
 def alert_rate_table(spark: SparkSession, path: str) -> KeyedTable:
+    """One row per sliding window and brand."""
     schema = f"{_WINDOW}, brand_name string, num_readings long, num_alerts long, alert_rate double"
     return KeyedTable(spark, path, schema, ["window_start", "brand_name"])
 
 
 def alerting_cars_table(spark: SparkSession, path: str) -> KeyedTable:
+    """One row per window of arrival."""
     schema = f"{_WINDOW}, num_of_rows long, approx_cars long, approx_drivers long"
     return KeyedTable(spark, path, schema, ["window_start"])
 
 
 def car_state_table(spark: SparkSession, path: str) -> KeyedTable:
+    """One row per car."""
     schema = (
         "car_id int, message_id long, event_time timestamp_ntz, speed int, rpm int, gear int, "
         "driver_id string, alerting boolean"

@@ -32,10 +32,12 @@ LANDED_ALERTS = (
 
 
 def sound_readings_table(spark: SparkSession, path: str) -> BatchLog:
+    """The typed readings of the messages that passed validation."""
     return BatchLog(spark, path, f"message_id long, received_at timestamp_ntz, {_TYPED_READING}")
 
 
 def quarantine_table(spark: SparkSession, path: str) -> BatchLog:
+    """The other messages, untouched, each with its verdict."""
     schema = "message_id long, received_at timestamp_ntz, payload string, verdict string"
     return BatchLog(spark, path, schema)
 

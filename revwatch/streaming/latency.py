@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import RULE_FIELDS, STANDARD_RULE, AlertRule
-from revwatch.functions.clock import SECOND, as_instant, floor_to, seconds_interval
+from revwatch.functions.basics import floor_to
+from revwatch.functions.clock import SECOND, as_instant, seconds_interval
 from revwatch.functions.readings import has_event_id
 from revwatch.operators.messages import decode
 from revwatch.sources.tables import read_stored

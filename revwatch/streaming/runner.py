@@ -32,6 +32,7 @@ def _launch(
 
 
 def launch_to_topic(messages: DataFrame, sink: Topic, checkpoint: str, cadence: str) -> Queries:
+    """Send an append-only stream of payloads to a topic."""
     return _launch(messages.sparkSession, sink.writer(messages), checkpoint, cadence)
 
 

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from revwatch.functions.clock import SECOND, epoch_micros, floor_to, from_epoch_micros
+from revwatch.functions.basics import floor_to
+from revwatch.functions.clock import SECOND, epoch_micros, from_epoch_micros
 from revwatch.operators.messages import decode
 from revwatch.sources.incremental import KeyedTable
 from revwatch.sources.topics import Source

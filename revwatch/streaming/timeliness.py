@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revwatch.functions.basics import is_true
 from revwatch.functions.clock import as_instant, seconds_interval
-from revwatch.functions.readings import is_true
 from revwatch.operators.messages import decode_typed
 from revwatch.streaming.runner import Queries, launch_to_table
 

@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from revwatch.functions.clock import epoch_micros
+from revwatch.functions.measures import Measure, count_of
 from revwatch.operators.components import connected_components
 from revwatch.operators.neighbours import nearest_neighbours
 from revwatch.operators.percentiles import exact_percentiles
 from revwatch.operators.prefix import with_running_total
 from revwatch.operators.runs import runs
 from revwatch.operators.throttle import throttle
-from revwatch.operators.tracks import Measure, count_of, trailing
+from revwatch.operators.tracks import trailing
 from tests.compare import frame, rows_of
 
 TRACK = "reading_id long, car_id long, time_us long, speed int"

@@ -15,7 +15,7 @@ from revwatch.plans.fleet.dimensions import run_build_dimensions
 from revwatch.plans.fleet.register import merge_load, register_table
 from revwatch.schemas import CARS, READINGS
 from revwatch.sources.incremental import BatchLog, KeyedTable
-from revwatch.sources.tables import read_table
+from revwatch.sources.tables import read_table, replace_table
 from revwatch.sources.workspace import scratch_path, shared_folder
 from tests.compare import frame, rows_of
 
@@ -43,6 +43,14 @@ def test_ids_stored_as_32_bit_integers_are_widened(spark, tmp_path):
     assert rows_of(read_table(spark, str(tmp_path), "car_colors")) == [(1, "Red")]
 
 
+@pytest.mark.parametrize("name", ["notes.txt", "readings.parquet"])
+def test_only_a_table_is_replaced(spark, tmp_path, name):
+    (tmp_path / name).touch()
+    with pytest.raises(ValueError, match="is not a table"):
+        replace_table(spark.range(1), str(tmp_path))
+    assert (tmp_path / name).exists()
+
+
 def test_a_half_written_batch_is_invisible_and_then_replaced(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path), PAIR)
     unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
