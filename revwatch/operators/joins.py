@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from revwatch.session import shuffle_partitions
+from revwatch.sources.workspace import materialize_by_key
 
 BROADCAST_LIMIT_SETTING = "spark.revwatch.broadcastLimit"
 DEFAULT_BROADCAST_LIMIT = "64m"
@@ -72,14 +73,17 @@ def lookup_join(
     that, both sides are shuffled, and the keys that are hot in a sample of `facts` are salted. The
     sample steers the layout alone: the result is that of the plain join whichever keys it finds.
 
-    A stream can't be sampled, so it needs `sample` to supply typical rows. Keys that turn hot only
-    later are left to adaptive execution, which splits the oversized partitions of a micro-batch.
+    A stream can't be sampled, so it needs `sample` to supply typical rows. Its lookup is laid out
+    for the join once, so that each micro-batch shuffles only its own rows.
     """
     if fits_broadcast(lookup):
         return _equi_join(facts, F.broadcast(lookup), keys, how, match_nulls)
     typical = sample() if sample else facts.select(*keys).sample(HOT_KEY_SAMPLE, seed=0)
     salted, copied = _with_salt(facts, lookup, _is_hot(typical, keys))
-    return _equi_join(salted, copied, [*keys, "_salt"], how, match_nulls).drop("_salt")
+    keys = [*keys, "_salt"]
+    if facts.isStreaming:
+        copied = materialize_by_key(copied, keys)
+    return _equi_join(salted, copied.hint("shuffle_merge"), keys, how, match_nulls).drop("_salt")
 
 
 def _is_hot(sample: DataFrame, keys: Sequence[str]) -> Column:
@@ -98,8 +102,7 @@ def _with_salt(facts: DataFrame, lookup: DataFrame, is_hot: Column) -> tuple[Dat
     salts = shuffle_partitions(facts.sparkSession)
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    copied = lookup.withColumn("_salt", every_salt).hint("shuffle_merge")
-    return facts.withColumn("_salt", own_salt), copied
+    return facts.withColumn("_salt", own_salt), lookup.withColumn("_salt", every_salt)
 
 
 def _equi_join(

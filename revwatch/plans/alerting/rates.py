@@ -97,11 +97,13 @@ def driver_scorecard(
         "num_wrong_gear": wrong_gear(),
         "num_alerts": rule.matches(),
     }
-    drivers = materialize(
+    per_car = materialize(
         readings.dropna(subset=list(SENSORS))
         .groupBy("car_id")
         .agg(*(F.count_if(holds).alias(name) for name, holds in conditions.items()))
-        .join(drivers_of_car(cars), "car_id")
+    )
+    drivers = materialize(
+        lookup_join(drivers_of_car(cars), per_car, ["car_id"], "inner")
         .groupBy("driver_id")
         .agg(F.count("*").alias("num_cars"), *_sums(*conditions))
         .withColumn("alert_rate", _alert_rate())

@@ -10,6 +10,7 @@ from revwatch.operators.enrichment import CAR_DETAILS, Dimensions, with_car
 from revwatch.operators.joins import lookup_join
 from revwatch.operators.messages import decode
 from revwatch.sources.tables import read_table, read_tables
+from revwatch.sources.workspace import materialize
 
 
 def _names_where(conditions: Mapping[str, Column]) -> Column:
@@ -92,7 +93,7 @@ def stale_enrichment_audit(enriched_messages: DataFrame, dimensions: Dimensions)
     Messages are compared with one row per car first. Only the few fields that differ from it are
     then looked up among all the values of cars that have several rows.
     """
-    details = dimensions.car_details()
+    details = materialize(dimensions.car_details())
     one_each = details.groupBy("car_id").agg(F.min(F.struct(*CAR_DETAILS)).alias("fresh"))
     fresh = {name: F.col("fresh")[name] for name in CAR_DETAILS}
 
@@ -113,7 +114,7 @@ def stale_enrichment_audit(enriched_messages: DataFrame, dimensions: Dimensions)
     suspects = with_car(carried, one_each).select(
         "message_id", "car_id", differences(fresh | {"expected_gear": expected_gear()})
     )
-    alternatives = details.distinct().join(one_each, "car_id").select("car_id", differences(fresh))
+    alternatives = with_car(details, one_each).select("car_id", differences(fresh))
     excused = alternatives.distinct().withColumn("excused", F.lit(True))
     return (
         lookup_join(suspects, excused, alternatives.columns, match_nulls=True)

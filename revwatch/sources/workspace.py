@@ -2,10 +2,11 @@
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revwatch.session import runs_locally
+from revwatch.session import runs_locally, setting, shuffle_partitions
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -36,3 +37,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
+
+
+def materialize_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`materialize` in the layout of a merge join on `keys`, which then needn't shuffle them."""
+    spark = rows.sparkSession
+    # A checkpoint remembers its layout only if it was planned without adaptive execution.
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        spread = rows.repartition(shuffle_partitions(spark), *keys)
+        return materialize(spread.sortWithinPartitions(*keys))

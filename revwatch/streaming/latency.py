@@ -1,5 +1,7 @@
 """Watch the detection job by matching its input stream with its output stream."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from revwatch.streaming.runner import BACKLOG, Queries, has_state, launch_to_tab
 from revwatch.streaming.timeliness import watermarked
 
 DEADLINE_SECONDS = 120
+SALTS = 2
 LATENCIES = "enriched_message_id long, alert_message_id long, event_id string, latency_us long"
 
 
@@ -23,53 +26,70 @@ def _period(instant: Column, deadline_seconds: int) -> Column:
     return floor_to(F.unix_micros(instant), 2 * deadline_seconds * SECOND)
 
 
-def start_alert_latency(
-    spark: SparkSession,
-    enriched: Source,
-    alerts: Source,
-    table: str,
-    checkpoint: str,
-    *,
-    rule: AlertRule = STANDARD_RULE,
-    deadline_seconds: int = DEADLINE_SECONDS,
-    cadence: str = "1 minute",
-) -> Queries:
-    """Record how long each due alert took to reach the alert topic, or that it missed the deadline.
+def _arrivals(messages: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
+    return watermarked(decode(messages, fields), as_instant(F.col("received_at")), name=name)
 
-    A miss is recorded, and state released, once both topics have moved past the deadline. The join
-    key includes a period of time, which splits the state of an id that is repeated without end.
-    Due alerts without an id get keys of their own.
-    """
-    arrival, deadline = as_instant(F.col("received_at")), seconds_interval(deadline_seconds)
-    due_at, sent_at = F.col("due_at"), F.col("sent_at")
-    readings = decode(enriched.stream(spark), ["event_id", *RULE_FIELDS])
-    due = (
-        watermarked(readings, arrival, name="due_at")
+
+def _due(enriched: DataFrame, rule: AlertRule, deadline_seconds: int, salts: int) -> DataFrame:
+    """The alerts that are due, each in one period and salt. Those without an id are scattered."""
+    period = _period(F.col("due_at"), deadline_seconds)
+    return (
+        _arrivals(enriched, ["event_id", *RULE_FIELDS], "due_at")
         .where(rule.matches_enriched())
         .select(
             F.col("message_id").alias("enriched_message_id"),
             "event_id",
             "due_at",
-            F.when(has_event_id(), _period(due_at, deadline_seconds))
-            .otherwise(F.col("message_id"))
-            .alias("due_period"),
+            F.when(has_event_id(), period).otherwise(F.col("message_id")).alias("due_period"),
+            F.pmod(F.hash("message_id"), F.lit(salts)).alias("due_salt"),
         )
     )
-    periods = (_period(time, deadline_seconds) for time in (sent_at - deadline, sent_at))
-    sent = (
-        watermarked(decode(alerts.stream(spark), ["event_id"]), arrival, name="sent_at")
+
+
+def _sent(alerts: DataFrame, deadline_seconds: int, salts: int) -> DataFrame:
+    """The alerts that were sent, copied to every period and salt that may hold their cause."""
+    sent_at = F.col("sent_at")
+    due_between = sent_at - seconds_interval(deadline_seconds), sent_at
+    periods = F.array(*(_period(time, deadline_seconds) for time in due_between))
+    return (
+        _arrivals(alerts, ["event_id"], "sent_at")
         .where(has_event_id())
         .select(
             F.col("message_id").alias("alert_message_id"),
             F.col("event_id").alias("sent_id"),
             "sent_at",
-            F.explode(F.array_distinct(F.array(*periods))).alias("sent_period"),
+            F.explode(F.array_distinct(periods)).alias("sent_period"),
         )
+        .withColumn("sent_salt", F.explode(F.lit(list(range(salts)))))
     )
+
+
+def start_alert_latency(
+    spark: SparkSession,
+    enriched: Source,
+    alerts: Source,
+    table: str,
+    checkpoint: str,
+    *,
+    rule: AlertRule = STANDARD_RULE,
+    deadline_seconds: int = DEADLINE_SECONDS,
+    salts: int = SALTS,
+    cadence: str = "1 minute",
+) -> Queries:
+    """Record how long each due alert took to reach the alert topic, or that it missed the deadline.
+
+    A miss is recorded, and state released, once both topics have moved past the deadline. An id
+    that floods the stream is split by period of time and then `salts` ways. Each salt holds a copy
+    of the recently sent alerts; `salts` must stay the same for the life of a checkpoint.
+    """
+    due = _due(enriched.stream(spark), rule, deadline_seconds, salts)
+    sent = _sent(alerts.stream(spark), deadline_seconds, salts)
+    due_at, sent_at = F.col("due_at"), F.col("sent_at")
     is_match = [
         F.col("event_id") == F.col("sent_id"),
         F.col("due_period") == F.col("sent_period"),
-        sent_at.between(due_at, due_at + deadline),
+        F.col("due_salt") == F.col("sent_salt"),
+        sent_at.between(due_at, due_at + seconds_interval(deadline_seconds)),
     ]
     latencies = due.join(sent, is_match, "left").select(
         "enriched_message_id",

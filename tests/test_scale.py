@@ -11,6 +11,9 @@ from revwatch.plans.alerting.rates import run_top_alert_cars_daily
 from revwatch.plans.backfill.alerts import run_alert_report, run_enrich_readings
 from revwatch.schemas import READINGS
 from revwatch.session import setting
+from revwatch.sources.topics import MessageFolder, recording
+from revwatch.streaming.enrichment import start_enrichment
+from revwatch.streaming.runner import BACKLOG, wait_for
 from tests.compare import assert_same_rows, frame, plan_of
 
 
@@ -43,6 +46,16 @@ def test_nothing_is_broadcast_beyond_the_limit(spark, small_dir):
     assert "Broadcast" not in plan_of(run_enrich_readings(spark, small_dir))
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_micro_batch_does_not_shuffle_a_large_register(spark, small_dir, tmp_path, capsys):
+    source, sink = recording(small_dir, "sensor_messages"), MessageFolder(f"{tmp_path}/enriched")
+    jobs = start_enrichment(spark, source, small_dir, sink, f"{tmp_path}/state", cadence=BACKLOG)
+    wait_for(jobs)
+    jobs[0].explain()
+    plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert "SortMergeJoin" in plan and plan.count("Exchange") == 1
+
+
 def test_the_daily_ranking_is_cut_before_its_shuffle(spark, small_dir):
     assert "row_number(), 10, Partial" in plan_of(run_top_alert_cars_daily(spark, small_dir))
 
