@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.readings import GEARS, SPEED_BANDS, in_speed_band, sound
-from revwatch.operators.neighbours import nearest_neighbours
+from revwatch.operators.neighbours import SLACK, nearest_neighbours
 from revwatch.sources.tables import read_table
 
 PEERS = 5
@@ -18,12 +18,14 @@ def usage_profiles(readings: DataFrame) -> DataFrame:
     return used.groupBy("car_id").agg(F.array(*shares).alias("profile"))
 
 
-def approx_peer_cars(readings: DataFrame, peers: int = PEERS) -> DataFrame:
-    """Each car's `peers`, none more than 10% further away than the furthest of its true ones."""
-    found = nearest_neighbours(usage_profiles(readings).toDF("id", "vector"), peers)
+def approx_peer_cars(readings: DataFrame, peers: int = PEERS, slack: float = SLACK) -> DataFrame:
+    """Each car's `peers`, none more than `slack` times as far as the furthest of its true ones."""
+    found = nearest_neighbours(usage_profiles(readings).toDF("id", "vector"), peers, slack)
     return found.withColumnsRenamed({"id": "car_id", "neighbour": "peer_car_id"})
 
 
-def run_approx_peer_cars(spark: SparkSession, data_dir: str, *, peers: int = PEERS) -> DataFrame:
+def run_approx_peer_cars(
+    spark: SparkSession, data_dir: str, *, peers: int = PEERS, slack: float = SLACK
+) -> DataFrame:
     """Find, for every car, the cars that are driven most like it."""
-    return approx_peer_cars(read_table(spark, data_dir, "readings"), peers)
+    return approx_peer_cars(read_table(spark, data_dir, "readings"), peers, slack)

@@ -133,11 +133,21 @@ def test_neighbours_keep_their_guarantee_across_cells(spark, slack, cell_size):
     assert (found.distance <= slack * np.sort(apart)[found.id, 5] + 1e-9).all()
 
 
-def test_outliers_beside_a_tight_crowd_get_all_their_neighbours(spark):
+@pytest.mark.parametrize("slack", [1.1, 2.0])
+def test_outliers_beside_a_tight_crowd_get_all_their_neighbours(spark, slack):
     offsets = [-1, *(n / 10_000 for n in range(60)), 1]
     vectors = [[10.0 * crowd + offset] for crowd in range(8) for offset in offsets]
     points = frame(spark, enumerate(vectors), "id long, vector array<double>")
-    assert nearest_neighbours(points, 5, cell_size=20).count() == 5 * len(vectors)
+    assert nearest_neighbours(points, 5, slack, cell_size=20).count() == 5 * len(vectors)
+
+
+def test_at_the_default_slack_nearly_all_neighbours_are_nearly_the_nearest(spark):
+    vectors = np.random.default_rng(6).dirichlet([0.5] * 17, 1500)
+    points = frame(spark, enumerate(vectors.tolist()), "id long, vector array<double>")
+    found = nearest_neighbours(points, 5, cell_size=100).toPandas()
+    fifth = np.array([np.sort(np.linalg.norm(vectors - own, axis=1))[5] for own in vectors])
+    assert len(found) == 5 * len(vectors)
+    assert (found.distance <= 1.1 * fifth[found.id]).mean() >= 0.99
 
 
 def test_with_too_few_points_all_others_are_neighbours(spark):
