@@ -62,7 +62,7 @@ def exact_percentiles(
 
     The `log_histogram`, which the caller may have at hand, shows which bucket holds each wanted
     position. Each further scan splits only these buckets, `fan_out` ways, until every one holds a
-    single value: two scans for a bucket up to 7e10 wide.
+    single value. One scan is enough for a bucket with no more rows, or no more values, than that.
     """
     histogram = log_histogram(rows, keys, value) if histogram is None else histogram
     wanted = (
@@ -76,7 +76,8 @@ def exact_percentiles(
         inside = lookup_join(
             rows.select(*keys, value), targets.where(is_open), keys, "inner", match_nulls=True
         ).where(F.col(value).between(F.col("low"), F.col("high")))
-        width = _divide(F.col("high") - F.col("low"), fan_out) + 1
+        span = F.col("high") - F.col("low")
+        width = F.when(F.col("size") <= fan_out, 1).otherwise(_divide(span, fan_out) + 1)
         bucket = _divide(F.col(value) - F.col("low"), width)
         finer = _histogram(inside, [*keys, "pct", "position"], value, bucket)
         targets = materialize(targets.where(~is_open).unionByName(_narrow(finer, keys)))
@@ -96,5 +97,5 @@ def _narrow(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
     return (
         buckets.withColumn("position", F.col("position") - below)
         .where(F.col("position").between(1, F.col("size")))
-        .select(*keys, "pct", "position", "low", "high")
+        .select(*keys, "pct", "position", "size", "low", "high")
     )

@@ -11,7 +11,7 @@ from revwatch.sources.incremental import BATCH, BatchLog, KeyedTable
 from revwatch.sources.topics import Source
 from revwatch.sources.workspace import materialize, scratch_path
 from revwatch.streaming.replay import ordered_deliveries
-from revwatch.streaming.runner import BACKLOG, CONTINUOUS, Queries, cached, launch_batches, wait_for
+from revwatch.streaming.runner import BACKLOG, Queries, cached, launch_batches, wait_for
 
 COOLDOWN_SECONDS = 60
 
@@ -36,6 +36,7 @@ def _periods(alerts: DataFrame, open_periods: DataFrame, cooldown: int) -> DataF
         "message_id",
         F.lit(1).alias("alerts"),
     )
+    # Only carried rows have a batch. Their period was notified of already, so it gets no message.
     instants = (
         arrivals.unionByName(carried, allowMissingColumns=True)
         .groupBy("car_id", "time_us")
@@ -46,7 +47,7 @@ def _periods(alerts: DataFrame, open_periods: DataFrame, cooldown: int) -> DataF
     )
     return (
         throttle(materialize(instants), cooldown)
-        .groupBy("car_id", F.col("passed_us"))
+        .groupBy("car_id", "passed_us")
         .agg(F.min_by("message_id", "time_us").alias("message_id"), F.sum("alerts").alias("alerts"))
         .withColumnRenamed("passed_us", "time_us")
     )
@@ -59,7 +60,7 @@ def start_alert_cooldown(
     checkpoint: str,
     *,
     cooldown_seconds: int = COOLDOWN_SECONDS,
-    cadence: str = CONTINUOUS,
+    cadence: str = "10 seconds",
 ) -> Queries:
     """Notify of a car's alert unless it was notified of lately, and count the alerts held back.
 

@@ -2,14 +2,20 @@
 
 from datetime import datetime
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from revwatch.functions import clock
 from revwatch.operators.messages import READING_FIELDS, decode, decode_typed, encode
+from revwatch.sources.topics import MessageFolder
+from revwatch.sources.workspace import scratch_path
 from tests.awkward import BAD_TIMES
 from tests.compare import assert_same_rows, frame, plan_of, rows_of
 
 READING = "event_id string, event_time timestamp_ntz, car_id int, speed int, rpm int, gear int"
+ANY_INT = st.none() | st.integers(-(2**31), 2**31 - 1)
+ANY_READING = st.tuples(st.none() | st.text(), st.none() | st.datetimes(), *[ANY_INT] * 4)
 MOMENTS = (
     datetime(1, 1, 1),
     datetime(1969, 12, 31, 23, 59, 59, 999999),
@@ -61,6 +67,15 @@ def test_encoding_is_compact_and_loses_nothing(spark):
     assert_same_rows(decode_typed(messages, READING_FIELDS).drop("payload"), readings)
 
 
+@settings(max_examples=10, deadline=None, derandomize=True, database=None)
+@given(st.lists(ANY_READING, min_size=20, max_size=40))
+def test_any_reading_survives_a_message_folder(spark, rows):
+    readings, folder = frame(spark, rows, READING), MessageFolder(scratch_path(spark, "messages"))
+    folder.publish(encode(readings, READING_FIELDS))
+    received = decode_typed(folder.read(spark), READING_FIELDS)
+    assert_same_rows(received.select(*READING_FIELDS), readings)
+
+
 def test_a_filter_does_not_repeat_the_parse(spark):
     messages = spark.range(1).select(F.col("id").cast("string").alias("payload"))
     filtered = decode(messages, READING_FIELDS).where("speed > 1 AND rpm > 2 AND gear > 3")

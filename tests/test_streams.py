@@ -1,4 +1,7 @@
-"""What the streaming jobs do between deliveries: early output, released state, and recovery."""
+"""What the streaming jobs do between deliveries: early output, released state, and recovery.
+
+All messages, the broken ones included, are made up for these tests.
+"""
 
 import json
 import shutil
