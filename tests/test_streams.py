@@ -18,7 +18,7 @@ from revwatch.streaming.counter import Clock, start_counter, start_event_time_su
 from revwatch.streaming.dedup import start_alert_dedup
 from revwatch.streaming.drives import all_drives, start_drives
 from revwatch.streaming.landing import quarantine_table, sound_readings_table, start_quarantine
-from revwatch.streaming.latency import start_alert_latency
+from revwatch.streaming.latency import SALTS, start_alert_latency
 from revwatch.streaming.runner import BACKLOG, CONTINUOUS, wait_for
 from revwatch.streaming.silence import silence_table, start_silence_watch
 from tests.awkward import write_tables
@@ -174,7 +174,8 @@ def test_a_missed_alert_is_recorded_once_both_topics_have_moved_on(spark, feed,
         (1, None, "lost", None),
         (2, 2, "e9000", 0),
     ]
-    assert state_rows(queries) == 2
+    # Only the last alert is still held: once as due, and once per salt as sent.
+    assert state_rows(queries) == 1 + SALTS
 
 
 def test_quarantine_keeps_the_payload_and_stores_each_message_once(spark, feed):
