@@ -6,6 +6,7 @@ Every job's arguments come from its function's signature, so the two cannot drif
 import argparse
 import dataclasses
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from enum import EnumType
@@ -28,6 +29,19 @@ _CONVERTERS = {
     datetime: datetime.fromisoformat,
 }
 
+# The parameters that mean the same in every job.
+_HELP = {
+    "data_dir": "a folder with one NAME.parquet per table",
+    "lookups": "a data folder with the register and its lookup tables",
+    "source": "kafka://host:port/topic, a message folder, or a recording ending in .parquet",
+    "sink": "kafka://host:port/topic or a message folder",
+    "table": "the folder of the job's table",
+    "output": "where to store the job's table or model",
+    "checkpoint": "a folder for the job's progress; give the same one to resume",
+    "cadence": "the time between triggers, or 'backlog' to process what is there and stop",
+    "delivery_size": "replay the recording in deliveries of about this many messages",
+}
+
 
 def _parameters(function: Callable) -> list[inspect.Parameter]:
     return list(inspect.signature(function).parameters.values())[1:]
@@ -47,7 +61,7 @@ def _conversion(kind) -> dict:
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind, default) -> None:
     flag = "--" + name.replace("_", "-")
-    note = None if default is None else "default: %(default)s"
+    note = _HELP.get(name, "") + ("" if default is None else " (default: %(default)s)")
     parser.add_argument(flag, default=default, help=note, **_conversion(kind))
 
 
@@ -60,7 +74,8 @@ def _add_job(jobs, name: str, function: Callable, returns_rows: bool) -> None:
             for limit, value in dataclasses.asdict(parameter.default).items():
                 _add_option(parser, limit, int, value)
         elif parameter.default is parameter.empty:
-            parser.add_argument(parameter.name, **_conversion(parameter.annotation))
+            conversion = _conversion(parameter.annotation)
+            parser.add_argument(parameter.name, help=_HELP.get(parameter.name), **conversion)
         else:
             _add_option(parser, parameter.name, parameter.annotation, parameter.default)
     if returns_rows:
@@ -108,6 +123,8 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig()
+    logging.getLogger("revwatch").setLevel(logging.INFO)
     settings = dict(pair.split("=", 1) for pair in arguments.conf)
     with build_session(arguments.function.__name__, arguments.master, settings) as spark:
         execute(spark, arguments)

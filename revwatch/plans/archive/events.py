@@ -48,7 +48,8 @@ def run_merge_topic_into_archive(
 ) -> DataFrame:
     """Upsert the sensor messages into the stored readings, and show what that did to each event."""
     archive = event_archive(spark, output or scratch_path(spark, "event-archive"))
-    merge_readings(archive, read_table(spark, data_dir, "readings"), batch=0)
+    if archive.is_new():
+        merge_readings(archive, read_table(spark, data_dir, "readings"), batch=0)
     batch = archive.latest() + 1
     merge_messages(archive, read_table(spark, data_dir, "sensor_messages"), batch)
     outcome = F.when(F.col(BATCH) == batch, F.col("outcome")).otherwise("kept")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import STANDARD_RULE, AlertRule
-from revwatch.functions.clock import time_literal
+from revwatch.functions.clock import micros_of, time_literal
 from revwatch.functions.measures import Measure, count_of
 from revwatch.sources.incremental import BATCH, KeyedTable
 from revwatch.sources.tables import read_table
@@ -76,13 +76,21 @@ def run_car_totals_upsert(
     data_dir: str,
     *,
     increment_from: datetime = datetime(2024, 2, 28),
+    increment_until: datetime | None = None,
     rule: AlertRule = STANDARD_RULE,
     output: str | None = None,
 ) -> DataFrame:
-    """Store each car's totals up to a time of arrival, then fold in the later readings."""
+    """Fold the readings that arrived in a period into each car's stored totals.
+
+    A new table first gets the totals of all earlier readings. Run it once for each consecutive
+    period: a period is known by its start, so running it again changes nothing.
+    """
     totals = totals_table(spark, output or scratch_path(spark, "car-totals"))
     readings = read_table(spark, data_dir, "readings")
+    if increment_until:
+        readings = readings.where(F.col("received_at") < time_literal(increment_until))
     is_history = F.col("received_at") < time_literal(increment_from)
-    add_increment(totals, readings.where(is_history), 0, rule)
-    add_increment(totals, readings.where(~is_history), 1, rule)
+    if totals.is_new():
+        add_increment(totals, readings.where(is_history), 0, rule)
+    add_increment(totals, readings.where(~is_history), micros_of(increment_from), rule)
     return car_totals(totals)

@@ -48,7 +48,8 @@ def merge_load(register: KeyedTable, load: DataFrame, batch: int) -> None:
 def run_fleet_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge the newest load into the stored cars, and show what that did to each car."""
     register = register_table(spark, output or scratch_path(spark, "register"))
-    merge_load(register, read_table(spark, data_dir, "cars"), batch=0)
+    if register.is_new():
+        merge_load(register, read_table(spark, data_dir, "cars"), batch=0)
     batch = register.latest() + 1
     merge_load(register, newest_load(read_table(spark, data_dir, "car_snapshots")), batch)
     stands = (F.col(BATCH) == batch) | (F.col("outcome") == "retired")

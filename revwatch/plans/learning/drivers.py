@@ -102,7 +102,8 @@ def _log_odds(name: str, fleet: Row) -> Column:
         return F.lit(0.0)
     within = max(fleet.within, fleet.between / 1000)
     value, others = F.col(name), F.col("other_drives")
-    mean_of_others = (F.col(f"{name}_mean") * F.col("drives") - value) / others
+    own_part = value * (F.col("drives") - others)
+    mean_of_others = (F.col(f"{name}_mean") * F.col("drives") - own_part) / others
     trust = fleet.between / (fleet.between + within / others)
     usual = fleet.mean + trust * (mean_of_others - fleet.mean)
 
@@ -113,15 +114,18 @@ def _log_odds(name: str, fleet: Row) -> Column:
     return stranger - log_density(usual, (1 - trust) * fleet.between + within)
 
 
-def judge_drives(habits: DataFrame, usual: DataFrame, odds: float = SUSPICIOUS_ODDS) -> DataFrame:
-    """Add `other_drives`, `score` and `other_driver` to the drives that `usual` was learned from.
+def judge_drives(
+    habits: DataFrame, usual: DataFrame, odds: float = SUSPICIOUS_ODDS, *, learned: bool = False
+) -> DataFrame:
+    """Add `other_drives`, `score` and `other_driver` to `drive_habits`.
 
-    A drive never vouches for itself: it is taken out of its own baseline. One that is too short,
-    or has no registered driver or no other drive to compare with, gets no score and no flag.
+    If these are the drives that `usual` was `learned` from, each is taken out of its own baseline,
+    so that it can't vouch for itself. One that is too short, or has no registered driver or no
+    other drive to compare with, gets no score and no flag.
     """
     fleet = usual.agg(*map(_variation, HABITS)).first()
     is_measured = F.col(HABITS[0]).isNotNull()
-    others = F.coalesce(F.col("drives") - is_measured.cast("int"), F.lit(0))
+    others = F.coalesce(F.col("drives") - (is_measured & learned).cast("int"), F.lit(0))
     evidence = sum(map(_log_odds, HABITS, fleet))
     return (
         lookup_join(habits, usual, _TENURE)
@@ -139,4 +143,4 @@ def run_driver_change_detection(
     readings, snapshots = read_tables(spark, data_dir, "readings", "car_snapshots")
     habits = materialize(drive_habits(tracks(readings), snapshots))
     usual = replace_table(learn_usual_habits(habits), output or scratch_path(spark, "usual-habits"))
-    return judge_drives(habits, usual, odds)
+    return judge_drives(habits, usual, odds, learned=True)

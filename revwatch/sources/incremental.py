@@ -89,6 +89,9 @@ class KeyedTable:
     def latest(self) -> int:
         return self.changes.latest()
 
+    def is_new(self) -> bool:
+        return self.latest() < 0
+
     def upsert(self, rows: DataFrame, batch: int) -> None:
         """Insert or replace `rows`, at most one per key, unless this batch was applied already."""
         if batch < self.latest() and not self.has(batch):

@@ -4,6 +4,7 @@ from datetime import datetime
 
 import pytest
 
+from revwatch import catalog
 from revwatch.cli import build_parser, execute
 from revwatch.sources.topics import KafkaTopic
 from revwatch.streaming.counter import Clock, summary_table
@@ -21,6 +22,15 @@ def test_the_counter_defaults_to_the_wall_clock_and_the_console_once_a_minute(pa
     assert (arguments.clock, arguments.console, arguments.cadence) == (Clock.WALL, True, "1 minute")
 
 
+def test_every_job_explains_itself(parser, capsys):
+    groups = {"run": catalog.jobs(), "start": catalog.services(), "create": catalog.creators()}
+    for command, functions in groups.items():
+        for name, function in functions.items():
+            with pytest.raises(SystemExit, match="0"):
+                parser.parse_args([command, name, "--help"])
+            assert function.__doc__.split()[0] in capsys.readouterr().out
+
+
 def test_lists_and_times_are_converted(parser):
     command = "run stream_counter_updates /data --cuts 2024-03-01T10:00 2024-03-02"
     cuts = parser.parse_args(command.split()).cuts

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from revwatch.plans.learning.calibration import run_gear_ratio_calibration
-from revwatch.plans.learning.drivers import run_driver_change_detection
+from revwatch.plans.learning.drivers import judge_drives, run_driver_change_detection
 from revwatch.plans.learning.gearbox import (
     run_gear_classifier,
     run_rpm_regression,
@@ -166,11 +166,18 @@ def test_a_strangers_drive_is_flagged_but_a_registered_change_of_driver_is_not(s
                 gear = round(speed / speed_per_gear)
                 readings.append((len(readings), None, taken, car, speed, 4000, gear, taken))
     data_dir = write_tables(tmp_path, readings=readings, car_snapshots=snapshots)
-    drives = run_driver_change_detection(spark, data_dir)
+    drives = run_driver_change_detection(spark, data_dir, output=f"{tmp_path}/model")
     assert drives.where("score IS NOT NULL").count() == 240
     flagged = drives.where("other_driver").select("car_id", "drive_start")
     assert rows_of(flagged) == [(lent_car, TRAINING_DAY + timedelta(days=4, hours=7))]
 
+    # The stranger's drive, presented as a new one of another car, stands out there too.
+    new_drive = drives.where("other_driver").drop("other_drives", "score", "other_driver")
+    model = spark.read.parquet(f"{tmp_path}/model")
+    in_another_car = new_drive.replace({0: 2, 100: 102}, subset=["car_id", "driver_id"])
+    judged = judge_drives(in_another_car, model)
+    assert rows_of(judged.select("car_id", "other_drives", "other_driver")) == [(2, 6, True)]
+
 
 def test_every_drive_is_reported_and_few_are_flagged(spark, data_dir):
     drives = run_driver_change_detection(spark, data_dir)

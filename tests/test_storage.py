@@ -1,6 +1,6 @@
 """Stored tables: replacing, upserting, restating, and doing any of it twice."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,7 +17,7 @@ from revwatch.schemas import CARS, READINGS
 from revwatch.sources.incremental import BatchLog, KeyedTable
 from revwatch.sources.tables import read_table, replace_table
 from revwatch.sources.workspace import scratch_path, shared_folder
-from tests.compare import frame, rows_of
+from tests.compare import assert_same_rows, frame, rows_of
 
 PAIR = "key int, value string"
 
@@ -86,6 +86,14 @@ def test_running_twice_equals_running_once(spark, small_dir, tmp_path, job):
     assert rows_of(job(spark, small_dir, output=str(tmp_path))) == once
 
 
+def test_daily_increments_add_up_to_one_pass_even_if_one_is_repeated(spark, small_dir, tmp_path):
+    for day in (27, 28, 27, 29):
+        start = datetime(2024, 2, day)
+        period = {"increment_from": start, "increment_until": start + timedelta(days=1)}
+        daily = run_car_totals_upsert(spark, small_dir, output=str(tmp_path), **period)
+    assert_same_rows(daily.drop("outcome"), run_car_totals_upsert(spark, small_dir).drop("outcome"))
+
+
 def test_lookup_tables_can_be_published_onto_themselves(spark, small_dir, tmp_path):
     folder = f"{tmp_path}/lookup tables"
     cars = rows_of(run_build_dimensions(spark, small_dir, output=folder))
