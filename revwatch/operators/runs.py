@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revwatch.functions.basics import floor_to, is_true
 from revwatch.functions.clock import from_epoch_micros
 from revwatch.functions.measures import Measure
-from revwatch.operators.tracks import SLICE
+from revwatch.operators.tracks import slice_width
 
 # An expression over two consecutive readings, each a struct of `time_us` and the named fields.
 PairExpression = Callable[[Column, Column], Column]
@@ -22,7 +22,7 @@ def runs(
     measures: Mapping[str, Measure],
     steps: Mapping[str, PairExpression] | None = None,
     keep: Column | None = None,
-    width: int = SLICE,
+    width: int | None = None,
 ) -> DataFrame:
     """One row per run: `car_id`, `run_start`, `run_end`, the measures and the sums of the steps.
 
@@ -32,7 +32,7 @@ def runs(
     Runs are first found inside each slice of time. Only the first and the last piece of a slice can
     go on in another, so at most two rows per slice meet to be stitched together for each car.
     """
-    steps = steps or {}
+    steps, width = steps or {}, width or slice_width(track.sparkSession)
     keep = F.lit(True) if keep is None else keep
     pieces = _pieces(track, ("time_us", *fields), continues, measures, steps, width)
     stitched = _stitch(pieces.where(F.col("_at_edge") | keep), continues, measures, steps)

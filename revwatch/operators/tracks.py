@@ -9,15 +9,26 @@ All functions expect `car_id` and `time_us`, the time in microseconds since 1970
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from revwatch.functions.basics import floor_to
-from revwatch.functions.clock import MINUTE, epoch_micros, from_epoch_micros
+from revwatch.functions.clock import MINUTE, SECOND, epoch_micros, from_epoch_micros
 from revwatch.functions.measures import Measure
 from revwatch.functions.readings import SENSORS
+from revwatch.session import shuffle_partitions
 
-SLICE = 2 * MINUTE
+WIDEST_SLICE = 2 * MINUTE
+NARROWEST_SLICE = 20 * SECOND
+
+# The widest slice of a flooding car at rush hour holds about one in this many of a week's rows.
+_PARTITIONS_FOR_WIDEST_SLICE = 250
+
+
+def slice_width(spark: SparkSession) -> int:
+    """Wide slices copy fewer rows at their margins; narrow ones fill many partitions evenly."""
+    even = WIDEST_SLICE * _PARTITIONS_FOR_WIDEST_SLICE // shuffle_partitions(spark)
+    return min(max(even, NARROWEST_SLICE), WIDEST_SLICE)
 
 
 def placed_readings(readings: DataFrame) -> DataFrame:
@@ -46,7 +57,7 @@ def with_nearby(
     *,
     before: int = 0,
     after: int = 0,
-    width: int = SLICE,
+    width: int | None = None,
     keys: Sequence[str] = ("car_id",),
 ) -> DataFrame:
     """Add window columns that look at most `before` microseconds back and `after` ahead.
@@ -54,7 +65,7 @@ def with_nearby(
     Each slice borrows that margin from its neighbours. `columns` gets the slice's unordered window
     and must ignore whatever lies beyond the margin.
     """
-    width = max(width, before + after)
+    width = max(width or slice_width(track.sparkSession), before + after)
     time = F.col("time_us")
     own = floor_to(time, width)
     slices = F.sequence(floor_to(time - after, width), floor_to(time + before, width), F.lit(width))

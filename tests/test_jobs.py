@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from revwatch import catalog
+from revwatch.session import SHUFFLE_PARTITIONS, setting
 from revwatch.specs import has_sql
 from tests.compare import assert_matches_sql
 
@@ -33,6 +34,12 @@ def test_awkward_tables_on_the_large_scale_paths(spark, awkward_dir, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir, **options), name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["drive_summary", "engine_load_map", "harsh_speed_changes"])
+def test_the_narrow_slices_of_a_large_cluster(spark, awkward_dir, name):
+    with setting(spark, SHUFFLE_PARTITIONS, "1400"):
+        assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_empty_tables(spark, empty_dir, name):
     assert len(JOBS[name](spark, empty_dir).collect()) == ROWS_WITHOUT_DATA.get(name, 0)
