@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revwatch.operators.joins import lookup_join
-from revwatch.sources.workspace import materialize
+from revwatch.sources.workspace import materialize, materialize_step
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,12 +24,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(materialize(_merge_targets(edges, step)))
         for end in ("source", "target"):
             edges = _renamed(edges, end, merges[-1])
-        edges = materialize(_simple(edges))
+        edges = materialize_step(_simple(edges))
         if edges.isEmpty():
             break
     components = merges.pop()
     while merges:
-        components = materialize(_renamed(merges.pop(), "component", components))
+        components = materialize_step(_renamed(merges.pop(), "component", components))
     return components
 
 

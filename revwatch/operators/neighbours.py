@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from revwatch.functions.basics import clamp
 from revwatch.operators.joins import lookup_join
 from revwatch.session import shuffle_partitions
-from revwatch.sources.workspace import materialize
+from revwatch.sources.workspace import materialize, materialize_step
 
 # The worst case is rare: at this slack, over 99% of the neighbours found among usage profiles lie
 # within 1.1 times the true distance, for a quarter of the work of guaranteeing that.
@@ -73,14 +73,15 @@ def _candidates(points: DataFrame, k: int, slack: float, cell_size: int) -> Data
     while not (crowded := _crowded_cells(placed, cell_size)).isEmpty():
         levels.append(materialize(_draw_pivots(placed, crowded, cell_size, len(levels))))
         settle = partial(_settle, k=k, slack=slack)
-        placed = materialize(_per_cell(placed, levels[-1], settle, _PLACED))
+        placed = materialize_step(_per_cell(placed, levels[-1], settle, _PLACED))
 
     visitors = placed
     if levels:
         at_home = _grouped(placed, "cell").applyInArrow(lambda rows: _tighten(rows, k), _PLACED)
         visitors = materialize(at_home)
     for pivots in levels:
-        visitors = materialize(_per_cell(visitors, pivots, partial(_fan_out, slack=slack), _PLACED))
+        fan_out = partial(_fan_out, slack=slack)
+        visitors = materialize_step(_per_cell(visitors, pivots, fan_out, _PLACED))
     return _per_cell(visitors, placed, partial(_search, k=k), _PAIRS)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from revwatch.functions.basics import floor_to, is_true
 from revwatch.operators.tracks import with_nearby
-from revwatch.sources.workspace import materialize
+from revwatch.sources.workspace import materialize, materialize_step
 
 
 def throttle(events: DataFrame, wait: int) -> DataFrame:
@@ -22,7 +22,7 @@ def throttle(events: DataFrame, wait: int) -> DataFrame:
     """
     links = materialize(_links(events, wait))
     while not links.where(F.col("passes") & F.col("jump").isNotNull()).isEmpty():
-        links = materialize(_doubled(links))
+        links = materialize_step(_doubled(links))
 
     time, passed = F.col("time_us"), F.col("passed_us")
     waits = links.where("passes").select(

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from revwatch.session import runs_locally, setting, shuffle_partitions
+from revwatch.sources.tables import replace_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -39,6 +40,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_step(rows: DataFrame) -> DataFrame:
+    """`materialize` for a result that a loop feeds back into its own joins: a written table.
+
+    A checkpoint inherits its plan's size estimate, which each join multiplies. After some twenty
+    passes that number has millions of digits and planning stalls. A table has its real size.
+    """
+    return replace_table(rows, scratch_path(rows.sparkSession, "step"))
+
+
 def materialize_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`materialize` in the layout of a merge join on `keys`, which then needn't shuffle them."""
     spark = rows.sparkSession

@@ -3,6 +3,7 @@
 import itertools
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -17,6 +18,7 @@ from revwatch.operators.prefix import with_running_total
 from revwatch.operators.runs import runs
 from revwatch.operators.throttle import throttle
 from revwatch.operators.tracks import trailing
+from revwatch.sources.workspace import materialize_step
 from tests.compare import frame, rows_of
 
 TRACK = "reading_id long, car_id long, time_us long, speed int"
@@ -118,6 +120,14 @@ def test_components_of_a_chain_a_star_and_a_cycle(spark):
     ]
 
 
+def test_repeated_self_joins_keep_a_true_size_estimate(spark, capsys):
+    rows = spark.range(10)
+    for _ in range(4):
+        rows = materialize_step(rows.join(rows, "id"))
+    rows.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize(("slack", "cell_size"), [(1.0, 12), (1.1, 200)])
 def test_neighbours_keep_their_guarantee_across_cells(spark, slack, cell_size):
     rng = np.random.default_rng(5)
