@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revwatch.operators.joins import lookup_join
-from revwatch.sources.workspace import materialize, materialize_step
+from revwatch.sources.workspace import Store, materialize_step, temporary_steps
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,17 +19,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A node whose only edges lead to itself gets no row.
     """
-    edges, merges = materialize(_simple(edges)), []
+    with temporary_steps(edges.sparkSession) as store:
+        return materialize_step(_contracted(edges, store))
+
+
+def _contracted(edges: DataFrame, store: Store) -> DataFrame:
+    edges, merges = store(_simple(edges)), []
     for step in count():
-        merges.append(materialize(_merge_targets(edges, step)))
+        merges.append(store(_merge_targets(edges, step)))
         for end in ("source", "target"):
             edges = _renamed(edges, end, merges[-1])
-        edges = materialize_step(_simple(edges))
+        edges = store(_simple(edges))
         if edges.isEmpty():
             break
     components = merges.pop()
     while merges:
-        components = materialize_step(_renamed(merges.pop(), "component", components))
+        components = store(_renamed(merges.pop(), "component", components))
     return components
 
 

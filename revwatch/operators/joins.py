@@ -79,13 +79,26 @@ def lookup_join(
     if fits_broadcast(lookup):
         return _equi_join(facts, F.broadcast(lookup), keys, how, match_nulls)
     typical = sample() if sample else facts.select(*keys).sample(HOT_KEY_SAMPLE, seed=0)
-    salted, copied = _with_salt(facts, lookup, _is_hot(typical, keys))
+    salted, copied = _with_salt(facts, lookup, _is_hot(typical, keys), F.spark_partition_id())
     keys = [*keys, "_salt"]
     if facts.isStreaming:
         copied = materialize_by_key(copied, keys)
     return _equi_join(salted, copied.hint("shuffle_merge"), keys, how, match_nulls).drop("_salt")
 
 
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, spread: Column
+) -> DataFrame:
+    """The shuffled form of `lookup_join`, for a lookup that is known to grow with the facts.
+
+    The rows of a hot key are dealt out by `spread`, which should differ between them.
+    """
+    is_hot = _is_hot(facts.select(*keys).sample(HOT_KEY_SAMPLE, seed=0), keys)
+    salted, copied = _with_salt(facts, lookup, is_hot, F.xxhash64(spread))
+    joined = _equi_join(salted, copied.hint("shuffle_merge"), [*keys, "_salt"], how, False)
+    return joined.drop("_salt")
+
+
 def _is_hot(sample: DataFrame, keys: Sequence[str]) -> Column:
     # Hashed as text, a key is the same in columns of different width, and null is a key too.
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
@@ -93,14 +106,12 @@ def _is_hot(sample: DataFrame, keys: Sequence[str]) -> Column:
     return key_hash.isin(frequent.first()[0])
 
 
-def _with_salt(facts: DataFrame, lookup: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
-    """Spread each hot key over all shuffle partitions, and copy its lookup rows to each of them.
-
-    The salt is the number of a row's input partition. A retried task reproduces it, and unlike a
-    hash of the row it also separates identical rows.
-    """
+def _with_salt(
+    facts: DataFrame, lookup: DataFrame, is_hot: Column, lot: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Spread each hot key over all shuffle partitions, and copy its lookup rows to each of them."""
     salts = shuffle_partitions(facts.sparkSession)
-    own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
+    own_salt = F.when(is_hot, F.pmod(lot, F.lit(salts)).cast("int")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     return facts.withColumn("_salt", own_salt), lookup.withColumn("_salt", every_salt)
 

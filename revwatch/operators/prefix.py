@@ -1,5 +1,7 @@
 """Running aggregates over a whole table, without sorting the table in one task."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,24 +9,30 @@ from revwatch.functions.measures import Measure
 
 
 def with_running_total(
-    rows: DataFrame, name: str, measure: Measure, *, order: Column, block: Column
+    rows: DataFrame,
+    name: str,
+    measure: Measure,
+    *,
+    order: Column,
+    block: Column,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Add `name`: the measure over all rows that come earlier in `order`; null for the first.
+    """Add `name`: the measure over the earlier rows with the same `by`; null for the first.
 
-    No two rows may tie in `order`, and `block` must never fall as `order` rises. Each block is
-    scanned on its own, starting from a row that carries the total of the blocks before it. Only one
-    total per block is ordered globally, so choose blocks that are both few and small.
+    Rows are taken by `block` and then by `order`; rows that tie in both come in any order. Each
+    block is scanned on its own, starting from a row that carries the total of the blocks before it.
+    Only one total per block is ordered globally, so choose blocks that are both few and small.
     """
     earlier = (Window.unboundedPreceding, -1)
     marked = rows.withColumns({"_block": block, "_order": order, "_value": measure.value})
-    earlier_blocks = Window.orderBy("_block").rowsBetween(*earlier)
+    earlier_blocks = Window.partitionBy(*by).orderBy("_block").rowsBetween(*earlier)
     carried = (
-        marked.groupBy("_block")
+        marked.groupBy(*by, "_block")
         .agg(measure.combine("_value").alias("_value"))
         .withColumn("_value", measure.combine("_value").over(earlier_blocks))
         .withColumn("_carried", F.lit(True))
     )
-    in_block = Window.partitionBy("_block").orderBy(F.desc_nulls_last("_carried"), "_order")
+    in_block = Window.partitionBy(*by, "_block").orderBy(F.desc_nulls_last("_carried"), "_order")
     return (
         marked.unionByName(carried, allowMissingColumns=True)
         .withColumn(name, measure.combine("_value").over(in_block.rowsBetween(*earlier)))

@@ -54,7 +54,7 @@ def build_session(
 
 def runs_locally(spark: SparkSession) -> bool:
     """Whether everything runs on this one machine."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

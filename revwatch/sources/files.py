@@ -1,5 +1,9 @@
 """The few file-system calls that Spark's readers and writers don't offer, for any Hadoop URI."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -41,3 +45,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, path = _locate(spark, source)
     if not file_system.rename(path, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
+
+
+def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
+    file_system, path = _locate(spark, uri)
+    stream = file_system.create(path)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder below `parent`, which is removed with its contents after the `with` block."""
+    uri = f"{parent}/steps-{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, uri)
+    file_system.mkdirs(path)
+    try:
+        yield uri
+    finally:
+        file_system.delete(path, True)

@@ -2,15 +2,21 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
 from revwatch.session import runs_locally, setting, shuffle_partitions
-from revwatch.sources.tables import replace_table
+from revwatch.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
@@ -46,7 +52,26 @@ def materialize_step(rows: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate, which each join multiplies. After some twenty
     passes that number has millions of digits and planning stalls. A table has its real size.
     """
-    return replace_table(rows, scratch_path(rows.sparkSession, "step"))
+    return _written(rows, scratch_path(rows.sparkSession, "step"))
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize_step` whose tables last only as long as the `with` block.
+
+    Whatever is derived from them must be written elsewhere before the block ends.
+    """
+    numbers = count()
+    with files.temporary_folder(spark, f"{shared_folder(spark)}/revwatch") as folder:
+        yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    """Nothing needs the shuffles behind a stored table again, so they are released at once."""
+    spark = rows.sparkSession
+    with setting(spark, _RELEASE_SHUFFLES, "true"):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_by_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
