@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from revwatch.functions.measures import count_of
 from revwatch.llm.corpus import hash_block, nested, read_corpus, unnested, utf8
-from revwatch.llm.packing_plan import GROUPS, Slot, plan_sequences
+from revwatch.llm.packing_plan import Slot, plan_sequences
 from revwatch.llm.tasks import slice_udf
 from revwatch.llm.tokenizing import ID, broadcast_tokenizer, library_encoder
 from revwatch.operators.prefix import with_running_total
@@ -60,12 +60,11 @@ def cut_pieces(
     )
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, groups: int = GROUPS) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add to the rows of `cut_pieces` their `sequence_id` and their gapless `offset` in it.
 
     Pieces of one length are told apart by `doc_id`, `piece` and `ids_crc32`; repeated rows get a
-    place each. A `length` that is null or outside 1 to `capacity` is refused. More `groups` lose
-    less to rounding and take longer to plan.
+    place each. A `length` that is null or outside 1 to `capacity` is refused.
     """
     identity = F.struct("doc_id", "piece", "ids_crc32")
     stored = nested(materialize_step(pieces), length=F.col("length"), identity=identity)
@@ -73,7 +72,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, groups: int = GROUP
     histogram = dict(stored.groupBy(checked).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    slots = _slot_table(pieces.sparkSession, plan_sequences(histogram, capacity, groups))
+    slots = _slot_table(pieces.sparkSession, plan_sequences(histogram, capacity))
 
     order = F.col("identity")
     ranked = with_running_total(

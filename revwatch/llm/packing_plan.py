@@ -12,7 +12,7 @@ by the capacity, whatever the number of pieces.
 
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 from operator import attrgetter
 from typing import NamedTuple
@@ -21,8 +21,17 @@ import numpy as np
 
 from revwatch.llm.configurations import best_configurations
 
-GROUPS = 512
-SMALL_SHARE = 1 / 4
+
+class Scheme(NamedTuple):
+    """Lengths above `small_share` of the capacity are large, and fall into this many `groups`."""
+
+    small_share: float
+    groups: int
+
+
+# The first loses next to nothing to rounding, and suits a wide mix of lengths. The second optimises
+# nearly all lengths together, which pays where few of them dominate.
+SCHEMES = (Scheme(1 / 3, 1024), Scheme(1 / 16, 128))
 
 
 class Slot(NamedTuple):
@@ -51,11 +60,15 @@ class _Run(NamedTuple):
         return _Run(sequences, self.room - length * each, self.contents + added)
 
 
-def plan_sequences(histogram: Mapping[int, int], capacity: int, groups: int = GROUPS) -> list[Slot]:
-    """Slots for all pieces, given how many there are of each length from 1 to `capacity`."""
-    left = Counter(histogram)
-    runs = _pack_large(left, capacity, groups)
-    return _slots(_best_fit(runs, left, capacity))
+def plan_sequences(
+    histogram: Mapping[int, int], capacity: int, schemes: Sequence[Scheme] = SCHEMES
+) -> list[Slot]:
+    """Slots for the pieces counted per length, by the scheme that needs the fewest sequences."""
+    plans = []
+    for scheme in schemes:
+        left = Counter(histogram)
+        plans.append(_best_fit(_pack_large(left, capacity, scheme), left, capacity))
+    return _slots(min(plans, key=lambda runs: sum(run.sequences for run in runs)))
 
 
 def linear_groups(histogram: Mapping[int, int], groups: int) -> dict[int, Counter]:
@@ -72,12 +85,12 @@ def linear_groups(histogram: Mapping[int, int], groups: int) -> dict[int, Counte
     return dict(classes)
 
 
-def _pack_large(left: Counter, capacity: int, groups: int) -> list[_Run]:
+def _pack_large(left: Counter, capacity: int, scheme: Scheme) -> list[_Run]:
     """Runs of large pieces, which are taken out of `left`."""
-    large = {length: count for length, count in left.items() if length > SMALL_SHARE * capacity}
+    large = {length: n for length, n in left.items() if length > scheme.small_share * capacity}
     if not large:
         return []
-    classes = linear_groups(large, groups)
+    classes = linear_groups(large, scheme.groups)
     stocks = list(classes.values())
     demands = np.array([stock.total() for stock in stocks])
     runs = []
@@ -114,8 +127,8 @@ def _best_fit(runs: list[_Run], left: Counter, capacity: int) -> list[_Run]:
             each = run.room // length
             placed = min(count, each * run.sequences)
             full, rest = divmod(placed, each)
-            partial = int(rest > 0)
-            for sequences, pieces in (full, each), (partial, rest), (run.sequences - full - partial, 0):
+            begun = int(rest > 0)
+            for sequences, pieces in (full, each), (begun, rest), (run.sequences - full - begun, 0):
                 part = run.taking(sequences, length, pieces)
                 if part.sequences and part.contents:
                     insort(runs, part, key=room)
