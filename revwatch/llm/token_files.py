@@ -49,14 +49,14 @@ def write_token_files(
     order of their texts' hashes. Other columns are not stored. A folder that isn't empty is refused.
     """
     spark = docs.sparkSession
-    folder = files.qualified(spark, folder)
     if files.list_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     files.make_folder(spark, folder)
     ship_package(spark)
     definition = broadcast_tokenizer(spark, tokenizer)
     width = id_width(max(end_id, *load_tokenizer(definition.value).get_vocab().values()))
-    write = partial(_write_partition, folder, definition, width, end_id, file_tokens)
+    uri = files.qualified(spark, folder)
+    write = partial(_write_partition, uri, definition, width, end_id, file_tokens)
     written = (
         docs.select(F.col("doc_id").cast("long"), utf8("text").alias("text"))
         .repartitionByRange("doc_id", F.xxhash64("text"))
