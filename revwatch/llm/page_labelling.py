@@ -19,7 +19,7 @@ _TEXT_LIMIT = 3.0
 _ALL_LINKS = -8.0
 _IN_ZONE = {Zone.ARTICLE: 4.0, Zone.HEADER: -4.0, Zone.BOILERPLATE: -8.0}
 _BESIDE_ARTICLE = -4.0
-_IN_CORE, _BESIDE_CORE = 2.0, -2.0
+_IN_CORE, _BESIDE_CORE = 3.0, -2.0
 _SMOOTHNESS = 1.0
 _ACROSS_ZONES = 0.1
 
@@ -88,7 +88,7 @@ def _markup_odds(
     )
     for block in blocks:
         zone, tag = zone_of[block.element], block.element.tag
-        if tag in HEADINGS and (zone is Zone.HEADER or (zone is Zone.UNKNOWN and block.element in core)):
+        if zone is Zone.HEADER and tag in HEADINGS:
             yield _IN_ZONE[Zone.ARTICLE]
         elif zone is not Zone.UNKNOWN:
             yield _IN_ZONE[zone]
@@ -115,16 +115,16 @@ def _core(blocks: list[Block], elements: list[Element]) -> set[Element]:
     return core
 
 
-def _edges(blocks: list[Block], zone_of: dict[Element, Zone]) -> Iterator[tuple[int, int, int]]:
+def _edges(blocks: list[Block], markup: list[float]) -> Iterator[tuple[int, int, int]]:
+    """Where the markup tells two blocks apart, their labels may differ at little cost."""
     pairs, last_child = list(pairwise(range(len(blocks)))), {}
     for number, block in enumerate(blocks):
         if block.element.parent in last_child:
             pairs.append((last_child[block.element.parent], number))
         last_child[block.element.parent] = number
     for one, other in pairs:
-        left, right = blocks[one].element, blocks[other].element
-        strength = _SMOOTHNESS * _closeness(left, right)
-        strength *= 1 if zone_of[left] is zone_of[right] else _ACROSS_ZONES
+        strength = _SMOOTHNESS * _closeness(blocks[one].element, blocks[other].element)
+        strength *= 1 if markup[one] == markup[other] else _ACROSS_ZONES
         yield one, other, round(strength * _UNITS_PER_LOG_ODDS)
 
 
@@ -144,13 +144,14 @@ def main_blocks(html: str, weights: Sequence[float]) -> list[str]:
     """The content blocks in page order, given the classifier's weights for `shape_features`."""
     blocks, elements = split_blocks(html)
     zone_of, terminals = zones(blocks, elements), []
-    for block, markup in zip(blocks, _markup_odds(blocks, elements, zone_of)):
+    markup = list(_markup_odds(blocks, elements, zone_of))
+    for block, by_markup in zip(blocks, markup):
         text = sum(map(mul, weights, shape_features(block.text)))
         is_title = block.element.tag == "h1" and zone_of[block.element] is not Zone.UNKNOWN
         links = 0 if is_title else _ALL_LINKS * block.link_share**2
-        odds = markup + max(-_TEXT_LIMIT, min(text, _TEXT_LIMIT)) + links
+        odds = by_markup + max(-_TEXT_LIMIT, min(text, _TEXT_LIMIT)) + links
         terminals.append(round(odds * _UNITS_PER_LOG_ODDS))
-    is_content = source_side(terminals, _edges(blocks, zone_of))
+    is_content = source_side(terminals, _edges(blocks, markup))
     return [block.text for block, kept in zip(blocks, is_content) if kept]
 
 
