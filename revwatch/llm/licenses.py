@@ -14,18 +14,22 @@ from revwatch.llm.license_catalogue import LONG_TEXT_DIGESTS, catalogue_texts
 from revwatch.operators.joins import lookup_join
 from revwatch.sources.workspace import materialize_step
 
-# Spellings that licences use interchangeably, without their spaces, and the form that they get.
+# Spellings that licences use interchangeably, without punctuation, and the form that they get.
 _EQUIVALENTS = {
     "acknowledgement": "acknowledgment",
     "authoris": "authoriz",
-    "copyrightowner": "copyrightholder",
+    "copyright owner": "copyright holder",
     "favour": "favor",
     "https": "http",
     "judgement": "judgment",
     "licenc": "licens",
+    "non commercial": "noncommercial",
+    "non infringement": "noninfringement",
     "organis": "organiz",
+    "per cent": "percent",
     "programme": "program",
     "recognis": "recogniz",
+    "sub licens": "sublicens",
     "utilis": "utiliz",
     "whilst": "while",
     "wilful": "willful",
@@ -43,9 +47,10 @@ _BLANK_LINE = r"\n[^\p{L}\p{N}\n]*+\n"
 
 
 def canonical_form(text: Column | str) -> Column:
-    """The letters and digits of a text that matter for its meaning as a licence."""
+    """The words of a text that matter for its meaning as a licence, joined by single spaces."""
     material = F.regexp_replace(F.lower(or_empty(text)), _IMMATERIAL, "")
-    form = F.regexp_replace(F.replace(material, F.lit("&"), F.lit("and")), r"[^\p{L}\p{N}]+", "")
+    spelled_out = F.replace(material, F.lit("&"), F.lit(" and "))
+    form = F.trim(F.regexp_replace(spelled_out, r"[^\p{L}\p{N}]+", " "))
     for variant, usual in _EQUIVALENTS.items():
         form = F.replace(form, F.lit(variant), F.lit(usual))
     return form
@@ -73,8 +78,8 @@ def known_licenses(spark: SparkSession) -> DataFrame:
 def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Per row of `doc_id` and `text`: `doc_id`, the canonical `digest`, `license` and `notices`.
 
-    `license` names the licence that the entire text is, or is null. `notices` lists, sorted and
-    once each, those that the text or any entire paragraph or line of it is.
+    `license` names the licence that the entire text is, or is null. `notices` holds just that one,
+    or else, sorted and once each, those that any entire paragraph or line of the text is.
 
     A text whose canonical form is empty, as that of null, matches nothing. Where catalogue entries
     share a digest, the first name counts. Rows with null or repeated ids each get their result.
@@ -86,7 +91,8 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
         .agg(F.min("license").alias("license"))
     )
     text = or_empty("text")
-    parts = F.array_distinct(F.concat(F.array(text), F.split(text, _BLANK_LINE), F.split(text, "\n")))
+    paragraphs, lines = F.split(text, _BLANK_LINE), F.split(text, "\n")
+    parts = F.array_distinct(F.concat(F.array(text), paragraphs, lines))
     is_whole = F.col("pos") == 0
     digested = docs.select(document_key().alias("key"), F.posexplode(parts)).select(
         "key", "pos", canonical_digest("col").alias("digest")
@@ -103,6 +109,7 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
         )
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select("key.doc_id", "whole.*", "notices")
+        .withColumn("notices", F.nvl2("license", F.array("license"), "notices"))
     )
 
 
