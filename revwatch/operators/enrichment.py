@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import expected_gear
-from revwatch.operators.joins import Sampler, lookup_join
+from revwatch.operators.joins import lookup_join
 from revwatch.schemas import TABLES
 from revwatch.sources.tables import read_table, reads_from, replace_table, table_path
 from revwatch.sources.workspace import materialize
@@ -30,9 +30,9 @@ def with_color(cars: DataFrame, car_colors: DataFrame) -> DataFrame:
     return cars.join(car_colors, "color_id", "left")
 
 
-def with_car(readings: DataFrame, cars: DataFrame, sample: Sampler | None = None) -> DataFrame:
+def with_car(readings: DataFrame, cars: DataFrame) -> DataFrame:
     """Add the columns of a table of cars, of any size, to each reading."""
-    return lookup_join(readings, cars, ["car_id"], sample=sample)
+    return lookup_join(readings, cars, ["car_id"])
 
 
 @dataclass(frozen=True)
@@ -70,9 +70,9 @@ class Dimensions:
         return named.select("car_id", *CAR_DETAILS)
 
 
-def enrich(readings: DataFrame, car_details: DataFrame, sample: Sampler | None = None) -> DataFrame:
-    """The readings, batch or stream, with `Dimensions.car_details` and `expected_gear`."""
-    return with_car(readings, car_details, sample).withColumn("expected_gear", expected_gear())
+def enrich(readings: DataFrame, car_details: DataFrame) -> DataFrame:
+    """The readings with `Dimensions.car_details` and `expected_gear`."""
+    return with_car(readings, car_details).withColumn("expected_gear", expected_gear())
 
 
 def model_of_car(cars: DataFrame) -> DataFrame:

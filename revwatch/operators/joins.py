@@ -2,14 +2,23 @@
 
 import logging
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    DatetimeType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from revwatch.session import shuffle_partitions
-from revwatch.sources.workspace import materialize_by_key
+from revwatch.sources.workspace import cached, materialize, materialize_by_key
 
 BROADCAST_LIMIT_SETTING = "spark.revwatch.broadcastLimit"
 DEFAULT_BROADCAST_LIMIT = "64m"
@@ -18,10 +27,9 @@ DEFAULT_BROADCAST_LIMIT = "64m"
 HOT_KEY_SHARE = 0.005
 HOT_KEY_SAMPLE = 0.05
 
-Sampler = Callable[[], DataFrame]
-
 _log = logging.getLogger(__name__)
 
+_ROW_NUMBERS = ("reading_id", "message_id")
 _WORD = 8
 _UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
 
@@ -65,38 +73,73 @@ def lookup_join(
     how: str = "left",
     *,
     match_nulls: bool = False,
-    sample: Sampler | None = None,
 ) -> DataFrame:
     """A left or inner equi-join that stays balanced when one key holds much of `facts`.
 
     A lookup that is measured to be small is broadcast, and `facts` isn't shuffled at all. Beyond
-    that, both sides are shuffled, and the keys that are hot in a sample of `facts` are salted. The
-    sample steers the layout alone: the result is that of the plain join whichever keys it finds.
-
-    A stream can't be sampled, so it needs `sample` to supply typical rows. Its lookup is laid out
-    for the join once, so that each micro-batch shuffles only its own rows.
+    that, this is a `salted_join`.
     """
     if fits_broadcast(lookup):
         return _equi_join(facts, F.broadcast(lookup), keys, how, match_nulls)
-    typical = sample() if sample else facts.select(*keys).sample(HOT_KEY_SAMPLE, seed=0)
-    salted, copied = _with_salt(facts, lookup, _is_hot(typical, keys), F.spark_partition_id())
-    keys = [*keys, "_salt"]
-    if facts.isStreaming:
-        copied = materialize_by_key(copied, keys)
-    return _equi_join(salted, copied.hint("shuffle_merge"), keys, how, match_nulls).drop("_salt")
+    return salted_join(facts, lookup, keys, how, match_nulls=match_nulls)
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left", *, spread: Column
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    *,
+    match_nulls: bool = False,
+    spread: Column | None = None,
 ) -> DataFrame:
-    """The shuffled form of `lookup_join`, for a lookup that is known to grow with the facts.
+    """Shuffle both sides, and deal out the rows of hot keys by `spread`, which should vary in them.
 
-    The rows of a hot key are dealt out by `spread`, which should differ between them.
+    The hot keys come from a sample of `facts`. It steers the layout alone: the result is that of
+    the plain join whichever keys it finds.
     """
     is_hot = _is_hot(facts.select(*keys).sample(HOT_KEY_SAMPLE, seed=0), keys)
-    salted, copied = _with_salt(facts, lookup, is_hot, F.xxhash64(spread))
-    joined = _equi_join(salted, copied.hint("shuffle_merge"), [*keys, "_salt"], how, False)
-    return joined.drop("_salt")
+    spread = _row_variation(facts, keys) if spread is None else spread
+    salted, copied = _with_salt(facts, lookup, is_hot, spread)
+    return _equi_join(salted, copied, [*keys, "_salt"], how, match_nulls).drop("_salt")
+
+
+class StandingLookup:
+    """A lookup table that is copied and measured once, for the micro-batches of a long job.
+
+    A small one is broadcast. A large one is laid out by its key, so that no batch shuffles it. Each
+    batch then finds its own hot keys, and only their few lookup rows are copied to the salts.
+    """
+
+    def __init__(self, lookup: DataFrame, key: str) -> None:
+        self._keys, self._rows = [key], materialize(lookup)
+        self._is_small = fits_broadcast(self._rows)
+        if not self._is_small:
+            self._rows = materialize_by_key(self._rows, self._keys)
+
+    @contextmanager
+    def joined_to(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """The left join of a batch with the lookup, to be written within the `with` block."""
+        keys, rows = self._keys, self._rows
+        if self._is_small:
+            yield _equi_join(batch, F.broadcast(rows), keys)
+            return
+        with cached(batch):
+            is_hot, spread = _is_hot(batch, keys), _row_variation(batch, keys)
+            calm = _equi_join(batch.where(~is_hot), rows.hint("shuffle_merge"), keys)
+            hot = _with_salt(batch.where(is_hot), rows.where(is_hot), F.lit(True), spread)
+            yield calm.union(_equi_join(*hot, [*keys, "_salt"]).drop("_salt"))
+
+
+def _row_variation(facts: DataFrame, keys: Sequence[str]) -> Column:
+    """What tells the rows of one key apart at little cost: their number, or else their values.
+
+    The input partition is the last resort, since no filter can be pushed down past it.
+    """
+    narrow = [f.name for f in facts.schema if isinstance(f.dataType, NumericType | DatetimeType)]
+    others = [name for name in narrow if name not in keys]
+    chosen = [name for name in others if name in _ROW_NUMBERS] or others
+    return F.struct(*chosen) if chosen else F.spark_partition_id()
 
 
 def _is_hot(sample: DataFrame, keys: Sequence[str]) -> Column:
@@ -107,17 +150,22 @@ def _is_hot(sample: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _with_salt(
-    facts: DataFrame, lookup: DataFrame, is_hot: Column, lot: Column
+    facts: DataFrame, lookup: DataFrame, is_hot: Column, spread: Column
 ) -> tuple[DataFrame, DataFrame]:
     """Spread each hot key over all shuffle partitions, and copy its lookup rows to each of them."""
     salts = shuffle_partitions(facts.sparkSession)
-    own_salt = F.when(is_hot, F.pmod(lot, F.lit(salts)).cast("int")).otherwise(0)
+    own_salt = F.when(is_hot, F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int")).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return facts.withColumn("_salt", own_salt), lookup.withColumn("_salt", every_salt)
+    copied = lookup.withColumn("_salt", every_salt).hint("shuffle_merge")
+    return facts.withColumn("_salt", own_salt), copied
 
 
 def _equi_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, match_nulls: bool
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
 ) -> DataFrame:
     theirs = {key: f"_lookup_{key}" for key in keys}
     equal = [

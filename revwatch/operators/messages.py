@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from revwatch.functions.basics import is_true
 from revwatch.functions.clock import parse_wire_time
 from revwatch.schemas import ENRICHED_PAYLOAD, READING_PAYLOAD
 
@@ -14,6 +15,14 @@ ENRICHED_FIELDS = tuple(ENRICHED_PAYLOAD.fieldNames())
 
 _UNREADABLE = "_unreadable_payload"
 
+# How the parser prints a number that isn't a plain integer, or is minus zero, in a text field.
+_REPRINTED_NUMBER = r'\A(?:-?\d+\.\d+(?:E-?\d+)?|0|"?-?Infinity"?)\z'
+_JSON_NUMBER = r"-?\d+(?:\.\d+)?(?:[eE][-+]?\d+)?"
+
+
+def _parsed(payload: Column | str, schema: StructType | str) -> Column:
+    return F.from_json(payload, schema, {"columnNameOfCorruptRecord": _UNREADABLE})
+
 
 def payload_fields(schema: StructType | str) -> Column:
     """For a `select`: one column per field of the JSON object in `payload`.
@@ -21,26 +30,46 @@ def payload_fields(schema: StructType | str) -> Column:
     As a generator, this parses each payload once. From a plain projection, the optimizer would copy
     the parse into every later filter condition.
     """
-    record = F.from_json("payload", schema, {"columnNameOfCorruptRecord": _UNREADABLE})
-    return F.inline(F.array(record))
+    return F.inline(F.array(_parsed("payload", schema)))
+
+
+def is_whole_object(payload: Column) -> Column:
+    """Whether a payload is one JSON object and nothing else. `decode` ignores what follows one."""
+    in_a_list = F.concat(F.lit("["), payload, F.lit(", 0]"))
+    return is_true(payload.rlike(r"\A\s*\{") & (F.json_array_length(in_a_list) == 2))
 
 
 def decode(messages: DataFrame, fields: Sequence[str], *, flag_corrupt: bool = False) -> DataFrame:
     """Add the named payload fields as columns. No message is dropped, and none fails the job.
 
     A missing or mistyped field is null, and so is every field of anything but a whole JSON object.
+    A number in a text field gives its text as written.
     With `flag_corrupt`, `corrupt` tells mistyped and unreadable payloads from merely empty ones.
     Name only the fields that are needed: the parser skips all others.
     """
     schema = StructType([ENRICHED_PAYLOAD[name] for name in fields])
+    texts = [field.name for field in schema if field.dataType == StringType()]
     if flag_corrupt:
         schema.add(StructField(_UNREADABLE, StringType()))
     decoded = messages.select("*", payload_fields(schema))
+    if texts:
+        decoded = _with_numbers_as_written(decoded, texts)
     if not flag_corrupt:
         return decoded
     return decoded.withColumn("corrupt", F.col(_UNREADABLE).isNotNull()).drop(_UNREADABLE)
 
 
+def _with_numbers_as_written(decoded: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """The parser turns 1.50 into 1.5. Only a field that looks like that is read again, quoted."""
+
+    def as_written(name: str) -> Column:
+        quoted = F.regexp_replace("payload", rf'("{name}"\s*:\s*)({_JSON_NUMBER})', '$1"$2"')
+        again = F.coalesce(F.get_json_object(quoted, f"$.{name}"), name)
+        return F.when(F.col(name).rlike(_REPRINTED_NUMBER), again).otherwise(F.col(name))
+
+    return decoded.withColumns({name: as_written(name) for name in texts})
+
+
 def decode_typed(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Like `decode`, but with `event_time`, again parsed only once, as a time or null."""
     parsed = F.explode(F.array(parse_wire_time(F.col("event_time"))))

@@ -7,23 +7,32 @@ one with nothing in the `wait` before it. Pointer doubling finds them in a numbe
 logarithmic in the longest chain, and in none if all events lie within one waiting period.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from revwatch.functions.basics import floor_to, is_true
 from revwatch.operators.tracks import with_nearby
-from revwatch.sources.workspace import materialize, materialize_step
+from revwatch.sources.workspace import cached, temporary_steps
 
 
-def throttle(events: DataFrame, wait: int) -> DataFrame:
+@contextmanager
+def throttled(events: DataFrame, wait: int) -> Iterator[DataFrame]:
     """Add `passed_us`: an event's own `time_us` if it passes, else that of the last to pass.
 
-    `events` has at most one row per `car_id` and `time_us`, and is read twice.
+    `events` has at most one row per `car_id` and `time_us`. The result must be used within the
+    `with` block, after which its cached and stored steps are released.
     """
-    links = materialize(_links(events, wait))
-    while not links.where(F.col("passes") & F.col("jump").isNotNull()).isEmpty():
-        links = materialize_step(_doubled(links))
+    spark = events.sparkSession
+    with temporary_steps(spark) as store, cached(events), cached(_links(events, wait)) as links:
+        while not links.where(F.col("passes") & F.col("jump").isNotNull()).isEmpty():
+            links = store(_doubled(links))
+        yield _with_last_passed(events, links, wait)
+
 
+def _with_last_passed(events: DataFrame, links: DataFrame, wait: int) -> DataFrame:
     time, passed = F.col("time_us"), F.col("passed_us")
     waits = links.where("passes").select(
         "car_id",

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revwatch.operators.messages import is_whole_object
 from revwatch.sources.tables import read_table
 
 TOPICS = ("sensor_messages", "enriched_messages", "alert_messages")
@@ -36,7 +37,8 @@ def payload_field_profile(topics: Mapping[str, DataFrame]) -> DataFrame:
     A payload that isn't a whole object counts under a null name as `unreadable`.
     """
     labelled = (messages.withColumn("topic", F.lit(name)) for name, messages in topics.items())
-    members = F.try_parse_json("payload").try_cast("map<string,variant>")
+    whole = F.when(is_whole_object(F.col("payload")), F.col("payload"))
+    members = F.try_parse_json(whole).try_cast("map<string,variant>")
     json_type = _json_type(F.col("payload"), F.col("member_name"), F.col("value"))
     return (
         reduce(DataFrame.unionByName, labelled)

@@ -1,9 +1,9 @@
 """The few file-system calls that Spark's readers and writers don't offer, for any Hadoop URI."""
 
-import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import closing, suppress
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -49,20 +49,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 
 def write_bytes(spark: SparkSession, uri: str, content: bytes) -> None:
     file_system, path = _locate(spark, uri)
-    stream = file_system.create(path)
-    try:
+    with closing(file_system.create(path)) as stream:
         stream.write(content)
-    finally:
-        stream.close()
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """A new folder below `parent`, which is removed with its contents after the `with` block."""
-    uri = f"{parent}/steps-{uuid.uuid4().hex}"
+def read_bytes(spark: SparkSession, uri: str) -> bytes | None:
+    """A small file's content; none if it is missing, or unreadable while being replaced."""
     file_system, path = _locate(spark, uri)
+    if not file_system.exists(path):
+        return None
+    with suppress(Py4JJavaError), closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+    return None
+
+
+def claim_folder(spark: SparkSession, uri: str) -> Callable[[], object]:
+    """Make a folder, and return a function that removes it, unless it was there before."""
+    file_system, path = _locate(spark, uri)
+    if file_system.exists(path):
+        return lambda: None
     file_system.mkdirs(path)
-    try:
-        yield uri
-    finally:
-        file_system.delete(path, True)
+    return lambda: file_system.delete(path, True)

@@ -4,10 +4,16 @@ Each batch has a number and a folder of its own. A folder counts once Spark has
 committed folder is never written again. So a replayed batch changes nothing, a failed one is
 invisible, and a job can read a table while it writes the table's next batch. A table has one
 writer at a time.
+
+A marker file names the newest batches, so that the work for the next one doesn't grow with the
+table's age. It is only a shortcut: without it, or beyond it, the folders are listed.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +24,8 @@ from revwatch.sources.tables import is_stored, replacing
 
 BATCH = "batch"
 
+_MARKED_BATCHES = 64
+
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -26,30 +34,50 @@ class BatchLog:
     spark: SparkSession
     path: str
     schema: str
+    _removers: dict[int, Callable] = field(default_factory=dict, init=False, compare=False)
 
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{BATCH}={batch}"
 
-    def _begun(self) -> list[int]:
+    def _begun(self) -> Iterator[int]:
+        """The batches that were begun, newest first."""
+        try:
+            marked = json.loads(files.read_bytes(self.spark, f"{self.path}/_newest") or "[]")
+        except ValueError:
+            marked = []
+        yield from marked
         names = files.list_names(self.spark, self.path)
-        return sorted(int(name.partition("=")[2]) for name in names if name.startswith(f"{BATCH}="))
+        listed = {int(name.partition("=")[2]) for name in names if name.startswith(f"{BATCH}=")}
+        yield from sorted(listed.difference(marked), reverse=True)
 
     def has(self, batch: int) -> bool:
         return is_stored(self.spark, self._folder(batch))
 
     def batches(self, after: int = -1, before: float = float("inf")) -> list[int]:
-        return [batch for batch in self._begun() if after < batch < before and self.has(batch)]
+        newer = takewhile(lambda batch: batch > after, self._begun())
+        return sorted(batch for batch in newer if batch < before and self.has(batch))
 
     def latest(self, before: float = float("inf")) -> int:
         """The highest committed batch number, or -1."""
-        newest_first = reversed(self._begun())
-        return next((batch for batch in newest_first if batch < before and self.has(batch)), -1)
+        return next((batch for batch in self._begun() if batch < before and self.has(batch)), -1)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Write a batch unless it is there already."""
-        if not self.has(batch):
-            schema = StructType.fromDDL(self.schema)
-            replacing(rows.select(*schema.fieldNames()).to(schema)).parquet(self._folder(batch))
+        if self.has(batch):
+            return
+        newest = sorted({batch, *islice(self._begun(), _MARKED_BATCHES)}, reverse=True)
+        marker = json.dumps(newest[:_MARKED_BATCHES]).encode()
+        files.write_bytes(self.spark, f"{self.path}/_newest", marker)
+        self._removers[batch] = files.claim_folder(self.spark, self._folder(batch))
+        schema = StructType.fromDDL(self.schema)
+        replacing(rows.select(*schema.fieldNames()).to(schema)).parquet(self._folder(batch))
+        for forgotten in self._removers.keys() - newest:
+            del self._removers[forgotten]
+
+    def expire(self, before: int) -> None:
+        """Remove the recent batches below a number that this very object wrote."""
+        for batch in [batch for batch in self._removers if batch < before]:
+            self._removers.pop(batch)()
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         batches = self.batches() if batches is None else batches
@@ -66,6 +94,9 @@ class KeyedTable:
 
     An upsert writes only the rows that changed. A read takes the latest snapshot and lays the
     changes since then, at most `snapshot_every` batches, over it. Null is a key like any other.
+
+    Unless told to `keep_log`, a writer removes those of its own folders that the last snapshot but
+    one supersedes. A reader thus has a whole period between two snapshots in which to finish.
     """
 
     spark: SparkSession
@@ -73,13 +104,14 @@ class KeyedTable:
     schema: str
     keys: Sequence[str]
     snapshot_every: int = 25
+    keep_log: bool = False
 
-    @property
+    @cached_property
     def changes(self) -> BatchLog:
-        """Every row that was ever upserted."""
+        """The upserted rows; all that ever were only with `keep_log`."""
         return BatchLog(self.spark, f"{self.path}/changes", self.schema)
 
-    @property
+    @cached_property
     def snapshots(self) -> BatchLog:
         return BatchLog(self.spark, f"{self.path}/snapshots", f"{self.schema}, changed_in long")
 
@@ -97,12 +129,20 @@ class KeyedTable:
         if batch < self.latest() and not self.has(batch):
             raise ValueError(f"batch {batch} comes too late: {self.path} has later ones")
         self.changes.append(rows, batch)
-        pending = self.changes.batches(after=self.snapshots.latest())
-        if len(pending) >= self.snapshot_every:
-            self.snapshots.append(self.read().withColumnRenamed(BATCH, "changed_in"), pending[-1])
+        previous = self.snapshots.latest()
+        pending = self.changes.batches(after=previous)
+        if len(pending) < self.snapshot_every:
+            return
+        self.snapshots.append(self.read().withColumnRenamed(BATCH, "changed_in"), pending[-1])
+        if not self.keep_log:
+            self.snapshots.expire(before=previous)
+            self.changes.expire(before=previous + 1)
 
     def read(self, before: float = float("inf")) -> DataFrame:
-        """The rows as they stood before a batch, each with the `batch` that last changed it."""
+        """The rows as they stood before a batch, each with the `batch` that last changed it.
+
+        Going back beyond the last snapshot but one needs a table that keeps its log.
+        """
         snapshot = self.snapshots.latest(before)
         pending = self.changes.batches(snapshot, before)
         if snapshot >= 0:

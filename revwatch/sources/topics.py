@@ -5,12 +5,14 @@ runs unchanged on Kafka, on a folder of JSON lines or on a recording.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import ClassVar
 from urllib.parse import parse_qsl
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -37,6 +39,9 @@ class Source(ABC):
 class Topic(Source):
     """Messages that a job can read and add to."""
 
+    def prepare(self, spark: SparkSession) -> None:
+        """Let readers start before the first message is sent, where that needs any step."""
+
     @abstractmethod
     def publish(self, messages: DataFrame, once: str | None = None) -> bool:
         """Send a batch from the executors, and say whether it was sent.
@@ -102,8 +107,8 @@ class KafkaTopic(Topic):
 class MessageFolder(Topic):
     """A folder of UTF-8 text files with one message on each line. Streams write it exactly once.
 
-    Lines have no number of their own: `received_at` is the time of the file, and `message_id` is a
-    hash of file and line, which equal lines of one file share.
+    `received_at` is the time of the file. `message_id` is a hash of the line's place, so equal lines
+    differ in it. It is the same in every read, except in a large file that Spark splits otherwise.
     """
 
     path: str
@@ -111,11 +116,15 @@ class MessageFolder(Topic):
 
     def _load(self, reader) -> DataFrame:
         lines = reader.options(recursiveFileLookup="true", **self.options).text(self.path)
-        return lines.select(
-            F.xxhash64("_metadata.file_path", "value").alias("message_id"),
-            as_clock_time(F.col("_metadata.file_modification_time")).alias("received_at"),
-            F.col("value").alias("payload"),
+        split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+        columns = (
+            F.xxhash64(split, _line_number(split)),
+            as_clock_time(F.col("_metadata.file_modification_time")),
+            F.col("value"),
         )
+        # A job's stored state is read back only if these columns are nullable, as in other sources.
+        nullable = (F.when(F.col("value").isNotNull(), column) for column in columns)
+        return lines.select(*nullable).toDF(*MESSAGES.fieldNames())
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._load(spark.read)
@@ -123,22 +132,49 @@ class MessageFolder(Topic):
     def stream(self, spark: SparkSession) -> DataFrame:
         return self._load(spark.readStream)
 
+    def prepare(self, spark: SparkSession) -> None:
+        files.make_folder(spark, self.path)
+
     def publish(self, messages: DataFrame, once: str | None = None) -> bool:
+        """A named batch is committed out of sight, and a replay only finishes moving it into view."""
         spark, payloads = messages.sparkSession, messages.select("payload")
         if files.exists(spark, f"{self.path}/_spark_metadata"):
             raise ValueError(f"a stream writes to {self.path}, so other files would go unread")
         if once is None:
             payloads.write.mode("append").text(self.path)
-        elif is_stored(spark, f"{self.path}/{once}"):
-            return False
-        else:
-            replacing(payloads).text(f"{self.path}/{once}")
-        return True
+            return True
+        staged = f"{self.path}/_batches/{once}"
+        if is_new := not is_stored(spark, staged):
+            replacing(payloads).text(staged)
+        for name in files.list_names(spark, staged):
+            if name.startswith("part-"):
+                files.move(spark, f"{staged}/{name}", f"{self.path}/{name}")
+        return is_new
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         return messages.select("payload").writeStream.format("text").option("path", self.path)
 
 
+def _line_number(split: Column) -> Column:
+    """Count the lines of each file split as they are read, which Spark's text source can't.
+
+    Only the split's number goes to Python, and nothing does for a job that ignores message ids.
+    """
+
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        current, counted = None, 0
+        for batch in batches:
+            splits, places = batch.to_numpy(), np.arange(len(batch))
+            firsts = np.where(splits != np.roll(splits, 1), places, -counted)
+            firsts[0] = -counted if splits[0] == current else 0
+            numbers = places - np.maximum.accumulate(firsts)
+            current, counted = splits[-1], numbers[-1] + 1
+            yield pa.array(numbers)
+
+    # Marked like this, the count sees every line: no filter is moved in front of it.
+    return F.arrow_udf(count, "long").asNondeterministic()(split)
+
+
 @dataclass(frozen=True)
 class Recording(Source):
     """Broker records kept as Parquet, with their own ids and times of arrival."""

@@ -38,6 +38,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/revwatch/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Let several outputs share one computation. Whatever is lost meanwhile is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` now into the shared folder and cut their lineage."""
     context = rows.sparkSession.sparkContext
@@ -61,9 +71,12 @@ def temporary_steps(spark: SparkSession) -> Iterator[Store]:
 
     Whatever is derived from them must be written elsewhere before the block ends.
     """
-    numbers = count()
-    with files.temporary_folder(spark, f"{shared_folder(spark)}/revwatch") as folder:
+    folder, numbers = scratch_path(spark, "steps"), count()
+    remove = files.claim_folder(spark, folder)
+    try:
         yield lambda rows: _written(rows, f"{folder}/{next(numbers)}")
+    finally:
+        remove()
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:

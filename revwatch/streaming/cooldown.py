@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from revwatch.functions.clock import SECOND, epoch_micros, from_epoch_micros
 from revwatch.operators.joins import lookup_join
 from revwatch.operators.messages import decode
-from revwatch.operators.throttle import throttle
+from revwatch.operators.throttle import throttled
 from revwatch.sources.incremental import BATCH, BatchLog, KeyedTable
 from revwatch.sources.topics import Source
-from revwatch.sources.workspace import materialize, scratch_path
+from revwatch.sources.workspace import cached, scratch_path
 from revwatch.streaming.replay import ordered_deliveries
-from revwatch.streaming.runner import BACKLOG, Queries, cached, launch_batches, wait_for
+from revwatch.streaming.runner import BACKLOG, Queries, launch_batches, wait_for
 
 COOLDOWN_SECONDS = 60
 
@@ -22,8 +22,8 @@ def notification_table(spark: SparkSession, path: str) -> BatchLog:
     return BatchLog(spark, path, schema)
 
 
-def _periods(alerts: DataFrame, open_periods: DataFrame, cooldown: int) -> DataFrame:
-    """One row per cooling-off period that the alerts touch, with the number of `alerts` in it.
+def _instants(alerts: DataFrame, open_periods: DataFrame) -> DataFrame:
+    """One row per car and time, with its number of `alerts` and the first `message_id`.
 
     A car's open period takes part as a stand-in for the alerts that it holds already. An alert that
     arrives out of order, before that period's start, falls into it too.
@@ -37,7 +37,7 @@ def _periods(alerts: DataFrame, open_periods: DataFrame, cooldown: int) -> DataF
         F.lit(1).alias("alerts"),
     )
     # Only carried rows have a batch. Their period was notified of already, so it gets no message.
-    instants = (
+    return (
         arrivals.unionByName(carried, allowMissingColumns=True)
         .groupBy("car_id", "time_us")
         .agg(
@@ -45,11 +45,22 @@ def _periods(alerts: DataFrame, open_periods: DataFrame, cooldown: int) -> DataF
             F.sum("alerts").alias("alerts"),
         )
     )
+
+
+def _periods(instants: DataFrame) -> DataFrame:
+    """One row per cooling-off period that the throttled instants touch."""
+    order = Window.partitionBy("car_id").orderBy("time_us")
     return (
-        throttle(materialize(instants), cooldown)
-        .groupBy("car_id", "passed_us")
+        instants.groupBy("car_id", "passed_us")
         .agg(F.min_by("message_id", "time_us").alias("message_id"), F.sum("alerts").alias("alerts"))
         .withColumnRenamed("passed_us", "time_us")
+        .withColumns(
+            {
+                "notified_at": from_epoch_micros(F.col("time_us")),
+                "held_back": F.lag("alerts", default=1).over(order) - 1,
+                "is_latest": F.lead("time_us").over(order).isNull(),
+            }
+        )
     )
 
 
@@ -70,19 +81,14 @@ def start_alert_cooldown(
     notifications = notification_table(spark, table)
     schema = "car_id int, time_us long, alerts long"
     latest = KeyedTable(spark, f"{checkpoint}/latest-periods", schema, ["car_id"])
-    order = Window.partitionBy("car_id").orderBy("time_us")
+    wait = cooldown_seconds * SECOND
 
     def notify(alerts: DataFrame, batch: int) -> None:
-        with cached(alerts):
-            periods = _periods(alerts, latest.read(before=batch), cooldown_seconds * SECOND)
-        periods = periods.withColumns(
-            {
-                "notified_at": from_epoch_micros(F.col("time_us")),
-                "held_back": F.lag("alerts", default=1).over(order) - 1,
-                "is_latest": F.lead("time_us").over(order).isNull(),
-            }
-        )
-        with cached(periods):
+        with (
+            cached(alerts),
+            throttled(_instants(alerts, latest.read(before=batch)), wait) as instants,
+            cached(_periods(instants)) as periods,
+        ):
             notifications.append(periods.where(F.col("message_id").isNotNull()), batch)
             latest.upsert(periods.where("is_latest"), batch)
 

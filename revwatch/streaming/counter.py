@@ -20,12 +20,11 @@ from revwatch.operators.summary import (
 )
 from revwatch.sources.incremental import BATCH, KeyedTable
 from revwatch.sources.topics import Source, recording
-from revwatch.sources.workspace import scratch_path
+from revwatch.sources.workspace import cached, scratch_path
 from revwatch.streaming.replay import deliveries, deliveries_cut_at, ordered_deliveries
 from revwatch.streaming.runner import (
     BACKLOG,
     Queries,
-    cached,
     launch_batches,
     launch_upserts,
     wait_for,
@@ -41,7 +40,6 @@ COUNTER_CADENCE = "1 minute"
 DELIVERY_CUTS = (datetime(2024, 3, 1, 23, 0, 30), datetime(2024, 3, 2, 0, 55, 30))
 
 _COUNTED_FIELDS = ("color_name", *SENSORS)
-_CONSOLE_ROWS = 1440
 
 
 class Clock(StrEnum):
@@ -53,10 +51,24 @@ class Clock(StrEnum):
 
 
 def summary_table(
-    spark: SparkSession, path: str, colors: Sequence[str] = COUNTED_COLORS
+    spark: SparkSession, path: str, colors: Sequence[str] = COUNTED_COLORS, keep_log: bool = False
 ) -> KeyedTable:
     """The counter's table: one row per window."""
-    return KeyedTable(spark, path, summary_schema(colors), ["window_start"])
+    return KeyedTable(spark, path, summary_schema(colors), ["window_start"], keep_log=keep_log)
+
+
+def print_windows(windows: DataFrame) -> None:
+    """Print all rows in order of time, fetching one partition at a time."""
+    widths = [max(len(name), 19 if "timestamp" in kind else 0) for name, kind in windows.dtypes]
+
+    def line(values: Sequence) -> str:
+        cells = ("NULL" if value is None else str(value) for value in values)
+        return "|" + "|".join(map(str.ljust, cells, widths)) + "|"
+
+    for number, row in enumerate(windows.orderBy("window_start").toLocalIterator()):
+        if number == 0:
+            print(line(windows.columns))
+        print(line(row))
 
 
 def stamp(messages: DataFrame, clock: Clock) -> DataFrame:
@@ -84,10 +96,14 @@ def start_counter(
     window: str = SUMMARY_WINDOW,
     colors: Sequence[str] = COUNTED_COLORS,
     console: bool = True,
+    keep_log: bool = False,
     cadence: str = COUNTER_CADENCE,
 ) -> Queries:
-    """Summarise alerts per window; store, and print, the windows that each trigger changes."""
-    summary = summary_table(spark, table, colors)
+    """Summarise alerts per window; store, and print, the windows that each trigger changes.
+
+    With `keep_log`, the table also keeps every row that was ever emitted.
+    """
+    summary = summary_table(spark, table, colors, keep_log)
     changes = summarize_alerts(stamp(source.stream(spark), clock), "instant", window, colors)
     if not console:
         return launch_upserts(changes, summary, checkpoint, cadence)
@@ -95,8 +111,7 @@ def start_counter(
     def store_and_print(changed: DataFrame, batch: int) -> None:
         with cached(changed):
             summary.upsert(changed, batch)
-            if not changed.isEmpty():
-                changed.orderBy("window_start").show(_CONSOLE_ROWS, truncate=False)
+            print_windows(changed)
 
     return launch_batches(changes, store_and_print, checkpoint, cadence, [summary])
 
@@ -126,10 +141,12 @@ def start_event_time_summary(
     ]
 
 
-def _count_backlog(spark: SparkSession, source: Source, work: str, clock: Clock) -> None:
+def _count_backlog(
+    spark: SparkSession, source: Source, work: str, clock: Clock, keep_log: bool = False
+) -> None:
     paths = f"{work}/summary", f"{work}/checkpoint"
-    console = clock == Clock.WALL
-    wait_for(start_counter(spark, source, *paths, clock=clock, console=console, cadence=BACKLOG))
+    options = {"clock": clock, "console": clock == Clock.WALL, "keep_log": keep_log}
+    wait_for(start_counter(spark, source, *paths, **options, cadence=BACKLOG))
 
 
 def run_stream_alert_counter(
@@ -161,7 +178,7 @@ def run_stream_counter_updates(
     alerts, emitted = recording(data_dir, "alert_messages"), []
     for delivery, source in enumerate(deliveries_cut_at(spark, alerts, [*map(micros_of, cuts)]), 1):
         before = log.latest()
-        _count_backlog(spark, source, work, Clock.EVENT)
+        _count_backlog(spark, source, work, Clock.EVENT, keep_log=True)
         changed = log.read(log.batches(after=before)).drop(BATCH)
         emitted.append(changed.select(F.lit(delivery).alias("delivery"), "*"))
     return reduce(DataFrame.unionByName, emitted)

@@ -1,21 +1,27 @@
 """The detection job, with the fixed alert rule or with an rpm limit for each model."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import STANDARD_RULE, AlertRule, wrong_gear
 from revwatch.functions.readings import SENSORS
-from revwatch.operators.enrichment import model_of_car, with_car
+from revwatch.operators.enrichment import model_of_car
+from revwatch.operators.joins import StandingLookup
 from revwatch.operators.messages import ENRICHED_FIELDS, decode, encode, payload_fields
 from revwatch.plans.alerting.tuning import model_rpm_limits
 from revwatch.sources.tables import read_stored, read_table, read_tables, replace_table
 from revwatch.sources.topics import MessageFolder, Source, Topic
-from revwatch.sources.workspace import materialize, scratch_path
-from revwatch.streaming.enrichment import first_car_ids
+from revwatch.sources.workspace import scratch_path
 from revwatch.streaming.replay import deliveries
-from revwatch.streaming.runner import BACKLOG, CONTINUOUS, Queries, launch_to_topic, wait_for
+from revwatch.streaming.runner import (
+    BACKLOG,
+    CONTINUOUS,
+    Queries,
+    launch_batches,
+    launch_to_topic,
+    publish_batch,
+    wait_for,
+)
 
 RPM_LIMIT_PERCENTILE = 90
 RPM_LIMITS = "model_id long, rpm_limit int"
@@ -54,16 +60,18 @@ def start_adaptive_detection(
     The rule's own limit serves for unknown cars and for models without a history.
     """
     models = model_of_car(read_table(spark, lookups, "cars"))
-    per_car = materialize(models.join(read_stored(spark, limits, RPM_LIMITS), "model_id", "left"))
-    suspects = decode(source.stream(spark), ["car_id", *SENSORS]).where(rule.fast() & wrong_gear())
+    per_car = models.join(read_stored(spark, limits, RPM_LIMITS), "model_id", "left")
+    register = StandingLookup(per_car, "car_id")
     record = F.struct("message_id", "car_id", "model_id", *SENSORS, "rpm_limit")
-    alerts = (
-        with_car(suspects, per_car, partial(first_car_ids, spark, source))
-        .fillna({"rpm_limit": rule.min_rpm})
-        .where(F.col("rpm") >= F.col("rpm_limit"))
-        .select(F.to_json(record).alias("payload"))
-    )
-    return launch_to_topic(alerts, sink, checkpoint, cadence)
+
+    def send(suspects: DataFrame, batch: int) -> None:
+        with register.joined_to(suspects) as joined:
+            alerts = joined.fillna({"rpm_limit": rule.min_rpm}).where("rpm >= rpm_limit")
+            publish_batch(alerts.select(F.to_json(record).alias("payload")), batch, sink)
+
+    readings = decode(source.stream(spark), ["car_id", *SENSORS]).drop("received_at", "payload")
+    sink.prepare(spark)
+    return launch_batches(readings.where(rule.fast() & wrong_gear()), send, checkpoint, cadence)
 
 
 def run_model_rpm_limits(

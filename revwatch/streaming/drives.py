@@ -59,7 +59,11 @@ def all_drives(spark: SparkSession, table: str, checkpoint: str) -> DataFrame:
         return finished
     state = spark.read.format("statestore").load(checkpoint)
     # A state row holds the grouping columns and then the aggregates, in their order but unnamed.
-    return finished.union(state.select(F.inline(F.array("value"))).drop("session_window"))
+    still_open = state.select(F.inline(F.array("value"))).drop("session_window")
+    types = [[kind for _, kind in each.dtypes] for each in (still_open, finished)]
+    if still_open.columns[0] != "car_id" or types[0] != types[1]:
+        raise ValueError(f"{checkpoint} holds no drives in the known layout: {still_open.dtypes}")
+    return finished.union(still_open)
 
 
 def run_stream_drives(

@@ -1,46 +1,45 @@
 """The enrichment job: sensor messages in, enriched messages out."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revwatch.functions.alerts import expected_gear
 from revwatch.functions.clock import epoch_micros
-from revwatch.operators.enrichment import CAR_DETAILS, Dimensions, enrich
+from revwatch.operators.enrichment import CAR_DETAILS, Dimensions
+from revwatch.operators.joins import StandingLookup
 from revwatch.operators.messages import ENRICHED_FIELDS, READING_FIELDS, decode, encode
 from revwatch.plans.fleet.register import newest_load
-from revwatch.sources.tables import read_stored, read_table, replace_table, table_path
+from revwatch.sources.incremental import BATCH, BatchLog
+from revwatch.sources.tables import read_table, replace_table, table_path
 from revwatch.sources.topics import MessageFolder, Source, Topic, recording
-from revwatch.sources.workspace import materialize, scratch_path
+from revwatch.sources.workspace import scratch_path
 from revwatch.streaming.replay import deliveries, deliveries_cut_at
 from revwatch.streaming.runner import (
     BACKLOG,
     CONTINUOUS,
     Queries,
-    launch_to_table,
-    launch_to_topic,
+    launch_batches,
+    publish_batch,
     wait_for,
 )
 
-ATTRIBUTIONS = (
-    "message_id long, fleet_version int, event_id string, car_id int, "
-    "driver_id string, brand_name string, model_name string, color_name string"
-)
 
-_SAMPLED_MESSAGES = 20_000
+def attribution_table(spark: SparkSession, path: str) -> BatchLog:
+    """One row per message and car, with the version of the fleet that it was given."""
+    schema = (
+        "message_id long, fleet_version int, event_id string, car_id int, "
+        "driver_id string, brand_name string, model_name string, color_name string"
+    )
+    return BatchLog(spark, path, schema)
 
 
-def first_car_ids(spark: SparkSession, source: Source) -> DataFrame:
-    """What a join with a large register takes as typical of a stream: its first messages' cars."""
-    car_ids = decode(source.read(spark), ["car_id"]).select("car_id")
-    return spark.createDataFrame(car_ids.take(_SAMPLED_MESSAGES), car_ids.schema)
+def _register(spark: SparkSession, lookups: str) -> StandingLookup:
+    # The job keeps its own copy of the lookups, so replacing them can't break a running job.
+    return StandingLookup(Dimensions.read(spark, lookups).car_details(), "car_id")
 
 
-def _enriched_stream(spark: SparkSession, source: Source, lookups: str) -> DataFrame:
-    # The job keeps its own copy of the lookups, so replacing them can't break a running job.
-    car_details = materialize(Dimensions.read(spark, lookups).car_details())
-    readings = decode(source.stream(spark), READING_FIELDS)
-    return enrich(readings, car_details, partial(first_car_ids, spark, source))
+def _readings(spark: SparkSession, source: Source, *fields: str) -> DataFrame:
+    return decode(source.stream(spark), fields).select("message_id", *fields)
 
 
 def start_enrichment(
@@ -57,8 +56,15 @@ def start_enrichment(
     `lookups` is the data folder with the three lookup tables. They are read once, at start-up:
     restart the job from its checkpoint to pick up new ones.
     """
-    messages = encode(_enriched_stream(spark, source, lookups), ENRICHED_FIELDS)
-    return launch_to_topic(messages, sink, checkpoint, cadence)
+    register = _register(spark, lookups)
+
+    def send(readings: DataFrame, batch: int) -> None:
+        with register.joined_to(readings) as joined:
+            enriched = joined.withColumn("expected_gear", expected_gear())
+            publish_batch(encode(enriched, ENRICHED_FIELDS), batch, sink)
+
+    sink.prepare(spark)
+    return launch_batches(_readings(spark, source, *READING_FIELDS), send, checkpoint, cadence)
 
 
 def start_attribution(
@@ -72,11 +78,14 @@ def start_attribution(
     cadence: str = CONTINUOUS,
 ) -> Queries:
     """Enrich into a table that also records which version of the fleet each message was given."""
-    version = F.lit(fleet_version).alias("fleet_version")
-    attributed = _enriched_stream(spark, source, lookups).select(
-        "message_id", version, "event_id", "car_id", *CAR_DETAILS
-    )
-    return launch_to_table(attributed, table, checkpoint, cadence)
+    register, attributions = _register(spark, lookups), attribution_table(spark, table)
+
+    def store(readings: DataFrame, batch: int) -> None:
+        with register.joined_to(readings) as joined:
+            attributions.append(joined.withColumn("fleet_version", F.lit(fleet_version)), batch)
+
+    readings = _readings(spark, source, "event_id", "car_id")
+    return launch_batches(readings, store, checkpoint, cadence, [attributions])
 
 
 def run_stream_enrichment(
@@ -107,4 +116,4 @@ def run_stream_enrichment_fleet_reload(spark: SparkSession, data_dir: str) -> Da
                 spark, source, lookups, table, checkpoint, fleet_version=version, cadence=BACKLOG
             )
         )
-    return read_stored(spark, table, ATTRIBUTIONS)
+    return attribution_table(spark, table).read().drop(BATCH)

@@ -5,16 +5,21 @@ from pyspark.sql import functions as F
 
 from revwatch.functions.clock import parse_wire_time
 from revwatch.functions.readings import SENSORS, has_event_id, sound
-from revwatch.operators.messages import ENRICHED_FIELDS, READING_FIELDS, decode, decode_typed
+from revwatch.operators.messages import (
+    ENRICHED_FIELDS,
+    READING_FIELDS,
+    decode,
+    decode_typed,
+    is_whole_object,
+)
 from revwatch.sources.incremental import BatchLog
 from revwatch.sources.tables import read_stored
 from revwatch.sources.topics import Source
-from revwatch.sources.workspace import scratch_path
+from revwatch.sources.workspace import cached, scratch_path
 from revwatch.streaming.replay import deliveries
 from revwatch.streaming.runner import (
     BACKLOG,
     Queries,
-    cached,
     launch_batches,
     launch_to_table,
     wait_for,
@@ -49,7 +54,7 @@ def with_verdict(sensor_messages: DataFrame) -> DataFrame:
     incomplete = F.greatest(~has_event_id(), *(F.col(name).isNull() for name in READING_FIELDS))
     verdict = (
         F.when(payload.isNull() | payload.rlike(r"\A\s*\z"), "empty")
-        .when(corrupt & F.json_object_keys(payload).isNull(), "not_object")
+        .when(~is_whole_object(payload), "not_object")
         .when(corrupt, "mistyped")
         .when(incomplete, "missing_field")
         .when(taken.isNull(), "bad_time")

@@ -1,117 +1,186 @@
-"""Watch the detection job by matching its input stream with its output stream."""
+"""Watch the detection job by matching its input stream with its output stream.
 
-from collections.abc import Sequence
+Spark's own join of two streams waits for the slower one, so it would say nothing while detection is
+down, and it drops what its watermark has passed. Here each micro-batch is joined with a table of the
+messages that can still match. Each topic has its own clock: the newest arrival that it has shown.
+"""
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import RULE_FIELDS, STANDARD_RULE, AlertRule
-from revwatch.functions.basics import floor_to
-from revwatch.functions.clock import SECOND, as_instant, seconds_interval
+from revwatch.functions.basics import floor_to, is_true
+from revwatch.functions.clock import SECOND, epoch_micros, from_epoch_micros
 from revwatch.functions.readings import has_event_id
+from revwatch.operators.joins import salted_join
 from revwatch.operators.messages import decode
-from revwatch.sources.tables import read_stored
+from revwatch.sources.incremental import BATCH, BatchLog
 from revwatch.sources.topics import Source
-from revwatch.sources.workspace import scratch_path
+from revwatch.sources.workspace import cached, scratch_path
 from revwatch.streaming.replay import joint_deliveries
-from revwatch.streaming.runner import BACKLOG, Queries, has_state, launch_to_table, wait_for
-from revwatch.streaming.timeliness import watermarked
+from revwatch.streaming.runner import BACKLOG, Queries, launch_batches, wait_for
+from revwatch.streaming.timeliness import allowed_disorder
 
 DEADLINE_SECONDS = 120
-SALTS = 2
-LATENCIES = "enriched_message_id long, alert_message_id long, event_id string, latency_us long"
 
+_DUE, _SENT = "due", "sent"
 
-def _period(instant: Column, deadline_seconds: int) -> Column:
-    return floor_to(F.unix_micros(instant), 2 * deadline_seconds * SECOND)
 
+def latency_log(spark: SparkSession, path: str) -> BatchLog:
+    """One row per match, and one with a null alert per miss. A later match overrules a miss."""
+    schema = "enriched_message_id long, alert_message_id long, event_id string, latency_us long"
+    return BatchLog(spark, path, schema)
 
-def _arrivals(messages: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
-    return watermarked(decode(messages, fields), as_instant(F.col("received_at")), name=name)
 
+def overtaken_log(spark: SparkSession, path: str) -> BatchLog:
+    """The `due` and `sent` alerts that came so late that a partner may have been released."""
+    schema = "side string, message_id long, event_id string, received_at timestamp_ntz"
+    return BatchLog(spark, path, schema)
 
-def _due(enriched: DataFrame, rule: AlertRule, deadline_seconds: int, salts: int) -> DataFrame:
-    """The alerts that are due, each in one period and salt. Those without an id are scattered."""
-    period = _period(F.col("due_at"), deadline_seconds)
-    return (
-        _arrivals(enriched, ["event_id", *RULE_FIELDS], "due_at")
-        .where(rule.matches_enriched())
-        .select(
-            F.col("message_id").alias("enriched_message_id"),
-            "event_id",
-            "due_at",
-            F.when(has_event_id(), period).otherwise(F.col("message_id")).alias("due_period"),
-            F.pmod(F.hash("message_id"), F.lit(salts)).alias("due_salt"),
-        )
+
+def _held_log(spark: SparkSession, checkpoint: str) -> BatchLog:
+    """What is held after each batch. A row without a message carries its side's clock."""
+    schema = "side string, message_id long, event_id string, time_us long, reported boolean"
+    return BatchLog(spark, f"{checkpoint}/held", schema)
+
+
+def _held(log: BatchLog, before: float = float("inf")) -> DataFrame:
+    latest = log.latest(before)
+    return log.read([latest] if latest >= 0 else []).drop(BATCH)
+
+
+def held_messages(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The due and sent alerts that the job with this checkpoint may still have to match."""
+    return _held(_held_log(spark, checkpoint)).where(F.col("message_id").isNotNull())
+
+
+def _arrivals(messages: DataFrame, side: str, is_alert: Column) -> DataFrame:
+    return messages.select(
+        F.lit(side).alias("side"),
+        *(F.when(is_alert, F.col(name)).alias(name) for name in ("message_id", "event_id")),
+        epoch_micros(F.col("received_at")).alias("time_us"),
+        F.lit(False).alias("reported"),
     )
 
 
-def _sent(alerts: DataFrame, deadline_seconds: int, salts: int) -> DataFrame:
-    """The alerts that were sent, copied to every period and salt that may hold their cause."""
-    sent_at = F.col("sent_at")
-    due_between = sent_at - seconds_interval(deadline_seconds), sent_at
-    periods = F.array(*(_period(time, deadline_seconds) for time in due_between))
+def _clocks(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("side").agg(F.max("time_us").alias("time_us"))
+
+
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.where((F.col("side") == side) & F.col("message_id").isNotNull())
+
+
+def _behind(clock: int | None, micros: int) -> Column:
+    return is_true(F.col("time_us") + micros < F.lit(clock).cast("long"))
+
+
+def _matches(rows: DataFrame, deadline: int) -> DataFrame:
+    """The pairs with a new member. A flooding id is split by period of time, and then salted."""
+    time, keys = F.col("time_us"), ["event_id", "period", "is_new"]
+    named = rows.where(has_event_id())
+    due = _side(named, _DUE).withColumn("period", floor_to(time, deadline + 1))
+    periods = F.array(*(floor_to(at, deadline + 1) for at in (time - deadline, time)))
+    sent = (
+        _side(named, _SENT)
+        .withColumn("period", F.explode(F.array_distinct(periods)))
+        # A held alert meets only the new due ones; a new alert meets the held ones as well.
+        .withColumn("is_new", F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("is_new")))))
+        .select(*keys, F.col("message_id").alias("alert_message_id"), time.alias("sent_us"))
+    )
+    latency = (F.col("sent_us") - time).alias("latency_us")
     return (
-        _arrivals(alerts, ["event_id"], "sent_at")
-        .where(has_event_id())
-        .select(
-            F.col("message_id").alias("alert_message_id"),
-            F.col("event_id").alias("sent_id"),
-            "sent_at",
-            F.explode(F.array_distinct(periods)).alias("sent_period"),
-        )
-        .withColumn("sent_salt", F.explode(F.lit(list(range(salts)))))
+        salted_join(due, sent, keys, "inner")
+        .select("message_id", "alert_message_id", "event_id", latency)
+        .where(F.col("latency_us").between(0, deadline))
     )
 
 
+@dataclass(frozen=True)
+class _Watch:
+    """The job's tables, and its deadline and allowed disorder in microseconds."""
+
+    latencies: BatchLog
+    overtaken: BatchLog
+    held: BatchLog
+    deadline: int
+    disorder: int
+
+    def advance(self, arrivals: DataFrame, batch: int) -> None:
+        held = _held(self.held, before=batch).withColumn("is_new", F.lit(False))
+        with cached(held.unionByName(arrivals.withColumn("is_new", F.lit(True)))) as rows:
+            self.overtaken.append(self._overtaken(rows, dict(_clocks(held).collect())), batch)
+            clocks = dict(_clocks(rows).collect())
+            is_overdue = _behind(clocks.get(_DUE), self.deadline) | ~has_event_id()
+            with cached(_matches(rows, self.deadline)) as matches:
+                matched = matches.select("message_id", F.lit(True).alias("matched")).distinct()
+                due = _side(rows, _DUE).join(matched, "message_id", "left").fillna(False)
+                misses = due.where(is_overdue & ~F.col("matched") & ~F.col("reported"))
+                found = matches.unionByName(misses, allowMissingColumns=True)
+                self.latencies.append(found.withColumn("enriched_message_id", found.message_id), batch)
+                due = due.withColumn("reported", F.col("reported") | F.col("matched") | is_overdue)
+                self.held.append(self._still_needed(rows, due, clocks), batch)
+        self.held.expire(before=self.held.latest(before=batch))
+
+    def _overtaken(self, rows: DataFrame, clocks: dict[str, int]) -> DataFrame:
+        new = rows.where("is_new").withColumn("received_at", from_epoch_micros(F.col("time_us")))
+        due, sent = (
+            _side(new, side).where(_behind(clocks.get(side), self.disorder))
+            for side in (_DUE, _SENT)
+        )
+        return due.union(sent)
+
+    def _still_needed(self, rows: DataFrame, due: DataFrame, clocks: dict[str, int]) -> DataFrame:
+        is_closed = _behind(clocks.get(_SENT), self.deadline + self.disorder)
+        sent = _side(rows, _SENT).where(~_behind(clocks.get(_DUE), self.disorder))
+        alerts = due.where(~is_closed).drop("matched").unionByName(sent).where(has_event_id())
+        return alerts.unionByName(_clocks(rows), allowMissingColumns=True).hint("rebalance")
+
+
 def start_alert_latency(
     spark: SparkSession,
     enriched: Source,
     alerts: Source,
     table: str,
+    overtaken_table: str,
     checkpoint: str,
     *,
     rule: AlertRule = STANDARD_RULE,
     deadline_seconds: int = DEADLINE_SECONDS,
-    salts: int = SALTS,
+    disorder_seconds: int | None = None,
     cadence: str = "1 minute",
 ) -> Queries:
     """Record how long each due alert took to reach the alert topic, or that it missed the deadline.
 
-    A miss is recorded, and state released, once both topics have moved past the deadline. An id
-    that floods the stream is split by period of time and then `salts` ways. Each salt holds a copy
-    of the recently sent alerts; `salts` must stay the same for the life of a checkpoint.
+    A miss is recorded once the enriched topic has moved past the deadline, even if the alert topic
+    is silent. A message is released once the other topic has moved `disorder_seconds`, by default
+    those of the session, past its last chance. One that comes further out of order than that is
+    still matched with what is held, and is also listed in `overtaken_table`.
     """
-    due = _due(enriched.stream(spark), rule, deadline_seconds, salts)
-    sent = _sent(alerts.stream(spark), deadline_seconds, salts)
-    due_at, sent_at = F.col("due_at"), F.col("sent_at")
-    is_match = [
-        F.col("event_id") == F.col("sent_id"),
-        F.col("due_period") == F.col("sent_period"),
-        F.col("due_salt") == F.col("sent_salt"),
-        sent_at.between(due_at, due_at + seconds_interval(deadline_seconds)),
-    ]
-    latencies = due.join(sent, is_match, "left").select(
-        "enriched_message_id",
-        "alert_message_id",
-        "event_id",
-        (F.unix_micros(sent_at) - F.unix_micros(due_at)).alias("latency_us"),
-    )
-    return launch_to_table(latencies, table, checkpoint, cadence)
+    disorder = allowed_disorder(spark) if disorder_seconds is None else disorder_seconds
+    tables = latency_log(spark, table), overtaken_log(spark, overtaken_table)
+    held = _held_log(spark, checkpoint)
+    watch = _Watch(*tables, held, deadline_seconds * SECOND, disorder * SECOND)
+    readings = decode(enriched.stream(spark), ["event_id", *RULE_FIELDS])
+    due = _arrivals(readings, _DUE, rule.matches_enriched())
+    both = due.union(_arrivals(decode(alerts.stream(spark), ["event_id"]), _SENT, F.lit(True)))
+    return launch_batches(both, watch.advance, f"{checkpoint}/query", cadence, [*tables, held])
 
 
-def all_latencies(spark: SparkSession, table: str, checkpoint: str) -> DataFrame:
-    """What a stopped job has recorded, plus a miss for each due alert that it is still waiting on.
+def reported_latencies(spark: SparkSession, table: str) -> DataFrame:
+    """The matches so far, and the misses that no match has overruled."""
+    log, is_match = latency_log(spark, table).read().drop(BATCH), F.col("latency_us").isNotNull()
+    misses = log.where(~is_match).join(log.where(is_match), "enriched_message_id", "left_anti")
+    return log.where(is_match).unionByName(misses)
 
-    The waiting ones are read from the job's state, which stays as it is for a later resume.
-    """
-    recorded = read_stored(spark, table, LATENCIES)
-    if not has_state(spark, checkpoint):
-        return recorded
-    held = spark.read.format("statestore").option("joinSide", "left").load(checkpoint)
-    due = held.select("value.enriched_message_id", "value.event_id")
-    waiting = due.join(recorded, "enriched_message_id", "left_anti")
-    return recorded.unionByName(waiting, allowMissingColumns=True)
+
+def all_latencies(spark: SparkSession, table: str, checkpoint: str) -> DataFrame:
+    """What a stopped job has reported, plus a miss for each due alert that it is still waiting on."""
+    waiting = _side(held_messages(spark, checkpoint), _DUE).where(~F.col("reported"))
+    misses = waiting.select(F.col("message_id").alias("enriched_message_id"), "event_id")
+    return reported_latencies(spark, table).unionByName(misses, allowMissingColumns=True)
 
 
 def run_stream_alert_latency(
@@ -120,7 +189,7 @@ def run_stream_alert_latency(
     """Match the recorded enriched and alert topics, and return each alert's delay or absence."""
     work = scratch_path(spark, "alert-latency")
     table, checkpoint = f"{work}/latencies", f"{work}/checkpoint"
-    topics = ["enriched_messages", "alert_messages"]
+    paths, topics = (table, f"{work}/overtaken", checkpoint), ["enriched_messages", "alert_messages"]
     for sources in joint_deliveries(spark, data_dir, topics, delivery_size):
-        wait_for(start_alert_latency(spark, *sources, table, checkpoint, cadence=BACKLOG))
+        wait_for(start_alert_latency(spark, *sources, *paths, cadence=BACKLOG))
     return all_latencies(spark, table, checkpoint)

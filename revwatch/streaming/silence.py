@@ -8,9 +8,9 @@ from revwatch.functions.clock import SECOND, epoch_micros, from_epoch_micros
 from revwatch.operators.messages import decode
 from revwatch.sources.incremental import KeyedTable
 from revwatch.sources.topics import Source
-from revwatch.sources.workspace import scratch_path
+from revwatch.sources.workspace import cached, scratch_path
 from revwatch.streaming.replay import ordered_deliveries
-from revwatch.streaming.runner import BACKLOG, Queries, cached, launch_batches, wait_for
+from revwatch.streaming.runner import BACKLOG, Queries, launch_batches, wait_for
 
 SILENCE_SECONDS = 300
 

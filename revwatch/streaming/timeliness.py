@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.basics import is_true
@@ -12,8 +12,13 @@ from revwatch.streaming.runner import Queries, launch_to_table
 
 TOLERANCE_SECONDS = 600
 
-# How far the partitions of a topic may run apart. Every watermark waits this much longer.
-DISORDER_SECONDS = 30
+DISORDER_SETTING = "spark.revwatch.disorderSeconds"
+DEFAULT_DISORDER_SECONDS = 30
+
+
+def allowed_disorder(spark: SparkSession) -> int:
+    """The seconds by which the partitions of a topic may run apart. Every watermark adds them."""
+    return int(spark.conf.get(DISORDER_SETTING, str(DEFAULT_DISORDER_SECONDS)))
 
 
 def is_timely(tolerance_seconds: int) -> Column:
@@ -26,7 +31,7 @@ def watermarked(
     rows: DataFrame, instant: Column, delay_seconds: int = 0, name: str = "instant"
 ) -> DataFrame:
     """Add the column that windows and joins are to use, with its watermark."""
-    delay = f"{delay_seconds + DISORDER_SECONDS} seconds"
+    delay = f"{delay_seconds + allowed_disorder(rows.sparkSession)} seconds"
     return rows.withColumn(name, instant).withWatermark(name, delay)
 
 

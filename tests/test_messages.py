@@ -10,6 +10,7 @@ from revwatch.functions import clock
 from revwatch.operators.messages import READING_FIELDS, decode, decode_typed, encode
 from revwatch.sources.topics import MessageFolder
 from revwatch.sources.workspace import scratch_path
+from revwatch.streaming.landing import with_verdict
 from tests.awkward import BAD_TIMES
 from tests.compare import assert_same_rows, frame, plan_of, rows_of
 
@@ -45,6 +46,22 @@ def test_damage_costs_only_the_damaged_field(spark):
     assert {payload: tuple(rest) for payload, *rest in decoded.collect()} == expected
 
 
+def test_a_number_in_a_text_field_keeps_its_text(spark):
+    numbers = ["1.50", "1e3", "-0", "0", "-2E-7", "1e999", "17", "9" * 40, "0.12345678901234567891"]
+    expected = {f'{{"x": {{"event_id": 2.0}}, "event_id" : {n}, "rpm": 1}}': n for n in numbers}
+    expected['{"event_id": "1.0", "rpm": 1}'] = "1.0"
+    messages = frame(spark, [(payload,) for payload in expected], "payload string")
+    decoded = decode(messages, ["event_id", "rpm"], flag_corrupt=True)
+    assert rows_of(decoded) == [(*pair, 1, False) for pair in sorted(expected.items())]
+
+
+def test_validation_refuses_text_after_the_object(spark):
+    reading = '{"event_id":"a","event_time":"2024-01-01 00:00:00","car_id":1,"speed":1,"rpm":1,"gear":1}'
+    endings = {"": "ok", " \n": "ok"} | dict.fromkeys([" junk", reading, ",{}", "]"], "not_object")
+    messages = frame(spark, [(reading + end, end) for end in endings], "payload string, end string")
+    assert dict(with_verdict(messages).select("end", "verdict").collect()) == endings
+
+
 def test_encoding_is_compact_and_loses_nothing(spark):
     readings = frame(
         spark,

@@ -4,21 +4,35 @@ All messages, the broken ones included, are made up for these tests.
 """
 
 import json
+import os
 import shutil
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
 
 from revwatch.schemas import MESSAGES
 from revwatch.sources.topics import MessageFolder, Recording
+from revwatch.sources.workspace import shared_folder
 from revwatch.streaming.chain import start_chain
 from revwatch.streaming.cooldown import notification_table, start_alert_cooldown
 from revwatch.streaming.counter import Clock, start_counter, start_event_time_summary, summary_table
 from revwatch.streaming.dedup import start_alert_dedup
 from revwatch.streaming.drives import all_drives, start_drives
-from revwatch.streaming.landing import quarantine_table, sound_readings_table, start_quarantine
-from revwatch.streaming.latency import SALTS, start_alert_latency
+from revwatch.streaming.gauges import alert_rate_table, start_sliding_alert_rate
+from revwatch.streaming.landing import (
+    quarantine_table,
+    sound_readings_table,
+    start_alert_landing,
+    start_quarantine,
+)
+from revwatch.streaming.latency import (
+    all_latencies,
+    held_messages,
+    overtaken_log,
+    reported_latencies,
+    start_alert_latency,
+)
 from revwatch.streaming.runner import BACKLOG, CONTINUOUS, wait_for
 from revwatch.streaming.silence import silence_table, start_silence_watch
 from tests.awkward import write_tables
@@ -164,18 +178,80 @@ def test_a_cars_wait_and_count_outlive_crashes_and_disorder(spark, feed):
     assert rows_of(notifications) == [(0, 1, at(10), 0), (5, 1, at(70), 4)]
 
 
-def test_a_missed_alert_is_recorded_once_both_topics_have_moved_on(spark, feed, tmp_path):
+def test_a_missed_alert_is_recorded_and_old_messages_are_released(spark, feed, tmp_path):
     alerts = Feed(spark, tmp_path / "alerts")
     feed.deliver(alert(0, event_id="sent"), alert(1, event_id="lost"), alert(9000))
     alerts.deliver(alert(120, event_id="sent"), alert(121.000001, event_id="lost"), alert(9000))
-    queries = feed.process(start_alert_latency, alerts.source, feed.table)
-    assert rows_of(spark.read.parquet(feed.table)) == [
+    feed.process(start_alert_latency, alerts.source, feed.table, feed.side_table)
+    assert rows_of(reported_latencies(spark, feed.table)) == [
         (0, 0, "sent", 120_000_000),
         (1, None, "lost", None),
         (2, 2, "e9000", 0),
     ]
-    # Only the last alert is still held: once as due, and once per salt as sent.
-    assert state_rows(queries) == 1 + SALTS
+    held = held_messages(spark, feed.checkpoint)
+    assert rows_of(held.select("side", "message_id")) == [("due", 2), ("sent", 2)]
+
+
+def test_misses_show_while_detection_is_down_and_are_corrected_later(spark, feed, tmp_path):
+    alerts = Feed(spark, tmp_path / "alerts")
+    alerts.deliver()
+    feed.deliver(alert(0), alert(10), alert(9000, speed=50))
+    feed.process(start_alert_latency, alerts.source, feed.table, feed.side_table)
+    missed = [(0, None, "e0", None), (1, None, "e10", None)]
+    assert rows_of(reported_latencies(spark, feed.table)) == missed
+
+    feed.crash_before_last_commit()
+    alerts.deliver(alert(5, event_id="e0"))
+    feed.deliver(alert(8000), alert(8950))
+    feed.process(start_alert_latency, alerts.source, feed.table, feed.side_table, disorder_seconds=50)
+    overtaken, waiting = (3, None, "e8000", None), (4, None, "e8950", None)
+    expected = [(0, 0, "e0", 5_000_000), missed[1], overtaken]
+    assert rows_of(reported_latencies(spark, feed.table)) == expected
+    assert rows_of(all_latencies(spark, feed.table, feed.checkpoint)) == [*expected, waiting]
+    assert rows_of(overtaken_log(spark, feed.side_table).read()) == [("due", 3, "e8000", at(8000), 1)]
+
+
+def test_every_changed_window_is_printed(feed, capsys):
+    feed.deliver(*(alert(60 * minute) for minute in range(1500)))
+    feed.process(start_counter, feed.table, clock=Clock.RECEIVED)
+    starts = [line.split("|")[1] for line in capsys.readouterr().out.splitlines()[1:]]
+    assert starts == [str(at(60 * minute)) for minute in range(1500)]
+
+
+def test_sliding_windows_release_their_state(spark, feed):
+    for message in (alert(0), alert(9000)):
+        feed.deliver(message)
+        queries = feed.process(start_sliding_alert_rate, feed.table)
+    assert (alert_rate_table(spark, feed.table).current().count(), state_rows(queries)) == (10, 5)
+
+
+def test_a_long_chain_of_notifications_leaves_no_steps_behind(spark, feed):
+    shared = Path(shared_folder(spark))
+    before = set(shared.rglob("part-*"))
+    feed.deliver(*(alert(40 * n) for n in range(9)))
+    feed.process(start_alert_cooldown, feed.table)
+    assert notification_table(spark, feed.table).read().count() == 5
+    assert set(shared.rglob("part-*")) <= before
+
+
+def test_equal_lines_of_a_folder_are_three_messages_also_after_a_replay(spark, feed, tmp_path):
+    (tmp_path / "lines").mkdir()
+    (tmp_path / "lines" / "alerts.json").write_text(f"{alert(0, event_id=None)[1]}\n" * 3)
+    os.utime(tmp_path / "lines" / "alerts.json", (0, NOON.replace(tzinfo=UTC).timestamp()))
+    feed.source, passed = MessageFolder(f"{tmp_path}/lines"), MessageFolder(f"{tmp_path}/passed")
+    for start, *outputs in (
+        (start_alert_dedup, passed, f"{tmp_path}/untimely"),
+        (start_alert_landing, feed.table),
+        (start_quarantine, f"{tmp_path}/sound", feed.side_table),
+    ):
+        feed.checkpoint = f"{tmp_path}/{start.__name__}"
+        feed.process(start, *outputs)
+        feed.crash_before_last_commit()
+        feed.process(start, *outputs)
+    ids = rows_of(spark.read.parquet(feed.table).select("message_id"))
+    assert len(set(ids)) == passed.read(spark).count() == 3
+    assert rows_of(quarantine_table(spark, feed.side_table).read().select("message_id")) == ids
+    assert [day.name for day in Path(feed.table).glob("*=*")] == ["received_date=2024-01-01"]
 
 
 def test_quarantine_keeps_the_payload_and_stores_each_message_once(spark, feed):

@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 import pytest
 
 from revwatch.functions.clock import micros_of
+from revwatch.session import setting
 from revwatch.sources.topics import (
     KafkaTopic,
     MessageFolder,
@@ -16,7 +17,7 @@ from revwatch.sources.topics import (
 from revwatch.streaming.detection import start_detection
 from revwatch.streaming.replay import deliveries_cut_at
 from tests.awkward import write_tables
-from tests.compare import frame, rows_of
+from tests.compare import frame, plan_of, rows_of
 from tests.folder_kafka import FolderKafka
 
 
@@ -73,6 +74,25 @@ def test_a_folder_appends_but_takes_a_named_batch_once(spark, tmp_path):
     assert folder.read(spark).count() == 3
 
 
+def test_a_replay_finishes_a_batch_that_was_committed_but_not_yet_in_view(spark, tmp_path):
+    folder, message = MessageFolder(str(tmp_path)), frame(spark, [("{}",)], "payload string")
+    message.write.text(f"{tmp_path}/_batches/tick-1")
+    assert folder.read(spark).count() == 0
+    assert not folder.publish(message, "tick-1")
+    assert folder.read(spark).count() == 1
+
+
+def test_every_line_has_its_own_id_whatever_is_filtered(spark, tmp_path):
+    for name in ("one", "two"):
+        (tmp_path / name).write_text("a\nb\n" * 10)
+    messages = MessageFolder(str(tmp_path)).read(spark)
+    every = rows_of(messages)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "7"):
+        assert rows_of(messages.where("payload = 'b'")) == [row for row in every if row[2] == "b"]
+    assert len({row[0] for row in every}) == 40
+    assert "Python" not in plan_of(messages.select("payload"))
+
+
 def test_a_folder_that_a_stream_writes_takes_no_batches(spark, tmp_path):
     (tmp_path / "_spark_metadata").mkdir()
     with pytest.raises(ValueError, match="a stream writes"):
