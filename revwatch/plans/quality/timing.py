@@ -2,14 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import STANDARD_RULE, AlertRule
 from revwatch.functions.basics import floor_to
 from revwatch.functions.clock import HOUR, SECOND, epoch_micros, from_epoch_micros
 from revwatch.functions.measures import Measure
-from revwatch.operators.joins import lookup_join
 from revwatch.operators.percentiles import exact_percentiles, log_histogram
 from revwatch.operators.prefix import with_running_total
 from revwatch.sources.tables import read_table
@@ -58,25 +57,31 @@ def lateness_budget(
     it. Readings from the future are left out, since they would drag that front along with them.
     """
     used = _timed(readings.where(F.col("event_time") <= F.col("received_at")))
-    fronts = with_running_total(
-        used.groupBy("received").agg(F.max("taken").alias("newest")),
+    arrivals = used.groupBy("received", "taken").agg(
+        F.count("*").alias("readings"), F.count_if(rule.matches()).alias("alerts")
+    )
+    # Readings that arrive together are taken oldest first, so none of them makes another late.
+    judged = with_running_total(
+        arrivals,
         "front",
-        Measure(F.max, F.col("newest")),
-        order=F.col("received"),
+        Measure(F.max, F.col("taken")),
+        order=F.struct("received", "taken"),
         block=floor_to(F.col("received"), _ARRIVAL_BLOCK),
     )
-    arrivals = used.select("received", "taken", rule.matches().alias("is_alert"))
-    lateness = F.col("front") - F.col("taken")
+
+    def total(name: str, delay: int | None = None) -> Column:
+        counts = F.lit(True) if delay is None else F.col("front") - F.col("taken") > delay * SECOND
+        return F.coalesce(F.sum(F.when(counts, F.col(name))), F.lit(0))
+
     losses = [
         F.struct(
             F.lit(delay).alias("delay_seconds"),
-            F.count("*").alias("num_readings"),
-            F.count_if(lateness > delay * SECOND).alias("late_readings"),
-            F.count_if((lateness > delay * SECOND) & F.col("is_alert")).alias("late_alerts"),
+            total("readings").alias("num_readings"),
+            total("readings", delay).alias("late_readings"),
+            total("alerts", delay).alias("late_alerts"),
         )
         for delay in delays_seconds
     ]
-    judged = lookup_join(arrivals, materialize(fronts.drop("newest")), ["received"])
     return judged.agg(F.array(*losses).alias("losses")).select(F.inline("losses"))
 
 

@@ -1,19 +1,22 @@
 """The shape of the plans: what is pushed down, what is broadcast, and how hot keys are spread."""
 
+import re
 from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from revwatch.operators.joins import BROADCAST_LIMIT_SETTING, fits_broadcast, lookup_join
+from revwatch.operators.messages import decode, encode
 from revwatch.operators.tracks import tracks, with_previous
 from revwatch.plans.alerting.rates import run_top_alert_cars_daily
 from revwatch.plans.backfill.alerts import run_alert_report, run_enrich_readings
+from revwatch.plans.quality.timing import run_lateness_budget
 from revwatch.schemas import READINGS
 from revwatch.session import setting
-from revwatch.sources.topics import MessageFolder, recording
+from revwatch.sources.topics import MessageFolder
 from revwatch.streaming.enrichment import start_enrichment
-from revwatch.streaming.runner import BACKLOG, wait_for
+from tests.awkward import write_tables
 from tests.compare import assert_same_rows, frame, plan_of
 
 
@@ -46,14 +49,42 @@ def test_nothing_is_broadcast_beyond_the_limit(spark, small_dir):
     assert "Broadcast" not in plan_of(run_enrich_readings(spark, small_dir))
 
 
+@pytest.mark.usefixtures("no_broadcast", "twelve_partitions")
+def test_a_car_that_turns_hot_later_is_spread_and_the_register_stays_put(spark, tmp_path):
+    lookups = write_tables(tmp_path, cars=[(car, car + 1, 1, 1) for car in range(3000)])
+    shares, shuffled = [], []
+
+    class Watched(MessageFolder):
+        def publish(self, messages, once=None):
+            shares.append(largest_share(messages))
+            shuffled.extend(re.findall(r"Exchange\nInput .*", plan_of(messages)))
+            return super().publish(messages, once)
+
+    source, sink = MessageFolder(f"{tmp_path}/sensors"), Watched(f"{tmp_path}/enriched")
+    source.prepare(spark)
+    (job,) = start_enrichment(spark, source, lookups, sink, f"{tmp_path}/state")
+    try:
+        for hot_car in (7, 8):
+            cars = spark.range(0, 4000, 1, 1).selectExpr(f"if(id % 5 > 0, {hot_car}, id) AS car_id")
+            source.publish(encode(cars, ["car_id"]))
+            job.processAllAvailable()
+    finally:
+        job.stop()
+    assert len(shares) == 2 and max(shares) < 0.45
+    # The only rows of the register that are shuffled are the salted copies for the hot cars.
+    assert shuffled and all("_salt" in columns for columns in shuffled if "driver_id" in columns)
+    enriched = decode(sink.read(spark), ["car_id", "driver_id"])
+    assert enriched.where("driver_id <=> if(car_id < 3000, car_id + 1, NULL)").count() == 8000
+
+
 @pytest.mark.usefixtures("no_broadcast")
-def test_a_micro_batch_does_not_shuffle_a_large_register(spark, small_dir, tmp_path, capsys):
-    source, sink = recording(small_dir, "sensor_messages"), MessageFolder(f"{tmp_path}/enriched")
-    jobs = start_enrichment(spark, source, small_dir, sink, f"{tmp_path}/state", cadence=BACKLOG)
-    wait_for(jobs)
-    jobs[0].explain()
-    plan = capsys.readouterr().out.partition("Initial Plan")[0]
-    assert "SortMergeJoin" in plan and plan.count("Exchange") == 1
+def test_a_filter_reaches_the_scan_through_a_salted_join(spark, small_dir):
+    assert "GreaterThan(rpm,7000)" in plan_of(run_enrich_readings(spark, small_dir).where("rpm > 7000"))
+
+
+def test_lateness_is_measured_without_a_join(spark, small_dir):
+    plan = plan_of(run_lateness_budget(spark, small_dir))
+    assert "Join" not in plan and "ExistingRDD" not in plan
 
 
 def test_the_daily_ranking_is_cut_before_its_shuffle(spark, small_dir):
