@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 from revwatch.functions.basics import clamp
 from revwatch.operators.joins import lookup_join
 from revwatch.session import shuffle_partitions
-from revwatch.sources.workspace import materialize, materialize_step
+from revwatch.sources.workspace import Store, materialize, materialize_step, temporary_steps
 
-# The worst case is rare: at this slack, over 99% of the neighbours found among usage profiles lie
-# within 1.1 times the true distance, for a quarter of the work of guaranteeing that.
-SLACK = 2.0
+SLACK = 1.1
 CELL_SIZE = 2048
 
 # The expected number of pivots that split one cell, at least and at most.
@@ -57,15 +55,16 @@ def nearest_neighbours(
         .select("id", F.explode("twins").alias("neighbour"), F.lit(0.0).alias("distance"))
     )
     place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour"))
-    return (
-        _candidates(searched, k, slack, cell_size)
-        .unionByName(surplus)
-        .select("id", place.alias("place"), "neighbour", "distance")
-        .where(F.col("place") <= k)
-    )
+    with temporary_steps(points.sparkSession) as store:
+        return materialize_step(
+            _candidates(searched, k, slack, cell_size, store)
+            .unionByName(surplus)
+            .select("id", place.alias("place"), "neighbour", "distance")
+            .where(F.col("place") <= k)
+        )
 
 
-def _candidates(points: DataFrame, k: int, slack: float, cell_size: int) -> DataFrame:
+def _candidates(points: DataFrame, k: int, slack: float, cell_size: int, store: Store) -> DataFrame:
     placed = points.select("id", "vector").withColumns(
         {"cell": F.lit(0).cast("long"), "radius": F.lit(float("inf"))}
     )
@@ -73,7 +72,7 @@ def _candidates(points: DataFrame, k: int, slack: float, cell_size: int) -> Data
     while not (crowded := _crowded_cells(placed, cell_size)).isEmpty():
         levels.append(materialize(_draw_pivots(placed, crowded, cell_size, len(levels))))
         settle = partial(_settle, k=k, slack=slack)
-        placed = materialize_step(_per_cell(placed, levels[-1], settle, _PLACED))
+        placed = store(_per_cell(placed, levels[-1], settle, _PLACED))
 
     visitors = placed
     if levels:
@@ -81,7 +80,7 @@ def _candidates(points: DataFrame, k: int, slack: float, cell_size: int) -> Data
         visitors = materialize(at_home)
     for pivots in levels:
         fan_out = partial(_fan_out, slack=slack)
-        visitors = materialize_step(_per_cell(visitors, pivots, fan_out, _PLACED))
+        visitors = store(_per_cell(visitors, pivots, fan_out, _PLACED))
     return _per_cell(visitors, placed, partial(_search, k=k), _PAIRS)
 
 

@@ -16,7 +16,7 @@ from revwatch.operators.neighbours import nearest_neighbours
 from revwatch.operators.percentiles import exact_percentiles
 from revwatch.operators.prefix import with_running_total
 from revwatch.operators.runs import runs
-from revwatch.operators.throttle import throttle
+from revwatch.operators.throttle import throttled
 from revwatch.operators.tracks import trailing
 from revwatch.sources.workspace import materialize_step
 from tests.compare import frame, rows_of
@@ -73,8 +73,8 @@ def test_throttle_equals_a_walk_through_the_events(spark, wait):
         if time >= passed.get(car, -math.inf) + wait:
             passed[car] = time
         expected.append((reading, passed[car]))
-    throttled = throttle(frame(spark, rows, TRACK), wait)
-    assert rows_of(throttled.select("reading_id", "passed_us")) == expected
+    with throttled(frame(spark, rows, TRACK), wait) as events:
+        assert rows_of(events.select("reading_id", "passed_us")) == expected
 
 
 def test_running_totals_cross_blocks(spark):
@@ -151,13 +151,13 @@ def test_outliers_beside_a_tight_crowd_get_all_their_neighbours(spark, slack):
     assert nearest_neighbours(points, 5, slack, cell_size=20).count() == 5 * len(vectors)
 
 
-def test_at_the_default_slack_nearly_all_neighbours_are_nearly_the_nearest(spark):
-    vectors = np.random.default_rng(6).dirichlet([0.5] * 17, 1500)
+def test_the_defaults_keep_their_guarantee_beyond_one_cell(spark):
+    vectors = np.random.default_rng(6).dirichlet([0.5] * 17, 3000)
     points = frame(spark, enumerate(vectors.tolist()), "id long, vector array<double>")
-    found = nearest_neighbours(points, 5, cell_size=100).toPandas()
+    found = nearest_neighbours(points, 5).toPandas()
     fifth = np.array([np.sort(np.linalg.norm(vectors - own, axis=1))[5] for own in vectors])
     assert len(found) == 5 * len(vectors)
-    assert (found.distance <= 1.1 * fifth[found.id]).mean() >= 0.99
+    assert (found.distance <= 1.1 * fifth[found.id] + 1e-9).all()
 
 
 def test_with_too_few_points_all_others_are_neighbours(spark):
