@@ -4,143 +4,191 @@ A drive is described by a few habits. Its score is the log of how much likelier
 driver drawn at random from the fleet than for whoever made the car's other drives under the same
 registered driver. How much each habit varies between drivers, and between one driver's drives, is
 learned from the fleet, so a habit that doesn't tell drivers apart drops out by itself.
+
+Every habit that a drive shows at all counts. Its weight rises towards one with the readings behind
+it, and its variance is that of a long drive divided by the weight.
 """
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import SPEED_PER_GEAR
-from revwatch.functions.basics import is_true
 from revwatch.functions.clock import SECOND
 from revwatch.functions.measures import Measure, count_of
 from revwatch.functions.readings import is_sound, sound
 from revwatch.operators.joins import lookup_join
+from revwatch.operators.runs import PairExpression
 from revwatch.operators.tracks import tracks
 from revwatch.plans.driving.steps import HARSH_CHANGE_PER_SECOND, LONGEST_STEP
 from revwatch.plans.driving.stretches import drives
 from revwatch.plans.fleet.loads import with_registered_driver
-from revwatch.sources.tables import read_tables, replace_table
-from revwatch.sources.workspace import materialize, scratch_path
+from revwatch.schemas import READING_TABLES
+from revwatch.sources.tables import read_table, replace_table
+from revwatch.sources.workspace import materialize_step, scratch_path
 
-HABITS = ("shift_point", "cruising_speed", "briskness")
+# Each habit, and the number of observations at which a drive's value has half its full weight.
+HABITS = {"shift_point": 3, "cruising_speed": 5, "briskness": 100}
 # A drive is flagged when a stranger is this many times likelier than the usual driver.
 SUSPICIOUS_ODDS = 20.0
-MIN_CRUISING_READINGS = 8
 
 # Below this speed nearly everybody is in first gear, which says nothing about the driver.
 _CRUISING_SPEED = 45
-_TENURE = ("car_id", "driver_id")
+# A change of gear shows the shift point about as well as this many readings within a gear.
+_READINGS_PER_SHIFT = 15
+_TENURE = ("source", "car_id", "driver_id")
 
 
-def _speed_change(earlier: Column, later: Column) -> Column:
+def _acceleration(earlier: Column, later: Column) -> Column:
     gap = later["time_us"] - earlier["time_us"]
     measured = is_sound("speed", earlier["speed"]) & is_sound("speed", later["speed"])
-    change = F.abs(later["speed"] - earlier["speed"]) / (gap / SECOND)
-    plausible = F.least(change, F.lit(HARSH_CHANGE_PER_SECOND))
-    return F.when(measured & gap.between(SECOND, LONGEST_STEP), plausible)
+    change = (later["speed"] - earlier["speed"]) / (gap / SECOND)
+    return F.when(measured & gap.between(SECOND, LONGEST_STEP), change)
+
+
+def _speed_change(earlier: Column, later: Column) -> Column:
+    change = F.abs(_acceleration(earlier, later))
+    return F.when(change > HARSH_CHANGE_PER_SECOND, HARSH_CHANGE_PER_SECOND).otherwise(change)
+
+
+def _speed_per_gear_at_shift(earlier: Column, later: Column) -> Column:
+    measured = is_sound("gear", earlier["gear"]) & is_sound("gear", later["gear"])
+    step = F.when(measured, later["gear"] - earlier["gear"])
+    follows_speed = (F.abs(step) == 1) & (step * _acceleration(earlier, later) > 0)
+    speeds, gears = (earlier[name] + later[name] for name in ("speed", "gear"))
+    return F.when(follows_speed, speeds / gears)
+
+
+def _occurrences(step: PairExpression) -> PairExpression:
+    return lambda earlier, later: step(earlier, later).isNotNull().cast("int")
 
 
-def drive_habits(track: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Each drive with the driver registered at its start and its `HABITS`, null if it is too short.
+def drive_habits(track: DataFrame) -> DataFrame:
+    """Each drive with its `HABITS`, null where it shows none, and a `_weight` for each.
 
     `shift_point` is the speed per gear as a share of the expected one: high for late shifters.
-    `briskness` is the mean change of speed per second.
+    `cruising_speed` is the mean speed in motion, and `briskness` its mean change per second.
     """
-    cruising = sound("speed", "gear") & (F.col("speed") >= _CRUISING_SPEED)
+    speed, cruising = F.col("speed"), sound("speed", "gear") & (F.col("speed") >= _CRUISING_SPEED)
+    moving = sound("speed") & (speed > 0)
     measures = {
         "num_readings": count_of(),
         "cruising": count_of(cruising),
-        "speed_sum": Measure(F.sum, F.when(cruising, F.col("speed"))),
-        "gear_sum": Measure(F.sum, F.when(cruising, F.col("gear"))),
+        "cruising_sum": Measure(F.sum, F.when(cruising, speed / F.col("gear")).otherwise(0)),
+        "moving": count_of(moving),
+        "moving_sum": Measure(F.sum, F.when(moving, speed)),
     }
-    steps = {
-        "change_sum": _speed_change,
-        "changes": lambda earlier, later: _speed_change(earlier, later).isNotNull().cast("int"),
+    steps = {"change_sum": _speed_change, "shift_sum": _speed_per_gear_at_shift}
+    steps |= {name.replace("_sum", "s"): _occurrences(step) for name, step in steps.items()}
+    totals = {
+        "shift_point": (
+            (F.col("shift_sum") + F.col("cruising_sum") / _READINGS_PER_SHIFT) / SPEED_PER_GEAR,
+            F.col("shifts") + F.col("cruising") / _READINGS_PER_SHIFT,
+        ),
+        "cruising_speed": (F.col("moving_sum"), F.col("moving")),
+        "briskness": (F.col("change_sum"), F.col("changes")),
     }
-    habits = {
-        "shift_point": F.col("speed_sum") / F.col("gear_sum") / SPEED_PER_GEAR,
-        "cruising_speed": F.col("speed_sum") / F.col("cruising"),
-        "briskness": F.col("change_sum") / F.col("changes"),
-    }
-    long_enough = (F.col("cruising") >= MIN_CRUISING_READINGS) & (F.col("changes") > 0)
-    found = materialize(drives(track, measures, steps, ["speed"]))
-    return with_registered_driver(found, snapshots, "drive_start").select(
-        *_TENURE,
+    return drives(track, measures, steps, ["speed", "gear"]).select(
+        "car_id",
         "drive_start",
         "drive_end",
         "num_readings",
-        *(F.when(long_enough, value).alias(name) for name, value in habits.items()),
+        *(F.try_divide(total, n).alias(name) for name, (total, n) in totals.items()),
+        *((n / (n + HABITS[name])).alias(f"{name}_weight") for name, (_, n) in totals.items()),
     )
 
 
 def learn_usual_habits(habits: DataFrame) -> DataFrame:
-    """Per car and registered driver: the number of `drives`, and each habit's mean and variance."""
-    return (
-        habits.dropna(subset=["driver_id", *HABITS])
-        .groupBy(*_TENURE)
-        .agg(
-            F.count("*").alias("drives"),
-            *(F.avg(name).alias(f"{name}_mean") for name in HABITS),
-            *(F.var_pop(name).alias(f"{name}_variance") for name in HABITS),
-        )
-    )
+    """Per `source`, car and registered driver: the `drives`, and weighted moments of each habit."""
+
+    def moments(name: str) -> Column:
+        value, weight = F.col(name), F.col(f"{name}_weight")
+        mean = F.try_divide(F.sum(weight * value), F.sum(weight))
+        return F.struct(
+            F.count(value).alias("count"),
+            F.sum(weight).alias("weight"),
+            mean.alias("mean"),
+            (F.sum(weight * value**2) - F.sum(weight) * mean**2).alias("squares"),
+        ).alias(f"usual_{name}")
+
+    registered = habits.where(F.col("driver_id").isNotNull())
+    return registered.groupBy(*_TENURE).agg(F.count("*").alias("drives"), *map(moments, HABITS))
 
 
 def _variation(name: str) -> Column:
-    """A habit's mean over all drivers, and its variances `within` and `between` them."""
-    size, mean = F.col("drives"), F.col(f"{name}_mean")
-    within = F.try_divide(F.sum(size * F.col(f"{name}_variance")), F.sum(size - 1))
-    between = F.var_pop(mean) - within * F.avg(1 / size)
-    return F.struct(F.avg(mean).alias("mean"), within.alias("within"), between.alias("between"))
-
-
-def _log_odds(name: str, fleet: Row) -> Column:
-    """One habit's evidence for a stranger, with normal distributions at both levels."""
-    if fleet.between is None or fleet.between <= 0:
-        return F.lit(0.0)
-    within = max(fleet.within, fleet.between / 1000)
-    value, others = F.col(name), F.col("other_drives")
-    own_part = value * (F.col("drives") - others)
-    mean_of_others = (F.col(f"{name}_mean") * F.col("drives") - own_part) / others
-    trust = fleet.between / (fleet.between + within / others)
-    usual = fleet.mean + trust * (mean_of_others - fleet.mean)
-
-    def log_density(mean: Column, variance: Column) -> Column:
+    """A habit's mean over the fleet, and its variances `within` and `between` drivers."""
+    usual = F.when(F.col(f"usual_{name}.count") > 0, F.col(f"usual_{name}"))
+    weight, total = usual["weight"], F.sum(usual["weight"])
+    mean = F.sum(weight * usual["mean"]) / total
+    within = F.try_divide(F.sum(usual["squares"]), F.sum(usual["count"] - 1))
+    beyond_chance = F.sum(weight * usual["mean"] ** 2) - total * mean**2 - (F.count(usual) - 1) * within
+    between = F.when(F.count(usual) > 1, beyond_chance / (total - F.sum(weight**2) / total))
+    variation = F.struct(mean.alias("mean"), within.alias("within"), between.alias("between"))
+    return variation.alias(f"fleet_{name}")
+
+
+def _log_odds(name: str, learned: bool) -> Column:
+    """One habit's evidence for a stranger, with normal distributions at both levels; or null."""
+    value, weight = F.col(name), F.col(f"{name}_weight")
+    usual, fleet = F.col(f"usual_{name}"), F.col(f"fleet_{name}")
+    between, within = fleet["between"], F.greatest(fleet["within"], fleet["between"] / 1000)
+    own = weight * int(learned)
+    others = usual["weight"] - own
+    mean_of_others = (usual["mean"] * usual["weight"] - value * own) / others
+    trust = between / (between + within / others)
+    expected = fleet["mean"] + trust * (mean_of_others - fleet["mean"])
+
+    def log_density(mean: Column, doubt: Column) -> Column:
+        variance = doubt + within / weight
         return -(F.log(variance) + (value - mean) ** 2 / variance) / 2
 
-    stranger = log_density(F.lit(fleet.mean), F.lit(fleet.between + within))
-    return stranger - log_density(usual, (1 - trust) * fleet.between + within)
+    odds = log_density(fleet["mean"], between) - log_density(expected, (1 - trust) * between)
+    comparable = value.isNotNull() & (usual["count"] > int(learned))
+    return F.when(comparable & (between > 0), odds)
 
 
 def judge_drives(
     habits: DataFrame, usual: DataFrame, odds: float = SUSPICIOUS_ODDS, *, learned: bool = False
 ) -> DataFrame:
-    """Add `other_drives`, `score` and `other_driver` to `drive_habits`.
+    """Add `other_drives`, `score` and `other_driver` to habits with a `source` and `driver_id`.
 
     If these are the drives that `usual` was `learned` from, each is taken out of its own baseline,
-    so that it can't vouch for itself. One that is too short, or has no registered driver or no
-    other drive to compare with, gets no score and no flag.
+    so that it can't vouch for itself. Score and flag are null where nothing can be said: without a
+    registered driver, or without a habit that both this drive and another of theirs show.
     """
-    fleet = usual.agg(*map(_variation, HABITS)).first()
-    is_measured = F.col(HABITS[0]).isNotNull()
-    others = F.coalesce(F.col("drives") - (is_measured & learned).cast("int"), F.lit(0))
-    evidence = sum(map(_log_odds, HABITS, fleet))
+    fleets = materialize_step(usual.groupBy("source").agg(*map(_variation, HABITS)))
+    evidence = F.array_compact(F.array(*(_log_odds(name, learned) for name in HABITS)))
+    nothing = F.lit(None).cast("double")
+    score = F.aggregate(evidence, nothing, lambda total, more: F.coalesce(total + more, more))
+    others = F.coalesce(F.col("drives") - int(learned), F.lit(0))
     return (
-        lookup_join(habits, usual, _TENURE)
-        .withColumn("other_drives", others)
-        .withColumn("score", F.when(is_measured & (F.col("other_drives") > 0), evidence))
-        .select(*habits.columns, "other_drives", "score")
-        .withColumn("other_driver", is_true(F.col("score") > math.log(odds)))
+        lookup_join(lookup_join(habits, usual, _TENURE), fleets, ["source"])
+        .select(*habits.columns, others.alias("other_drives"), score.alias("score"))
+        .withColumn("other_driver", F.col("score") > math.log(odds))
     )
 
 
 def run_driver_change_detection(
-    spark: SparkSession, data_dir: str, *, odds: float = SUSPICIOUS_ODDS, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    sources: Sequence[str] = READING_TABLES,
+    odds: float = SUSPICIOUS_ODDS,
+    output: str | None = None,
 ) -> DataFrame:
-    """Learn and store each car's usual habits, and flag the drives that look like a stranger's."""
-    readings, snapshots = read_tables(spark, data_dir, "readings", "car_snapshots")
-    habits = materialize(drive_habits(tracks(readings), snapshots))
+    """Learn and store each car's usual habits, and flag the drives that look like a stranger's.
+
+    Each table among the `sources` is learned from and judged on its own.
+    """
+    per_source = (
+        drive_habits(tracks(read_table(spark, data_dir, name))).withColumn("source", F.lit(name))
+        for name in sources
+    )
+    found = materialize_step(reduce(DataFrame.union, per_source))
+    snapshots = read_table(spark, data_dir, "car_snapshots")
+    habits = materialize_step(with_registered_driver(found, snapshots, "drive_start"))
     usual = replace_table(learn_usual_habits(habits), output or scratch_path(spark, "usual-habits"))
     return judge_drives(habits, usual, odds, learned=True)

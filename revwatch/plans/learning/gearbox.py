@@ -1,7 +1,8 @@
 """A model of each gearbox, which predicts rpm from the gear and the gear from rpm.
 
 In a given gear, rpm is a line in speed. The model holds that line for each car model and gear, and
-for the whole fleet. The fleet's line stands in where a model is unknown or has too little data.
+for the whole fleet. The fleet's line stands in for an unknown model, and is blended into a line
+that rests on few readings.
 """
 
 from datetime import datetime
@@ -20,7 +21,8 @@ from revwatch.plans.learning.calibration import fit_lines, operating_points
 from revwatch.sources.tables import read_tables, replace_table
 from revwatch.sources.workspace import materialize, scratch_path
 
-MIN_LINE_READINGS = 10
+# With this many readings, a model's own line counts as much as the fleet's.
+EVEN_BLEND_READINGS = 8
 
 # Least spreads, so that a line through very regular readings doesn't rule out all others.
 _LEAST_SPREADS = {"rpm_spread": 25.0, "speed_spread": 10.0}
@@ -34,7 +36,7 @@ def learn_gearboxes(readings: DataFrame, cars: DataFrame) -> DataFrame:
     is the part of `_misfit` that is the same for every reading: it grows with the line's spreads
     and falls with its gear's share of the model's readings.
     """
-    model, gear, line = F.col("model_id"), F.col("gear"), F.struct(*_LINE_FIELDS)
+    model, gear, line = F.col("model_id"), F.col("gear"), F.struct(*_LINE_FIELDS, "num_kept")
     points = (
         operating_points(readings, cars)
         .withColumn("model_id", F.explode(F.array_distinct(F.array(model, F.lit(None)))))
@@ -48,16 +50,24 @@ def learn_gearboxes(readings: DataFrame, cars: DataFrame) -> DataFrame:
     ]
     gearboxes = materialize(
         fit_lines(points, ["model_id", "gear"])
-        .where(model.isNull() | (F.col("num_kept") >= MIN_LINE_READINGS))
         .withColumns({name: F.greatest(name, F.lit(low)) for name, low in _LEAST_SPREADS.items()})
         .withColumn("rarity", F.sqrt(F.col("rpm_spread") * F.col("speed_spread") / share))
         .groupBy(model)
         .agg(F.array(*slots).alias("lines"))
     )
-    completed = F.zip_with("lines", "fleet", lambda own, fleet: F.coalesce(own, fleet))
+    completed = F.zip_with("lines", "fleet", _blended)
     return gearboxes.withColumn("fleet", _fleet(gearboxes)).select(model, completed.alias("lines"))
 
 
+def _blended(own: Column, fleet: Column) -> Column:
+    """Trust grows with the square of the count: more readings also span a wider range of speeds."""
+    trust = own["num_kept"] ** 2 / (own["num_kept"] ** 2 + EVEN_BLEND_READINGS**2)
+    line = fleet
+    for name in _LINE_FIELDS[1:]:
+        line = line.withField(name, fleet[name] + trust * (own[name] - fleet[name]))
+    return F.when(own.isNull(), fleet).otherwise(line.withField("num_kept", own["num_kept"]))
+
+
 def _fleet(gearboxes: DataFrame) -> Column:
     return gearboxes.where(F.col("model_id").isNull()).select("lines").scalar()
 

@@ -36,6 +36,8 @@ READINGS = _schema(
     received_at=_TIME,
 )
 
+LOGGER_READINGS = StructType([field for field in READINGS if field.name != "event_id"])
+
 # One broker record, whatever the transport.
 MESSAGES = _schema(message_id=_LONG, received_at=_TIME, payload=_TEXT)
 
@@ -58,7 +60,9 @@ TABLES = {
     "cars": CARS,
     "car_snapshots": CAR_SNAPSHOTS,
     "readings": READINGS,
+    "logger_readings": LOGGER_READINGS,
     "sensor_messages": MESSAGES,
     "enriched_messages": MESSAGES,
     "alert_messages": MESSAGES,
 }
+READING_TABLES = ("readings", "logger_readings")

@@ -149,6 +149,9 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         (None, STARTS[1] + timedelta(seconds=2 * n), 14, 0, 700 + n, 1, STARTS[-1])
         for n in range(201)
     ]
+    # Two devices that report in turn under one id.
+    in_turn = [STARTS[5] + timedelta(seconds=n) for n in range(150)]
+    stored += [(None, time, 15, 40 + n % 2 * 50, 3000, 2, time) for n, time in enumerate(in_turn)]
     delays = (-0.000001, 0, 1, 1, 120, 120.000001)
     forwarded = [(*e[:-1], e[-1] + timedelta(seconds=rng.choice(delays))) for e in live[100:]]
     return write_tables(
@@ -161,4 +164,5 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         sensor_messages=_messages(rng, live, enriched=False),
         enriched_messages=_messages(rng, live, enriched=True),
         alert_messages=_messages(rng, forwarded, enriched=True),
+        logger_readings=_numbered(rng, [event[1:] for event in _events(rng, STARTS, 20)]),
     )

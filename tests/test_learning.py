@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from revwatch.plans.learning.calibration import run_gear_ratio_calibration
 from revwatch.plans.learning.drivers import judge_drives, run_driver_change_detection
@@ -90,6 +91,15 @@ def test_stored_gearboxes_score_new_readings_and_ignore_held_out_ones(spark, tmp
     assert revs == pytest.approx([4800, 2800, 2800])
 
 
+def test_a_line_on_few_readings_is_blended_with_that_of_the_fleet(spark, tmp_path):
+    common = [(1, speed, 1000 + 50 * speed) for speed in range(100)] * 5
+    rare = [(2, speed, 2000 + 50 * speed) for speed in range(10, 90, 10)]
+    readings = [(n, None, None, *row, 1, TRAINING_DAY) for n, row in enumerate([*common, *rare])]
+    data_dir = write_tables(tmp_path, readings=readings, cars=[(1, 1, 1, 1), (2, 2, 2, 1)])
+    scored = run_rpm_regression(spark, data_dir).where("car_id = 2").toPandas()
+    assert scored.excess_rpm.tolist() == pytest.approx([500] * 8)
+
+
 def test_without_training_rows_every_reading_still_gets_a_prediction(spark, tmp_path):
     reading = 1, None, HELD_OUT_DAY, 1, 90, 4000, 3, HELD_OUT_DAY
     data_dir = write_tables(tmp_path, readings=[reading])
@@ -180,8 +190,26 @@ def test_a_strangers_drive_is_flagged_but_a_registered_change_of_driver_is_not(s
 
 
 def test_every_drive_is_reported_and_few_are_flagged(spark, data_dir):
-    drives = run_driver_change_detection(spark, data_dir)
+    drives = run_driver_change_detection(spark, data_dir, sources=["readings"])
     spans = "SELECT car_id, drive_start, drive_end FROM drive_summary ORDER BY ALL"
-    found = rows_of(drives.select("car_id", "drive_start", "drive_end", "other_driver"))
+    found = rows_of(drives.select("car_id", "drive_start", "drive_end", "other_driver", "score"))
     assert [row[:3] for row in found] == query(data_dir, spans, "drive_summary")
-    assert sum(row[3] for row in found) <= len(found) / 20
+    assert all((flag is None) == (score is None) for *_, flag, score in found)
+    assert sum(row[3] is True for row in found) <= len(found) / 20
+
+
+def test_logged_drives_are_recognised_when_swapped_between_drivers(spark, sample_dir, tmp_path):
+    options = {"sources": ["logger_readings"], "output": str(tmp_path)}
+    drives = run_driver_change_detection(spark, sample_dir, **options)
+    own = drives.where("other_drives > 0").toPandas()
+    assert own.score.notna().mean() > 0.98 and own[own.num_readings < 8].score.notna().mean() > 0.8
+    assert own.other_driver.dropna().mean() < 0.04
+
+    model = spark.read.parquet(str(tmp_path))
+    tenures = F.lit([list(row) for row in rows_of(model.select("car_id", "driver_id"))])
+    other = tenures[F.pmod(F.hash("drive_start"), F.size(tenures))]
+    swapped = drives.drop("other_drives", "score", "other_driver").where(other[1] != F.col("driver_id"))
+    judged = judge_drives(swapped.withColumns({"car_id": other[0], "driver_id": other[1]}), model)
+    strangers = judged.toPandas().dropna(subset="score")
+    both = pd.concat([own.dropna(subset="score"), strangers], keys=[False, True]).reset_index()
+    assert strangers.other_driver.mean() > 0.25 and roc_area(both.score, both.level_0) > 0.8
