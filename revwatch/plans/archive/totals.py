@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import STANDARD_RULE, AlertRule
-from revwatch.functions.clock import micros_of, time_literal
+from revwatch.functions.clock import time_literal
 from revwatch.functions.measures import Measure, count_of
 from revwatch.sources.incremental import BATCH, KeyedTable
 from revwatch.sources.tables import read_table
@@ -17,7 +17,7 @@ def totals_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per car. The mean speed is kept as a sum and a count, so that it can be added to."""
     schema = (
         "car_id long, num_readings long, num_alerts long, maximum_speed int, speed_sum long, "
-        "speed_count long, last_event timestamp_ntz, first_batch long"
+        "speed_count long, last_event timestamp_ntz, last_received timestamp_ntz, first_batch long"
     )
     return KeyedTable(spark, path, schema, ["car_id"])
 
@@ -33,6 +33,7 @@ def add_increment(
         "speed_sum": Measure(F.sum, F.col("speed")),
         "speed_count": count_of(F.col("speed").isNotNull()),
         "last_event": Measure(F.max, F.col("event_time")),
+        "last_received": Measure(F.max, F.col("received_at")),
         "first_batch": Measure(F.min, F.lit(batch).cast("long")),
     }
     added = readings.where(F.col("car_id").isNotNull()).select(
@@ -82,15 +83,23 @@ def run_car_totals_upsert(
 ) -> DataFrame:
     """Fold the readings that arrived in a period into each car's stored totals.
 
-    A new table first gets the totals of all earlier readings. Run it once for each consecutive
-    period: a period is known by its start, so running it again changes nothing.
+    A new table first gets the totals of all earlier readings. The table knows the last arrival that
+    it covers, and takes only later ones, so periods may overlap, grow or be run again. A period is
+    refused if it would skip readings. `readings` must grow in order of arrival.
     """
     totals = totals_table(spark, output or scratch_path(spark, "car-totals"))
-    readings = read_table(spark, data_dir, "readings")
+    received = F.col("received_at")
+    readings = read_table(spark, data_dir, "readings").where(F.col("car_id").isNotNull())
     if increment_until:
-        readings = readings.where(F.col("received_at") < time_literal(increment_until))
-    is_history = F.col("received_at") < time_literal(increment_from)
+        readings = readings.where(received < time_literal(increment_until))
+    is_history = received < time_literal(increment_from)
     if totals.is_new():
         add_increment(totals, readings.where(is_history), 0, rule)
-    add_increment(totals, readings.where(~is_history), micros_of(increment_from), rule)
+    covered = totals.read().agg(F.max("last_received")).first()[0]
+    uncovered = readings.where(received > time_literal(covered)) if covered else readings
+    earliest = uncovered.agg(F.min(received)).first()[0]
+    if earliest and earliest < increment_from:
+        raise ValueError(f"the period would skip the readings received from {earliest} on")
+    if earliest or totals.latest() == 0:
+        add_increment(totals, uncovered, totals.latest() + 1, rule)
     return car_totals(totals)

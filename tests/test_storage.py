@@ -3,21 +3,27 @@
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from revwatch.functions.alerts import AlertRule
+from revwatch.plans.archive.erasure import run_erase_departed_drivers
 from revwatch.plans.archive.events import event_archive, run_merge_topic_into_archive
-from revwatch.plans.archive.layout import run_archive_by_day
+from revwatch.plans.archive.layout import run_archive_by_day, run_downsample_readings
 from revwatch.plans.archive.restatement import restate_day, store_alerts
 from revwatch.plans.archive.totals import run_car_totals_upsert
 from revwatch.plans.fleet.dimensions import run_build_dimensions
 from revwatch.plans.fleet.register import merge_load, register_table
 from revwatch.schemas import CARS, READINGS
+from revwatch.sources import files
 from revwatch.sources.incremental import BatchLog, KeyedTable
 from revwatch.sources.tables import read_table, replace_table
-from revwatch.sources.workspace import scratch_path, shared_folder
-from tests.compare import assert_same_rows, frame, rows_of
+from revwatch.sources.workspace import scratch_path, shared_folder, temporary_steps
+from tests.awkward import write_tables
+from tests.compare import assert_same_rows, frame, query, rows_of
 
 PAIR = "key int, value string"
 
@@ -62,7 +68,7 @@ def test_a_half_written_batch_is_invisible_and_then_replaced(spark, tmp_path):
 
 
 def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], snapshot_every=3, keep_log=True)
     batches = [[1, None], [1, 2], [], [3], [None, 2], [2], [4]]
     states = [{}]
     for batch, keys in enumerate(batches):
@@ -73,6 +79,47 @@ def test_a_keyed_table_reads_the_same_across_snapshots(spark, tmp_path):
         assert {key: tuple(rest) for key, *rest in table.read(before).collect()} == state
 
 
+def test_the_work_for_a_batch_does_not_grow_with_the_age_of_a_table(spark, tmp_path, monkeypatch):
+    client, rows, calls = spark.sparkContext._gateway._gateway_client, frame(spark, [], PAIR), {}
+    for age in (10, 5000):
+        for folder in [*(f"changes/batch={n}" for n in range(age)), f"snapshots/batch={age - 5}"]:
+            (tmp_path / str(age) / folder).mkdir(parents=True)
+            (tmp_path / str(age) / folder / "_SUCCESS").touch()
+        KeyedTable(spark, f"{tmp_path}/{age}", PAIR, ["key"], snapshot_every=1).upsert(rows, age)
+        with monkeypatch.context() as patched:
+            patched.setattr(client, "send_command", spy := Mock(wraps=client.send_command))
+            resumed = KeyedTable(spark, f"{tmp_path}/{age}", PAIR, ["key"])
+            resumed.upsert(rows, age + 1)
+            resumed.read()
+        calls[age] = sum(call.args[0].startswith("c\n") for call in spy.call_args_list)
+    assert 0 < calls[5000] <= calls[10]
+
+
+@pytest.mark.parametrize("keep_log", [False, True])
+def test_a_writer_expires_only_its_own_superseded_folders(spark, tmp_path, keep_log):
+    earlier, table = (KeyedTable(spark, str(tmp_path), PAIR, ["key"], 2, keep_log) for _ in range(2))
+    for batch in range(6):
+        (table if batch else earlier).upsert(frame(spark, [(batch, "v")], PAIR), batch)
+    assert table.changes.batches() == (list(range(6)) if keep_log else [0, 4, 5])
+    assert table.snapshots.batches() == ([1, 3, 5] if keep_log else [3, 5])
+    assert (table.read(before=5).count(), table.current().count()) == (5, 6)
+
+
+def test_a_torn_marker_costs_only_a_listing(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), PAIR)
+    log.append(frame(spark, [(1, "v")], PAIR), 7)
+    (tmp_path / "_newest").write_text("[")
+    assert (log.latest(), log.batches()) == (7, [7])
+
+
+def test_temporary_steps_go_and_a_folder_that_was_there_stays(spark, tmp_path):
+    with temporary_steps(spark) as store:
+        stored = Path(urlparse(store(spark.range(1)).inputFiles()[0]).path)
+        assert stored.exists()
+    files.claim_folder(spark, str(tmp_path))()
+    assert tmp_path.exists() and not stored.parent.parent.exists()
+
+
 def test_a_skipped_batch_cannot_be_slipped_in_later(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
     table.upsert(frame(spark, [(1, "new")], PAIR), 5)
@@ -94,6 +141,52 @@ def test_daily_increments_add_up_to_one_pass_even_if_one_is_repeated(spark, smal
     assert_same_rows(daily.drop("outcome"), run_car_totals_upsert(spark, small_dir).drop("outcome"))
 
 
+@pytest.mark.parametrize(
+    "periods", [[(28, None), (29, None)], [(27, 28), (27, 29), (27, None)], [(26, 28), (25, None)]]
+)
+def test_overlapping_and_extended_periods_add_up_to_one_pass(spark, small_dir, tmp_path, periods):
+    for days in periods:
+        start, end = (day and datetime(2024, 2, day) for day in days)
+        period = {"increment_from": start, "increment_until": end}
+        totals = run_car_totals_upsert(spark, small_dir, output=str(tmp_path), **period)
+    one_pass = "SELECT car_id, count(*) FROM readings WHERE car_id IS NOT NULL GROUP BY 1 ORDER BY 1"
+    assert rows_of(totals.select("car_id", "num_readings")) == query(small_dir, one_pass)
+
+
+def test_a_period_that_would_skip_readings_is_refused(spark, small_dir, tmp_path):
+    day = {"increment_from": datetime(2024, 2, 25), "increment_until": datetime(2024, 2, 26)}
+    run_car_totals_upsert(spark, small_dir, output=str(tmp_path), **day)
+    with pytest.raises(ValueError, match="skip the readings received from 2024-02-26"):
+        run_car_totals_upsert(spark, small_dir, output=str(tmp_path))
+
+
+@pytest.mark.parametrize("job", [run_archive_by_day, run_downsample_readings])
+def test_each_day_gets_one_folder(spark, tmp_path, job):
+    times = [datetime(2024, 2, 26, 23, 59, 59), datetime(2024, 2, 27), datetime(2024, 2, 27, 9)]
+    readings = [(n, None, time, 1, 50, 3000, 2, time) for n, time in enumerate(times)]
+    job(spark, write_tables(tmp_path, readings=readings), output=f"{tmp_path}/days")
+    folders = {file.parent.name for file in files_in(tmp_path / "days")}
+    assert folders == {"event_date=2024-02-26", "event_date=2024-02-27"}
+
+
+def test_erasing_rewrites_only_the_days_of_a_departed_driver(spark, tmp_path):
+    first, second = datetime(2024, 2, 25), datetime(2024, 2, 27)
+    snapshots = [(1, 10, 1, 1, first), (2, 20, 1, 1, first), (1, 20, 1, 1, second)]
+    arrivals = [(1, 24), (1, 25), (1, 26), (2, 26), (None, 26), (1, 27)]
+    readings = [
+        (n, None, None, car, 1, 1, 1, datetime(2024, 2, day)) for n, (car, day) in enumerate(arrivals)
+    ]
+    table, states = tmp_path / "table", []
+    for loads in (snapshots[:2], snapshots, snapshots):
+        data_dir = write_tables(tmp_path, readings=readings, car_snapshots=loads)
+        remaining = run_erase_departed_drivers(spark, data_dir, table=str(table))
+        states.append(files_in(table))
+    assert rows_of(remaining.select("reading_id")) == [(0,), (3,), (4,), (5,)]
+    assert sum(pq.read_metadata(file).num_rows for file in states[1]) == 4
+    assert {file.parent.name[-2:] for file, _ in states[0].items() & states[1].items()} == {"24", "27"}
+    assert states[1] == states[2]
+
+
 def test_lookup_tables_can_be_published_onto_themselves(spark, small_dir, tmp_path):
     folder = f"{tmp_path}/lookup tables"
     cars = rows_of(run_build_dimensions(spark, small_dir, output=folder))
