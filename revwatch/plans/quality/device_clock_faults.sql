@@ -1,7 +1,4 @@
-SELECT car_id, if(event_time > received_at, 'ahead', 'reset') AS fault, count(*) AS num_readings,
-       max(epoch_us(event_time) - epoch_us(received_at)) AS offset_us,
+SELECT car_id, verdict AS fault, offset_us, count(*) AS num_readings,
        min(received_at) AS first_received, max(received_at) AS last_received
-FROM readings
-WHERE car_id IS NOT NULL
-  AND event_time NOT BETWEEN received_at - INTERVAL 30 DAY AND received_at + INTERVAL 5 SECOND
-GROUP BY car_id, fault
+FROM clock_verdicts WHERE source = 'readings' AND verdict IN ('ahead', 'reset', 'slow')
+GROUP BY ALL

@@ -1,43 +1,20 @@
-"""Devices that need a visit: those with a wrong clock, and those that share a car id."""
+"""Car ids under which several devices report, and the readings of each of those devices."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revwatch.functions.basics import floor_to
-from revwatch.functions.clock import DAY, MINUTE, SECOND, epoch_micros, from_epoch_micros
-from revwatch.operators.tracks import placed_readings, tracks
+from revwatch.functions.basics import floor_to, is_true
+from revwatch.functions.clock import MINUTE, SECOND, from_epoch_micros
+from revwatch.operators.joins import lookup_join
+from revwatch.operators.strands import strands
+from revwatch.operators.tracks import tracks, with_previous
 from revwatch.sources.tables import read_table
-
-AHEAD_SECONDS = 5
-RESET_DAYS = 30
+from revwatch.sources.workspace import materialize_step, temporary_steps
 
 # One device sends a reading about every two seconds.
 READINGS_PER_DEVICE_MINUTE = 30
 
 
-def device_clock_faults(
-    readings: DataFrame, ahead_seconds: int = AHEAD_SECONDS, reset_days: int = RESET_DAYS
-) -> DataFrame:
-    """One row per car and `fault`: a clock that runs `ahead`, or one that was `reset` to the past.
-
-    No delay can make a reading arrive before it was taken, or `reset_days` after. `offset_us` is
-    the clock's error as shown by the least delayed of these readings; subtract it to repair them.
-    """
-    offset = F.col("time_us") - epoch_micros(F.col("received_at"))
-    is_ahead, is_reset = offset > ahead_seconds * SECOND, offset < -reset_days * DAY
-    return (
-        placed_readings(readings)
-        .where(is_ahead | is_reset)
-        .groupBy("car_id", F.when(is_ahead, "ahead").otherwise("reset").alias("fault"))
-        .agg(
-            F.count("*").alias("num_readings"),
-            F.max(offset).alias("offset_us"),
-            F.min("received_at").alias("first_received"),
-            F.max("received_at").alias("last_received"),
-        )
-    )
-
-
 def shared_car_ids(track: DataFrame) -> DataFrame:
     """The car ids with minutes in which they sent enough for two or more devices.
 
@@ -58,15 +35,32 @@ def shared_car_ids(track: DataFrame) -> DataFrame:
     )
 
 
-def run_device_clock_faults(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    ahead_seconds: int = AHEAD_SECONDS,
-    reset_days: int = RESET_DAYS,
-) -> DataFrame:
-    """Find the cars whose device clock runs ahead or was reset, and by how much."""
-    return device_clock_faults(read_table(spark, data_dir, "readings"), ahead_seconds, reset_days)
+def split_shared_tracks(track: DataFrame) -> DataFrame:
+    """Each reading with its strand, and whether its car id is `shared` by several devices.
+
+    One device can't send two readings within a second, nor over 31 in a clock minute.
+    """
+    with temporary_steps(track.sparkSession) as store:
+        track = store(track.select("reading_id", "car_id", "time_us", "speed"))
+        minutes = track.groupBy("car_id", floor_to(F.col("time_us"), MINUTE)).count()
+        too_many = minutes.where(F.col("count") > READINGS_PER_DEVICE_MINUTE + 1)
+        too_close = with_previous(track, [], SECOND - 1).where(F.col("previous").isNotNull())
+        cars = too_many.select("car_id").union(too_close.select("car_id")).distinct()
+        shared = materialize_step(cars.withColumn("shared", F.lit(True)))
+        untangled = strands(track)
+    return lookup_join(untangled, shared, ["car_id"]).select(
+        "reading_id",
+        "car_id",
+        from_epoch_micros(F.col("time_us")).alias("event_time"),
+        is_true(F.col("shared")).alias("shared"),
+        "strand_id",
+        "strand_readings",
+    )
+
+
+def run_split_shared_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Untangle each car's track into strands that one device each has sent."""
+    return split_shared_tracks(tracks(read_table(spark, data_dir, "readings")))
 
 
 def run_shared_car_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,9 +52,11 @@ def assert_same_rows(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_table(actual.toArrow(), expected.toArrow())
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str, min_rows: int = 0) -> None:
     with duck(data_dir) as connection:
-        assert_same_table(result.toArrow(), connection.sql(load_sql(name)).to_arrow_table())
+        expected = connection.sql(load_sql(name)).to_arrow_table()
+    assert expected.num_rows >= min_rows, "the tables hold no case of this job"
+    assert_same_table(result.toArrow(), expected)
 
 
 def query(data_dir: str, sql: str, *using: str) -> list[tuple]:

@@ -22,7 +22,9 @@ ROWS_WITHOUT_DATA = {
 
 @pytest.mark.parametrize("name", STATED)
 def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir)
+    # The sample's traffic is too thin for two devices to fill a minute; the awkward tables have it.
+    min_rows = int(name != "shared_car_ids")
+    assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir, min_rows)
 
 
 @pytest.mark.usefixtures("no_broadcast")
@@ -31,7 +33,7 @@ def test_awkward_tables_on_the_large_scale_paths(spark, awkward_dir, name):
     """Lookups are salted and shuffled, and streams stop and resume between several deliveries."""
     in_deliveries = "delivery_size" in inspect.signature(JOBS[name]).parameters
     options = {"delivery_size": 250} if in_deliveries else {}
-    assert_matches_sql(JOBS[name](spark, awkward_dir, **options), name, awkward_dir)
+    assert_matches_sql(JOBS[name](spark, awkward_dir, **options), name, awkward_dir, min_rows=1)
 
 
 @pytest.mark.parametrize("name", ["drive_summary", "engine_load_map", "harsh_speed_changes"])
