@@ -94,8 +94,10 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     paragraphs, lines = F.split(text, _BLANK_LINE), F.split(text, "\n")
     parts = F.array_distinct(F.concat(F.array(text), paragraphs, lines))
     is_whole = F.col("pos") == 0
-    digested = docs.select(document_key().alias("key"), F.posexplode(parts)).select(
-        "key", "pos", canonical_digest("col").alias("digest")
+    digested = (
+        docs.select(document_key().alias("key"), "text")
+        .select("key", F.posexplode(parts))
+        .select("key", "pos", canonical_digest("col").alias("digest"))
     )
     whole = F.max(F.when(is_whole, F.struct("digest", "license")))
     return (
