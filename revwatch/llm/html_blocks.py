@@ -5,9 +5,11 @@ The scan is one pass without recursion, and accepts any input: unclosed, misnest
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import Enum, auto
 from html import unescape
+from itertools import takewhile
 from typing import NamedTuple
 
 
@@ -70,7 +72,7 @@ _BOILERPLATE_WORDS = _names(
     "pagination popup promo recommended related replies reply respond search share sharing sidebar "
     "signup social sponsor sponsored subscribe tags toolbar topbar widget"
 )
-# A class such as "has-sidebar" or "tag-cookies" describes an element without naming it.
+# What follows these, as in "page-with-sidebar" or "tag-cookies", is not what the element is.
 _DESCRIPTIVE_WORDS = _names("category has is no tag with without")
 
 _MARKUP = re.compile(
@@ -213,6 +215,11 @@ def _is_invisible(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style", "")))
 
 
+def _naming_words(name: str) -> Iterator[str]:
+    words = map(str.lower, _NAME_WORD.findall(name))
+    return takewhile(lambda word: word not in _DESCRIPTIVE_WORDS, words)
+
+
 def _declared_zone(tag: str, attributes: dict[str, str]) -> Zone:
     if tag in _BOILERPLATE_TAGS:
         return Zone.BOILERPLATE
@@ -220,9 +227,8 @@ def _declared_zone(tag: str, attributes: dict[str, str]) -> Zone:
         return _ZONE_OF_TAG.get(tag, Zone.UNKNOWN)
     # The id of a heading or an inline anchor is usually made of its own words.
     keys = ("class", "role") if tag in HEADINGS or tag in _INLINE else ("class", "role", "id")
-    names = (_NAME_WORD.findall(name) for key in keys for name in attributes.get(key, "").split())
-    naming = (name for name in names if name and name[0].lower() not in _DESCRIPTIVE_WORDS)
-    words = {word.lower() for name in naming for word in name}
+    names = (name for key in keys for name in attributes.get(key, "").split())
+    words = {word for name in names for word in _naming_words(name)}
     if words & _BOILERPLATE_WORDS:
         return Zone.BOILERPLATE
     if words & _HEADER_WORDS:

@@ -17,13 +17,13 @@ from revwatch.llm.min_cut import source_side
 # Log-odds. The text alone can't overrule the markup, but links and neighbours can.
 _TEXT_LIMIT = 3.0
 _ALL_LINKS = -8.0
-_IN_ZONE = {Zone.ARTICLE: 4.0, Zone.HEADER: -4.0, Zone.BOILERPLATE: -8.0}
-_BESIDE_ARTICLE = -4.0
+_IN_ZONE = {Zone.HEADER: -4.0, Zone.BOILERPLATE: -8.0}
+_IN_ARTICLE, _BESIDE_ARTICLE = 4.0, -4.0
 _IN_CORE, _BESIDE_CORE = 3.0, -2.0
 _SMOOTHNESS = 1.0
 _ACROSS_ZONES = 0.1
 
-_CORE_SHARE = 2 / 3
+_ARTICLE_SHARE, _CORE_SHARE = 1 / 4, 2 / 3
 _UNITS_PER_LOG_ODDS = 100
 _SENTENCE_ENDS = tuple(".!?…。\"”")
 
@@ -64,11 +64,15 @@ def zones(blocks: list[Block], elements: list[Element]) -> dict[Element, Zone]:
     return zone_of
 
 
+def _prose(block: Block) -> float:
+    return len(block.text) * (1 - block.link_share)
+
+
 def _totals(blocks: list[Block], elements: list[Element]) -> tuple[Counter, Counter]:
     """Per element, the characters outside links and the top-level headlines that it contains."""
     prose, headlines = Counter(), Counter()
     for block in blocks:
-        prose[block.element] += len(block.text) * (1 - block.link_share)
+        prose[block.element] += _prose(block)
         headlines[block.element] += block.element.tag == "h1"
     for element in reversed(elements):
         prose[element.parent] += prose[element]
@@ -79,40 +83,59 @@ def _totals(blocks: list[Block], elements: list[Element]) -> tuple[Counter, Coun
 def _markup_odds(
     blocks: list[Block], elements: list[Element], zone_of: dict[Element, Zone]
 ) -> Iterator[float]:
-    has_article = any(zone_of[block.element] is Zone.ARTICLE for block in blocks if _is_body(block))
-    unknown = [block for block in blocks if zone_of[block.element] is Zone.UNKNOWN]
-    core = set() if has_article else _core(unknown, elements)
+    article = _article(blocks, elements, zone_of)
+    open_blocks = [block for block in blocks if zone_of[block.element] not in _IN_ZONE]
+    core = set() if article else _core(open_blocks, elements)
     titled = any(
         block.element.tag == "h1" and zone_of[block.element] in (Zone.ARTICLE, Zone.HEADER)
         for block in blocks
     )
     for block in blocks:
         zone, tag = zone_of[block.element], block.element.tag
-        if zone is Zone.HEADER and tag in HEADINGS:
-            yield _IN_ZONE[Zone.ARTICLE]
-        elif zone is not Zone.UNKNOWN:
+        is_title = tag == "h1" and (zone is Zone.ARTICLE or (zone is Zone.UNKNOWN and not titled))
+        if is_title or (zone is Zone.HEADER and tag in HEADINGS):
+            yield _IN_ARTICLE
+        elif zone in _IN_ZONE:
             yield _IN_ZONE[zone]
-        elif tag == "h1" and not titled:
-            yield _IN_ZONE[Zone.ARTICLE]
-        elif has_article:
-            yield _BESIDE_ARTICLE
+        elif article:
+            yield _IN_ARTICLE if block.element in article else _BESIDE_ARTICLE
         else:
             yield _IN_CORE if block.element in core else _BESIDE_CORE
 
 
-def _is_body(block: Block) -> bool:
-    return block.element.tag not in HEADINGS and block.link_share < 0.5
+def _article(
+    blocks: list[Block], elements: list[Element], zone_of: dict[Element, Zone]
+) -> set[Element]:
+    """All within the `article` tags, or failing that within whatever else is named as content.
+
+    A name counts if it covers a fair share of the prose, or a headline with some text.
+    """
+    named = [element for element in elements if zone_of[element] is Zone.ARTICLE]
+    open_blocks = [block for block in blocks if zone_of[block.element] not in _IN_ZONE]
+    body = [block for block in open_blocks if block.element.tag not in HEADINGS]
+    for roots in ([element for element in named if element.tag == "article"], named):
+        inside = _with_descendants(roots, elements)
+        prose = sum(_prose(block) for block in body if block.element in inside)
+        has_headline = any(element.tag == "h1" for element in inside)
+        if prose > (0 if has_headline else _ARTICLE_SHARE * sum(map(_prose, body))):
+            return inside
+    return set()
 
 
 def _core(blocks: list[Block], elements: list[Element]) -> set[Element]:
     """Where no markup names the article: all within the innermost container of most of the prose."""
     prose, _ = _totals(blocks, elements)
     containers, enough = {element.parent for element in elements}, _CORE_SHARE * prose[elements[0]]
-    core = set([each for each in elements if each in containers and prose[each] >= enough][-1:])
+    holders = [each for each in elements if each in containers and prose[each] >= enough]
+    return _with_descendants(holders[-1:], elements)
+
+
+def _with_descendants(roots: list[Element], elements: list[Element]) -> set[Element]:
+    inside = set(roots)
     for element in elements:
-        if element.parent in core:
-            core.add(element)
-    return core
+        if element.parent in inside:
+            inside.add(element)
+    return inside
 
 
 def _edges(blocks: list[Block], markup: list[float]) -> Iterator[tuple[int, int, int]]:

@@ -39,6 +39,8 @@ LAYOUTS = {
     "bare divs": f"""
         <div><div>{MENU}</div><div>Sign up today.</div></div><div><div>{ARTICLE}</div>
         <div><p><a href=/x>{OTHER}</a></div></div><div>© Example · Imprint</div>""",
+    "article in main": f"<main><article>{ARTICLE}</article><div><p>{OTHER}</div></main>",
+    "misleading name": f"<div class=content>Sign up.</div><div class=text-with-ads>{ARTICLE}</div>",
     "table": f"<table><tr><td>{MENU}<td>{ARTICLE}<tr><td>© Example</table>",
     "page-wide form": f"<form><div class=menu>{MENU}</div><div>{ARTICLE}</div></form>",
     "unclosed menu": f"<nav>{MENU}<article>{ARTICLE}</article><div>{OTHER[:90]}</div>",
