@@ -83,13 +83,28 @@ def _add_job(jobs, name: str, function: Callable, returns_rows: bool) -> None:
         parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand for each job in the catalog."""
-    parser = argparse.ArgumentParser(prog="revwatch", description="Vehicle telemetry on Spark.")
+def _base_parser(program: str, about: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=about)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit")
     parser.add_argument(
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
+    return parser
+
+
+def batch_parser(program: str, about: str, runs: Sequence[Callable]) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of the given `run_*` functions."""
+    parser = _base_parser(program, about)
+    parser.set_defaults(command="run")
+    jobs = parser.add_subparsers(required=True, metavar="NAME")
+    for function in runs:
+        _add_job(jobs, function.__name__.removeprefix("run_"), function, returns_rows=True)
+    return parser
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """A parser with one subcommand for each job in the catalog."""
+    parser = _base_parser("revwatch", "Vehicle telemetry on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     for command, about, functions in (
         ("run", "run a job over the tables of a data folder", catalog.jobs()),
@@ -121,8 +136,8 @@ def execute(spark: SparkSession, arguments: argparse.Namespace) -> None:
         result.show(arguments.show, truncate=False)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = build_parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    arguments = (parser or build_parser()).parse_args(argv)
     logging.basicConfig()
     logging.getLogger("revwatch").setLevel(logging.INFO)
     settings = dict(pair.split("=", 1) for pair in arguments.conf)

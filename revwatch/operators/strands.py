@@ -9,7 +9,6 @@ report at once. The pieces of strands that cross slices are then joined as conne
 """
 
 import sys
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -39,19 +38,19 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def strands(track: DataFrame) -> DataFrame:
-    """`reading_id`, `car_id`, `time_us`, `strand_id` (its first reading's) and `strand_readings`."""
+    """`reading_id`, `car_id`, `time_us`, `strand_id` (of its first reading), `strand_readings`."""
     spark = track.sparkSession
     width, time = slice_width(spark), F.col("time_us")
     # Whether a link is mutual depends on readings up to one reach before and after its later end.
-    slices = F.sequence(floor_to(time - _REACH, width), floor_to(time + _REACH, width), F.lit(width))
+    first, last = floor_to(time - _REACH, width), floor_to(time + _REACH, width)
     calls = max(track.count() // _ROWS_PER_CALL, shuffle_partitions(spark))
-    find = partial(_pieces, width)
     with temporary_steps(spark) as store:
         rows = store(
-            track.select("reading_id", "car_id", "time_us", "speed", F.explode(slices).alias("slice"))
+            track.select("reading_id", "car_id", "time_us", "speed")
+            .withColumn("slice", F.explode(F.sequence(first, last, F.lit(width))))
             .withColumn("call", F.pmod(F.xxhash64("car_id", "slice"), F.lit(calls)))
             .groupBy("call")
-            .applyInArrow(lambda readings: find(readings), _PIECES)
+            .applyInArrow(lambda readings: _pieces(width, readings), _PIECES)
         )
         beginnings = rows.selectExpr("follows AS reading_id", "piece AS source")
         joints = beginnings.join(rows.selectExpr("reading_id", "piece AS target"), "reading_id")

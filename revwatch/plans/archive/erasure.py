@@ -47,7 +47,7 @@ def erase_departed_drivers(path: str, snapshots: DataFrame) -> DataFrame:
 def run_erase_departed_drivers(
     spark: SparkSession, data_dir: str, *, table: str | None = None
 ) -> DataFrame:
-    """Erase departed drivers' readings from the table by day of arrival, storing it first if new."""
+    """Erase departed drivers' readings from the table by day of arrival, stored first if new."""
     table = table or scratch_path(spark, "readings-by-arrival")
     if not is_stored(spark, table):
         readings = read_table(spark, data_dir, "readings")

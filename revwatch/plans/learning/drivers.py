@@ -124,7 +124,8 @@ def _variation(name: str) -> Column:
     weight, total = usual["weight"], F.sum(usual["weight"])
     mean = F.sum(weight * usual["mean"]) / total
     within = F.try_divide(F.sum(usual["squares"]), F.sum(usual["count"] - 1))
-    beyond_chance = F.sum(weight * usual["mean"] ** 2) - total * mean**2 - (F.count(usual) - 1) * within
+    scatter = F.sum(weight * usual["mean"] ** 2) - total * mean**2
+    beyond_chance = scatter - (F.count(usual) - 1) * within
     between = F.when(F.count(usual) > 1, beyond_chance / (total - F.sum(weight**2) / total))
     variation = F.struct(mean.alias("mean"), within.alias("within"), between.alias("between"))
     return variation.alias(f"fleet_{name}")

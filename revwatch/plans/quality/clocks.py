@@ -48,8 +48,8 @@ def _judged(unusual: DataFrame, store: Store) -> DataFrame:
     episode = ["car_id", "band", "spell"]
     banded = _with_part(unusual, episode[:1], "lag", LAG_STEP, "band", store)
     grouped = _with_part(banded, episode[:2], "received", ARRIVAL_GAP, "spell", store)
-    least = F.min("lag")
-    is_steady = (F.count_distinct("event_time") >= SLOW_TIMES) & (F.max("lag") - least <= SLOW_SPREAD)
+    least, spread = F.min("lag"), F.max("lag") - F.min("lag")
+    is_steady = (F.count_distinct("event_time") >= SLOW_TIMES) & (spread <= SLOW_SPREAD)
     fault = F.when(least < 0, "ahead").when(least > RESET_LAG, "reset").when(is_steady, "slow")
     verdicts = grouped.groupBy(*episode).agg(
         fault.otherwise("late").alias("verdict"),
@@ -103,7 +103,7 @@ def run_repair_event_times(
     sources: Sequence[str] = READING_TABLES,
     output: str | None = None,
 ) -> DataFrame:
-    """Copy the reading tables to the folder `output` with repaired times, and report on each row."""
+    """Copy the reading tables to the folder `output` with repaired times, and report each row."""
     output, reports = output or scratch_path(spark, "repaired"), []
     repaired = from_epoch_micros(epoch_micros(F.col("event_time")) + F.col("offset_us"))
     for name in sources:

@@ -107,8 +107,8 @@ class KafkaTopic(Topic):
 class MessageFolder(Topic):
     """A folder of UTF-8 text files with one message on each line. Streams write it exactly once.
 
-    `received_at` is the time of the file. `message_id` is a hash of the line's place, so equal lines
-    differ in it. It is the same in every read, except in a large file that Spark splits otherwise.
+    `received_at` is the time of the file. `message_id` is a hash of the line's place, so equal
+    lines differ in it. It is the same in every read, unless Spark splits a large file otherwise.
     """
 
     path: str
@@ -136,7 +136,7 @@ class MessageFolder(Topic):
         files.make_folder(spark, self.path)
 
     def publish(self, messages: DataFrame, once: str | None = None) -> bool:
-        """A named batch is committed out of sight, and a replay only finishes moving it into view."""
+        """A named batch is committed out of sight; a replay only finishes moving it into view."""
         spark, payloads = messages.sparkSession, messages.select("payload")
         if files.exists(spark, f"{self.path}/_spark_metadata"):
             raise ValueError(f"a stream writes to {self.path}, so other files would go unread")

@@ -1,8 +1,8 @@
 """Watch the detection job by matching its input stream with its output stream.
 
 Spark's own join of two streams waits for the slower one, so it would say nothing while detection is
-down, and it drops what its watermark has passed. Here each micro-batch is joined with a table of the
-messages that can still match. Each topic has its own clock: the newest arrival that it has shown.
+down, and it drops what its watermark has passed. Here each micro-batch is joined with a table of
+the messages that can still match. Each topic has its own clock: the newest arrival in it so far.
 """
 
 from dataclasses import dataclass
@@ -119,7 +119,8 @@ class _Watch:
                 due = _side(rows, _DUE).join(matched, "message_id", "left").fillna(False)
                 misses = due.where(is_overdue & ~F.col("matched") & ~F.col("reported"))
                 found = matches.unionByName(misses, allowMissingColumns=True)
-                self.latencies.append(found.withColumn("enriched_message_id", found.message_id), batch)
+                found = found.withColumnRenamed("message_id", "enriched_message_id")
+                self.latencies.append(found, batch)
                 due = due.withColumn("reported", F.col("reported") | F.col("matched") | is_overdue)
                 self.held.append(self._still_needed(rows, due, clocks), batch)
         self.held.expire(before=self.held.latest(before=batch))
@@ -177,7 +178,7 @@ def reported_latencies(spark: SparkSession, table: str) -> DataFrame:
 
 
 def all_latencies(spark: SparkSession, table: str, checkpoint: str) -> DataFrame:
-    """What a stopped job has reported, plus a miss for each due alert that it is still waiting on."""
+    """What a stopped job has reported, plus a miss for each due alert that it still waits on."""
     waiting = _side(held_messages(spark, checkpoint), _DUE).where(~F.col("reported"))
     misses = waiting.select(F.col("message_id").alias("enriched_message_id"), "event_id")
     return reported_latencies(spark, table).unionByName(misses, allowMissingColumns=True)
@@ -189,7 +190,8 @@ def run_stream_alert_latency(
     """Match the recorded enriched and alert topics, and return each alert's delay or absence."""
     work = scratch_path(spark, "alert-latency")
     table, checkpoint = f"{work}/latencies", f"{work}/checkpoint"
-    paths, topics = (table, f"{work}/overtaken", checkpoint), ["enriched_messages", "alert_messages"]
+    paths = table, f"{work}/overtaken", checkpoint
+    topics = ["enriched_messages", "alert_messages"]
     for sources in joint_deliveries(spark, data_dir, topics, delivery_size):
         wait_for(start_alert_latency(spark, *sources, *paths, cadence=BACKLOG))
     return all_latencies(spark, table, checkpoint)

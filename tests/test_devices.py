@@ -66,7 +66,8 @@ def test_a_dense_track_is_split_as_by_comparing_all_pairs(spark, tmp_path):
     rng, speeds = random.Random(1), (None, -(2**31), *range(0, 60, 5))
     times = [2 * rng.randrange(50, 70) + rng.randrange(90) / 1000 for _ in range(1500)]
     data_dir = folder_of(tmp_path, [reading(time, speed=rng.choice(speeds)) for time in times])
-    assert_matches_sql(run_split_shared_tracks(spark, data_dir), "split_shared_tracks", data_dir, 900)
+    strands = run_split_shared_tracks(spark, data_dir)
+    assert_matches_sql(strands, "split_shared_tracks", data_dir, min_rows=900)
 
 
 def test_idling_needs_ten_seconds_of_a_running_engine(spark, tmp_path):
@@ -86,5 +87,6 @@ def test_a_drive_counts_for_the_driver_registered_at_its_start(spark, tmp_path):
 
 def test_a_models_rpm_limit_is_the_ninth_of_its_ten_sound_values(spark, tmp_path):
     readings = [reading(0, rpm=rpm) for rpm in (*range(100, 1100, 100), 9000, None)]
-    data_dir = folder_of(tmp_path, [*readings, reading(0, car=9)], cars=[(1, 1, 5, 1), (1, 1, 6, 1)])
+    cars = [(1, 1, 5, 1), (1, 1, 6, 1)]
+    data_dir = folder_of(tmp_path, [*readings, reading(0, car=9)], cars=cars)
     assert rows_of(run_model_rpm_limits(spark, data_dir)) == [(5, 900)]

@@ -208,7 +208,8 @@ def test_logged_drives_are_recognised_when_swapped_between_drivers(spark, sample
     model = spark.read.parquet(str(tmp_path))
     tenures = F.lit([list(row) for row in rows_of(model.select("car_id", "driver_id"))])
     other = tenures[F.pmod(F.hash("drive_start"), F.size(tenures))]
-    swapped = drives.drop("other_drives", "score", "other_driver").where(other[1] != F.col("driver_id"))
+    habits = drives.drop("other_drives", "score", "other_driver")
+    swapped = habits.where(other[1] != F.col("driver_id"))
     judged = judge_drives(swapped.withColumns({"car_id": other[0], "driver_id": other[1]}), model)
     strangers = judged.toPandas().dropna(subset="score")
     both = pd.concat([own.dropna(subset="score"), strangers], keys=[False, True]).reset_index()

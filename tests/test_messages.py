@@ -56,7 +56,8 @@ def test_a_number_in_a_text_field_keeps_its_text(spark):
 
 
 def test_validation_refuses_text_after_the_object(spark):
-    reading = '{"event_id":"a","event_time":"2024-01-01 00:00:00","car_id":1,"speed":1,"rpm":1,"gear":1}'
+    reading = '{"event_id":"a","event_time":"2024-01-01 00:00:00",'
+    reading += '"car_id":1,"speed":1,"rpm":1,"gear":1}'
     endings = {"": "ok", " \n": "ok"} | dict.fromkeys([" junk", reading, ",{}", "]"], "not_object")
     messages = frame(spark, [(reading + end, end) for end in endings], "payload string, end string")
     assert dict(with_verdict(messages).select("end", "verdict").collect()) == endings

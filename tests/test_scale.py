@@ -79,7 +79,8 @@ def test_a_car_that_turns_hot_later_is_spread_and_the_register_stays_put(spark,
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_a_filter_reaches_the_scan_through_a_salted_join(spark, small_dir):
-    assert "GreaterThan(rpm,7000)" in plan_of(run_enrich_readings(spark, small_dir).where("rpm > 7000"))
+    revving = run_enrich_readings(spark, small_dir).where("rpm > 7000")
+    assert "GreaterThan(rpm,7000)" in plan_of(revving)
 
 
 def test_lateness_is_measured_without_a_join(spark, small_dir):

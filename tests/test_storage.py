@@ -97,7 +97,8 @@ def test_the_work_for_a_batch_does_not_grow_with_the_age_of_a_table(spark, tmp_p
 
 @pytest.mark.parametrize("keep_log", [False, True])
 def test_a_writer_expires_only_its_own_superseded_folders(spark, tmp_path, keep_log):
-    earlier, table = (KeyedTable(spark, str(tmp_path), PAIR, ["key"], 2, keep_log) for _ in range(2))
+    earlier = KeyedTable(spark, str(tmp_path), PAIR, ["key"])
+    table = KeyedTable(spark, str(tmp_path), PAIR, ["key"], snapshot_every=2, keep_log=keep_log)
     for batch in range(6):
         (table if batch else earlier).upsert(frame(spark, [(batch, "v")], PAIR), batch)
     assert table.changes.batches() == (list(range(6)) if keep_log else [0, 4, 5])
@@ -149,7 +150,7 @@ def test_overlapping_and_extended_periods_add_up_to_one_pass(spark, small_dir, t
         start, end = (day and datetime(2024, 2, day) for day in days)
         period = {"increment_from": start, "increment_until": end}
         totals = run_car_totals_upsert(spark, small_dir, output=str(tmp_path), **period)
-    one_pass = "SELECT car_id, count(*) FROM readings WHERE car_id IS NOT NULL GROUP BY 1 ORDER BY 1"
+    one_pass = "SELECT car_id, count(*) FROM readings WHERE car_id NOTNULL GROUP BY 1 ORDER BY 1"
     assert rows_of(totals.select("car_id", "num_readings")) == query(small_dir, one_pass)
 
 
@@ -174,7 +175,8 @@ def test_erasing_rewrites_only_the_days_of_a_departed_driver(spark, tmp_path):
     snapshots = [(1, 10, 1, 1, first), (2, 20, 1, 1, first), (1, 20, 1, 1, second)]
     arrivals = [(1, 24), (1, 25), (1, 26), (2, 26), (None, 26), (1, 27)]
     readings = [
-        (n, None, None, car, 1, 1, 1, datetime(2024, 2, day)) for n, (car, day) in enumerate(arrivals)
+        (n, None, None, car, 1, 1, 1, datetime(2024, 2, day))
+        for n, (car, day) in enumerate(arrivals)
     ]
     table, states = tmp_path / "table", []
     for loads in (snapshots[:2], snapshots, snapshots):
@@ -183,7 +185,8 @@ def test_erasing_rewrites_only_the_days_of_a_departed_driver(spark, tmp_path):
         states.append(files_in(table))
     assert rows_of(remaining.select("reading_id")) == [(0,), (3,), (4,), (5,)]
     assert sum(pq.read_metadata(file).num_rows for file in states[1]) == 4
-    assert {file.parent.name[-2:] for file, _ in states[0].items() & states[1].items()} == {"24", "27"}
+    untouched = states[0].items() & states[1].items()
+    assert {file.parent.name[-2:] for file, _ in untouched} == {"24", "27"}
     assert states[1] == states[2]
 
 

@@ -203,12 +203,14 @@ def test_misses_show_while_detection_is_down_and_are_corrected_later(spark, feed
     feed.crash_before_last_commit()
     alerts.deliver(alert(5, event_id="e0"))
     feed.deliver(alert(8000), alert(8950))
-    feed.process(start_alert_latency, alerts.source, feed.table, feed.side_table, disorder_seconds=50)
+    outputs = feed.table, feed.side_table
+    feed.process(start_alert_latency, alerts.source, *outputs, disorder_seconds=50)
     overtaken, waiting = (3, None, "e8000", None), (4, None, "e8950", None)
     expected = [(0, 0, "e0", 5_000_000), missed[1], overtaken]
     assert rows_of(reported_latencies(spark, feed.table)) == expected
     assert rows_of(all_latencies(spark, feed.table, feed.checkpoint)) == [*expected, waiting]
-    assert rows_of(overtaken_log(spark, feed.side_table).read()) == [("due", 3, "e8000", at(8000), 1)]
+    set_aside = overtaken_log(spark, feed.side_table).read()
+    assert rows_of(set_aside) == [("due", 3, "e8000", at(8000), 1)]
 
 
 def test_every_changed_window_is_printed(feed, capsys):
