@@ -64,7 +64,12 @@ class Search:
         return np.maximum(bounds, LOWEST)
 
     def _visit(
-        self, ball: Ball, asking: np.ndarray, bounds: np.ndarray, points: np.ndarray, ids: np.ndarray
+        self,
+        ball: Ball,
+        asking: np.ndarray,
+        bounds: np.ndarray,
+        points: np.ndarray,
+        ids: np.ndarray,
     ) -> None:
         asking = asking[bounds >= self._floors[asking]]
         if not len(asking):

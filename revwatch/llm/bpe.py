@@ -90,7 +90,8 @@ class BytePairCodec:
         tokens = self._tokens.take(pa.array(numbers, mask=outside))
         offsets = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_numpy()])
         unknown = pc.indices_nonzero(tokens.is_null()).to_numpy()
-        known = pa.ListArray.from_arrays(offsets - unknown.searchsorted(offsets), tokens.drop_null())
+        offsets -= unknown.searchsorted(offsets)
+        known = pa.ListArray.from_arrays(offsets, tokens.drop_null())
         if self._decoder is None:
             return pc.binary_join(known, " ")
         return pa.array(map(self._decoder.decode, known.to_pylist()), pa.string())

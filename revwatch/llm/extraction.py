@@ -50,7 +50,9 @@ def _examples(pages: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist(rows, _EXAMPLES)
 
 
-def _fit_logistic(features: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> tuple[float, ...]:
+def _fit_logistic(
+    features: np.ndarray, labels: np.ndarray, counts: np.ndarray
+) -> tuple[float, ...]:
     weights = prior = np.array(PRIOR_WEIGHTS)
     for _ in range(_NEWTON_STEPS):
         chances = (1 + np.tanh(features @ weights / 2)) / 2

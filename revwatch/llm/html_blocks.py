@@ -60,7 +60,7 @@ _ENDED_BY_START_OF = {
     "body": ("head",),
 }
 
-# The tags, and the words in class, id and role attributes, by which pages commonly name their parts.
+# The tags, and the words in class, id and role attributes, by which pages name their parts.
 _ZONE_OF_TAG = {"article": Zone.ARTICLE, "main": Zone.ARTICLE, "header": Zone.HEADER}
 _BOILERPLATE_TAGS = _names("aside footer form menu nav")
 _ARTICLE_WORDS = _names("article content entry main post story")

@@ -1,4 +1,4 @@
-"""The cheapest two-way labelling of a graph, by maximum flow (Greig, Porteous and Seheult, 1989)."""
+"""The cheapest two-way labelling of a graph, by maximum flow (Greig et al., 1989)."""
 
 from collections.abc import Iterable
 

@@ -123,7 +123,7 @@ def _article(
 
 
 def _core(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """Where no markup names the article: all within the innermost container of most of the prose."""
+    """Where no markup names the article: all within the innermost container of most prose."""
     prose, _ = _totals(blocks, elements)
     containers, enough = {element.parent for element in elements}, _CORE_SHARE * prose[elements[0]]
     holders = [each for each in elements if each in containers and prose[each] >= enough]

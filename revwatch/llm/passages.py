@@ -122,7 +122,8 @@ def _cut(text: bytes, spans: np.ndarray) -> tuple[bytes, int, list[tuple[int, in
         return text, len(text.split()), []
     firsts, reach = spans[:, 0], np.maximum.accumulate(spans[:, 1])
     gaps = firsts[1:] > reach[:-1]
-    merged = list(zip(firsts[np.append(True, gaps)].tolist(), reach[np.append(gaps, True)].tolist()))
+    firsts, ends = firsts[np.append(True, gaps)], reach[np.append(gaps, True)]
+    merged = list(zip(firsts.tolist(), ends.tolist()))
 
     in_word = _IS_WORD_BYTE.take(np.frombuffer(text, np.uint8))
     words = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2)

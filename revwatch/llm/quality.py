@@ -94,7 +94,8 @@ def with_signals(docs: DataFrame) -> DataFrame:
     }
     counted = docs.withColumns({name: count.cast("long") for name, count in counts.items()})
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
-    return counted.drop(*names).withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | repetitive)
+    short = F.col("n_words") < MIN_WORDS
+    return counted.drop(*names).withColumn("base_failed", short | repetitive)
 
 
 def _sorted_triples(each_word: Column) -> Column:
@@ -191,13 +192,13 @@ def _tallies(docs: DataFrame, labels: DataFrame, stratum: str, rules: Sequence[R
 def _candidates(tallies: DataFrame, rule_sets: list[list[int]], levels: int) -> DataFrame:
     good = F.col("good")
     rejected = F.exists("rules", lambda rule: F.col("passed")[rule] <= F.col("level"))
-    shares = {
+    kinds = {
         "n_good": good,
         "good_rejected": good & rejected,
         "n_bad": ~good,
         "bad_rejected": ~good & rejected,
     }
-    counts = [F.sum(share.cast("int") * F.col("count")).alias(name) for name, share in shares.items()]
+    counts = [F.sum(kind.cast("int") * F.col("count")).alias(name) for name, kind in kinds.items()]
     return (
         tallies.withColumn("rules", F.explode(F.lit(rule_sets)))
         .withColumn("level", F.explode(F.lit(list(range(levels)))))
@@ -209,7 +210,7 @@ def _candidates(tallies: DataFrame, rule_sets: list[list[int]], levels: int) ->
 def _cutoffs(rules: Sequence[Rule]) -> Column:
     names = F.lit([rule.name for rule in rules])
     ladders = F.lit([[float(cutoff) for cutoff in rule.ladder] for rule in rules])
-    entries = F.transform("rules", lambda rule: F.struct(names[rule], ladders[rule][F.col("level")]))
+    entries = F.transform("rules", lambda n: F.struct(names[n], ladders[n][F.col("level")]))
     return F.map_from_entries(entries)
 
 

@@ -41,8 +41,8 @@ def top_k(
 ) -> DataFrame:
     """Each query's k highest inner products: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-    Both tables have `vec_id` and an integer array `vector`. A query doesn't find its own id. Ties go
-    to the smaller id, and a query with fewer than k candidates gets them all.
+    Both tables have `vec_id` and an integer array `vector`. A query doesn't find its own id. Ties
+    go to the smaller id, and a query with fewer than k candidates gets them all.
 
     A row with a null id, vector or component takes no part. Of rows with one id, that with the
     smallest vector counts. Shorter vectors are padded with zeros. Scores are clamped to 64 bits.

@@ -52,8 +52,8 @@ def assign_shards(
     group that doesn't fit is split.
 
     Null and negative weights count as zero. Links are undirected; repeated ones count once, and
-    those with a null, unknown or equal end are ignored. Rows with one `doc_id` move as one, and each
-    gets a slot. Ties are broken by hashes of the rows, so the result doesn't depend on their order.
+    those with a null, unknown or equal end are ignored. Rows with one `doc_id` move as one, and
+    each gets a slot. Hashes of the rows break ties, so the result doesn't depend on their order.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -168,10 +168,11 @@ def _moved(wishes: DataFrame, capacities: list[int], store: Store) -> DataFrame:
 def _levelled(
     items: DataFrame, labels: DataFrame, capacities: list[int], store: Store
 ) -> DataFrame:
-    """Let the rows that don't fit their shard, the loosest first, fill the room with the unlinked."""
+    """Evict what exceeds a shard, the loosest first; then fill all room with the unplaced rows."""
     labelled = store(salted_join(items, labels, ["node"], spread=F.col("lot")))
     shard, weight, offset = F.col("shard"), F.col("weight"), F.col("offset")
-    queued = _with_offset(labelled.where(shard.isNotNull()), weight, ["shard"], F.col("inside") == 0)
+    is_loose = F.col("inside") == 0
+    queued = _with_offset(labelled.where(shard.isNotNull()), weight, ["shard"], is_loose)
     fitting = queued.withColumn("shard", F.when(offset + weight <= F.lit(capacities)[shard], shard))
     settled = store(fitting.drop("offset").unionByName(labelled.where(shard.isNull())))
 
@@ -197,7 +198,7 @@ def _borders_passed(position: Column, borders: list[int]) -> Column:
 def _with_offset(
     rows: DataFrame, amount: Column, by: list[str] | None = None, rank: Column | None = None
 ) -> DataFrame:
-    """Add `offset`: the total amount of the earlier rows, taken by `rank` and then by their `lot`."""
+    """Add `offset`: the total amount of the earlier rows, taken by `rank` and then by `lot`."""
     block = hash_block("lot") if rank is None else F.struct(rank, hash_block("lot"))
     totalled = with_running_total(
         rows, "offset", Measure(F.sum, amount), by=by or (), block=block, order=F.col("lot")
@@ -205,6 +206,17 @@ def _with_offset(
     return totalled.fillna({"offset": 0})
 
 
+def write_shards(docs: DataFrame, placement: DataFrame, path: str) -> None:
+    """Store the documents at a new path with one folder per shard.
+
+    `placement` comes from `assign_shards`, best run on the ids and weights alone. Rows with one id
+    go to the lowest of that id's shards, and rows without any to the null shard.
+    """
+    homes = placement.groupBy("doc_id").agg(F.min("shard").alias("shard"))
+    placed = lookup_join(docs.drop("shard"), homes, ["doc_id"], match_nulls=True)
+    placed.hint("rebalance", "shard").write.parquet(path, partitionBy="shard")
+
+
 def run_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread the documents over 24 shards of near equal bytes, with equal texts kept together."""
     content = utf8("text")
@@ -216,6 +228,7 @@ def run_balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     with temporary_steps(spark) as store:
         docs = store(described)
-        placed = assign_shards(docs.drop("digest"), links_between_equals(docs, "digest"), weight="size")
+        links = links_between_equals(docs, "digest")
+        placed = assign_shards(docs.drop("digest"), links, weight="size")
     law, grown = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown)

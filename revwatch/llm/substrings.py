@@ -80,7 +80,8 @@ def _candidates(docs: DataFrame, window: int, store: Store) -> DataFrame:
             .agg(F.collect_list(F.struct("start", "length", "anchor")).alias("wanted"))
             .withColumn("wanted", F.sort_array("wanted"))
         )
-        cut = map_slices(texts.join(wanted, "owner"), passage_texts, f"{place}, anchor long, words binary")
+        with_words = f"{place}, anchor long, words binary"
+        cut = map_slices(texts.join(wanted, "owner"), passage_texts, with_words)
         return store(cut.withColumns({"digest": F.xxhash64("words"), "copies": F.lit(1)}))
 
 

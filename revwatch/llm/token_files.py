@@ -43,10 +43,10 @@ def write_token_files(
 ) -> DataFrame:
     """Store the ids of each `text`, followed by `end_id`, in a new folder; return the manifest.
 
-    The manifest has each `file`, its `n_documents` and `n_tokens`, and the ids before it as `start`.
+    The manifest has each `file`, its `n_documents` and `n_tokens`, and the ids before it, `start`.
     A file is closed soon after it holds `file_tokens`, and no document spans two. A null or empty
-    text is just the end id. Null ids come first, and rows with one id are all written, in the
-    order of their texts' hashes. Other columns are not stored. A folder that isn't empty is refused.
+    text is just the end id. Null ids come first, and rows with one id are all written, ordered by
+    their texts' hashes. Other columns are not stored. A folder that isn't empty is refused.
     """
     spark = docs.sparkSession
     if files.list_names(spark, folder):

@@ -2,8 +2,8 @@
 
 All numbers are little-endian. A file consists of:
 
-1. Blocks of ids, packed from the lowest bit up. Eight ids take exactly `width` bytes, and each block
-   is padded to such a group.
+1. Blocks of ids, packed from the lowest bit up. Eight ids take exactly `width` bytes, and each
+   block is padded to such a group.
 2. Per block, and once more for the end: the number of ids before it, and its byte offset.
 3. Per document: its id, whether it has one, and the number of ids up to its end.
 4. A footer: the numbers of blocks and documents, the width, and a signature.

@@ -4,10 +4,12 @@ import os
 import random
 import re
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from revwatch.specs import load_sql
 from tests.compare import frame
 
 DOCS = "doc_id long, text string"
@@ -64,3 +66,10 @@ def tokenizer_path(name: str = "word_bpe_49k.json") -> str:
 def library_ids(rows: list[tuple], name: str = "word_bpe_49k.json") -> list[list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for _, text in rows]
+
+
+def sql_rows(name: str, data_dir: str, table: str) -> list[tuple]:
+    """The sorted result of one of the library's plain SQL statements over one table."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        return sorted(connection.sql(load_sql(name)).fetchall())

@@ -97,6 +97,7 @@ def test_the_digests_of_the_sample_need_no_shuffle(spark, small_dir):
     library, expected = codecs(TOKENIZERS[0])[1], []
     for (doc_id, _), ids in zip(rows, library_ids(rows)):
         texts = " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False)
-        expected.append((doc_id, len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in texts)))
+        digests = [hashlib.sha256(text.encode()).hexdigest() for text in texts]
+        expected.append((doc_id, len(ids), *digests))
     result = run_bpe_round_trip(spark, small_dir)
     assert rows_of(result) == expected and "Exchange" not in plan_of(result)

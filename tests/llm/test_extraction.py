@@ -82,13 +82,14 @@ def test_blocks(page, blocks):
 
 
 TAGS = "p div a b h1 h2 li td tr head body svg nav article script br".split()
-SOUP = [f"<{end}{tag}{more}>" for tag in TAGS for end, more in (("", ""), ("/", ""), ("", " hidden"))]
+SOUP = [form.format(tag) for tag in TAGS for form in ("<{}>", "</{}>", "<{} hidden>")]
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sampled_from([*SOUP, "<", "<!--", "&#", "'", "word ", "Text."]), max_size=40))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
-    assert all(block and block == block.strip() for block in main_blocks("".join(parts), PRIOR_WEIGHTS))
+    blocks = main_blocks("".join(parts), PRIOR_WEIGHTS)
+    assert all(block and block == block.strip() for block in blocks)
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)

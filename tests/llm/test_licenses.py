@@ -45,9 +45,10 @@ def test_the_canonical_form_on_which_the_stored_digests_depend(spark):
 def test_layout_and_spelling_do_not_matter_but_every_word_does(spark, catalogue):
     mit, bsd = full_text("MIT"), full_text("BSD-3-Clause")
     commented = textwrap.indent(textwrap.fill(mit, 37), "// ").replace("sublicense", "sub-licence")
+    bulleted = bsd.replace("\n1.", "\n*").replace("\n2.", "\nb)")
     texts = [
         f"The MIT License (MIT)\n\nCopyright (c) 2031 Ann Example\n{commented.upper()}",
-        "Copyright 2020 Bo\nAll rights reserved.\n" + bsd.replace("\n1.", "\n*").replace("\n2.", "\nb)"),
+        f"Copyright 2020 Bo\nAll rights reserved.\n{bulleted}",
         full_text("BSD-2-Clause"),
         mit.replace("free of charge", "for a fee"),
         f"import os\n\n{full_text('MPL-2.0')}\nprint()\n# SPDX-License-Identifier: MIT",

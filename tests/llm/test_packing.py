@@ -91,7 +91,8 @@ def test_odd_rows_come_back_from_their_sequences(spark):
     sequences_of([(row.sequence_id, row.offset, row.length) for row in found], 256)
     tokens = {row.sequence_id: row.tokens for row in assemble_sequences(packed).collect()}
     for row in found:
-        assert zlib.crc32(tokens[row.sequence_id][4 * row.offset :][: 4 * row.length]) == row.ids_crc32
+        ids = tokens[row.sequence_id][4 * row.offset :][: 4 * row.length]
+        assert zlib.crc32(ids) == row.ids_crc32
         assert row["rank"] == "mine"
 
 

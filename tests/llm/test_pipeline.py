@@ -52,7 +52,8 @@ def test_every_decision_reaches_the_packed_pieces(spark, data_dir):
 )
 def test_a_cleaning_stage_returns_the_columns_that_it_got(spark, data_dir, stage, kept):
     extra = [f"'mine' AS {name}" for name in ("row", "kept", "n_words", "n_removed", "key")]
-    docs = table(spark, [*TEXTS.items(), (1, TEXTS[1]), (None, prose(6, 50))]).selectExpr("*", *extra)
+    texts = [*TEXTS.items(), (1, TEXTS[1]), (None, prose(6, 50))]
+    docs = table(spark, texts).selectExpr("*", *extra)
     result = dict(corpus_pipeline.STAGES)[stage](spark, docs, data_dir)
     rows = result.collect()
     assert result.dtypes == docs.dtypes and Counter(row.doc_id for row in rows) == Counter(kept)

@@ -22,7 +22,7 @@ def plain_signals(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     triples = list(zip(words, words[1:], words[2:]))
     counts = Counter(triples)
-    repeated = len({at + n for at, each in enumerate(triples) if counts[each] > 1 for n in range(3)})
+    repeated = len({at + n for at, key in enumerate(triples) if counts[key] > 1 for n in range(3)})
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 2 * repeated > len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed

@@ -9,6 +9,7 @@ from revwatch.llm.ball_tree import HIGHEST, LOWEST, Search
 from revwatch.llm.corpus import read_corpus
 from revwatch.llm.search import quantize, run_top_inner_products, top_k
 from tests.compare import frame, rows_of
+from tests.llm.corpora import sql_rows
 
 VECTORS = "vec_id long, vector array<long>"
 
@@ -73,4 +74,6 @@ def test_the_sample(spark, small_dir):
     rows = read_corpus(spark, small_dir, "embeddings").collect()
     vectors = {vec_id: [math.floor(256 * x) for x in embedding] for vec_id, embedding in rows}
     queries = {vec_id: vector for vec_id, vector in vectors.items() if vec_id % 50 == 0}
-    assert rows_of(run_top_inner_products(spark, small_dir)) == plain_top_k(queries, vectors, 5)
+    found = rows_of(run_top_inner_products(spark, small_dir))
+    assert found == plain_top_k(queries, vectors, 5)
+    assert found == sql_rows("top_inner_products", small_dir, "embeddings")

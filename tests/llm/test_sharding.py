@@ -5,7 +5,12 @@ import zlib
 from collections import Counter, defaultdict
 
 from revwatch.llm.corpus import read_corpus
-from revwatch.llm.sharding import assign_shards, links_between_equals, run_balanced_shards
+from revwatch.llm.sharding import (
+    assign_shards,
+    links_between_equals,
+    run_balanced_shards,
+    write_shards,
+)
 from tests.compare import frame, rows_of
 
 LINKS = "source long, target long"
@@ -52,6 +57,14 @@ def test_odd_rows_are_placed_alike_in_any_order(spark):
     assert rows_of(results[0].drop("lot")) == rows_of(results[1].drop("lot"))
 
 
+def test_documents_are_written_to_the_folders_of_their_shards(spark, tmp_path):
+    docs = frame(spark, [(1, "a", 9), (None, "b", 9)], "doc_id long, text string, shard int")
+    placement = frame(spark, [(1, 0), (None, 1)], "doc_id long, shard int")
+    write_shards(docs, placement, f"{tmp_path}/shards")
+    stored = [rows_of(spark.read.parquet(f"{tmp_path}/shards/shard={n}")) for n in range(2)]
+    assert stored == [[(1, "a")], [(None, "b")]]
+
+
 def test_no_documents(spark):
     assert assign_shards(spark.range(0).toDF("doc_id"), frame(spark, [], LINKS), 1).collect() == []
 

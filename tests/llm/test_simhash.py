@@ -78,12 +78,14 @@ def near_copies() -> list[tuple]:
 def test_odd_rows_and_near_copies(spark):
     rows = [*odd_rows(), *near_copies()]
     found = near_duplicate_groups(documents(spark, rows, "fingerprint", "key")).collect()
-    assert Counter((r.doc_id, r.fingerprint % 2**64, r.component_id) for r in found) == expected_rows(rows)
+    unsigned = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found]
+    assert Counter(unsigned) == expected_rows(rows)
     assert {row.doc_id for row in found if row.component_id == 4} >= {4, 5, 9, None}
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    rows = [(7, "a b c"), (7, "a b c"), (None, "A b c"), (None, "x y z"), (2, None), (2, ""), (3, " ")]
+    rows = [(7, "a b c"), (7, "a b c"), (None, "A b c"), (None, "x y z")]
+    rows += [(2, None), (2, ""), (3, " ")]
     kept = drop_near_duplicates(documents(spark, rows, "key", "copy")).collect()
     assert Counter((row.doc_id, row.text or "", *row[2:]) for row in kept) == Counter(
         (*row, "mine", "mine") for row in [(7, "a b c"), (None, "x y z"), (2, "")]

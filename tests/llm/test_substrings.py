@@ -13,7 +13,7 @@ from revwatch.llm.corpus import read_corpus
 from revwatch.llm.fm_index import END, FMIndex
 from revwatch.llm.substrings import remove_repeats, run_substring_dedup
 from tests.compare import rows_of
-from tests.llm.corpora import documents, odd_rows, prose, words_of
+from tests.llm.corpora import documents, odd_rows, prose, sql_rows, words_of
 
 SEQUENCES = st.lists(st.tuples(st.text("abc", max_size=14), st.booleans()), min_size=1, max_size=6)
 
@@ -39,7 +39,7 @@ def outcome(cleaned) -> Counter:
 @given(SEQUENCES, st.integers(1, 4))
 def test_matching_statistics(sequences, threshold):
     def occurrences(part: str) -> int:
-        return sum((1 + twice) * s.startswith(part, at) for s, twice in sequences for at in range(14))
+        return sum(1 + twice for s, twice in sequences for n in range(14) if s.startswith(part, n))
 
     expected = np.array(
         [
@@ -103,3 +103,4 @@ def test_the_sample(spark, sample_dir):
     ]
     assert any(0 < removed < words for _, words, removed, _ in expected)
     assert rows_of(run_substring_dedup(spark, sample_dir)) == expected
+    assert sql_rows("substring_dedup", sample_dir, "documents") == expected
