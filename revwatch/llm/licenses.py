@@ -5,7 +5,9 @@ punctuation, list numbers, copyright lines and equivalent spellings. Any other c
 word, gives another digest, so a modified licence is never taken for the original.
 """
 
-import pyarrow as pa
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,11 +70,13 @@ def digest_licenses(texts: DataFrame) -> DataFrame:
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in catalogue: `license` and `digest` of common licences and their notices."""
 
-    def table(pairs, name: str) -> DataFrame:
-        return spark.createDataFrame(pa.table(list(zip(*pairs)), ["license", name]))
+    def table(pairs: Iterable[tuple[str, str]], name: str) -> DataFrame:
+        rows = F.from_json(F.lit(json.dumps(list(pairs))), "array<array<string>>")
+        listed = spark.range(1).select(F.explode(rows).alias("pair"))
+        return listed.selectExpr("pair[0] AS license", f"pair[1] AS {name}")
 
-    listed = digest_licenses(table(catalogue_texts(), "text"))
-    return listed.unionByName(table(LONG_TEXT_DIGESTS.items(), "digest"))
+    worded = digest_licenses(table(catalogue_texts(), "text"))
+    return worded.unionByName(table(LONG_TEXT_DIGESTS.items(), "digest"))
 
 
 def scan_licenses(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
