@@ -49,9 +49,10 @@ def top_k(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    with temporary_steps(vectors.sparkSession) as store:
+    spark = vectors.sparkSession
+    with temporary_steps(spark) as store:
         queries, vectors = store(_usable(queries)), store(_usable(vectors))
-        shards = vectors.count() // shard_rows + 1
+        shards = max(vectors.count() // shard_rows + 1, spark.sparkContext.defaultParallelism)
         blocks = queries.count() // block_rows + 1
         home = F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")
         vectors = vectors.withColumn("shard", home)
