@@ -18,7 +18,7 @@ from revwatch.operators.joins import lookup_join
 from revwatch.operators.tracks import tracks, with_nearby
 from revwatch.plans.learning import HELD_OUT_FROM
 from revwatch.sources.tables import read_table, replace_table
-from revwatch.sources.workspace import materialize, scratch_path
+from revwatch.sources.workspace import materialize, materialize_step, scratch_path
 
 HORIZON = 10 * SECOND
 
@@ -111,7 +111,7 @@ def run_alert_early_warning(
     output: str | None = None,
 ) -> DataFrame:
     """Learn and store the risk of an alert within ten seconds, and give it for each reading."""
-    examples = materialize(situations(tracks(read_table(spark, data_dir, "readings")), rule))
+    examples = materialize_step(situations(tracks(read_table(spark, data_dir, "readings")), rule))
     time, cut = F.col("time_us"), micros_of(held_out_from)
     # What follows the last seconds before the cut lies beyond it, so they aren't learned from.
     risks = learn_risks(examples.where(time < cut - HORIZON))

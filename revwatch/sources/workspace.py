@@ -1,5 +1,6 @@
 """Intermediate results, kept where they survive the loss of any executor."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
@@ -21,15 +22,17 @@ _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints.
 
-    Only a local session may fall back to a temporary folder: on a cluster each machine would see
-    a different one.
+    Only a local session may fall back to a temporary folder, which goes when the program ends: on a
+    cluster each machine would see a different one.
     """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
     if not runs_locally(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="revwatch-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="revwatch-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    spark.sparkContext.setCheckpointDir(own_folder.name)
     return spark.sparkContext.getCheckpointDir()
 
 
