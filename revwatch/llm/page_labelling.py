@@ -25,6 +25,8 @@ _ACROSS_ZONES = 0.1
 
 _ARTICLE_SHARE, _CORE_SHARE = 1 / 4, 2 / 3
 _UNITS_PER_LOG_ODDS = 100
+# Unlike sidebars and comment sections, these hold an article only if they wrap the page.
+_LEFT_OPEN = ("form", "header", "nav")
 _SENTENCE_ENDS = tuple(".!?…。\"”")
 
 
@@ -47,14 +49,12 @@ def zones(blocks: list[Block], elements: list[Element]) -> dict[Element, Zone]:
     """
     prose, headlines = _totals(blocks, elements)
     half, zone_of = prose[elements[0]] / 2, {None: Zone.UNKNOWN}
-    around_main = set()
-    for element in reversed(elements):
-        if element.tag == "main" or element in around_main:
-            around_main.add(element.parent)
+    around_main, around_article = (_ancestors(tag, elements) for tag in ("main", "article"))
     for element in elements:
         declared, outer = element.declared, zone_of[element.parent]
         has_every_headline = headlines[element] == headlines[elements[0]] > 0
-        is_wrapper = element in around_main or (prose[element] > half and has_every_headline)
+        encloses = has_every_headline or (element in around_article and element.tag in _LEFT_OPEN)
+        is_wrapper = element in around_main or (encloses and prose[element] > half)
         if declared is Zone.UNKNOWN or (is_wrapper and declared is not Zone.ARTICLE):
             zone_of[element] = outer
         elif outer is Zone.BOILERPLATE or (declared is Zone.HEADER and outer is Zone.UNKNOWN):
@@ -64,6 +64,14 @@ def zones(blocks: list[Block], elements: list[Element]) -> dict[Element, Zone]:
     return zone_of
 
 
+def _ancestors(tag: str, elements: list[Element]) -> set[Element]:
+    around = set()
+    for element in reversed(elements):
+        if element.tag == tag or element in around:
+            around.add(element.parent)
+    return around
+
+
 def _prose(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 

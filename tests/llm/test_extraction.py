@@ -56,6 +56,11 @@ def test_the_article_and_nothing_else(layout):
     assert main_blocks(LAYOUTS[layout], PRIOR_WEIGHTS) == expected
 
 
+def test_an_article_without_a_headline_survives_a_form_around_it():
+    page = f"<form>{MENU}<article><p>{FIRST}</article><p>Send</form>"
+    assert main_blocks(page, PRIOR_WEIGHTS) == [FIRST]
+
+
 def test_neighbours_decide_a_doubtful_block():
     doubtful, link = "<p>See <a href=/>the list</a></p>", "<p><a href=/>Home</a></p>"
     amid_prose = f"<div><p>{FIRST}</p>{doubtful}<p>{SECOND}</p></div>"
