@@ -113,7 +113,7 @@ class _Watch:
         with cached(held.unionByName(arrivals.withColumn("is_new", F.lit(True)))) as rows:
             self.overtaken.append(self._overtaken(rows, dict(_clocks(held).collect())), batch)
             clocks = dict(_clocks(rows).collect())
-            is_overdue = _behind(clocks.get(_DUE), self.deadline) | ~has_event_id()
+            is_overdue = _behind(clocks.get(_DUE), self.deadline) | self._is_closed(clocks)
             with cached(_matches(rows, self.deadline)) as matches:
                 matched = matches.select("message_id", F.lit(True).alias("matched")).distinct()
                 due = _side(rows, _DUE).join(matched, "message_id", "left").fillna(False)
@@ -133,10 +133,14 @@ class _Watch:
         )
         return due.union(sent)
 
+    def _is_closed(self, clocks: dict[str, int]) -> Column:
+        """Whether no alert that is still to come can match a due one."""
+        return _behind(clocks.get(_SENT), self.deadline + self.disorder) | ~has_event_id()
+
     def _still_needed(self, rows: DataFrame, due: DataFrame, clocks: dict[str, int]) -> DataFrame:
-        is_closed = _behind(clocks.get(_SENT), self.deadline + self.disorder)
-        sent = _side(rows, _SENT).where(~_behind(clocks.get(_DUE), self.disorder))
-        alerts = due.where(~is_closed).drop("matched").unionByName(sent).where(has_event_id())
+        waiting = due.where(~self._is_closed(clocks)).drop("matched")
+        sent = _side(rows, _SENT).where(has_event_id() & ~_behind(clocks.get(_DUE), self.disorder))
+        alerts = waiting.unionByName(sent)
         return alerts.unionByName(_clocks(rows), allowMissingColumns=True).hint("rebalance")
 
 

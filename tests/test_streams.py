@@ -12,6 +12,7 @@ from pathlib import Path
 import pytest
 
 from revwatch.schemas import MESSAGES
+from revwatch.session import setting
 from revwatch.sources.topics import MessageFolder, Recording
 from revwatch.sources.workspace import shared_folder
 from revwatch.streaming.chain import start_chain
@@ -192,6 +193,27 @@ def test_a_missed_alert_is_recorded_and_old_messages_are_released(spark, feed, t
     assert rows_of(held.select("side", "message_id")) == [("due", 2), ("sent", 2)]
 
 
+def test_a_miss_is_recorded_when_only_the_alert_topic_has_moved_on(spark, feed, tmp_path):
+    alerts = Feed(spark, tmp_path / "alerts")
+    feed.deliver(alert(0))
+    alerts.deliver(alert(9000))
+    feed.process(start_alert_latency, alerts.source, feed.table, feed.side_table)
+    assert rows_of(all_latencies(spark, feed.table, feed.checkpoint)) == [(0, None, "e0", None)]
+
+
+def test_the_matches_of_a_flooding_id_spread_with_the_partitions(spark, feed, tmp_path):
+    alerts = Feed(spark, tmp_path / "alerts")
+    feed.deliver(*[alert(0, event_id="flood")] * 900)
+    alerts.deliver(alert(1, event_id="flood"))
+    with (
+        setting(spark, "spark.sql.shuffle.partitions", "8"),
+        setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+    ):
+        feed.process(start_alert_latency, alerts.source, feed.table, feed.side_table)
+    per_file = spark.read.parquet(feed.table).groupBy("_metadata.file_path").count().toPandas()
+    assert per_file["count"].sum() == 900 and per_file["count"].max() < 400
+
+
 def test_misses_show_while_detection_is_down_and_are_corrected_later(spark, feed, tmp_path):
     alerts = Feed(spark, tmp_path / "alerts")
     alerts.deliver()
