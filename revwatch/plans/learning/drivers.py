@@ -147,7 +147,7 @@ def _log_odds(name: str, learned: bool) -> Column:
         return -(F.log(variance) + (value - mean) ** 2 / variance) / 2
 
     odds = log_density(fleet["mean"], between) - log_density(expected, (1 - trust) * between)
-    comparable = value.isNotNull() & (usual["count"] > int(learned))
+    comparable = (weight > 0) & (usual["count"] > int(learned))
     return F.when(comparable & (between > 0), odds)
 
 
