@@ -10,6 +10,7 @@ Everything runs as built-in joins, aggregates and windows; only totals per shard
 """
 
 import logging
+from bisect import bisect_left
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -47,9 +48,9 @@ def assign_shards(
 ) -> DataFrame:
     """Add `shard`, and a gapless `slot` in it, so that few `source`-`target` links cross shards.
 
-    Each shard's total of the integer column `weight` differs from the mean by at most the largest
-    weight. Without a weight, the shards' row counts are at most one apart. Evenness comes first: a
-    group that doesn't fit is split.
+    A shard's total of the integer column `weight` is usually within an average row of the mean, and
+    always within that plus the heaviest row. Without a weight, the shards' row counts are at most
+    one apart. Evenness comes first: a group that doesn't fit is split.
 
     Null and negative weights count as zero. Links are undirected; repeated ones count once, and
     those with a null, unknown or equal end are ignored. Rows with one `doc_id` move as one, and
@@ -61,10 +62,13 @@ def assign_shards(
     lot = F.xxhash64(F.struct("*").cast("string"))
     with temporary_steps(docs.sparkSession) as store:
         items = store(nested(docs, node=F.col("doc_id"), weight=amount, lot=lot))
-        total = items.agg(F.sum("weight")).first()[0] or 0
+        total, mean = items.agg(F.sum("weight"), F.avg("weight")).fillna(0).first()
         capacities = [total * (n + 1) // shards - total * n // shards for n in range(shards)]
         labels = _propagate(items, store(_both_ways(links)), capacities, max_passes, store)
-        placed = _levelled(items, labels, capacities, store)
+        placed = _within_capacity(items, labels, capacities, store)
+        # The heavy rows go first, so that the light ones can even out what those leave.
+        for wave in (F.col("weight") > mean, F.lit(True)):
+            placed = _filled(placed, wave, capacities, store)
         slotted = _with_offset(placed, F.lit(1), by=["shard"])
         return materialize_step(unnested(slotted, shard=F.col("shard"), slot=F.col("offset")))
 
@@ -165,23 +169,34 @@ def _moved(wishes: DataFrame, capacities: list[int], store: Store) -> DataFrame:
     return wishes.where("shard = target").select(label).unionByName(admitted.select(label))
 
 
-def _levelled(
+def _within_capacity(
     items: DataFrame, labels: DataFrame, capacities: list[int], store: Store
 ) -> DataFrame:
-    """Evict what exceeds a shard, the loosest first; then fill all room with the unplaced rows."""
+    """Give the linked rows their `shard`, but none to those that exceed it, the loosest first."""
     labelled = store(salted_join(items, labels, ["node"], spread=F.col("lot")))
     shard, weight, offset = F.col("shard"), F.col("weight"), F.col("offset")
     is_loose = F.col("inside") == 0
     queued = _with_offset(labelled.where(shard.isNotNull()), weight, ["shard"], is_loose)
     fitting = queued.withColumn("shard", F.when(offset + weight <= F.lit(capacities)[shard], shard))
-    settled = store(fitting.drop("offset").unionByName(labelled.where(shard.isNull())))
-
-    loads = dict(settled.groupBy("shard").sum("weight").collect())
-    borders = accumulate(room - loads.get(n, 0) for n, room in enumerate(capacities[:-1]))
-    middle = offset + F.shiftright(weight, 1)
-    filling = _with_offset(settled.where(shard.isNull()), weight)
-    filling = filling.withColumn("shard", _borders_passed(middle, list(borders))).drop("offset")
-    return store(settled.where(shard.isNotNull()).unionByName(filling))
+    return store(fitting.drop("offset").unionByName(labelled.where(shard.isNull())))
+
+
+def _filled(rows: DataFrame, wave: Column, capacities: list[int], store: Store) -> DataFrame:
+    """Pour the unplaced rows of a wave into the emptiest shards, up to a common level."""
+    shard, weight = F.col("shard"), F.col("weight")
+    loads = dict(rows.where(shard.isNotNull() | wave).groupBy("shard").sum("weight").collect())
+    if None not in loads:
+        return rows
+
+    def shares(left: int) -> list[int]:
+        return [max(room - loads.get(n, 0) - left, 0) for n, room in enumerate(capacities)]
+
+    left = bisect_left(range(max(capacities)), True, key=lambda n: sum(shares(n)) <= loads[None])
+    borders = list(accumulate(shares(left)[:-1]))
+    middle, is_poured = F.col("offset") + F.shiftright(weight, 1), shard.isNull() & wave
+    poured = _with_offset(rows.where(is_poured), weight)
+    poured = poured.withColumn("shard", _borders_passed(middle, borders)).drop("offset")
+    return store(rows.where(~is_poured).unionByName(poured))
 
 
 def _borders_passed(position: Column, borders: list[int]) -> Column:

@@ -81,7 +81,7 @@ def test_the_sample_has_even_bytes_and_most_copies_together(spark, sample_dir):
     for row in placed:
         loads[row.shard] += row.size
         homes[texts[row.doc_id]].append(row.shard)
-    largest = max(row.size for row in placed)
-    assert all(abs(loads[shard] - loads.total() / 24) <= largest for shard in range(24))
+    average = loads.total() / len(placed)
+    assert all(abs(loads[shard] - loads.total() / 24) <= average for shard in range(24))
     groups = [set(shards) for shards in homes.values() if len(shards) > 1]
     assert sum(len(group) == 1 for group in groups) >= 0.9 * len(groups) > 0
