@@ -5,10 +5,10 @@ The anchors are the 4,096 words of the binary Golay code, which covers 23 bits w
 within that radius plus the threshold, so it visits the home of every fingerprint near it. At a
 threshold of 3 these are 71 anchors on average.
 
-An anchor with too many visitors is split by the same code on the next 23 bits, and then on the last
-18. The bits by which a visit exceeds the radius are spent from the threshold, so the second block
-makes 4,096 times as many anchors for 4.2 times as many visits. What is crowded even after the last
-block is cut into tiles. The links found are the same however far anchors are split.
+An anchor that is home to too many is split by the same code on the next 23 bits, and then on the
+last 18. The bits by which a visit exceeds the radius are spent from the threshold, so the second
+block makes 4,096 times as many anchors for 4.2 times as many visits. An anchor that is crowded only
+by visitors, or even after the last block, is cut into tiles. The links found are always the same.
 """
 
 from functools import cache, partial, reduce
@@ -29,6 +29,8 @@ MAX_THRESHOLD = 6
 # The binary Golay code: its length, check bits, covering radius and generator polynomial.
 _LENGTH, _CHECKS, _RADIUS, _GENERATOR = 23, 11, 3, 0b1100_0111_0101
 _COMPARISONS_AT_ONCE = 1 << 20
+# With fewer homes than this share of a full anchor, comparing is cheaper than another block.
+_HOME_SHARE = 1 / 8
 
 
 def near_links(
@@ -43,18 +45,19 @@ def near_links(
         raise ValueError(f"the bit distance must be between 0 and {MAX_THRESHOLD}")
     moves = fingerprints.sparkSession.createDataFrame(anchor_moves(threshold))
     visits = fingerprints.select("fingerprint", F.lit(0).alias("anchor"), F.lit(0).alias("spent"))
-    settled = []
+    settled, homes = [], F.count_if(F.col("spent") == 0).alias("homes")
     for shift in range(0, 64, _LENGTH):
         visits = _visit_anchors(visits, moves, shift).where(F.col("spent") <= threshold)
-        crowds = store(visits.groupBy("anchor").count().where(F.col("count") > anchor_size))
+        sizes = visits.groupBy("anchor").agg(F.count("*").alias("size"), homes)
+        crowds = store(sizes.where(F.col("size") > anchor_size))
         if crowds.isEmpty():
             settled.append(visits)
             break
-        visits = lookup_join(visits, crowds, ["anchor"])
-        settled.append(visits.where(F.col("count").isNull()).drop("count"))
-        visits = visits.where(F.col("count").isNotNull())
-    else:
-        settled.append(_tiles(visits, anchor_size))
+        sized = lookup_join(visits, crowds, ["anchor"])
+        goes_on = (F.col("homes") > _HOME_SHARE * anchor_size) & F.lit(shift + _LENGTH < 64)
+        settled.append(sized.where(F.col("size").isNull()).select(visits.columns))
+        settled.append(_tiles(sized.where(~goes_on), anchor_size).select(visits.columns))
+        visits = sized.where(goes_on).select(visits.columns)
     met = reduce(DataFrame.unionByName, settled)
     met = met.select("anchor", "fingerprint", (F.col("spent") == 0).alias("at_home"))
     return map_groups(met, "anchor", partial(_links, threshold), "source long, target long")
@@ -120,12 +123,19 @@ def _visit_anchors(visits: DataFrame, moves: DataFrame, shift: int) -> DataFrame
 
 def _tiles(visits: DataFrame, anchor_size: int) -> DataFrame:
     """A grid per anchor: a fingerprint is at home along its row, and a visitor along its column."""
-    parts = F.ceil(2 * F.col("count") / anchor_size)
-    own, other = F.pmod(F.xxhash64("fingerprint"), parts), F.col("other")
-    spread = visits.withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    homes = spread.where(F.col("spent") == 0).withColumn("anchor", F.xxhash64("anchor", own, other))
-    visitors = spread.withColumns({"anchor": F.xxhash64("anchor", other, own), "spent": F.lit(1)})
-    return homes.unionByName(visitors).drop("count", "other")
+    rows, columns = (F.ceil(2 * F.col(count) / anchor_size) for count in ("homes", "size"))
+    lot, other = F.xxhash64("fingerprint"), F.col("other")
+    homes = (
+        visits.where(F.col("spent") == 0)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), columns - 1)))
+        .withColumn("anchor", F.xxhash64("anchor", F.pmod(lot, rows), other))
+    )
+    visitors = (
+        visits.where(F.col("homes") > 0)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), rows - 1)))
+        .withColumn("anchor", F.xxhash64("anchor", other, F.pmod(lot, columns)))
+    )
+    return homes.unionByName(visitors.withColumn("spent", F.lit(1)))
 
 
 def _links(threshold: int, visits: pa.RecordBatch) -> pa.RecordBatch:
