@@ -40,6 +40,8 @@ def slices(batches: Iterable[_Batch]) -> Iterator[_Batch]:
         step = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
         for start in range(0, len(batch), step):
             yield batch.slice(start, step)
+        # A worker outlives its task, and would otherwise sit on its peak while other stages run.
+        pa.default_memory_pool().release_unused()
 
 
 def slice_udf(

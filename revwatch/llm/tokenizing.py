@@ -3,10 +3,12 @@
 import os
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import chain, filterfalse, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import AddedToken, Tokenizer
@@ -16,8 +18,8 @@ ID = np.dtype("<u4")
 
 Encoder = Callable[[list[bytes]], list[bytes]]
 
-_MEMO_BYTES = 96 << 20
-_ENTRY_OVERHEAD = 120
+_MEMO_BYTES = 24 << 20
+_MEMO_SLOTS = 1 << 22
 _SPACING_PROBE = b" It's 12\tO'Clock,\n\nnow.\x0b(ok)\x0c-\rend  "
 
 
@@ -44,25 +46,38 @@ def drops_white_space(tokenizer: Tokenizer) -> bool:
 
 
 class WordMemo:
-    """Encodes texts word by word, and remembers the ids of as many words as fit its budget."""
+    """Encodes texts word by word, and remembers the ids of as many words as fit its budget.
+
+    Frequent words are met early, so the first word to hash to a slot keeps it. Words and ids lie in
+    Arrow arrays, which take a quarter of the memory of a dictionary.
+    """
 
     def __init__(self, encode_words: Encoder, budget: int = _MEMO_BYTES) -> None:
         self._encode_words, self._budget = encode_words, budget
-        self._ids: dict[bytes, bytes] = {}
-        self._size = 0
+        self._entries = pa.record_batch({"word": [b""], "ids": [b""]})
+        self._entry_of_slot = np.zeros(_MEMO_SLOTS, np.int32)
 
     def __call__(self, texts: list[bytes]) -> list[bytes]:
-        words = [text.split() for text in texts]
-        new = list(set(filterfalse(self._ids.__contains__, chain.from_iterable(words))))
-        ids = self._encode_words(new)
-        self._ids.update(zip(new, ids, strict=True))
-        self._size += sum(map(len, new)) + sum(map(len, ids)) + _ENTRY_OVERHEAD * len(new)
-        encoded = [b"".join(map(self._ids.__getitem__, each)) for each in words]
-        # Frequent words are met early, so the newest are the ones to forget.
-        while self._size > self._budget:
-            word, its_ids = self._ids.popitem()
-            self._size -= len(word) + len(its_ids) + _ENTRY_OVERHEAD
-        return encoded
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).view(pa.string()))
+        numbered = words.flatten().view(pa.binary()).dictionary_encode()
+        ids = self._look_up(numbered.dictionary).take(numbered.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        values = words.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, values), np.int64) % _MEMO_SLOTS
+        entries = self._entries.take(self._entry_of_slot[slots])
+        is_new = pc.not_equal(entries["word"], words).to_numpy(zero_copy_only=False)
+        ids = pa.array(self._encode_words(values[is_new].tolist()), pa.binary())
+        self._remember(pa.record_batch({"word": words.filter(is_new), "ids": ids}), slots[is_new])
+        return pc.replace_with_mask(entries["ids"], is_new, ids)
+
+    def _remember(self, new: pa.RecordBatch, slots: np.ndarray) -> None:
+        is_free = self._entry_of_slot[slots] == 0
+        new = new.filter(is_free)
+        if self._entries.nbytes + new.nbytes <= self._budget:
+            self._entry_of_slot[slots[is_free]] = len(self._entries) + np.arange(len(new))
+            self._entries = pa.concat_batches([self._entries, new])
 
 
 @lru_cache(maxsize=1)

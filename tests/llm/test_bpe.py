@@ -55,7 +55,7 @@ def test_words_are_cut_exactly_where_no_token_spans():
 
 def test_a_full_memo_forgets_words_but_not_results():
     asked = []
-    memo = WordMemo(lambda words: [asked.append(word) or word.upper() for word in words], 130)
+    memo = WordMemo(lambda words: [asked.append(word) or word.upper() for word in words], 20)
     assert [memo([text]) for text in (b"a", b"a b c", b"c a")] == [[b"A"], [b"ABC"], [b"CA"]]
     assert Counter(asked) == {b"a": 1, b"b": 1, b"c": 2}
 
