@@ -36,7 +36,9 @@ def words(text: Column | str) -> Column:
 
 def document_key() -> Column:
     """A join key that is never null, and that separates different texts under one `doc_id`."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    # With nullable fields the key has the type of a stored one. A cast would cost another shuffle.
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct(F.col("doc_id").alias("doc_id"), text_hash.alias("text_hash"))
 
 
 def hash_block(*columns: Column | str) -> Column:
