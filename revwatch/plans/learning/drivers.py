@@ -35,7 +35,7 @@ HABITS = {"shift_point": 3, "cruising_speed": 5, "briskness": 100}
 # A drive is flagged when a stranger is this many times likelier than the usual driver.
 SUSPICIOUS_ODDS = 20.0
 
-# Below this speed nearly everybody is in first gear, which says nothing about the driver.
+# Below this speed nearly everybody is in first gear, which says nothing about who is driving.
 _CRUISING_SPEED = 45
 # A change of gear shows the shift point about as well as this many readings within a gear.
 _READINGS_PER_SHIFT = 15
