@@ -57,8 +57,10 @@ def remove_repeats(
 
     cut = slice_udf(spark, without_spans, _CUT)(F.struct(utf8("row.text").alias("text"), "spans"))
     removed, zero = F.col("cut.removed"), F.lit(0).cast("long")
+    marked = nested(docs, owner=document_key()).join(repeats, "owner", "left")
     return unnested(
-        nested(docs, owner=document_key()).join(repeats, "owner", "left").withColumn("cut", cut),
+        # The generator keeps a filter on the result from cutting every text a second time.
+        marked.withColumn("cut", F.explode(F.array(cut))),
         text=F.when(F.col("row.text").isNotNull(), F.col("cut.text").cast("string")),
         n_words=F.col("cut.n_words"),
         n_removed=F.aggregate(removed, zero, lambda n, span: n + span["end"] - span["first"]),

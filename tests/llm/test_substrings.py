@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from revwatch.llm.corpus import read_corpus
 from revwatch.llm.fm_index import END, FMIndex
 from revwatch.llm.substrings import remove_repeats, run_substring_dedup
-from tests.compare import rows_of
+from tests.compare import plan_of, rows_of
 from tests.llm.corpora import documents, odd_rows, prose, sql_rows, words_of
 
 SEQUENCES = st.lists(st.tuples(st.text("abc", max_size=14), st.booleans()), min_size=1, max_size=6)
@@ -89,6 +89,7 @@ def test_kept_text_keeps_its_layout(spark):
         (2, None, []),
         (3, " e  f\n", []),
     ]
+    assert plan_of(cleaned.where("n_removed < n_words")).count(") ArrowEvalPython") == 1
 
 
 def test_no_documents(spark):
