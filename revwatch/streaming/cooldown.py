@@ -22,13 +22,12 @@ def notification_table(spark: SparkSession, path: str) -> BatchLog:
     return BatchLog(spark, path, schema)
 
 
-def _instants(alerts: DataFrame, open_periods: DataFrame) -> DataFrame:
+def _instants(alerts: DataFrame, carried: DataFrame) -> DataFrame:
     """One row per car and time, with its number of `alerts` and the first `message_id`.
 
-    A car's open period takes part as a stand-in for the alerts that it holds already. An alert that
-    arrives out of order, before that period's start, falls into it too.
+    A car's `carried` period takes part as a stand-in for the alerts that it holds already. An alert
+    that arrives out of order, before that period's start, falls into it too.
     """
-    carried = open_periods.join(alerts.select("car_id").distinct(), "car_id", "left_semi")
     starts = carried.select("car_id", F.col("time_us").alias("open_since"))
     arrivals = lookup_join(alerts, starts, ["car_id"]).select(
         "car_id",
@@ -84,9 +83,11 @@ def start_alert_cooldown(
     wait = cooldown_seconds * SECOND
 
     def notify(alerts: DataFrame, batch: int) -> None:
+        cars = alerts.select("car_id").distinct()
         with (
             cached(alerts),
-            throttled(_instants(alerts, latest.read(before=batch)), wait) as instants,
+            cached(latest.read(before=batch).join(cars, "car_id", "left_semi")) as carried,
+            throttled(_instants(alerts, carried), wait) as instants,
             cached(_periods(instants)) as periods,
         ):
             notifications.append(periods.where(F.col("message_id").isNotNull()), batch)
