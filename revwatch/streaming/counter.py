@@ -31,8 +31,8 @@ from revwatch.streaming.runner import (
 )
 from revwatch.streaming.timeliness import (
     TOLERANCE_SECONDS,
-    launch_untimely,
-    timely_records,
+    TimelyMessages,
+    first_window_end,
     watermarked,
 )
 
@@ -120,7 +120,7 @@ def start_event_time_summary(
     spark: SparkSession,
     source: Source,
     table: str,
-    untimely_table: str,
+    side_table: str,
     checkpoint: str,
     *,
     tolerance_seconds: int = TOLERANCE_SECONDS,
@@ -129,16 +129,12 @@ def start_event_time_summary(
     cadence: str = COUNTER_CADENCE,
 ) -> Queries:
     """Summarise timely alerts by when they were taken, closing old windows; set the rest aside."""
-    messages = source.stream(spark)
-    timely = timely_records(messages, _COUNTED_FIELDS, tolerance_seconds)
-    changes = summarize_alerts(timely, "instant", window, colors)
-    summary = summary_table(spark, table, colors)
-    return [
-        *launch_upserts(changes, summary, f"{checkpoint}/timely", cadence),
-        *launch_untimely(
-            messages, untimely_table, f"{checkpoint}/untimely", cadence, tolerance_seconds
-        ),
-    ]
+    timely = TimelyMessages(source.stream(spark), side_table, tolerance_seconds)
+    changes = summarize_alerts(timely.records(_COUNTED_FIELDS), "instant", window, colors)
+    summary, closing = summary_table(spark, table, colors), first_window_end(window)
+    return timely.launch(
+        changes, summary.upsert, checkpoint, cadence, closing=closing, tables=[summary]
+    )
 
 
 def _count_backlog(
@@ -189,7 +185,7 @@ def run_stream_event_time_summary(
 ) -> DataFrame:
     """Summarise the recorded timely alerts per minute of the time at which they were taken."""
     work = scratch_path(spark, "event-time-summary")
-    paths = f"{work}/summary", f"{work}/untimely", f"{work}/checkpoint"
+    paths = f"{work}/summary", f"{work}/set-aside", f"{work}/checkpoint"
     for source in ordered_deliveries(spark, data_dir, "alert_messages", delivery_size):
         wait_for(start_event_time_summary(spark, source, *paths, cadence=BACKLOG))
     return summary_table(spark, f"{work}/summary").current()

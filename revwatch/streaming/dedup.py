@@ -8,15 +8,8 @@ from revwatch.operators.messages import ENRICHED_FIELDS, payload_fields
 from revwatch.sources.topics import MessageFolder, Source, Topic
 from revwatch.sources.workspace import scratch_path
 from revwatch.streaming.replay import ordered_deliveries
-from revwatch.streaming.runner import (
-    BACKLOG,
-    CONTINUOUS,
-    Queries,
-    launch_batches,
-    publish_batch,
-    wait_for,
-)
-from revwatch.streaming.timeliness import TOLERANCE_SECONDS, launch_untimely, timely_records
+from revwatch.streaming.runner import BACKLOG, CONTINUOUS, Queries, publish_batch, wait_for
+from revwatch.streaming.timeliness import TOLERANCE_SECONDS, TimelyMessages
 
 _PASSED_READING = (
     "message_id long, event_id string, event_time string, car_id int, "
@@ -49,21 +42,21 @@ def start_alert_dedup(
     spark: SparkSession,
     source: Source,
     sink: Topic,
-    untimely_table: str,
+    side_table: str,
     checkpoint: str,
     *,
     tolerance_seconds: int = TOLERANCE_SECONDS,
     cadence: str = CONTINUOUS,
 ) -> Queries:
-    """Pass on each timely alert once, and set untimely messages aside.
+    """Pass on each timely alert once, and set untimely and overtaken messages aside.
 
     A passed message is an ordinary alert that also names its original `message_id` and
     `received_at`. An id is forgotten once no timely message can repeat it.
     """
-    messages = source.stream(spark)
+    timely = TimelyMessages(source.stream(spark), side_table, tolerance_seconds)
     fields = [name for name in ENRICHED_FIELDS if name != "event_time"]
     passed = (
-        first_deliveries(timely_records(messages, fields, tolerance_seconds))
+        first_deliveries(timely.records(fields))
         .withColumns({name: F.col(name).cast("string") for name in _TIMES})
         .select(F.to_json(F.struct(*ENRICHED_FIELDS, "message_id", "received_at")).alias("payload"))
     )
@@ -71,12 +64,7 @@ def start_alert_dedup(
     def send(rows: DataFrame, batch: int) -> None:
         publish_batch(rows, batch, sink)
 
-    return [
-        *launch_batches(passed, send, f"{checkpoint}/timely", cadence),
-        *launch_untimely(
-            messages, untimely_table, f"{checkpoint}/untimely", cadence, tolerance_seconds
-        ),
-    ]
+    return timely.launch(passed, send, checkpoint, cadence, closing=lambda instant: instant)
 
 
 def run_stream_dedup_alerts(
@@ -84,7 +72,7 @@ def run_stream_dedup_alerts(
 ) -> DataFrame:
     """Drop the redeliveries among the recorded alerts, and return the readings that passed."""
     work = scratch_path(spark, "alert-dedup")
-    sink, paths = MessageFolder(f"{work}/alerts"), (f"{work}/untimely", f"{work}/checkpoint")
+    sink, paths = MessageFolder(f"{work}/alerts"), (f"{work}/set-aside", f"{work}/checkpoint")
     for source in ordered_deliveries(spark, data_dir, "alert_messages", delivery_size):
         wait_for(start_alert_dedup(spark, source, sink, *paths, cadence=BACKLOG))
     passed = sink.read(spark).select(payload_fields(_PASSED_READING))

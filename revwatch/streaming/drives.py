@@ -1,16 +1,17 @@
 """Group the live sensor stream into drives."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revwatch.functions.clock import seconds_interval
 from revwatch.plans.driving.stretches import DRIVE_GAP_SECONDS
 from revwatch.session import setting
-from revwatch.sources.tables import read_stored
+from revwatch.sources.incremental import BATCH, BatchLog
 from revwatch.sources.topics import Source
 from revwatch.sources.workspace import scratch_path
 from revwatch.streaming.replay import ordered_deliveries
-from revwatch.streaming.runner import BACKLOG, Queries, has_state, launch_to_table, wait_for
-from revwatch.streaming.timeliness import TOLERANCE_SECONDS, timely_records
+from revwatch.streaming.runner import BACKLOG, Queries, has_state, wait_for
+from revwatch.streaming.timeliness import TOLERANCE_SECONDS, TimelyMessages
 
 DRIVES = (
     "car_id int, drive_start timestamp_ntz, drive_end timestamp_ntz, num_messages long, "
@@ -21,19 +22,30 @@ DRIVES = (
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
 
 
+def drive_table(spark: SparkSession, path: str) -> BatchLog:
+    """One row per finished drive."""
+    return BatchLog(spark, path, DRIVES)
+
+
 def start_drives(
     spark: SparkSession,
     source: Source,
     table: str,
+    side_table: str,
     checkpoint: str,
     *,
     gap_seconds: int = DRIVE_GAP_SECONDS,
     tolerance_seconds: int = TOLERANCE_SECONDS,
     cadence: str = "1 minute",
 ) -> Queries:
-    """Append each drive to a table once no timely message can extend it or join it to another."""
+    """Append each drive to a table once no timely message can extend it or join it to another.
+
+    Untimely and overtaken messages are set aside. An overtaken one may count all the same, if it is
+    read together with a later message of its drive.
+    """
+    timely = TimelyMessages(source.stream(spark), side_table, tolerance_seconds)
     finished = (
-        timely_records(source.stream(spark), ["car_id", "speed", "rpm"], tolerance_seconds)
+        timely.records(["car_id", "speed", "rpm"])
         .where(F.col("car_id").isNotNull())
         .groupBy("car_id", F.session_window("instant", f"{gap_seconds} seconds"))
         .agg(
@@ -45,8 +57,14 @@ def start_drives(
         )
         .drop("session_window")
     )
+
+    def gap_end(instant: Column) -> Column:
+        return instant + seconds_interval(gap_seconds)
+
+    drives = drive_table(spark, table)
+    options = {"closing": gap_end, "tables": [drives], "mode": "append"}
     with setting(spark, _MERGE_BEFORE_SHUFFLE, "true"):
-        return launch_to_table(finished, table, checkpoint, cadence)
+        return timely.launch(finished, drives.append, checkpoint, cadence, **options)
 
 
 def all_drives(spark: SparkSession, table: str, checkpoint: str) -> DataFrame:
@@ -54,7 +72,7 @@ def all_drives(spark: SparkSession, table: str, checkpoint: str) -> DataFrame:
 
     The open ones are read from the job's state, which stays as it is, so the job can go on later.
     """
-    finished = read_stored(spark, table, DRIVES)
+    finished = drive_table(spark, table).read().drop(BATCH)
     if not has_state(spark, checkpoint):
         return finished
     state = spark.read.format("statestore").load(checkpoint)
@@ -71,7 +89,7 @@ def run_stream_drives(
 ) -> DataFrame:
     """Group the recorded sensor messages into drives, those still open at the end included."""
     work = scratch_path(spark, "drives")
-    table, checkpoint = f"{work}/drives", f"{work}/checkpoint"
+    table, side_table, checkpoint = f"{work}/drives", f"{work}/set-aside", f"{work}/checkpoint"
     for source in ordered_deliveries(spark, data_dir, "sensor_messages", delivery_size):
-        wait_for(start_drives(spark, source, table, checkpoint, cadence=BACKLOG))
+        wait_for(start_drives(spark, source, table, side_table, checkpoint, cadence=BACKLOG))
     return all_drives(spark, table, checkpoint)

@@ -19,7 +19,12 @@ from revwatch.sources.topics import Source
 from revwatch.sources.workspace import scratch_path
 from revwatch.streaming.replay import deliveries, ordered_deliveries
 from revwatch.streaming.runner import BACKLOG, Queries, launch_upserts, wait_for
-from revwatch.streaming.timeliness import TOLERANCE_SECONDS, is_timely, timely_records
+from revwatch.streaming.timeliness import (
+    TOLERANCE_SECONDS,
+    TimelyMessages,
+    first_window_end,
+    is_timely,
+)
 
 GAUGE_CADENCE = "1 minute"
 
@@ -51,6 +56,7 @@ def start_sliding_alert_rate(
     spark: SparkSession,
     source: Source,
     table: str,
+    side_table: str,
     checkpoint: str,
     *,
     rule: AlertRule = STANDARD_RULE,
@@ -59,9 +65,13 @@ def start_sliding_alert_rate(
     tolerance_seconds: int = TOLERANCE_SECONDS,
     cadence: str = GAUGE_CADENCE,
 ) -> Queries:
-    """Keep the share of alerts among timely enriched messages, per brand and sliding window."""
+    """Keep the share of alerts among timely enriched messages, per brand and sliding window.
+
+    Untimely messages are set aside, and so are those that come too late for any of their windows.
+    """
+    timely = TimelyMessages(source.stream(spark), side_table, tolerance_seconds)
     rates = (
-        timely_records(source.stream(spark), ["brand_name", *RULE_FIELDS], tolerance_seconds)
+        timely.records(["brand_name", *RULE_FIELDS])
         .groupBy(F.window("instant", window, slide), "brand_name")
         .agg(
             F.count("*").alias("num_readings"),
@@ -69,8 +79,10 @@ def start_sliding_alert_rate(
         )
         .withColumn("alert_rate", F.col("num_alerts") / F.col("num_readings"))
     )
-    stored = alert_rate_table(spark, table)
-    return launch_upserts(flatten_window(rates), stored, checkpoint, cadence)
+    stored, closing = alert_rate_table(spark, table), first_window_end(window, slide)
+    return timely.launch(
+        flatten_window(rates), stored.upsert, checkpoint, cadence, closing=closing, tables=[stored]
+    )
 
 
 def start_alerting_cars(
@@ -125,10 +137,10 @@ def run_stream_sliding_alert_rate(
 ) -> DataFrame:
     """The alert rate per brand in the recorded enriched messages, over sliding five minutes."""
     work = scratch_path(spark, "alert-rate")
-    table, checkpoint = f"{work}/rates", f"{work}/checkpoint"
+    paths = f"{work}/rates", f"{work}/set-aside", f"{work}/checkpoint"
     for source in ordered_deliveries(spark, data_dir, "enriched_messages", delivery_size):
-        wait_for(start_sliding_alert_rate(spark, source, table, checkpoint, cadence=BACKLOG))
-    return alert_rate_table(spark, table).current()
+        wait_for(start_sliding_alert_rate(spark, source, *paths, cadence=BACKLOG))
+    return alert_rate_table(spark, f"{work}/rates").current()
 
 
 def run_stream_approx_alerting_cars(

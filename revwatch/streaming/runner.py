@@ -1,8 +1,10 @@
 """Start streaming queries with a checkpoint and a cadence, and wait for them."""
 
+import json
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from revwatch.session import SHUFFLE_PARTITIONS, runs_locally, setting, shuffle_partitions
@@ -50,6 +52,7 @@ def launch_batches(
     checkpoint: str,
     cadence: str,
     tables: Sequence[BatchLog | KeyedTable] = (),
+    mode: str = "update",
 ) -> Queries:
     """Hand each micro-batch's new or changed rows, and its number, to `write`.
 
@@ -67,7 +70,7 @@ def launch_batches(
         else:
             write(rows, batch)
 
-    writer = stream.writeStream.outputMode("update").foreachBatch(write_batch)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write_batch)
     return _launch(stream.sparkSession, writer, checkpoint, cadence)
 
 
@@ -93,6 +96,17 @@ def has_state(spark: SparkSession, checkpoint: str) -> bool:
     return bool(files.list_names(spark, f"{checkpoint}/commits"))
 
 
+def closed_until(spark: SparkSession, checkpoint: str, batch: int) -> Column:
+    """The instant up to which a micro-batch takes no more rows: the watermark of the one before.
+
+    It comes from the checkpoint, since a query's progress reports don't outlive a restart.
+    """
+    if batch == 0:
+        return F.timestamp_millis(F.lit(0))
+    _, metadata, *_ = files.read_bytes(spark, f"{checkpoint}/offsets/{batch - 1}").splitlines()
+    return F.timestamp_millis(F.lit(json.loads(metadata)["batchWatermarkMs"]))
+
+
 def wait_for(queries: Queries) -> None:
     """Block until all queries have ended. If one fails, stop the others and raise its error."""
     try:

@@ -1,6 +1,7 @@
 """Limit how far a device's clock may stray, so that work by event time can release its state."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +9,17 @@ from pyspark.sql import functions as F
 from revwatch.functions.basics import is_true
 from revwatch.functions.clock import as_instant, seconds_interval
 from revwatch.operators.messages import decode_typed
-from revwatch.streaming.runner import Queries, launch_to_table
+from revwatch.sources.incremental import BatchLog, KeyedTable
+from revwatch.sources.workspace import cached
+from revwatch.streaming.runner import BatchWriter, Queries, closed_until, launch_batches
 
 TOLERANCE_SECONDS = 600
 
 DISORDER_SETTING = "spark.revwatch.disorderSeconds"
 DEFAULT_DISORDER_SECONDS = 30
 
+Closing = Callable[[Column], Column]
+
 
 def allowed_disorder(spark: SparkSession) -> int:
     """The seconds by which the partitions of a topic may run apart. Every watermark adds them."""
@@ -35,19 +40,73 @@ def watermarked(
     return rows.withColumn(name, instant).withWatermark(name, delay)
 
 
-def timely_records(messages: DataFrame, fields: Sequence[str], tolerance_seconds: int) -> DataFrame:
-    """The timely messages, decoded, with their `event_time` also as the watermarked `instant`.
+def first_window_end(window: str, slide: str | None = None) -> Closing:
+    """When the earliest of the tumbling or sliding windows that hold an instant ends."""
+    if slide is None:
+        return lambda instant: F.window(instant, window)["end"]
+    length = F.expr(f"INTERVAL '{window}'")
+    return lambda instant: F.window(instant - length, slide)["end"] + length
 
-    The newest event seen can lie one tolerance ahead of the broker's clock and the next event one
-    tolerance behind it. A watermark of twice the tolerance therefore never drops a timely message.
-    """
-    timely = decode_typed(messages, ["event_time", *fields]).where(is_timely(tolerance_seconds))
-    return watermarked(timely, as_instant(F.col("event_time")), 2 * tolerance_seconds)
 
+def set_aside_log(spark: SparkSession, path: str) -> BatchLog:
+    """The messages that a job by event time left out, untouched, each with its `reason`.
 
-def launch_untimely(
-    messages: DataFrame, table: str, checkpoint: str, cadence: str, tolerance_seconds: int
-) -> Queries:
-    """Append the messages that `timely_records` leaves out, untouched, to a Parquet table."""
-    untimely = decode_typed(messages, ["event_time"]).where(~is_timely(tolerance_seconds))
-    return launch_to_table(untimely.select(*messages.columns), table, checkpoint, cadence)
+    An `untimely` one has no plausible event time. An `overtaken` one is timely, but was read so far
+    behind the others that the job had released the state for it, or for one of its windows.
+    """
+    schema = "message_id long, received_at timestamp_ntz, payload string, reason string"
+    return BatchLog(spark, path, schema)
+
+
+@dataclass(frozen=True)
+class TimelyMessages:
+    """The input of a job by event time, which lists in `side_table` all that it can't take."""
+
+    messages: DataFrame
+    side_table: str
+    tolerance_seconds: int = TOLERANCE_SECONDS
+
+    def records(self, fields: Sequence[str]) -> DataFrame:
+        """The timely messages, decoded, with their `event_time` also as the watermarked `instant`.
+
+        The newest event can lie one tolerance ahead of the broker's clock and the next one as far
+        behind it. A watermark of twice the tolerance thus overtakes nothing that is read in order.
+        """
+        decoded = decode_typed(self.messages, ["event_time", *fields])
+        timely = decoded.where(is_timely(self.tolerance_seconds))
+        return watermarked(timely, as_instant(F.col("event_time")), 2 * self.tolerance_seconds)
+
+    def launch(
+        self,
+        results: DataFrame,
+        write: BatchWriter,
+        checkpoint: str,
+        cadence: str,
+        *,
+        closing: Closing,
+        tables: Sequence[BatchLog | KeyedTable] = (),
+        mode: str = "update",
+    ) -> Queries:
+        """`launch_batches` for an aggregate of the `records`, and for the messages that it misses.
+
+        `closing` gives the watermark at which the state for an instant is released. Both outputs
+        belong to one query, so they share their micro-batches and their watermark.
+        """
+        spark = results.sparkSession
+        set_aside = set_aside_log(spark, self.side_table)
+        is_result, untimely = F.col("result").isNotNull(), ~is_timely(self.tolerance_seconds)
+        # A time window drops the rows whose time is null.
+        instant = F.coalesce(as_instant(F.col("event_time")), F.timestamp_millis(F.lit(0)))
+
+        def write_both(rows: DataFrame, batch: int) -> None:
+            overtaken = closing(instant) <= closed_until(spark, checkpoint, batch)
+            reason = F.when(untimely, "untimely").when(overtaken, "overtaken")
+            judged = rows.withColumn("reason", reason)
+            with cached(judged.where(is_result | F.col("reason").isNotNull())) as outputs:
+                write(outputs.where(is_result).select("result.*"), batch)
+                set_aside.append(outputs.where(~is_result), batch)
+
+        both = results.select(F.struct("*").alias("result")).unionByName(
+            decode_typed(self.messages, ["event_time"]), allowMissingColumns=True
+        )
+        return launch_batches(both, write_both, checkpoint, cadence, [*tables, set_aside], mode)

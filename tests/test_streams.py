@@ -19,7 +19,7 @@ from revwatch.streaming.chain import start_chain
 from revwatch.streaming.cooldown import notification_table, start_alert_cooldown
 from revwatch.streaming.counter import Clock, start_counter, start_event_time_summary, summary_table
 from revwatch.streaming.dedup import start_alert_dedup
-from revwatch.streaming.drives import all_drives, start_drives
+from revwatch.streaming.drives import all_drives, drive_table, start_drives
 from revwatch.streaming.gauges import alert_rate_table, start_sliding_alert_rate
 from revwatch.streaming.landing import (
     quarantine_table,
@@ -36,6 +36,7 @@ from revwatch.streaming.latency import (
 )
 from revwatch.streaming.runner import BACKLOG, CONTINUOUS, wait_for
 from revwatch.streaming.silence import silence_table, start_silence_watch
+from revwatch.streaming.timeliness import set_aside_log
 from tests.awkward import write_tables
 from tests.compare import frame, rows_of
 
@@ -129,10 +130,36 @@ def test_old_windows_close_but_no_timely_message_is_lost(spark, feed):
         queries = feed.process(start_event_time_summary, feed.table, feed.side_table)
     windows = summary_table(spark, feed.table).current().select("window_start", "num_of_rows")
     assert rows_of(windows) == [(at(-600), 1), (at(600), 1), (at(9000), 1)]
-    assert rows_of(spark.read.parquet(feed.side_table)) == [(2, *untimely)]
+    set_aside = set_aside_log(spark, feed.side_table).read().drop("batch")
+    assert rows_of(set_aside) == [(2, *untimely, "untimely")]
     assert state_rows(queries) == 1
 
 
+@pytest.mark.parametrize(
+    ("start", "options", "first_taken"),
+    [
+        (start_event_time_summary, {}, 7740),
+        (start_sliding_alert_rate, {"window": "130 seconds"}, 7750),
+        (start_alert_dedup, {}, 7771),
+        (start_drives, {}, 7471),
+    ],
+)
+def test_just_what_the_watermark_overtook_is_set_aside(spark, feed, start, options, first_taken):
+    """The first message moves the watermark to 7,770. The others are read in a replayed batch."""
+    output = MessageFolder(feed.table) if start is start_alert_dedup else feed.table
+    feed.deliver(alert(9000))
+    feed.process(start, output, feed.side_table, **options)
+    overtaken, unreadable = alert(first_taken - 1, car_id=2), (at(9000), "unreadable")
+    feed.deliver(overtaken, alert(first_taken, car_id=3), unreadable)
+    (query,) = feed.process(start, output, feed.side_table, **options)
+    operators = [each for progress in query.recentProgress for each in progress.stateOperators]
+    assert sum(each.numRowsDroppedByWatermark for each in operators) == 1
+    feed.crash_before_last_commit()
+    feed.process(start, output, feed.side_table, **options)
+    set_aside = set_aside_log(spark, feed.side_table).read().drop("batch")
+    assert rows_of(set_aside) == [(1, *overtaken, "overtaken"), (3, *unreadable, "untimely")]
+
+
 def test_dedup_survives_a_crash_and_forgets_old_ids(spark, feed):
     sink = MessageFolder(feed.table)
     feed.deliver(alert(2, taken=0, event_id="a"), alert(1, taken=0, event_id="a"))
@@ -150,9 +177,9 @@ def test_dedup_survives_a_crash_and_forgets_old_ids(spark, feed):
 def test_a_late_reading_joins_two_drives_and_only_finished_ones_are_written(spark, feed):
     for messages in ([alert(0), alert(600)], [alert(700, taken=300)], [alert(9000)]):
         feed.deliver(*messages)
-        queries = feed.process(start_drives, feed.table)
+        queries = feed.process(start_drives, feed.table, feed.side_table)
     joined, still_open = (1, at(0), at(600), 3, 150, 7000), (1, at(9000), at(9000), 1, 150, 7000)
-    assert rows_of(spark.read.parquet(feed.table)) == [joined]
+    assert rows_of(drive_table(spark, feed.table).read().drop("batch")) == [joined]
     assert rows_of(all_drives(spark, feed.table, feed.checkpoint)) == [joined, still_open]
     assert state_rows(queries) == 1
 
@@ -245,7 +272,7 @@ def test_every_changed_window_is_printed(feed, capsys):
 def test_sliding_windows_release_their_state(spark, feed):
     for message in (alert(0), alert(9000)):
         feed.deliver(message)
-        queries = feed.process(start_sliding_alert_rate, feed.table)
+        queries = feed.process(start_sliding_alert_rate, feed.table, feed.side_table)
     assert (alert_rate_table(spark, feed.table).current().count(), state_rows(queries)) == (10, 5)
 
 
