@@ -33,13 +33,23 @@ def runs(
     go on in another, so at most two rows per slice meet to be stitched together for each car.
     """
     steps, width = steps or {}, width or slice_width(track.sparkSession)
-    keep = F.lit(True) if keep is None else keep
-    pieces = _pieces(track, ("time_us", *fields), continues, measures, steps, width)
-    stitched = _stitch(pieces.where(F.col("_at_edge") | keep), continues, measures, steps)
-    return stitched.where(keep).select("car_id", "run_start", "run_end", *measures, *steps)
-
-
-def _pieces(
+    fields = ("time_us", *fields)
+    readings = _numbered(track, fields, continues, measures, steps, width)
+    totals = {
+        "_opens_slice": F.bool_or("_opens_slice"),
+        "_at_edge": F.bool_or("_at_edge"),
+        **{name: combine(name) for name, (combine, _) in measures.items()},
+        **{name: F.sum(name) for name in steps},
+    }
+    if keep is None:
+        found = _stitch(_all_pieces(readings, totals, fields), continues, measures, steps)
+    else:
+        pieces = _wanted_pieces(readings, totals, keep)
+        found = _stitch(pieces, continues, measures, steps).where(keep)
+    return found.select("car_id", "run_start", "run_end", *measures, *steps)
+
+
+def _numbered(
     track: DataFrame,
     fields: Sequence[str],
     continues: PairExpression,
@@ -47,21 +57,62 @@ def _pieces(
     steps: Mapping[str, PairExpression],
     width: int,
 ) -> DataFrame:
+    """Each reading with the number of its piece, and its own share of the measures and steps."""
     order = Window.partitionBy("car_id", "_slice").orderBy("time_us")
-    time, reading, before = F.col("time_us"), F.struct(*fields), F.col("_before")
-    rows = (
-        track.withColumn("_slice", floor_to(time, width))
-        .withColumns({"_before": F.lag(reading).over(order), "_after": F.lead(time).over(order)})
-        .withColumn("_joined", is_true(continues(before, reading)))
-        .withColumn("_piece", _run_number(order))
+    reading, before, opens = F.struct(*fields), F.col("_before"), F.col("_opens_slice")
+    # The lag of a whole struct would take a second copy of every field through the sort.
+    lagged = F.struct(*(F.lag(name).over(order).alias(name) for name in fields))
+    return (
+        track.withColumn("_slice", floor_to(F.col("time_us"), width))
+        .withColumn("_before", lagged)
+        .withColumn("_opens_slice", before["time_us"].isNull())
+        .withColumn("_joined", ~opens & is_true(continues(before, reading)))
+        .withColumns({"_piece": _run_number(order), "_goes_on": F.lead("_joined").over(order)})
+        .select(
+            "car_id",
+            "_slice",
+            "_piece",
+            "_opens_slice",
+            "_joined",
+            "_goes_on",
+            (opens | F.col("_goes_on").isNull()).alias("_at_edge"),
+            reading.alias("_reading"),
+            *(value.alias(name) for name, (_, value) in measures.items()),
+            *(_joined_step(step, before, reading).alias(name) for name, step in steps.items()),
+        )
+    )
+
+
+def _all_pieces(
+    readings: DataFrame, totals: Mapping[str, Column], fields: Sequence[str]
+) -> DataFrame:
+    reading, time = F.col("_reading"), F.col("_reading.time_us")
+    return readings.groupBy("car_id", "_slice", "_piece").agg(
+        F.struct(*(F.min_by(reading[name], time).alias(name) for name in fields)).alias("_first"),
+        F.struct(*(F.max_by(reading[name], time).alias(name) for name in fields)).alias("_last"),
+        *(total.alias(name) for name, total in totals.items()),
+    )
+
+
+def _wanted_pieces(readings: DataFrame, totals: Mapping[str, Column], keep: Column) -> DataFrame:
+    """The pieces that lie at an edge of their slice or that `keep` selects.
+
+    There can be as many unwanted pieces as readings. Grouping would hold them all in hash tables,
+    so a window adds up and judges one piece at a time. A reading that joins neither neighbour
+    already has its piece's figures, and is judged before that.
+    """
+    joined, wanted = F.col("_joined"), F.col("_at_edge") | keep
+    piece = (
+        Window.partitionBy("car_id", "_slice", "_piece")
+        .orderBy("_reading.time_us")
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     )
-    return rows.groupBy("car_id", "_slice", "_piece").agg(
-        F.struct(*(F.min_by(name, time).alias(name) for name in fields)).alias("_first"),
-        F.struct(*(F.max_by(name, time).alias(name) for name in fields)).alias("_last"),
-        F.bool_or(before.isNull()).alias("_opens_slice"),
-        F.bool_or(before.isNull() | F.col("_after").isNull()).alias("_at_edge"),
-        *(combine(value).alias(name) for name, (combine, value) in measures.items()),
-        *(F.sum(_joined_step(step, before, reading)).alias(name) for name, step in steps.items()),
+    totals = {"_last": F.last("_reading"), **totals}
+    return (
+        readings.where(joined | F.col("_goes_on") | wanted)
+        .withColumns({name: total.over(piece) for name, total in totals.items()})
+        .where(~joined & wanted)
+        .select("car_id", "_slice", "_piece", F.col("_reading").alias("_first"), *totals)
     )
 
 

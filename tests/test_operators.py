@@ -55,6 +55,27 @@ def test_runs_do_not_depend_on_the_slice_width(spark, width):
     assert rows_of(found.withColumns(in_micros)) == expected
 
 
+@pytest.mark.parametrize("only_moving", [False, True])
+def test_runs_of_one_reading_are_judged_like_any_other(spark, only_moving):
+    rng, expected = random.Random(7), []
+    rows = [(time, 1, time, rng.choice((0, 1, 2))) for time in range(300)]
+    for speed, run in itertools.groupby(rows, key=lambda row: row[3]):
+        times = [row[2] for row in run]
+        if speed > 0 or not only_moving:
+            expected.append((1, times[0], times[-1], len(times), speed, times[-1] - times[0]))
+    found = runs(
+        frame(spark, rows, TRACK),
+        fields=["speed"],
+        continues=lambda earlier, later: earlier["speed"] == later["speed"],
+        measures={"size": count_of(), "speed": Measure(F.max, F.col("speed"))},
+        steps={"length": lambda earlier, later: later["time_us"] - earlier["time_us"]},
+        keep=F.col("speed") > 0 if only_moving else None,
+        width=25,
+    )
+    in_micros = {end: epoch_micros(F.col(end)) for end in ("run_start", "run_end")}
+    assert rows_of(found.withColumns(in_micros)) == expected
+
+
 def test_trailing_periods_include_their_start_and_not_the_reading_itself(spark):
     rows, expected = random_track(2), []
     for reading, car, time, speed in rows:

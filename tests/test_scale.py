@@ -11,6 +11,7 @@ from revwatch.operators.messages import decode, encode
 from revwatch.operators.tracks import tracks, with_previous
 from revwatch.plans.alerting.rates import run_top_alert_cars_daily
 from revwatch.plans.backfill.alerts import run_alert_report, run_enrich_readings
+from revwatch.plans.driving.stretches import stuck_sensors
 from revwatch.plans.quality.timing import run_lateness_budget
 from revwatch.schemas import READINGS
 from revwatch.session import setting
@@ -34,6 +35,13 @@ def largest_share(rows) -> float:
     return partitions.value_counts(normalize=True).max()
 
 
+def most_hashed_groups(node) -> int:
+    """The most groups that any hash aggregate of an executed plan has held."""
+    children, hashes = node.children(), "HashAggregate" in node.nodeName()
+    own = node.metrics().apply("numOutputRows").value() if hashes else 0
+    return max([own, *(most_hashed_groups(children.apply(n)) for n in range(children.size()))])
+
+
 def test_the_report_reads_only_alerts_and_the_columns_it_needs(spark, small_dir):
     plan = plan_of(run_alert_report(spark, small_dir))
     assert "GreaterThanOrEqual(speed,120)" in plan and "GreaterThanOrEqual(rpm,6000)" in plan
@@ -119,3 +127,19 @@ def test_one_cars_track_is_spread_over_tasks(spark):
     steps = with_previous(tracks(frame(spark, rows, READINGS)), ["speed"], 10_000_000)
     assert largest_share(steps) < 0.2
     assert steps.where("previous IS NULL").count() == 1
+
+
+@pytest.mark.parametrize("repeats", [1, 2, 4])
+def test_runs_too_short_to_report_are_not_held_in_hash_tables(spark, repeats):
+    track = spark.range(6000).selectExpr(
+        "1L AS car_id",
+        "id * 100000 AS time_us",
+        "50 AS speed",
+        f"int(if(id BETWEEN 1196 AND 1203, 9000, id DIV {repeats})) AS rpm",
+        "2 AS gear",
+    )
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        stuck = stuck_sensors(track)
+        assert [(run.num_readings, run.rpm) for run in stuck.collect()] == [(8, 9000)]
+        # The track spans five slices, with two edges each.
+        assert most_hashed_groups(stuck._jdf.queryExecution().executedPlan()) <= 10
