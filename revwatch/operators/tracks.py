alert_lead_up: shuffle the readings once

Symptom: alert_lead_up wrote and read 133 MB of shuffle for 0.06 GB of readings (1.6 M rows).
Evidence: Nearly every reading travelled twice: by car and time to drop copies (58 MB), then by car and 30-second block with six measure columns (69 MB).
Fix: Shuffle once by car and block, and drop copies in the sort that the running figures need anyway. A count over car and time sizes that shuffle and finds crowded partitions, so a flood of copies still collapses before it travels.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 251 -> 250 s, shuffle 1.46 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.30 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 508 -> 168 MB; at 6 GB of input CPU 794 -> 528 s, shuffle 8.92 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 1.81 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 438 -> 268 MB; with hot keys, at 1 GB of input CPU 234 -> 230 s, shuffle 1.40 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.30 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 505 -> 168 MB.

@@ -24,6 +24,11 @@ NARROWEST_SLICE = 20 * SECOND
 # The widest slice of a flooding car at rush hour holds about one in this many of a week's rows.
 _PARTITIONS_FOR_WIDEST_SLICE = 250
 
+# A partition is crowded beyond this multiple of the mean.
+_CROWDED_FACTOR = 1.25
+# About the megabyte of shuffled readings below which Spark too finds a task not worth starting.
+_ROWS_OF_SMALLEST_TASK = 25_000
+
 
 def slice_width(spark: SparkSession) -> int:
     """Wide slices copy fewer rows at their margins; narrow ones fill many partitions evenly."""
@@ -37,11 +42,40 @@ def placed_readings(readings: DataFrame) -> DataFrame:
     return placed.withColumn("time_us", epoch_micros(F.col("event_time")))
 
 
-def tracks(readings: DataFrame) -> DataFrame:
+def split_crowded(readings: DataFrame, width: int) -> tuple[DataFrame, DataFrame, int]:
+    """Plan a shuffle of the placed readings by car and `width` of time.
+
+    Returns the readings that it spreads evenly, the rest, and a number of tasks for it. The rest
+    would crowd their partitions, as a flood of copies does, so reduce them first. No slice of a car
+    is split. The call itself scans cars and times, and collects one count per partition.
+    """
+    partitions = shuffle_partitions(readings.sparkSession)
+    start = F.window("event_time", f"{width} microseconds")["start"]
+    partition = F.pmod(F.hash("car_id", start), F.lit(partitions))
+    rows = placed_readings(readings).withColumn("_partition", partition)
+    sizes = dict(rows.groupBy("_partition").count().collect())
+    total = sum(sizes.values())
+    limit = max(_CROWDED_FACTOR * total / partitions, _ROWS_OF_SMALLEST_TASK)
+    crowded = F.col("_partition").isin([number for number, size in sizes.items() if size > limit])
+    # Spark would size the tasks by compressed bytes, which are few where a car's readings travel
+    # together. They also sort the rows that they then drop, so it takes more to keep each small.
+    tasks = min(2 * partitions, total // _ROWS_OF_SMALLEST_TASK + 1)
+    return rows.where(~crowded).drop("_partition"), rows.where(crowded).drop("_partition"), tasks
+
+
+def tracks(
+    readings: DataFrame, period: Column | None = None, tasks: int | None = None
+) -> DataFrame:
     """Each car's readings, one per `event_time`: the one with the lowest `reading_id`.
 
     As a hash aggregate, this collapses a flood of copies before the shuffle.
+
+    With `period`, such as a reading's minute, the track keeps all columns and comes partitioned by
+    car and period, in time order. Work per car and period then needs no shuffle of its own. Copies
+    are dropped only after the shuffle, so let `split_crowded` take floods out and choose `tasks`.
     """
+    if period is not None:
+        return _first_copies(placed_readings(readings), period, tasks)
     values = [F.min_by(sensor, "reading_id").alias(sensor) for sensor in SENSORS]
     return (
         placed_readings(readings)
@@ -51,6 +85,20 @@ def tracks(readings: DataFrame) -> DataFrame:
     )
 
 
+def _first_copies(placed: DataFrame, period: Column, tasks: int | None) -> DataFrame:
+    moment, by_id = ("car_id", period, "time_us"), F.asc_nulls_last("reading_id")
+    has_id = F.col("reading_id").isNotNull()
+    return (
+        placed.repartition(tasks or shuffle_partitions(placed.sparkSession), "car_id", period)
+        .sortWithinPartitions(*moment, by_id)
+        .withColumn("_copy", F.row_number().over(Window.partitionBy(*moment).orderBy(by_id)))
+        .where(F.col("_copy") == 1)
+        .drop("_copy")
+        # Like `min_by` in the aggregate, take no values from a reading without an id.
+        .withColumns({sensor: F.when(has_id, F.col(sensor)) for sensor in SENSORS})
+    )
+
+
 def with_nearby(
     track: DataFrame,
     columns: Callable[[WindowSpec], Mapping[str, Column]],
@@ -103,6 +151,16 @@ def _with_neighbour(
     return found.withColumn(name, F.when(near, F.col(name)))
 
 
+def probed_tracks(readings: DataFrame, anchor: Column, length: int) -> DataFrame:
+    """The tracks with the probes and the layout of `trailing` for the same `anchor` and `length`.
+
+    One shuffle then serves both to drop the copies and to bring each block together.
+    """
+    even, crowded, tasks = split_crowded(readings, length)
+    rows = even.unionByName(tracks(crowded), allowMissingColumns=True)
+    return tracks(_with_probes(rows, anchor), floor_to(_position(length), length), tasks)
+
+
 def trailing(
     track: DataFrame, anchor: Column, length: int, measures: Mapping[str, Measure]
 ) -> DataFrame:
@@ -111,29 +169,46 @@ def trailing(
     A sliding frame would aggregate anew for every row, which is quadratic on a dense track. With
     time cut into blocks of `length`, the period is the tail of one block plus the head of the next,
     and both are running aggregates. An empty probe row in the earlier block picks up the tail.
+
+    A track from `probed_tracks` has its probes already, and isn't shuffled again.
     """
-    is_probe, time = F.col("_probe"), F.col("time_us")
-    roles = F.when(anchor, F.lit([False, True])).otherwise(F.lit([False]))
-    rows = track.withColumn("_probe", F.explode(roles)).select(
+    is_probe = F.col("_probe")
+    probed = track if "_probe" in track.columns else _with_probes(track, anchor)
+    rows = probed.select(
         "reading_id",
         "car_id",
         "time_us",
         "_probe",
         anchor.alias("_anchor"),
-        F.when(is_probe, time - length).otherwise(time).alias("_position"),
+        _position(length).alias("_position"),
         *(F.when(~is_probe, measure.value).alias(name) for name, measure in measures.items()),
     )
     rows = rows.withColumn("_block", floor_to(F.col("_position"), length))
     block = Window.partitionBy("car_id", "_block")
-    head = block.orderBy("_position").rowsBetween(Window.unboundedPreceding, -1)
+    head = block.orderBy("time_us").rowsBetween(Window.unboundedPreceding, -1)
     tail = block.orderBy(F.desc("_position"), "_probe").rowsBetween(Window.unboundedPreceding, 0)
+    # The head comes first, since a probed track is in its order already.
     halves = {
-        name: F.when(is_probe, combine(name).over(tail)).otherwise(combine(name).over(head))
+        name: F.when(~is_probe, combine(name).over(head)).otherwise(combine(name).over(tail))
         for name, (combine, _) in measures.items()
     }
+    totals = [combine(name).alias(name) for name, (combine, _) in measures.items()]
     return (
         rows.withColumns(halves)
         .where("_anchor")
         .groupBy("reading_id", "car_id", "time_us")
-        .agg(*(combine(name).alias(name) for name, (combine, _) in measures.items()))
+        # A probe is left alone if its reading was dropped as a copy.
+        .agg(*totals, F.bool_or(~is_probe).alias("_on_track"))
+        .where("_on_track")
+        .drop("_on_track")
     )
+
+
+def _with_probes(rows: DataFrame, anchor: Column) -> DataFrame:
+    roles = F.when(anchor, F.lit([False, True])).otherwise(F.lit([False]))
+    return rows.withColumn("_probe", F.explode(roles))
+
+
+def _position(length: int) -> Column:
+    time = F.col("time_us")
+    return F.when(F.col("_probe"), time - length).otherwise(time)

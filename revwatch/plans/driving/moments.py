@@ -9,7 +9,7 @@ from revwatch.functions.clock import MINUTE, SECOND, from_epoch_micros
 from revwatch.functions.measures import Measure, count_of
 from revwatch.functions.readings import SENSORS, sound
 from revwatch.operators.enrichment import drivers_of_car
-from revwatch.operators.tracks import placed_readings, tracks, trailing, with_next
+from revwatch.operators.tracks import placed_readings, probed_tracks, trailing, with_next
 from revwatch.sources.tables import read_table, read_tables
 
 GRID_SECONDS = 2
@@ -110,7 +110,8 @@ def run_alert_lead_up(
     seconds: int = LEAD_UP_SECONDS,
 ) -> DataFrame:
     """Summarise how each car was driven just before each of its alerts."""
-    return alert_lead_up(tracks(read_table(spark, data_dir, "readings")), rule, seconds)
+    track = probed_tracks(read_table(spark, data_dir, "readings"), rule.matches(), seconds * SECOND)
+    return alert_lead_up(track, rule, seconds)
 
 
 def run_driver_in_two_cars(spark: SparkSession, data_dir: str) -> DataFrame:
