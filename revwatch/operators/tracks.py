resample_tracks: shuffle the readings once

Symptom: resample_tracks wrote and read 117 MB of shuffle for 0.06 GB of readings (1.6 M rows).
Evidence: Keeping the last reading per grid time took a 58 MB shuffle that dropped less than a tenth of the rows, and finding each reading's successor shuffled the rest again (58 MB).
Fix: Order readings by their first grid time, so that one shuffle and one sort by car and slice of time serve both steps. Only readings that would crowd a partition are still thinned out beforehand.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 228 -> 233 s, shuffle 1.20 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.50 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 702 -> 572 s, shuffle 7.63 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 2.97 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 235 -> 302 MB; with hot keys, at 1 GB of input CPU 211 -> 234 s, shuffle 1.06 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.49 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -86,17 +86,26 @@ def tracks(
 
 
 def _first_copies(placed: DataFrame, period: Column, tasks: int | None) -> DataFrame:
-    moment, by_id = ("car_id", period, "time_us"), F.asc_nulls_last("reading_id")
+    first = _gather_first(placed, [F.asc_nulls_last("reading_id")], ["car_id", period], tasks)
+    # Like `min_by` in the aggregate, take no values from a reading without an id.
     has_id = F.col("reading_id").isNotNull()
-    return (
-        placed.repartition(tasks or shuffle_partitions(placed.sparkSession), "car_id", period)
-        .sortWithinPartitions(*moment, by_id)
-        .withColumn("_copy", F.row_number().over(Window.partitionBy(*moment).orderBy(by_id)))
-        .where(F.col("_copy") == 1)
-        .drop("_copy")
-        # Like `min_by` in the aggregate, take no values from a reading without an id.
-        .withColumns({sensor: F.when(has_id, F.col(sensor)) for sensor in SENSORS})
-    )
+    return first.withColumns({sensor: F.when(has_id, F.col(sensor)) for sensor in SENSORS})
+
+
+def first_per_time(
+    rows: DataFrame, order: Sequence[Column], keys: Sequence[Column | str] = ("car_id",)
+) -> DataFrame:
+    """Of the rows that share `keys` and a time, the first in `order`."""
+    rank = F.row_number().over(Window.partitionBy(*keys, "time_us").orderBy(*order))
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+
+
+def _gather_first(
+    rows: DataFrame, order: Sequence[Column], keys: Sequence[Column | str], tasks: int | None
+) -> DataFrame:
+    """`first_per_time`, partitioned by `keys` alone and sorted by them and by time."""
+    gathered = rows.repartition(tasks or shuffle_partitions(rows.sparkSession), *keys)
+    return first_per_time(gathered.sortWithinPartitions(*keys, "time_us", *order), order, keys)
 
 
 def with_nearby(
@@ -107,19 +116,26 @@ def with_nearby(
     after: int = 0,
     width: int | None = None,
     keys: Sequence[str] = ("car_id",),
+    first_by: Sequence[Column] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add window columns that look at most `before` microseconds back and `after` ahead.
 
     Each slice borrows that margin from its neighbours. `columns` gets the slice's unordered window
     and must ignore whatever lies beyond the margin.
+
+    With `first_by`, rows may share a time, and only the first of them in that order stays. The
+    others go only after the shuffle, so let `split_crowded` take floods out and choose `tasks`.
     """
     width = max(width or slice_width(track.sparkSession), before + after)
     time = F.col("time_us")
     own = floor_to(time, width)
     slices = F.sequence(floor_to(time - after, width), floor_to(time + before, width), F.lit(width))
+    rows = track.withColumn("_slice", F.explode(slices))
+    if first_by:
+        rows = _gather_first(rows, first_by, [*keys, "_slice"], tasks)
     return (
-        track.withColumn("_slice", F.explode(slices))
-        .withColumns(dict(columns(Window.partitionBy(*keys, "_slice"))))
+        rows.withColumns(dict(columns(Window.partitionBy(*keys, "_slice"))))
         .where(F.col("_slice") == own)
         .drop("_slice")
     )
@@ -130,9 +146,21 @@ def with_previous(track: DataFrame, fields: Sequence[str], within: int) -> DataF
     return _with_neighbour(track, "previous", F.lag, fields, before=within)
 
 
-def with_next(track: DataFrame, fields: Sequence[str], within: int) -> DataFrame:
-    """Add `next`: time and `fields` of the row after, if it is at most `within` later."""
-    return _with_neighbour(track, "next", F.lead, fields, after=within)
+def with_next(
+    track: DataFrame,
+    fields: Sequence[str],
+    within: int,
+    *,
+    first_by: Sequence[Column] = (),
+    tasks: int | None = None,
+) -> DataFrame:
+    """Add `next`: time and `fields` of the row after, if it is at most `within` later.
+
+    `first_by` and `tasks` are for rows that share a time, as in `with_nearby`.
+    """
+    return _with_neighbour(
+        track, "next", F.lead, fields, after=within, first_by=first_by, tasks=tasks
+    )
 
 
 def _with_neighbour(
@@ -142,11 +170,15 @@ def _with_neighbour(
     fields: Sequence[str],
     before: int = 0,
     after: int = 0,
+    first_by: Sequence[Column] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     def neighbour(window: WindowSpec) -> dict[str, Column]:
         return {name: step(F.struct("time_us", *fields)).over(window.orderBy("time_us"))}
 
-    found = with_nearby(track, neighbour, before=before, after=after)
+    found = with_nearby(
+        track, neighbour, before=before, after=after, first_by=first_by, tasks=tasks
+    )
     near = (F.col(f"{name}.time_us") - F.col("time_us")).between(-before, after)
     return found.withColumn(name, F.when(near, F.col(name)))
 

@@ -9,7 +9,15 @@ from revwatch.functions.clock import MINUTE, SECOND, from_epoch_micros
 from revwatch.functions.measures import Measure, count_of
 from revwatch.functions.readings import SENSORS, sound
 from revwatch.operators.enrichment import drivers_of_car
-from revwatch.operators.tracks import placed_readings, probed_tracks, trailing, with_next
+from revwatch.operators.tracks import (
+    first_per_time,
+    placed_readings,
+    probed_tracks,
+    slice_width,
+    split_crowded,
+    trailing,
+    with_next,
+)
 from revwatch.sources.tables import read_table, read_tables
 
 GRID_SECONDS = 2
@@ -22,21 +30,20 @@ def resample_tracks(
 ) -> DataFrame:
     """Each car's latest reading at each grid time, as long as it is under `hold_seconds` old.
 
-    Only the last reading up to a grid time can ever show, so the others are dropped before the
-    shuffle. Each survivor then fills the grid until the next one takes over or it grows too old.
+    Only the last reading up to a grid time can ever show. Each such reading fills the grid until
+    the next one takes over or it grows too old. One shuffle and one sort find both, since readings
+    go by their first grid time. Where they would crowd a task, they are thinned out beforehand.
     """
-    step, hold, time = grid_seconds * SECOND, hold_seconds * SECOND, F.col("time_us")
-    first_grid = floor_to(time + step - 1, step)
-    recency = F.struct("time_us", F.bitwise_not("reading_id"))
-    latest = (
-        placed_readings(readings)
-        .groupBy("car_id", first_grid)
-        .agg(F.max_by(F.struct("time_us", "reading_id", *SENSORS), recency).alias("reading"))
-        .select("car_id", "reading.*")
-    )
+    step, hold = grid_seconds * SECOND, hold_seconds * SECOND
+    even, crowded, tasks = split_crowded(readings, max(slice_width(readings.sparkSession), hold))
+    latest_first = [F.asc("age_us"), F.asc_nulls_last("reading_id")]
+    thinned = first_per_time(_at_first_grid(crowded, step), latest_first)
+    rows = _at_first_grid(even, step).unionByName(thinned)
+    first_grid = F.col("time_us")
+    time = first_grid - F.col("age_us")
     shown_until = F.least(time + hold, F.col("next.time_us")) - 1
     return (
-        with_next(latest, [], hold)
+        with_next(rows, [], hold, first_by=latest_first, tasks=tasks)
         .where(first_grid <= shown_until)
         .withColumn("grid", F.explode(F.sequence(first_grid, shown_until, F.lit(step))))
         .select(
@@ -49,6 +56,13 @@ def resample_tracks(
     )
 
 
+def _at_first_grid(placed: DataFrame, step: int) -> DataFrame:
+    """Move `time_us` on to the first grid time, and add the `age_us` that the reading has then."""
+    time = F.col("time_us")
+    first_grid = floor_to(time + step - 1, step)
+    return placed.withColumns({"time_us": first_grid, "age_us": first_grid - time})
+
+
 def alert_lead_up(
     track: DataFrame, rule: AlertRule = STANDARD_RULE, seconds: int = LEAD_UP_SECONDS
 ) -> DataFrame:

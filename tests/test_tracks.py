@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from revwatch import catalog
 from revwatch.functions.basics import floor_to
-from revwatch.functions.clock import MINUTE
+from revwatch.functions.clock import MINUTE, SECOND, micros_of
 from revwatch.operators.tracks import split_crowded, tracks
+from revwatch.plans.driving.moments import resample_tracks
 from revwatch.schemas import READINGS
 from revwatch.session import setting
 from tests.awkward import write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, frame, rows_of
 
 JOBS = catalog.jobs()
-ONE_SHUFFLE = ["alert_lead_up"]
+ONE_SHUFFLE = ["alert_lead_up", "resample_tracks"]
 
 # The readings lie on both sides of 1970.
 START = datetime(1969, 12, 31, 23, 58)
@@ -96,5 +97,18 @@ def test_the_number_of_tasks_grows_with_the_readings(spark):
     assert [split_crowded(readings, MINUTE)[2] for readings in inputs] == [1, 1, 2, 3]
 
 
-def test_dropping_copies_costs_the_lead_up_no_sort_of_its_own(executed_plan):
-    assert executed_plan("alert_lead_up", TRAFFIC).toString().count("Sort [") == 2
+@pytest.mark.parametrize(("name", "sorts"), [("alert_lead_up", 2), ("resample_tracks", 1)])
+def test_dropping_copies_takes_no_sort_of_its_own(executed_plan, name, sorts):
+    assert executed_plan(name, TRAFFIC).toString().count("Sort [") == sorts
+
+
+@pytest.mark.parametrize(("grid", "hold"), [(7, 10), (10, 3), (60, 200)])
+def test_resampling_on_grids_that_do_not_fit_the_slices_or_the_hold(spark, grid, hold):
+    seconds = (0, 0.5, 8, 113, 119, 119.5, 120, 121, 121, 238.5, 239, 246, 700)
+    readings, shown = [reading(n, 1, second) for n, second in enumerate(seconds)], {}
+    for number, _, taken, *_ in sorted(readings, key=lambda row: (row[2], -row[0])):
+        for moment in range(-20 * grid * SECOND, 1000 * SECOND, grid * SECOND):
+            if 0 <= (age := moment - micros_of(taken)) < hold * SECOND:
+                shown[moment] = number, age
+    found = resample_tracks(frame(spark, readings, READINGS), grid, hold)
+    assert rows_of(found.select("reading_id", "age_us")) == sorted(shown.values())
