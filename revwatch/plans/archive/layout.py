downsample_readings: shuffle the readings once

Symptom: downsample_readings wrote and read 106 MB of shuffle for 0.06 GB of readings (1.6 M rows).
Evidence: Dropping copies by car and time (54 MB) scattered each minute over the partitions, so 813,446 partial results (48 MB) were shuffled again to make 114,547 minutes.
Fix: Shuffle once by car and minute, then drop copies and add up the minutes in the same sorted pass. Minutes that would crowd a partition are still spread over the tasks and added up in parts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 286 -> 227 s, shuffle 1.09 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.32 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 947 -> 471 s, shuffle 7.48 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.93 GB, longest task 12 -> 4 s, peak JVM execution memory of a task 369 -> 235 MB; with hot keys, at 1 GB of input CPU 272 -> 285 s, shuffle 1.03 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.51 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -1,17 +1,20 @@
 """Rewrite the stored readings: without redeliveries, by day, or at a coarser grain."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revwatch.functions.alerts import STANDARD_RULE, AlertRule
 from revwatch.functions.basics import floor_to
 from revwatch.functions.clock import MINUTE, from_epoch_micros
 from revwatch.functions.readings import SENSORS, has_event_id
-from revwatch.operators.tracks import tracks
+from revwatch.operators.tracks import split_crowded, tracks
 from revwatch.schemas import READINGS
+from revwatch.session import setting
 from revwatch.sources.tables import read_table, replace_table
 from revwatch.sources.workspace import scratch_path
 
+_AGGREGATE_IN_ORDER = "spark.sql.execution.replaceHashWithSortAgg"
+
 
 def dedup_readings(readings: DataFrame) -> DataFrame:
     """The first arrival of each event id, with its `deliveries` and whether they are `conflicting`.
@@ -53,8 +56,7 @@ def control_totals(archive: DataFrame) -> DataFrame:
 def downsample_readings(track: DataFrame, rule: AlertRule = STANDARD_RULE) -> DataFrame:
     """One row per car and clock minute. `main_gear` is the most frequent, the lowest on a tie."""
     time_of_speed = F.when(F.col("speed").isNotNull(), F.col("time_us"))
-    minute_start = from_epoch_micros(floor_to(F.col("time_us"), MINUTE))
-    return track.groupBy("car_id", minute_start.alias("minute_start")).agg(
+    minutes = track.groupBy("car_id", _minute().alias("minute_start")).agg(
         F.count("*").alias("num_readings"),
         F.count_if(rule.matches()).alias("num_alerts"),
         F.min_by("speed", time_of_speed).alias("first_speed"),
@@ -64,6 +66,11 @@ def downsample_readings(track: DataFrame, rule: AlertRule = STANDARD_RULE) -> Da
         F.avg("rpm").alias("mean_rpm"),
         F.mode("gear", deterministic=True).alias("main_gear"),
     )
+    return minutes.withColumn("minute_start", from_epoch_micros(F.col("minute_start")))
+
+
+def _minute() -> Column:
+    return floor_to(F.col("time_us"), MINUTE)
 
 
 def run_dedup_readings(
@@ -90,7 +97,12 @@ def run_downsample_readings(
     output: str | None = None,
 ) -> DataFrame:
     """Store one row per car and minute, in one folder per day, for long-term keeping."""
-    minutes = downsample_readings(tracks(read_table(spark, data_dir, "readings")), rule)
+    even, crowded, tasks = split_crowded(read_table(spark, data_dir, "readings"), MINUTE)
+    gathered = downsample_readings(tracks(even, _minute(), tasks), rule)
+    # A crowded minute is spread over the tasks instead, and added up in parts.
+    minutes = gathered.unionByName(downsample_readings(tracks(crowded), rule))
     dated = minutes.withColumn("event_date", F.col("minute_start").cast("date"))
     output = output or scratch_path(spark, "readings-by-minute")
-    return replace_table(dated, output, folder_per="event_date").drop("event_date")
+    # The gathered track is in order. Without this, Spark would hold and sort it a second time.
+    with setting(spark, _AGGREGATE_IN_ORDER, "true"):
+        return replace_table(dated, output, folder_per="event_date").drop("event_date")

@@ -9,6 +9,7 @@ from revwatch import catalog
 from revwatch.functions.basics import floor_to
 from revwatch.functions.clock import MINUTE, SECOND, micros_of
 from revwatch.operators.tracks import split_crowded, tracks
+from revwatch.plans.archive import layout
 from revwatch.plans.driving.moments import resample_tracks
 from revwatch.schemas import READINGS
 from revwatch.session import setting
@@ -16,7 +17,7 @@ from tests.awkward import write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, frame, rows_of
 
 JOBS = catalog.jobs()
-ONE_SHUFFLE = ["alert_lead_up", "resample_tracks"]
+ONE_SHUFFLE = ["alert_lead_up", "downsample_readings", "resample_tracks"]
 
 # The readings lie on both sides of 1970.
 START = datetime(1969, 12, 31, 23, 58)
@@ -51,13 +52,21 @@ def shuffled_rows(node) -> int:
 
 
 @pytest.fixture
-def executed_plan(spark, tmp_path):
+def executed_plan(spark, tmp_path, monkeypatch):
+    """Runs a job, and returns the plan of the table that it would store, or else of its result."""
+    plans = []
+
+    def execute(rows, path=None, folder_per=None):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan())
+        return rows
+
     def run(name: str, readings: list[tuple]):
         with setting(spark, "spark.sql.adaptive.enabled", "false"):
-            result = JOBS[name](spark, write_tables(tmp_path, readings=readings))
-            result.collect()
-            return result._jdf.queryExecution().executedPlan()
+            execute(JOBS[name](spark, write_tables(tmp_path, readings=readings)))
+        return plans[0]
 
+    monkeypatch.setattr(layout, "replace_table", execute)
     return run
 
 
@@ -102,6 +111,12 @@ def test_dropping_copies_takes_no_sort_of_its_own(executed_plan, name, sorts):
     assert executed_plan(name, TRAFFIC).toString().count("Sort [") == sorts
 
 
+def test_minutes_are_added_up_in_the_shuffle_and_order_that_drop_the_copies(executed_plan):
+    plan = executed_plan("downsample_readings", TRAFFIC).toString()
+    assert plan.count("Exchange") == 1
+    assert plan.count("Sort [") == 1 and "HashAggregate" not in plan
+
+
 @pytest.mark.parametrize(("grid", "hold"), [(7, 10), (10, 3), (60, 200)])
 def test_resampling_on_grids_that_do_not_fit_the_slices_or_the_hold(spark, grid, hold):
     seconds = (0, 0.5, 8, 113, 119, 119.5, 120, 121, 121, 238.5, 239, 246, 700)
